@@ -5,13 +5,12 @@ current row of a branch and day is the readable one that was delivered last. A b
 that day if neither flag is set, whatever the weekday.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daywright.dimension.schema import MAX_LENGTHS, conform_calendar
 from daywright.functions import dates, text
+from daywright.functions.columns import computed_once
 from daywright.operators.updates import latest_rows
 
 _DELIVERED_AS = {
@@ -21,6 +20,7 @@ _DELIVERED_AS = {
     "yyyymmdd": "YYYYMMDD",
     "holiday_name": "HolidayName",
 }
+_DAY_COLUMNS = ("CalendarDate", "IsWeekend", "IsHoliday", "HolidayName")
 
 
 def is_open() -> Column:
@@ -28,26 +28,30 @@ def is_open() -> Column:
     return ~F.col("IsWeekend") & ~F.col("IsHoliday")
 
 
-def delivery_fault() -> Column:
-    """Why a delivered row is unreadable, or null if it is readable."""
+def _fault(day: Column, weekend: Column, holiday: Column, name: Column) -> Column:
     return (
-        F.when(text.parse_date(F.col("calendar_date")).isNull(), "bad_date")
-        .when(text.parse_flag(F.col("is_weekend")).isNull(), "bad_weekend_flag")
-        .when(text.parse_flag(F.col("is_holiday")).isNull(), "bad_holiday_flag")
-        .when(F.length("holiday_name") > MAX_LENGTHS["HolidayName"], "name_too_long")
+        F.when(day.isNull(), "bad_date")
+        .when(weekend.isNull(), "bad_weekend_flag")
+        .when(holiday.isNull(), "bad_holiday_flag")
+        .when(F.length(name) > MAX_LENGTHS["HolidayName"], "name_too_long")
     )
 
 
-def conform_deliveries(
-    delivered: DataFrame, keep: Sequence[str] = ("row_id", "branch_id")
-) -> DataFrame:
-    """Every delivered row in the dimension's 29 columns, after the ``keep`` columns."""
-    return conform_calendar(delivered.withColumnsRenamed(_DELIVERED_AS), keep)
+def is_readable() -> Column:
+    """Whether a row of :func:`conform_deliveries` is readable."""
+    return _fault(*map(F.col, _DAY_COLUMNS)).isNull()
+
+
+def conform_deliveries(delivered: DataFrame) -> DataFrame:
+    """Every delivered row in the dimension's 29 columns, after ``row_id`` and ``branch_id``."""
+    return conform_calendar(delivered.withColumnsRenamed(_DELIVERED_AS), ["row_id", "branch_id"])
 
 
 def unreadable_rows(delivered: DataFrame) -> DataFrame:
     """The unreadable rows as they were delivered, each with its ``reason``."""
-    return delivered.withColumn("reason", delivery_fault()).where(F.isnotnull("reason"))
+    flags = (text.parse_flag(F.col(name)) for name in ("is_weekend", "is_holiday"))
+    reason = _fault(text.parse_date(F.col("calendar_date")), *flags, F.col("holiday_name"))
+    return delivered.withColumn("reason", reason).dropna(subset="reason")
 
 
 def latest_days(days: DataFrame) -> DataFrame:
@@ -57,9 +61,8 @@ def latest_days(days: DataFrame) -> DataFrame:
 
 def current_days(delivered: DataFrame) -> DataFrame:
     """The current row of each branch and day. A branch has at most one per day of the range."""
-    readable = conform_deliveries(delivered.where(delivery_fault().isNull()))
-    columns = ["branch_id", "CalendarDate", "row_id", "IsWeekend", "IsHoliday", "HolidayName"]
-    return latest_days(readable.select(columns))
+    rows = conform_deliveries(delivered).select("branch_id", "row_id", *_DAY_COLUMNS)
+    return latest_days(computed_once(rows).where(is_readable()))
 
 
 def backfill_business_days(days: DataFrame, key: str = "branch_id") -> DataFrame:

@@ -6,7 +6,6 @@ one holiday rule. Bits below 2^28 belong to the built-in rules; the others are f
 
 from collections.abc import Iterable
 from dataclasses import dataclass, fields
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,16 +25,6 @@ NTH_WEEKDAY = "nth_weekday"
 LAST_WEEKDAY = "last_weekday"
 
 
-class RuleDefinition(NamedTuple):
-    """The fields of a rule that decide which days it matches. The others are ``None``."""
-
-    kind: str | None
-    m: int | None
-    dom: int | None
-    iso_dow: int | None
-    nth: int | None
-
-
 @dataclass(frozen=True)
 class HolidayRule:
     """A holiday that recurs every year and matches at most one day of each.
@@ -65,14 +54,6 @@ class HolidayRule:
             return self.iso_dow in range(1, 8) and self.nth in range(1, 6)
         return self.kind == LAST_WEEKDAY and self.iso_dow in range(1, 8)
 
-    @property
-    def definition(self) -> RuleDefinition:
-        """The rule without its bit, its name and the fields that its kind ignores."""
-        if self.kind in (NTH_WEEKDAY, LAST_WEEKDAY):
-            nth = self.nth if self.kind == NTH_WEEKDAY else None
-            return RuleDefinition(self.kind, self.m, None, self.iso_dow, nth)
-        return RuleDefinition(self.kind, self.m, self.dom, None, None)
-
 
 # The US bank holidays: mask bit, priority, name and definition, in the order that names a day.
 BUILT_IN_RULES = (

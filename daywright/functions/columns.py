@@ -34,6 +34,15 @@ def inclusive_range(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last))
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, behind a barrier that later filters do not pass.
+
+    Spark pushes a filter below a projection by copying in the projection's expressions, which would
+    parse a text again for every mention of its value.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def require_new_columns(df: DataFrame, names: Iterable[str]) -> None:
     """Refuse to shadow a column of ``df``. Spark ignores case, so ``D`` clashes with ``d``."""
     present = {name.lower() for name in df.columns}

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from daywright.functions.columns import ColumnOrName, as_column, div
+from daywright.functions.text import with_dashes
 
 DateLike = date | str
 
@@ -100,8 +101,8 @@ def day_key(day: Column) -> Column:
 
 def day_from_key(key: Column) -> Column:
     """The day that an eight-digit YYYYMMDD integer spells, or null if it spells none."""
-    dashed = F.overlay(F.overlay(key.cast("string"), F.lit("-"), 7, 0), F.lit("-"), 5, 0)
-    return F.when(key.between(1000_01_01, 9999_12_31), dashed.try_cast("date"))
+    spelled = with_dashes(key.cast("string")).try_cast("date")
+    return F.when(key.between(1000_01_01, 9999_12_31), spelled)
 
 
 def month_name(day: Column) -> Column:

@@ -9,11 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The three spellings of a date. The year pattern admits the dimension's range, 1900 to 2099.
-_YEAR = "((?:19|20)[0-9]{2})"
-_DASHED_DATE = rf"\A{_YEAR}-([0-9]{{2}})-([0-9]{{2}})\z"
-_COMPACT_DATE = rf"\A{_YEAR}([0-9]{{2}})([0-9]{{2}})\z"
-_SLASHED_DATE = rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/{_YEAR}\z"
-
+_YEAR = "(?:19|20)[0-9][0-9]"
+_DATE = rf"\A(?:{_YEAR}-[0-9][0-9]-[0-9][0-9]|{_YEAR}[0-9]{{4}}|[0-9][0-9]?/[0-9][0-9]?/{_YEAR})\z"
 _DAY_KEY = r"\A[0-9]{8}\z"
 _AMOUNT = r"\A-?[0-9]{1,13}\.[0-9]{2}\z"
 _TRUE = r"(?i)\A(?:1|true)\z"
@@ -25,15 +22,21 @@ def keyword(text: Column) -> Column:
     return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def with_dashes(digits: Column) -> Column:
+    """YYYYMMDD as YYYY-MM-DD."""
+    return F.concat_ws("-", *(F.substring(digits, *part) for part in ((1, 4), (5, 2), (7, 2))))
+
+
 def parse_date(text: Column) -> Column:
     """A real day from 1900 to 2099, written YYYY-MM-DD, YYYYMMDD or M/D/YYYY."""
     text = F.trim(text)
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
     dashed = (
-        F.when(text.rlike(_DASHED_DATE), text)
-        .when(text.rlike(_COMPACT_DATE), F.regexp_replace(text, _COMPACT_DATE, "$1-$2-$3"))
-        .when(text.rlike(_SLASHED_DATE), F.regexp_replace(text, _SLASHED_DATE, "$3-$1-$2"))
+        F.when(text.contains("-"), text)
+        .when(text.contains("/"), F.concat_ws("-", F.substring(text, -4, 4), month_and_day))
+        .otherwise(with_dashes(text))
     )
-    return dashed.try_cast("date")
+    return F.when(text.rlike(_DATE), dashed.try_cast("date"))
 
 
 def parse_flag(text: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daywright.errors import ConstraintViolation
 from daywright.functions import text
+from daywright.functions.columns import computed_once
 from daywright.operators.lookups import attach_calendar
 from daywright.sources.tables import FolderTable
 
@@ -58,7 +59,7 @@ def load_payment_feed(lines: DataFrame, cal: DataFrame, target: str) -> FeedLoad
     quarantine = FolderTable(spark, f"{target}/quarantine")
 
     firsts = (
-        parse_lines(lines)
+        computed_once(parse_lines(lines).drop("file_name", "raw_line"))
         .where(F.isnull("fault"))
         .groupBy("feed_ref")
         .agg(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from daywright.dimension.publish import FIRST_VERSION, read_calendar
 from daywright.functions import dates
 from daywright.operators.lookups import attach_calendar
+from daywright.operators.skew import broadcast_if_small
 from daywright.operators.updates import latest_rows
 from daywright.reports.payments import distinct_payments
 from daywright.sources.tables import FolderTable
@@ -72,14 +73,12 @@ class PaymentLedger:
         A fix restates the payment in full, makes a new one if there is none, or cancels it.
         """
         with cached(self._changes(fixes)) as changes:
-            months = changes.select(F.explode(F.array("YYYYMM", "old_month"))).distinct().collect()
-
-            def apply(stored: DataFrame) -> DataFrame:
-                untouched = stored.join(changes, "payment_id", "left_anti")
-                return untouched.unionByName(changes.drop("old_month"))
-
-            if months:
-                self._table.rewrite_partitions([month for (month,) in months], apply)
+            touched = changes.select(F.explode(F.array("YYYYMM", "old_month"))).distinct()
+            if months := {month for (month,) in touched.collect()}:
+                changed = broadcast_if_small(changes.select("payment_id"))
+                unchanged = self._table.read(months).join(changed, "payment_id", "left_anti")
+                rows = unchanged.unionByName(changes.drop("old_month"))
+                self._table.replace_partitions(rows, months)
 
     def read(self) -> DataFrame:
         """The payments as they stand. ``merge_state`` is ``kept``, ``updated`` or ``inserted``."""
@@ -96,7 +95,9 @@ class PaymentLedger:
         latest = latest_rows(
             dated.select("payment_id", *_RESTATED, "cancelled", *order), ["payment_id"], order
         )
-        stored = self._table.read().select(
+        named = broadcast_if_small(fixes.select("payment_id").distinct())
+        concerned = self._table.read().join(named, "payment_id", "left_semi")
+        stored = concerned.select(
             "payment_id",
             F.col("merge_state").alias("old_state"),
             F.col("YYYYMM").alias("old_month"),

@@ -5,8 +5,7 @@ Cases that look alike are counted first and enter as one weighted row, so the pa
 do not grow with the number of cases. Features are hashed, so any topic can be scored.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daywright.operators.lookups import is_business_day, look_up
 from daywright.reports.deadlines import opened_cases, with_deadline
-from daywright.sources.workspace import cached
+from daywright.sources.workspace import materialize, new_run_folder
 
 _FEATURES = ["topic", "log_allowance", "opened_when_closed", "opening_month", "days_left_in_month"]
 _HASH_BUCKETS = 4096
@@ -31,37 +30,37 @@ def _with_features(cases: DataFrame, cal: DataFrame) -> DataFrame:
     so_far = F.count("BD").over(Window.partitionBy("YYYYMM").orderBy("CalendarDate"))
     left = F.col("BDM") - so_far + is_business_day().cast("int")
     position = {
-        "opened_when_closed": ~is_business_day(),
+        "opened_when_closed": (~is_business_day()).cast("int"),
         "opening_month": "MonthName",
-        "days_left_in_month": F.least(left, F.lit(_MONTH_END_DAYS)).cast("string"),
+        "days_left_in_month": F.when(left <= _MONTH_END_DAYS, left.cast("string")),
     }
     allowance = F.round(F.log2("allowed_days"), 1)
     return look_up(cases, "opened_at", cal, **position).withColumn("log_allowance", allowance)
 
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASH_BUCKETS)
+    # The hasher describes every bucket in metadata, which each of the solver's tasks would carry.
+    return hasher.transform(rows).withMetadata("features", {})
+
+
 def train_lateness_model(history: DataFrame, cal: DataFrame, path: str) -> None:
     """Fit the model on rows of :func:`judged_cases`, and store it at the unused ``path``."""
+    spark = history.sparkSession
     counted = _with_features(history, cal).groupBy(*_FEATURES, "is_late").count()
     # One imagined case of each outcome keeps the fit defined for an empty or one-sided history.
-    prior = history.sparkSession.range(0, 2, numPartitions=1).select(
+    prior = spark.range(0, 2, numPartitions=1).select(
         (F.col("id") == 1).alias("is_late"), F.lit(1).alias("count")
     )
-    rows = (
-        counted.unionByName(prior, allowMissingColumns=True)
-        .withColumn("label", F.col("is_late").cast("double"))
-        .orderBy(*_FEATURES, "label")
-    )
-    stages = [
-        FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASH_BUCKETS),
-        LogisticRegression(weightCol="count", regParam=0.001),
-    ]
-    with cached(rows):
-        Pipeline(stages=stages).fit(rows).save(path)
+    rows = counted.unionByName(prior, allowMissingColumns=True).orderBy(*_FEATURES, "is_late")
+    rows = materialize(rows, new_run_folder(spark, "lateness-history"))
+    labelled = _hashed(rows).withColumn("label", F.col("is_late").cast("double"))
+    LogisticRegression(weightCol="count", regParam=0.001, tol=1e-5).fit(labelled).save(path)
 
 
 def score_cases(cases: DataFrame, cal: DataFrame, path: str) -> DataFrame:
     """Add ``late_probability`` from the stored model. Closing times play no part in it."""
-    scored = PipelineModel.load(path).transform(_with_features(cases, cal))
+    scored = LogisticRegressionModel.load(path).transform(_hashed(_with_features(cases, cal)))
     # Further digits would only show the order in which the solver's partial sums arrived.
     probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     return scored.select(*cases.columns, probability.alias("late_probability"))

@@ -2,109 +2,128 @@
 
 A day can be described by at most four rules: its date, its weekday's place in the month from either
 end, or the weekend date that it may stand in for. Counting days per description therefore tries
-every possible rule in one pass, without comparing days with rules or with each other.
+every possible rule in one pass, without comparing days with rules or with each other. All windows
+lie within a branch, which has at most one row per day and description.
 """
 
-import json
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daywright.dimension import branches, rules
-from daywright.dimension.rules import RuleBook
+from daywright.dimension import branches
+from daywright.dimension.rules import (
+    FIXED,
+    LAST_WEEKDAY,
+    NTH_WEEKDAY,
+    SAT_TO_FRI,
+    SUN_TO_MON,
+    HolidayRule,
+    RuleBook,
+)
 from daywright.functions import dates
-from daywright.functions.columns import div, total
+from daywright.functions.columns import div
+from daywright.sources.workspace import materialize, new_run_folder
 
-_DEFINITION = "struct<kind: string, m: int, dom: int, iso_dow: int, nth: int>"
-# 366 dates in three kinds, and five places plus the last for each weekday of each month.
-_POSSIBLE_RULES = 366 * 3 + 12 * 7 * 6
+# A rule is sorted and counted as the number KMMDD: its place in this list, its month, and either
+# its day of the month or the digits of its weekday and week. Ties go to the earlier kind.
+_KINDS = (FIXED, SAT_TO_FRI, SUN_TO_MON, LAST_WEEKDAY, NTH_WEEKDAY)
+_OBSERVED = (SAT_TO_FRI, SUN_TO_MON)
+_POSSIBLE_RULES = 3 * 366 + 12 * 7 * 6
 
 
-def _descriptions(day: Column) -> Column:
-    """The definitions of all rules that match ``day``, with nulls among them."""
-    weekday, none = dates.iso_weekday(day), F.lit(None)
+def _code(kind: str, month: Column | int, detail: Column | int) -> Column | int:
+    return _KINDS.index(kind) * 10_000 + month * 100 + detail
 
-    def by_date(kind: str, holiday: Column) -> Column:
-        fields = F.lit(kind), F.month(holiday), F.dayofmonth(holiday), none, none
-        return F.struct(*fields).cast(_DEFINITION)
 
-    def by_weekday(kind: str, nth: Column) -> Column:
-        return F.struct(F.lit(kind), F.month(day), none, weekday, nth).cast(_DEFINITION)
+def _code_of(rule: HolidayRule) -> int:
+    if rule.kind not in (LAST_WEEKDAY, NTH_WEEKDAY):
+        return _code(rule.kind, rule.m, rule.dom)
+    return _code(rule.kind, rule.m, rule.iso_dow * 10 + (rule.nth if rule.kind == NTH_WEEKDAY else 0))
+
+
+def _codes_matching(day: Column) -> Column:
+    """The codes of all rules that match ``day``, with nulls among them."""
+    month, weekday = F.month(day), dates.iso_weekday(day)
+
+    def by_date(kind: str, holiday: Column) -> Column:
+        return _code(kind, F.month(holiday), F.dayofmonth(holiday))
 
     return F.array(
-        by_date(rules.FIXED, day),
-        by_weekday(rules.NTH_WEEKDAY, div(F.dayofmonth(day) + 6, 7)),
-        F.when(F.date_add(day, 7) > F.last_day(day), by_weekday(rules.LAST_WEEKDAY, none)),
-        F.when(weekday == dates.FRIDAY, by_date(rules.SAT_TO_FRI, F.date_add(day, 1))),
-        F.when(weekday == dates.MONDAY, by_date(rules.SUN_TO_MON, F.date_sub(day, 1))),
+        by_date(FIXED, day),
+        F.when(weekday == dates.FRIDAY, by_date(SAT_TO_FRI, F.date_add(day, 1))),
+        F.when(weekday == dates.MONDAY, by_date(SUN_TO_MON, F.date_sub(day, 1))),
+        F.when(F.date_add(day, 7) > F.last_day(day), _code(LAST_WEEKDAY, month, weekday * 10)),
+        _code(NTH_WEEKDAY, month, weekday * 10 + div(F.dayofmonth(day) + 6, 7).cast("int")),
     )
 
 
-def _known_rules(spark: SparkSession, book: RuleBook) -> DataFrame:
-    """Each definition in ``book`` once, as ``rule``, with the first bit that has it."""
-    first_bits = {}
-    for rule in book.rules:
-        if rule.is_complete:
-            first_bits.setdefault(rule.definition, rule.rule_bit)
-    rows = [{"rule": rule._asdict(), "known_bit": bit} for rule, bit in first_bits.items()]
-    schema = f"array<struct<rule: {_DEFINITION}, known_bit: bigint>>"
-    listed = F.from_json(F.lit(json.dumps(rows)), schema)
-    return spark.range(0, 1, numPartitions=1).select(F.inline(listed))
+def _decoded(code: Column, book: RuleBook) -> dict[str, Column]:
+    """The fields of the rule with that code, and as ``known_bit`` its first bit in ``book``."""
+    kind, detail = F.lit(list(_KINDS))[div(code, 10_000)], code % 100
+    by_weekday = kind.isin(LAST_WEEKDAY, NTH_WEEKDAY)
+    bits = {_code_of(rule): rule.rule_bit for rule in reversed(book.rules) if rule.is_complete}
+    known = F.map_from_arrays(F.lit(list(bits)), F.lit(list(bits.values())).cast("array<bigint>"))
+    return {
+        "kind": kind,
+        "m": (div(code, 100) % 100).cast("int"),
+        "dom": F.when(~by_weekday, detail),
+        "iso_dow": F.when(by_weekday, div(detail, 10).cast("int")),
+        "nth": F.when(kind == NTH_WEEKDAY, detail % 10),
+        "known_bit": known[code],
+    }
 
 
 def _branch_evidence(days: DataFrame, book: RuleBook, min_years: int, min_share: float) -> DataFrame:
-    """Per branch and rule: the days that it matches, and the closures that it explains best."""
-    closed, kind, is_known = F.col("IsHoliday"), F.col("rule.kind"), F.isnotnull("known_bit")
+    """Per branch, the rules that best explain its closures, and whether it ``follows`` each."""
+    kind, is_known = F.col("kind"), F.isnotnull("known_bit")
     matched, hits = F.col("matched"), F.col("hits")
-    same_rule = Window.partitionBy("branch_id", "rule")
-    same_date = Window.partitionBy("branch_id", "rule.m", "rule.dom")
-    same_day = Window.partitionBy("branch_id", "CalendarDate")
+    branch, same_rule = Window.partitionBy("branch_id"), Window.partitionBy("branch_id", "code")
+    rule = _decoded(F.col("code"), book)
+    closures = (
+        days.withColumn("branch_days", F.count("*").over(branch))
+        .withColumn("code", F.explode(_codes_matching(F.col("CalendarDate"))))
+        .dropna(subset="code")
+        .withColumn("matched", F.count("*").over(same_rule))
+        .withColumn("hits", F.count_if("IsHoliday").over(same_rule))
+        .where("IsHoliday")
+        .withColumns(rule)
+    )
 
     # An observed day comes about once in seven years, so it leans on the fixed rule behind it.
-    is_observed = kind.isin(rules.SAT_TO_FRI, rules.SUN_TO_MON)
+    is_observed = kind.isin(*_OBSERVED)
     consistent = hits >= matched * min_share
     recurs = consistent & (hits >= min_years)
-    backed = consistent & F.bool_or(recurs & (kind == rules.FIXED)).over(same_date)
-    holds = F.when(is_known, consistent).when(is_observed, backed).otherwise(recurs)
-    preference = same_day.orderBy(F.desc("holds"), is_known.desc(), hits.desc(), kind)
-    explained = closed & F.col("holds") & F.col("is_best")
-
-    evidence = (
-        days.repartition("branch_id")
-        .withColumn("rule", F.explode(_descriptions(F.col("CalendarDate"))))
-        .dropna(subset="rule")
-        .join(F.broadcast(_known_rules(days.sparkSession, book)), "rule", "left")
-        .withColumns(
-            {"matched": F.count("*").over(same_rule), "hits": F.count_if(closed).over(same_rule)}
-        )
-        .withColumn("holds", holds)
-        .withColumn("is_best", F.row_number().over(preference) == 1)
-        .groupBy("branch_id", "rule", "known_bit")
-        .agg(
-            F.count("*").alias("matched"),
-            F.count_if(explained).alias("explained"),
-            F.mode(F.when(explained, F.nullif(F.trim("HolidayName"), F.lit(""))), True).alias("name"),
-            F.count_if("is_best").alias("days"),
-            F.count_if(closed & F.col("is_best") & ~(is_known & F.col("holds"))).alias("unforeseen"),
-        )
+    backed = F.bool_or(recurs & (kind == FIXED)).over(Window.partitionBy("branch_id", "m", "dom"))
+    holds = F.when(is_known, consistent).when(is_observed, consistent & backed).otherwise(recurs)
+    preference = Window.partitionBy("branch_id", "CalendarDate").orderBy(
+        F.desc("holds"), is_known.desc(), hits.desc(), "known_bit", "code"
     )
-
-    branch, needed = Window.partitionBy("branch_id"), F.when(is_observed, 1).otherwise(min_years)
-    closure_rate = (F.sum("unforeseen").over(branch) + 1) / (F.sum("days").over(branch) + 2)
+    needed = F.greatest(F.when(is_observed, 1).otherwise(min_years), matched * min_share)
+    unforeseen = F.when(is_known & F.col("holds"), 0).otherwise(F.col("explained"))
+    name = F.mode(F.nullif(F.trim("HolidayName"), F.lit("")), deterministic=True)
     return (
-        evidence.withColumn("closure_rate", closure_rate)
-        .where(matched >= needed)
-        .withColumn("needed", F.greatest(needed, F.ceil(matched * min_share)))
-        .withColumn("follows", F.col("explained") >= needed)
+        closures.withColumn("holds", holds)
+        .withColumn("choice", F.row_number().over(preference))
+        .where(F.col("choice") == 1)
+        .groupBy("branch_id", "branch_days", *rule, "matched", "holds")
+        .agg(F.count("*").alias("explained"), name.alias("name"))
+        .withColumn("follows", F.col("holds") & (F.col("explained") >= needed))
+        .withColumn("closure_rate", (F.sum(unforeseen).over(branch) + 1) / F.col("branch_days"))
     )
 
 
-def _chance_of(closures: Column) -> Column:
-    """An upper bound on the chance that so many of a rule's days were closed for other reasons."""
-    days = F.col("matched")
-    ways = F.pow(days, F.least(closures, days - closures))
-    return F.least(ways * F.pow("closure_rate", closures), F.lit(1.0))
+def _log_coincidence() -> Column:
+    """Log of a bound on the chance that scattered closures hit so many of a rule's days."""
+    closures, days = F.col("explained"), F.col("matched")
+    ways = F.least(closures, days - closures) * F.log(days)
+    return F.least(ways + closures * F.log("closure_rate"), F.lit(0.0))
+
+
+def _chance_among(tested: Column) -> Column:
+    """How likely the best follower of a rule, or all of them, turn up among ``tested`` branches."""
+    followers = F.col("branches")
+    best = F.col("least_log") + F.log(tested)
+    together = F.col("summed_log") + followers * (1 + F.log(tested / followers))
+    return F.exp(F.least(best, together))
 
 
 def discover_rules(
@@ -117,49 +136,51 @@ def discover_rules(
     """One row per rule that at least one branch follows, with its evidence and a ``status``.
 
     A branch follows a rule if it flags ``min_share`` of the rule's days as holidays, and the rule
-    is the best explanation of at least ``min_years`` of them. ``chance`` bounds the probability
+    is the best explanation of at least ``min_years`` of them. ``chance`` estimates the probability
     that scattered closures would make any of all possible rules look as good.
 
     ``known`` rules are in ``book`` already, under ``known_bit``. ``new`` ones are the proposals:
-    their chance, or for an observed day that of its fixed rule, is at most ``max_chance``. The rest
-    are ``uncertain``, and need more years or more branches.
+    their chance, and for an observed day also that of its fixed rule, is at most ``max_chance``.
+    The rest are ``uncertain``, and need more years or more branches.
     """
-    follows, followers, expected = F.col("follows"), F.col("branches"), F.col("expected")
-    sums = {
-        "branches": F.count_if(follows),
-        "tested_branches": F.count("*"),
-        "explained_days": total("explained", follows),
-        "expected": F.sum(_chance_of(F.col("needed"))),
-    }
-    strongest = F.min(F.when(follows, _chance_of(F.col("explained")))).alias("strongest")
+    evidence = _branch_evidence(branches.current_days(delivered), book, min_years, min_share)
+    evidence = materialize(evidence, new_run_folder(delivered.sparkSession, "rule-evidence"))
+    old_enough = evidence.where(F.col("branch_days") > 365 * (min_years - 1))
+    tested = F.lit(old_enough.select("branch_id").distinct().count())
+
+    rule, followers = ["kind", "m", "dom", "iso_dow", "nth", "known_bit"], F.col("branches")
     commonest_name = F.max_by("name", F.struct(F.isnotnull("name"), followers, F.col("name")))
     found = (
-        _branch_evidence(branches.current_days(delivered), book, min_years, min_share)
-        .groupBy("rule", "known_bit", F.when(follows, F.col("name")).alias("name"))
-        .agg(*(value.alias(name) for name, value in sums.items()), strongest)
-        .groupBy("rule", "known_bit")
+        evidence.where("follows")
+        .groupBy(*rule, "name")
+        .agg(
+            F.count("*").alias("branches"),
+            F.sum("explained").alias("explained"),
+            F.min(_log_coincidence()).alias("least_log"),
+            F.sum(_log_coincidence()).alias("summed_log"),
+        )
+        .groupBy(*rule)
         .agg(
-            *(F.sum(name).alias(name) for name in sums),
-            F.min("strongest").alias("strongest"),
             commonest_name.alias("holiday_name"),
+            F.sum("branches").alias("branches"),
+            F.sum("explained").alias("explained_days"),
+            F.min("least_log").alias("least_log"),
+            F.sum("summed_log").alias("summed_log"),
         )
-        .where(followers > 0)
     )
 
-    # Evidence is one branch with a long record, or more branches than chance allows (Chernoff).
-    one_branch = F.col("strongest") * F.col("tested_branches")
-    many_branches = F.pow(math.e * expected / followers, followers)
-    chance = F.least(F.least(one_branch, many_branches) * _POSSIBLE_RULES, F.lit(1.0))
-    of_fixed_rule = F.min(F.when(F.col("rule.kind") == rules.FIXED, chance))
-    decisive = F.coalesce(of_fixed_rule.over(Window.partitionBy("rule.m", "rule.dom")), chance)
-    status = F.when(F.isnotnull("known_bit"), "known").when(decisive <= max_chance, "new")
-    return found.select(
-        "rule.*",
-        "holiday_name",
-        status.otherwise("uncertain").alias("status"),
-        "known_bit",
-        "branches",
-        "tested_branches",
-        "explained_days",
-        F.round(chance, 6).alias("chance"),
+    def of_fixed_rule(value: Column) -> Column:
+        return F.max(F.when(F.col("kind") == FIXED, value)).over(Window.partitionBy("m", "dom"))
+
+    alone = _chance_among(F.greatest(tested, followers)) * _POSSIBLE_RULES
+    beside_fixed_rule = F.greatest(
+        F.coalesce(of_fixed_rule(alone), alone),
+        _chance_among(F.greatest(of_fixed_rule(followers), followers)) * len(_OBSERVED),
+    )
+    chance = F.when(F.col("kind").isin(*_OBSERVED), beside_fixed_rule).otherwise(alone)
+    status = F.when(F.isnotnull("known_bit"), "known").when(F.col("chance") <= max_chance, "new")
+    return (
+        found.withColumn("chance", F.round(F.least(chance, F.lit(1.0)), 6))
+        .withColumn("status", status.otherwise("uncertain"))
+        .drop("least_log", "summed_log")
     )

@@ -1,6 +1,10 @@
 """Group accounts by when in the business month they pay."""
 
-from pyspark.ml.clustering import KMeans
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +18,7 @@ TIMINGS = ("closed", "start", "end", "friday", "other")
 SHARES = tuple(f"{timing}_share" for timing in TIMINGS)
 
 _EDGE_DAYS = 3
+_STARTS = 4
 # Five shares that add up to 1 fall into fewer than 100,000 cells of this grid.
 _GRID_STEPS = 24
 
@@ -39,6 +44,19 @@ def timing_shares(payments: DataFrame, cal: DataFrame) -> DataFrame:
     return look_up(booked, "booked_on", cal, timing=timing).groupBy("account_id").agg(*shares)
 
 
+def _best_k_means(cells: DataFrame, clusters: int, seeds: Sequence[int]) -> KMeansModel:
+    """The tightest of one fit per seed, since a single start can merge two clear groups."""
+
+    @inheritable_thread_target(cells.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        # Only the row solver copes with fewer distinct points than clusters.
+        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, solver="row")
+        return k_means.setWeightCol("accounts").setPredictionCol("cluster_id").fit(cells)
+
+    with ThreadPoolExecutor(len(seeds)) as pool:
+        return min(pool.map(fit, seeds), key=lambda model: model.summary.trainingCost)
+
+
 def cluster_accounts(shares: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Add ``cluster_id`` to the rows of :func:`timing_shares`, by k-means.
 
@@ -57,7 +75,6 @@ def cluster_accounts(shares: DataFrame, clusters: int = 5, seed: int = 0) -> Dat
     with cached(cells):
         if cells.isEmpty():
             return shares.withColumn("cluster_id", F.lit(0))
-        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, weightCol="accounts")
-        model = k_means.setPredictionCol("cluster_id").fit(cells)
+        model = _best_k_means(cells, clusters, range(seed, seed + _STARTS))
     points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
     return model.transform(points).drop("features")

@@ -14,6 +14,8 @@ from daywright.functions import dates
 from daywright.functions.columns import ColumnOrName, as_column, require_new_columns
 from daywright.operators.lookups import is_business_day, look_up
 
+PERIOD_LEVELS = ("month", "quarter", "year")
+
 
 def days_so_far() -> WindowSpec:
     """The calendar from its first day through the current one."""
@@ -167,6 +169,6 @@ def with_periods(df: DataFrame, date_col: ColumnOrName) -> DataFrame:
     day = dates.day_of(date_col)
     periods = [
         F.struct(F.lit(level).alias("period_level"), F.trunc(day, level).alias("period_start"))
-        for level in ("month", "quarter", "year")
+        for level in PERIOD_LEVELS
     ]
     return df.select("*", F.inline(F.array(*periods)))

@@ -56,12 +56,10 @@ def _extended() -> list[Column]:
     return [F.when(found, joined[name]).otherwise(alone[name]).alias(name) for name in _STRETCH]
 
 
-def _complete_stretches(pending: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _complete_stretches(pending: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Extend stretches. Returns the complete ones, and those that a cycle keeps incomplete."""
-    spark = pending.sparkSession
-    folder = new_run_folder(spark, "chains")
     size_bytes = measure(pending).bytes
-    hops = _HOPS_PER_BROADCAST if fits_broadcast(spark, size_bytes) else 1
+    hops = _HOPS_PER_BROADCAST if fits_broadcast(pending.sparkSession, size_bytes) else 1
     extended, is_complete = _extended(), F.col("complete")
     completed: list[DataFrame] = []
     for number in count():
@@ -87,10 +85,11 @@ def resolve_chains(tasks: DataFrame) -> DataFrame:
 
     Every pass is written to the session's checkpoint folder, so a lost executor repeats one pass.
     """
-    stretches = _single_stretches(tasks)
+    folder = new_run_folder(tasks.sparkSession, "chains")
+    stretches = materialize(_single_stretches(tasks), f"{folder}/tasks")
     free, waiting = stretches.where(F.isnull("above")), stretches.where(F.isnotnull("above"))
     # Most tasks wait for nothing. They stay out of the passes and are joined once, at the end.
-    complete, circular = _complete_stretches(waiting)
+    complete, circular = _complete_stretches(waiting, folder)
     rooted = lookup_join(complete, _as_upper(free), ["above"]).select("task", *_extended())
     return (
         free.unionByName(rooted)

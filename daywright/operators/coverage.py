@@ -3,9 +3,9 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql.types import IntegralType
 
 from daywright.functions import dates
 from daywright.functions.columns import total
@@ -13,20 +13,26 @@ from daywright.functions.columns import total
 _CLASSES = ("null_rows", "invalid_rows", "early_rows", "late_rows", "covered_rows")
 
 
-def _cell(field: StructField) -> Column:
-    value = F.col(field.name)
-    is_key = isinstance(field.dataType, IntegralType)
-    day = dates.day_from_key(value) if is_key else dates.day_of(value)
-    return F.struct(value.isNull().alias("is_null"), day.alias("day"))
-
-
 def _rows_by_day(table_name: str, df: DataFrame) -> DataFrame:
     """Rows per column and day, from one scan. Every column has a row even if ``df`` has none."""
-    cells = df.select(F.posexplode(F.array(*map(_cell, df.schema))).alias("position", "cell"))
-    counts = cells.groupBy("position", "cell.is_null", "cell.day").agg(F.count("*").alias("rows"))
+    are_keys = [isinstance(field.dataType, IntegralType) for field in df.schema]
+    numbers = [
+        F.col(name) if is_key else F.unix_date(dates.day_of(name))
+        for name, is_key in zip(df.columns, are_keys)
+    ]
+    cells = df.select(F.posexplode(F.array(*numbers)).alias("position", "number"))
+    counts = cells.groupBy("position", "number").agg(F.count("*").alias("rows"))
+
+    position, number = F.col("position"), F.col("number")
+    epoch_day = F.date_from_unix_date(number.try_cast("int"))
+    day = F.when(F.lit(are_keys)[position], dates.day_from_key(number)).otherwise(epoch_day)
     positions = df.sparkSession.range(0, len(df.columns), numPartitions=1).toDF("position")
-    return counts.unionByName(positions, allowMissingColumns=True).withColumns(
-        {"table_name": F.lit(table_name), "column_name": F.lit(df.columns)[F.col("position")]}
+    return counts.unionByName(positions, allowMissingColumns=True).select(
+        F.lit(table_name).alias("table_name"),
+        F.lit(df.columns)[position].alias("column_name"),
+        number.isNull().alias("is_null"),
+        day.alias("day"),
+        "rows",
     )
 
 

@@ -46,6 +46,11 @@ def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     return size_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Measure ``df``, and mark it for a broadcast if it fits the budget."""
+    return F.broadcast(df) if fits_broadcast(df.sparkSession, measure(df).bytes) else df
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over the whole cluster ahead of a step that multiplies them.
 
@@ -81,24 +86,27 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str]) -> DataFram
     of the two ways a row takes, never what it is joined to.
     """
     values = [name for name in lookup.columns if name not in on]
-    packed = lookup.select(*on, F.struct(*values).alias("_found"))
-    frequent = (
+    unsalted, salted_key = F.xxhash64(*on), [*on, "_salt"]
+    packed = lookup.select(*on, unsalted.alias("_salt"), F.struct(*values).alias("_found"))
+    hot = (
         facts.select(*on)
         .sample(_SAMPLED_SHARE, seed=0)
         .groupBy(*on)
-        .agg(F.count("*").alias("_rows"))
-        .orderBy(F.desc("_rows"))
+        .agg(F.count("*").alias("_sampled"))
+        .orderBy(F.desc("_sampled"))
         .limit(_HOT_KEYS)
+        .withColumn("_salt", unsalted)
+        .hint("shuffle_hash")
+        .join(packed, salted_key, "left")
+        .select(*on, "_sampled", F.col("_found").alias("_hot"))
     )
-    hot = packed.join(F.broadcast(frequent), on, "left_semi").withColumnRenamed("_found", "_hot")
 
-    settled = reduce(or_, (F.col(key).isNull() for key in on), F.col("_hot").isNotNull())
-    unsalted = F.xxhash64(*on)
+    served = reduce(or_, map(F.isnull, on), F.isnotnull("_sampled"))
     return (
         facts.join(F.broadcast(hot), on, "left")
-        .withColumn("_salt", F.when(settled, F.spark_partition_id()).otherwise(unsalted))
-        .join(packed.withColumn("_salt", unsalted).hint("merge"), [*on, "_salt"], "left")
+        .withColumn("_salt", F.when(served, F.spark_partition_id()).otherwise(unsalted))
+        .join(packed.hint("merge"), salted_key, "left")
         .withColumn("_found", F.coalesce("_hot", "_found"))
         .select("*", "_found.*")
-        .drop("_salt", "_hot", "_found")
+        .drop("_salt", "_sampled", "_hot", "_found")
     )

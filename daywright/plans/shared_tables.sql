@@ -41,8 +41,8 @@ known AS (
 
 -- Days run on to 2199 for the upgraded calendar. The standard range is in "days".
 all_days AS (
-    SELECT moment::DATE AS day
-    FROM generate_series(DATE '1900-01-01', DATE '2199-12-31', INTERVAL 1 DAY) AS series (moment)
+    SELECT DATE '1900-01-01' + step::INT AS day
+    FROM range(DATE '2200-01-01' - DATE '1900-01-01') AS steps (step)
 ),
 
 days AS (

@@ -9,7 +9,7 @@ from daywright.dimension.build import bank_calendar
 from daywright.dimension.publish import ensure_bank_calendar
 from daywright.sources.inputs import read_stream
 from daywright.sources.workspace import new_run_folder
-from daywright.streaming import branches, events, payments
+from daywright.streaming import branches, events, fixes, payments
 from daywright.streaming.sinks import StreamTarget
 
 
@@ -58,9 +58,9 @@ def stream_fix_window_match(
 ) -> DataFrame:
     """Match the stream of fixes to the stream of payments, within two business days of booking."""
     sink = StreamTarget(spark, target or new_run_folder(spark, "matched-fixes"))
-    booked, fixes = (read_stream(spark, data_dir, name) for name in ("payments", "payment_fixes"))
-    payments.start_fix_matching(booked, fixes, bank_calendar(spark), sink).awaitTermination()
-    return payments.matched_fixes(sink)
+    booked, issued = (read_stream(spark, data_dir, name) for name in ("payments", "payment_fixes"))
+    fixes.start_matching(booked, issued, bank_calendar(spark), sink).awaitTermination()
+    return fixes.matched_fixes(sink)
 
 
 def stream_branch_calendar_upsert(

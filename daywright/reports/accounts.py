@@ -5,12 +5,15 @@ and day, or month, before a window or join sees them. No account then has more r
 calendar has days.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daywright.functions import dates
 from daywright.functions.columns import total
 from daywright.operators.arithmetic import (
+    PERIOD_LEVELS,
     business_days_before,
     business_days_through,
     following,
@@ -30,27 +33,38 @@ def period_rollup(payments: DataFrame, accounts: DataFrame, cal: DataFrame) -> D
 
     Payments of null or unknown accounts belong to the null segment.
     """
+    sums = [total(name).alias(name) for name in ("payments", "amount_cents")]
     monthly = (
         booked_payments(payments, "account_id", "amount_cents")
         .groupBy("account_id", F.trunc("booked_on", "month").alias("month"))
         .agg(F.count("*").alias("payments"), total("amount_cents").alias("amount_cents"))
     )
-    segmented = lookup_join(monthly, accounts.select("account_id", "segment"), ["account_id"])
-    period = ["period_level", "period_start"]
+    # An account counts towards a period in the first month in which it pays, so counts add up.
+    previous = F.lag("month").over(Window.partitionBy("account_id").orderBy("month"))
+    newcomers = {
+        level: F.count(F.when(F.trunc("month", level) > F.col("previous"), F.col("account_id")))
+        for level in PERIOD_LEVELS
+    }
+    by_segment = (
+        lookup_join(monthly, accounts.select("account_id", "segment"), ["account_id"])
+        .withColumn("previous", F.coalesce(previous, dates.date_literal(date.min)))
+        .groupBy("month", "segment")
+        .agg(*sums, *(count.alias(f"new_in_{level}") for level, count in newcomers.items()))
+    )
+
+    period, level = ["period_level", "period_start"], F.col("period_level")
+    new_in_period = (F.when(level == name, F.col(f"new_in_{name}")) for name in PERIOD_LEVELS)
     lengths = (
         with_periods(cal.select("FirstDayOfMonth", "BDM").distinct(), "FirstDayOfMonth")
         .groupBy(*period)
         .agg(F.sum("BDM").cast("int").alias("business_days"))
     )
     return (
-        with_periods(segmented, "month")
+        with_periods(by_segment, "month")
         .groupBy(*period, "segment")
-        .agg(
-            total("payments").alias("payments"),
-            F.count_distinct("account_id").alias("paying_accounts"),
-            total("amount_cents").alias("amount_cents"),
-        )
+        .agg(*sums, total(F.coalesce(*new_in_period)).alias("paying_accounts"))
         .join(F.broadcast(lengths), period, "left")
+        .select(*period, "segment", "payments", "paying_accounts", "amount_cents", "business_days")
         .withColumn("cents_per_business_day", F.try_divide("amount_cents", "business_days"))
     )
 

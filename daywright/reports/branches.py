@@ -23,11 +23,10 @@ def audit_branches(delivered: DataFrame) -> DataFrame:
     day, known = F.col("CalendarDate"), F.isnotnull("day")
     wrong_key = ~F.col("YYYYMMDD").eqNullSafe(dates.day_key(day))
     named = F.coalesce(F.trim("HolidayName") != "", F.lit(False))
-    judged = delivered.withColumn("readable", branches.delivery_fault().isNull())
     # All unreadable rows of a branch gather under the null day.
     days = (
-        branches.conform_deliveries(judged, ["row_id", "branch_id", "readable"])
-        .groupBy("branch_id", F.when(F.col("readable"), day).alias("day"))
+        branches.conform_deliveries(delivered)
+        .groupBy("branch_id", F.when(branches.is_readable(), day).alias("day"))
         .agg(
             F.count("*").alias("rows"),
             F.max_by(wrong_key, "row_id").alias("wrong_key"),

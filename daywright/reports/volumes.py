@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from daywright.functions import dates
 from daywright.functions.columns import total
-from daywright.operators.arithmetic import days_so_far, days_to_come, with_business_days_between
+from daywright.operators.arithmetic import (
+    PERIOD_LEVELS,
+    days_so_far,
+    days_to_come,
+    with_business_days_between,
+)
 from daywright.operators.counting import histogram, quantile
 from daywright.operators.lookups import fill_days, is_business_day, look_up
 from daywright.reports.payments import booked_payments, daily_counts, daily_totals
@@ -92,9 +97,7 @@ def period_edge_activity(payments: DataFrame, cal: DataFrame) -> DataFrame:
             F.try_divide(F.try_divide(count, days), usual).alias("lift"),
         )
 
-    edges = [
-        figures(level, edge) for level in ("month", "quarter", "year") for edge in ("first", "last")
-    ]
+    edges = [figures(level, edge) for level in PERIOD_LEVELS for edge in ("first", "last")]
     return (
         fill_days(daily_totals(payments), cal)
         .groupBy("Y")

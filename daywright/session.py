@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of dates compress very well, so a shuffle of few bytes can still be much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Recording a call site for every column takes longer than running a calendar's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share the calendar's generated code, which the default cache is too small to keep.

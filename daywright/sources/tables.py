@@ -7,6 +7,7 @@ running readers are not disturbed. A table should have one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -20,8 +21,15 @@ from daywright.sources.workspace import cached
 
 Audit = Callable[[DataFrame], None]
 Properties = Mapping[str, object]
+Partition = int | None
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MOST_FOLDERS = 64
+
+
+def _partition_of(folder: str) -> Partition:
+    """The value in ``write=<id>/<column>=<value>``. Null, or no such part, gives ``None``."""
+    value = folder.partition("/")[2].rpartition("=")[2]
+    return int(value) if value.lstrip("-").isdigit() else None
 
 
 @dataclass(frozen=True)
@@ -33,6 +41,12 @@ class _Commit:
     folders: list[str] = field(default_factory=list)
     properties: dict = field(default_factory=dict)
 
+    def folders_of(self, partitions: Collection[Partition]) -> list[str]:
+        return [folder for folder in self.folders if _partition_of(folder) in partitions]
+
+    def folders_outside(self, partitions: Collection[Partition]) -> list[str]:
+        return [folder for folder in self.folders if _partition_of(folder) not in partitions]
+
 
 class FolderTable:
     """A table in a folder, optionally divided by one integer column such as a month key.
@@ -57,54 +71,66 @@ class FolderTable:
         """What was recorded together with the current rows."""
         return self._latest().properties
 
-    def read(self) -> DataFrame:
-        """The current rows. The result does not change when the table does."""
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions. Later changes do not affect the result."""
         commit = self._latest()
         if commit.number:
-            return self._rows(commit.schema, commit.folders)
-        if not self.exists():
-            raise TableNotFound(f"there is no table at {self}")
-        return self._spark.read.parquet(self._folder.path)
+            folders = commit.folders if partitions is None else commit.folders_of(partitions)
+            return self._rows(StructType.fromJson(commit.schema), folders)
+        if partitions is None and self.exists():
+            return self._spark.read.parquet(self._folder.path)
+        raise TableNotFound(f"nothing has been published at {self}")
 
     def replace(
         self, rows: DataFrame, properties: Properties | None = None, audit: Audit | None = None
     ) -> None:
         """Make ``rows`` the whole table, unless ``audit`` raises when it is shown them."""
-        self._publish(self._latest(), rows, [], properties or {}, audit)
+        base = self._latest()
+        self._commit(base, rows, self._stage(rows, audit), properties or {})
+
+    def append(self, rows: DataFrame) -> set[Partition]:
+        """Add ``rows``, and return the partitions that were written.
 
-    def rewrite_partitions(
+        A partition that has gathered many folders is rewritten into one along the way.
+        """
+        base = self._latest()
+        counts = Counter(map(_partition_of, base.folders))
+        crowded = [partition for partition, count in counts.items() if count >= _MOST_FOLDERS]
+        if crowded:
+            rows = rows.unionByName(self.read(crowded))
+        written = self._stage(rows)
+        self._commit(base, rows, base.folders_outside(crowded) + written, base.properties)
+        return set(map(_partition_of, written))
+
+    def replace_partitions(
         self,
-        values: Collection[int | None],
-        rewrite: Callable[[DataFrame], DataFrame],
+        rows: DataFrame,
+        partitions: Collection[Partition] = (),
         properties: Properties | None = None,
     ) -> None:
-        """Replace the rows of some partitions by ``rewrite(rows)``, without reading the others."""
+        """Replace the partitions that ``rows`` fall in, and also empty any other ``partitions``."""
         base = self._latest()
-        if not base.number:
-            raise TableNotFound(f"nothing has been published at {self}")
-        names = {f"{self._partition_by}={_NULL_PARTITION if v is None else v}" for v in values}
-        touched = [folder for folder in base.folders if folder.rpartition("/")[2] in names]
-        kept = sorted(set(base.folders) - set(touched))
-        rows = rewrite(self._rows(base.schema, touched))
-        self._publish(base, rows, kept, {**base.properties, **(properties or {})})
+        written = self._stage(rows)
+        kept = base.folders_outside({*partitions, *map(_partition_of, written)})
+        self._commit(base, rows, kept + written, {**base.properties, **(properties or {})})
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         properties: Properties | None = None,
-    ) -> list[int | None]:
-        """Rewrite the partitions that ``changes`` has rows for as ``combine(stored, changes)``.
+    ) -> set[Partition]:
+        """Rewrite the partitions that ``changes`` fall in as ``combine(stored rows, changes)``.
 
         A table that does not exist yet is created from ``changes``. Returns those partitions.
         """
+        if not self.exists():
+            self.replace(changes, properties)
+            return set(map(_partition_of, self._latest().folders))
         with cached(changes):
-            values = [value for (value,) in changes.select(self._partition_by).distinct().collect()]
-            if not self.exists():
-                self.replace(changes, properties)
-            elif values or properties:
-                self.rewrite_partitions(values, lambda rows: combine(rows, changes), properties)
-        return values
+            touched = {value for (value,) in changes.select(self._partition_by).distinct().collect()}
+            self.replace_partitions(combine(self.read(touched), changes), touched, properties)
+        return touched
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current state does not use, for a retention job to deal with."""
@@ -120,40 +146,39 @@ class FolderTable:
             return _Commit(**json.loads(self._folder.read_text(f"_commits/{name}")))
         return _Commit()
 
-    def _rows(self, schema: dict, folders: list[str]) -> DataFrame:
-        declared = StructType.fromJson(schema)
-        reader = self._spark.read.schema(declared)
+    def _rows(self, schema: StructType, folders: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(schema)
         if folders:
             reader = reader.option("basePath", f"{self}/_data")
-        return reader.parquet(*(f"{self}/_data/{name}" for name in folders)).select(declared.names)
-
-    def _write(self, rows: DataFrame, staged: str) -> list[str]:
-        """Write the rows to the folder ``staged``, and return the data folders that hold them."""
-        write = staged.removeprefix("_data/")
-        if self._partition_by is None:
-            rows.write.parquet(f"{self}/{staged}")
-            return [write]
+        return reader.parquet(*(f"{self}/_data/{name}" for name in folders)).select(schema.names)
+
+    def _stage(self, rows: DataFrame, audit: Audit | None = None) -> list[str]:
+        """Write the rows where no reader looks yet, and return the data folders that hold them."""
+        with self._folder.staging("_data/write=w") as staged:
+            write = staged.removeprefix("_data/")
+            if self._partition_by is None:
+                rows.write.parquet(f"{self}/{staged}")
+                folders = [write]
+            else:
+                self._gathered(rows).write.partitionBy(self._partition_by).parquet(f"{self}/{staged}")
+                folders = [f"{write}/{part}" for part in self._folder.names(f"{staged}/*=*")]
+            if audit:
+                audit(self._rows(rows.schema, folders))
+        return folders
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that it gets few files."""
         if not isinstance(rows.schema[self._partition_by].dataType, IntegralType):
             raise ValueError(f"the partition column {self._partition_by} must be an integer")
-        # Rebalancing gives few files per partition, and splits a partition that is very large.
-        balanced = rows.hint("rebalance", self._partition_by)
-        balanced.write.partitionBy(self._partition_by).parquet(f"{self}/{staged}")
-        return [f"{write}/{part}" for part in self._folder.names(f"{staged}/*=*")]
+        # Rebalancing also splits a very large partition, but needs adaptive execution.
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return rows.hint("rebalance", self._partition_by)
+        return rows.repartition(self._partition_by)
 
-    def _publish(
-        self,
-        base: _Commit,
-        rows: DataFrame,
-        kept: list[str],
-        properties: Properties,
-        audit: Audit | None = None,
+    def _commit(
+        self, base: _Commit, rows: DataFrame, folders: list[str], properties: Properties
     ) -> None:
-        schema = rows.schema.jsonValue()
-        with self._folder.staging("_data/write=w") as staged:
-            written = self._write(rows, staged)
-            if audit:
-                audit(self._rows(schema, written))
-        commit = _Commit(base.number + 1, schema, kept + written, dict(properties))
+        commit = _Commit(base.number + 1, rows.schema.jsonValue(), folders, dict(properties))
         name = f"_commits/{commit.number:012d}.json"
         try:
             self._folder.create_text(name, json.dumps(asdict(commit)))

@@ -9,10 +9,6 @@ from daywright.functions import dates
 from daywright.streaming.sinks import StreamTarget
 
 
-def _take_new(_stored: DataFrame, new: DataFrame) -> DataFrame:
-    return new
-
-
 def _take_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
     return branches.latest_days(stored.unionByName(new))
 
@@ -24,13 +20,12 @@ def apply_deliveries(batch: DataFrame, batch_id: int, target: StreamTarget) -> N
     are worked out afresh from the stored days. Any step can therefore be repeated after a stop.
     """
     unreadable = branches.unreadable_rows(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
-    target.table("quarantine", partition_by="batch").merge(unreadable, _take_new)
+    target.table("quarantine", partition_by="batch").replace_partitions(unreadable)
 
     days = target.table("days")
     month = dates.month_key(F.col("CalendarDate"))
     touched = days.merge(branches.current_days(batch).withColumn("YYYYMM", month), _take_latest)
-    figures = branches.month_figures(days.read().where(F.col("YYYYMM").isin(touched)))
-    target.table("months").merge(figures, _take_new)
+    target.table("months").replace_partitions(branches.month_figures(days.read(touched)))
 
 
 def start_upsert(delivered: DataFrame, target: StreamTarget) -> StreamingQuery:

@@ -14,16 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daywright.functions import dates, day_sets
 from daywright.functions.columns import total
-from daywright.operators.arithmetic import add_business_days, following, with_business_days_between
+from daywright.operators.arithmetic import following
 from daywright.operators.lookups import attach_calendar, is_business_day, look_up
 from daywright.operators.updates import upsert
 from daywright.reports.payments import booked_rows
 from daywright.streaming.sinks import StreamTarget
 
 _ROUTED = "payment_id bigint, route string, release_on date, hold_reason string, amount_cents bigint"
-_MATCHED = (
-    "fix_id bigint, payment_id bigint, cancelled boolean, deadline_on date, business_days_used int"
-)
 
 
 def first_deliveries(payments: DataFrame, *columns: str) -> DataFrame:
@@ -126,28 +123,3 @@ def account_month_activity(target: StreamTarget) -> DataFrame:
     active_days = day_sets.size(F.col("days")).alias("active_days")
     stored = target.table("activity").read()
     return stored.select("account_id", "YYYYMM", active_days, "latest_active_on", "BDM")
-
-
-def start_fix_matching(
-    payments: DataFrame, fixes: DataFrame, cal: DataFrame, target: StreamTarget, days: int = 2
-) -> StreamingQuery:
-    """Append each fix that was issued from its payment's booking to ``days`` business days after.
-
-    Either side may arrive first. Both are kept as state, reduced to the columns that a match needs.
-    """
-    pairs = (
-        first_deliveries(booked_rows(payments), "booked_at")
-        .join(fixes.select("fix_id", "payment_id", "issued_at", "cancelled"), "payment_id")
-        .where(F.col("issued_at") >= F.col("booked_at"))
-    )
-    limited = add_business_days(pairs, "booked_at", days, cal, "deadline_on")
-    in_time = limited.where(dates.day_of("issued_at") <= F.col("deadline_on"))
-    matches = with_business_days_between(
-        in_time, "booked_at", "issued_at", cal, "business_days_used", count_start=False
-    )
-    return target.append(matches.drop("booked_at", "issued_at"))
-
-
-def matched_fixes(target: StreamTarget) -> DataFrame:
-    """What :func:`start_fix_matching` has written so far."""
-    return target.appended(_MATCHED)

@@ -47,3 +47,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
     assert_same_table(result.toArrow(), expected)
+
+
+def rows_of(df: DataFrame) -> list[tuple]:
+    """The rows as plain tuples, in order of their columns with nulls last."""
+    return list(zip(*(column.to_pylist() for column in _sorted(df.toArrow()).columns)))
