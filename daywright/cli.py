@@ -62,8 +62,8 @@ def _describe(args: argparse.Namespace) -> None:
 
 
 def _unused(args: argparse.Namespace) -> None:
-    for folder in FolderTable(get_session(), args.path).unused_folders():
-        print(folder)
+    for path in FolderTable(get_session(), args.path).unused_paths():
+        print(path)
 
 
 def _jobs(_args: argparse.Namespace) -> None:
@@ -131,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_calendar_target(command("describe", _describe, "list the columns of a published calendar"))
 
-    unused = command("unused", _unused, "list the data folders that a table no longer uses")
+    unused = command("unused", _unused, "list the paths that a table no longer uses")
     unused.add_argument("--path", required=True, help="folder of the table")
 
     command("jobs", _jobs, "list the ready-made jobs")

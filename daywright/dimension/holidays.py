@@ -4,49 +4,70 @@ The tables built here list what every rule matches and are independent of any ma
 depends on the number of years only, so one broadcast copy serves any number of masks.
 """
 
-import json
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daywright.dimension import rules as kinds
-from daywright.dimension.rules import SATURDAY_BIT, SUNDAY_BIT, US_BANK, HolidayRule, Schedule
+from daywright.dimension.rules import (
+    LAST_WEEKDAY,
+    NTH_WEEKDAY,
+    SAT_TO_FRI,
+    SATURDAY_BIT,
+    SUN_TO_MON,
+    SUNDAY_BIT,
+    US_BANK,
+    HolidayRule,
+    Schedule,
+)
 from daywright.functions import dates
+from daywright.functions.columns import constant
 from daywright.functions.dates import FIRST_DAY, LAST_DAY, DateLike
 
 _RULE_LIST = (
-    "array<struct<rule_bit: bigint, priority: int, holiday_name: string, kind: string,"
-    " m: int, dom: int, iso_dow: int, nth: int>>"
+    "array<struct<rule_bit: bigint, holiday_name: string, kind: string, priority: int, m: int,"
+    " months: int, days: int, weekday: int, reach: int, shift: int>>"
 )
 
 
-def matched_day(rule: Column, year: Column) -> Column:
-    """The day of ``year`` that a complete ``rule``, given as a struct, matches. Null if none."""
-    kind, month, dom = rule["kind"], rule["m"], rule["dom"]
-    observed_early, observed_late = kind == kinds.SAT_TO_FRI, kind == kinds.SUN_TO_MON
+@dataclass(frozen=True)
+class _Search:
+    """How to find a rule's day in any year, in one form for all five kinds.
+
+    Start ``months`` and ``days`` after January 1, and go on to ``weekday`` if it is within
+    ``reach`` days. That is the holiday, and it is observed ``shift`` days later.
+    """
+
+    months: int
+    days: int
+    weekday: int | None = None
+    reach: int = 0
+    shift: int = 0
+
+
+def _search_for(rule: HolidayRule) -> _Search:
+    if rule.kind == NTH_WEEKDAY:
+        return _Search(rule.m - 1, 7 * (rule.nth - 1), rule.iso_dow, reach=6)
+    if rule.kind == LAST_WEEKDAY:
+        return _Search(rule.m, -7, rule.iso_dow, reach=6)
     # A day observed across New Year stands for a holiday of the neighbouring year.
-    holiday_year = (
-        F.when(observed_early & (month == 1) & (dom == 1), year + 1)
-        .when(observed_late & (month == 12) & (dom == 31), year - 1)
-        .otherwise(year)
-    )
-    first = F.make_date(holiday_year, month, F.lit(1))
-    week_start = F.when(kind == kinds.NTH_WEEKDAY, F.date_add(first, rule["nth"] * 7 - 7)).when(
-        kind == kinds.LAST_WEEKDAY, F.date_sub(F.last_day(first), 6)
-    )
-    holiday = F.coalesce(
-        dates.weekday_on_or_after(week_start, rule["iso_dow"]), F.date_add(first, dom - 1)
-    )
-    weekday = dates.iso_weekday(holiday)
-    shift = (
-        F.when(observed_early, F.when(weekday == dates.SATURDAY, -1))
-        .when(observed_late, F.when(weekday == dates.SUNDAY, 1))
-        .otherwise(0)
-    )
+    if rule.kind == SAT_TO_FRI:
+        months = 12 if (rule.m, rule.dom) == (1, 1) else rule.m - 1
+        return _Search(months, rule.dom - 1, dates.SATURDAY, shift=-1)
+    if rule.kind == SUN_TO_MON:
+        months = -1 if (rule.m, rule.dom) == (12, 31) else rule.m - 1
+        return _Search(months, rule.dom - 1, dates.SUNDAY, shift=1)
+    return _Search(rule.m - 1, rule.dom - 1)
+
+
+def _matched_day(rule: Column, new_year: Column) -> Column:
+    start = F.date_add(F.add_months(new_year, rule["months"]), rule["days"])
+    wait = F.coalesce(F.pmod(rule["weekday"] - dates.iso_weekday(start), 7), F.lit(0))
+    holiday = F.date_add(start, wait)
     # February 30 or a missing fifth Friday spills into the next month and matches nothing.
-    return F.when(F.month(holiday) == month, F.date_add(holiday, shift))
+    exists = (wait <= rule["reach"]) & (F.month(holiday) == rule["m"])
+    return F.when(exists, F.date_add(holiday, rule["shift"]))
 
 
 def holidays_by_year(
@@ -59,18 +80,20 @@ def holidays_by_year(
 
     Each entry has ``CalendarDate``, ``rule_bit``, ``holiday_name``, ``kind`` and ``priority``.
     """
-    year = F.col("id").cast("int")
-    listed = json.dumps([asdict(rule) for rule in rules if rule.is_complete])
+    searches = [asdict(rule) | asdict(_search_for(rule)) for rule in rules if rule.is_complete]
 
     def dated(rule: Column) -> Column:
         about = ("rule_bit", "holiday_name", "kind", "priority")
-        day = matched_day(rule, year).alias("CalendarDate")
+        day = _matched_day(rule, F.col("new_year")).alias("CalendarDate")
         return F.struct(day, *(rule[name].alias(name) for name in about))
 
-    matches = F.transform(F.from_json(F.lit(listed), _RULE_LIST), dated)
+    matches = F.transform(constant(searches, _RULE_LIST), dated)
     holidays = F.filter(matches, lambda match: match["CalendarDate"].isNotNull())
-    years = spark.range(first_year, last_year + 1, numPartitions=1)
-    return years.select(year.alias("Y"), holidays.alias("holidays"))
+    return (
+        spark.range(first_year, last_year + 1, numPartitions=1)
+        .select(F.make_date(F.col("id").cast("int"), F.lit(1), F.lit(1)).alias("new_year"))
+        .select(F.year("new_year").alias("Y"), holidays.alias("holidays"))
+    )
 
 
 def holidays_by_month(

@@ -15,6 +15,7 @@ from daywright.dimension.build import bank_calendar, build_calendar
 from daywright.dimension.rules import US_BANK_WITHOUT_JULY_4, Schedule
 from daywright.dimension.schema import CALENDAR_COLUMNS, CALENDAR_SCHEMA
 from daywright.errors import AlreadyInstalled, InstallFailed, TargetExists, VersionMismatch
+from daywright.functions.columns import constant
 from daywright.operators.constraints import check_constraints, require_no_violations
 from daywright.operators.lookups import attach_calendar
 from daywright.operators.updates import upsert
@@ -25,6 +26,12 @@ log = logging.getLogger(__name__)
 FIRST_VERSION = "01.00.00"
 DESCRIPTION = "Date dimension: a row per day with its periods, holidays and business-day counters"
 
+_LISTING = (
+    "array<struct<column_name: string, ordinal: int, data_type: string, is_required: boolean,"
+    " is_unique: boolean, max_length: int, filled_rows: bigint, table_version: string,"
+    " description: string, table_description: string>>"
+)
+
 
 def validate_calendar(cal: DataFrame) -> None:
     """Raise ``ConstraintViolation`` for a missing value, a repeated key or an overlong text."""
@@ -149,21 +156,22 @@ def describe_calendar(
     target = open_table(spark, path, table)
     stored, properties = target.read(), target.properties()
     columns = [
-        F.struct(
-            F.lit(field.name),
-            F.lit(ordinal),
-            F.lit(field.dataType.simpleString()),
-            *(F.lit(field.metadata.get(key)) for key in ("required", "unique", "max_length")),
-            F.count(field.name),
-            F.lit(properties.get("version")),
-            F.lit(field.metadata.get("comment")),
-            F.lit(properties.get("description")),
-        )
+        {
+            "column_name": field.name,
+            "ordinal": ordinal,
+            "data_type": field.dataType.simpleString(),
+            "is_required": field.metadata.get("required"),
+            "is_unique": field.metadata.get("unique"),
+            "max_length": field.metadata.get("max_length"),
+            "table_version": properties.get("version"),
+            "description": field.metadata.get("comment"),
+            "table_description": properties.get("description"),
+        }
         for ordinal, field in enumerate(stored.schema, start=1)
     ]
-    listing = F.array(*columns).cast(
-        "array<struct<column_name: string, ordinal: int, data_type: string, is_required: boolean,"
-        " is_unique: boolean, max_length: int, filled_rows: bigint, table_version: string,"
-        " description: string, table_description: string>>"
+    return (
+        stored.agg(F.array(*map(F.count, stored.columns)).alias("counts"))
+        .select("counts", F.inline(constant(columns, _LISTING)))
+        .withColumn("filled_rows", F.element_at("counts", F.col("ordinal")))
+        .drop("counts")
     )
-    return stored.agg(listing.alias("columns")).select(F.inline("columns"))

@@ -57,11 +57,12 @@ def request_holidays(
     requests: DataFrame, book: RuleBook = BUILT_IN, key: str = "request_id"
 ) -> DataFrame:
     """One row per valid request, rule that its mask selects, and day that the rule matches."""
+    valid = valid_requests(requests, book)
     holidays = holidays_by_year(requests.sparkSession, book.rules)
     years = F.sequence(F.year("start_date"), F.year("end_date"))
     return (
-        valid_requests(requests, book)
-        .select(key, "start_date", "end_date", "day_mask", F.explode(years).alias("Y"))
+        spread(valid.select(key, "start_date", "end_date", "day_mask"), key)
+        .withColumn("Y", F.explode(years))
         .join(F.broadcast(holidays), "Y")
         .select("*", F.inline("holidays"))
         .where(has_bits(F.col("day_mask"), F.col("rule_bit")))

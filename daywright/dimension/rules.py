@@ -113,6 +113,11 @@ class RuleBook:
         """Whether every bit of ``mask`` has a meaning here. Negative masks never do."""
         return ~has_bits(mask, ~self.known_bits)
 
+    def first_name(self, bits: Column) -> Column:
+        """The name of the first rule among ``bits``, or null if there is none."""
+        named = (F.when(has_bits(bits, rule.rule_bit), rule.holiday_name) for rule in self.rules)
+        return F.coalesce(*named)
+
 
 BUILT_IN = RuleBook()
 

@@ -1,5 +1,6 @@
 """Small expression helpers that the rest of the library shares."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A literal of a nested type, from lists and dictionaries. ``lit`` cannot build structs."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def div(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, truncated towards zero. The result is a ``bigint``."""
     return F.call_function("div", dividend, F.lit(divisor))

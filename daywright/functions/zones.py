@@ -3,6 +3,8 @@
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from daywright.functions.columns import constant
+
 # IANA names that Java does not list, with the zones that they link to.
 _UNLISTED_ZONES = {
     "EST": "America/Panama",
@@ -23,8 +25,7 @@ def iana_zone(spark: SparkSession, name: Column) -> Column:
     java = spark.sparkContext._jvm.java
     listed = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split()
     zones = {zone: zone for zone in listed if not zone.startswith("SystemV/")} | _UNLISTED_ZONES
-    known = F.str_to_map(F.lit(",".join(f"{given}:{zone}" for given, zone in zones.items())))
-    return F.try_element_at(known, name)
+    return F.try_element_at(constant(zones, "map<string, string>"), name)
 
 
 def local_time(utc: Column, zone: Column) -> Column:

@@ -63,7 +63,7 @@ def audit_requested_calendars(calendars: DataFrame, requests: DataFrame) -> None
 
 
 def load_requested_calendars(requests: DataFrame, book: RuleBook, target: str) -> RequestLoad:
-    """Build every valid request into ``<target>/calendars``, and list the others in ``rejected``."""
+    """Build valid requests into ``<target>/calendars``, and list the others in ``rejected``."""
     calendars, rejected = (
         FolderTable(requests.sparkSession, f"{target}/{name}") for name in RequestLoad._fields
     )
@@ -85,7 +85,7 @@ def load_branch_calendars(delivered: DataFrame, target: str) -> BranchLoad:
     calendars, held_back_days, held_back_branches, quarantine = tables
     quarantine.replace(branches.unreadable_rows(delivered))
 
-    # One shuffle by branch serves the back-fill and the verdict. A branch has a row per day at most.
+    # One shuffle serves the back-fill and the verdict. A branch has at most a row per day.
     current = branches.current_days(delivered).drop("row_id").repartition("branch_id")
     publishable = F.min("BDM").over(Window.partitionBy("branch_id")) > 0
     judged = branches.backfill_business_days(current).withColumn("publishable", publishable)

@@ -5,6 +5,8 @@ Cases that look alike are counted first and enter as one weighted row, so the pa
 do not grow with the number of cases. Features are hashed, so any topic can be scored.
 """
 
+import math
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -18,12 +20,14 @@ from daywright.sources.workspace import materialize, new_run_folder
 _FEATURES = ["topic", "log_allowance", "opened_when_closed", "opening_month", "days_left_in_month"]
 _HASH_BUCKETS = 4096
 _MONTH_END_DAYS = 7
+_ROWS_PER_TASK = 500_000
 
 
 def judged_cases(cases: DataFrame, cal: DataFrame) -> DataFrame:
     """The cases that have a deadline, with ``due_on`` and ``is_late``. An open case is late."""
     late = F.isnull("closed_on") | (F.col("closed_on") > F.col("due_on"))
-    return with_deadline(opened_cases(cases), cal).dropna(subset="due_on").withColumn("is_late", late)
+    due = with_deadline(opened_cases(cases), cal).dropna(subset="due_on")
+    return due.withColumn("is_late", late)
 
 
 def _with_features(cases: DataFrame, cal: DataFrame) -> DataFrame:
@@ -52,8 +56,11 @@ def train_lateness_model(history: DataFrame, cal: DataFrame, path: str) -> None:
     prior = spark.range(0, 2, numPartitions=1).select(
         (F.col("id") == 1).alias("is_late"), F.lit(1).alias("count")
     )
-    rows = counted.unionByName(prior, allowMissingColumns=True).orderBy(*_FEATURES, "is_late")
+    rows = counted.unionByName(prior, allowMissingColumns=True)
     rows = materialize(rows, new_run_folder(spark, "lateness-history"))
+    # A layout that depends on the rows alone makes the solver add them up alike in every run.
+    tasks = math.ceil(rows.count() / _ROWS_PER_TASK)
+    rows = rows.repartition(tasks, *_FEATURES).sortWithinPartitions(*_FEATURES, "is_late")
     labelled = _hashed(rows).withColumn("label", F.col("is_late").cast("double"))
     LogisticRegression(weightCol="count", regParam=0.001, tol=1e-5).fit(labelled).save(path)
 

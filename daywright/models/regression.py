@@ -6,7 +6,6 @@ of series is thus fitted in one pass, and days without payments never have to be
 are integers, so the sums are exact and a fit does not depend on how the data is partitioned.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -14,15 +13,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daywright.functions import dates
+from daywright.functions.columns import constant
 from daywright.functions.dates import DateLike
 from daywright.operators.lookups import fill_days, is_business_day
 from daywright.reports.payments import daily_counts
 from daywright.sources.tables import FolderTable
 
 _DAYS_PER_YEAR = 365.25
+_MATRIX = "array<struct<term: string, weights: array<double>>>"
 
 
-def _design(cal: DataFrame, terms: Mapping[str, Column], start: DateLike, end: DateLike) -> DataFrame:
+def _design(
+    cal: DataFrame, terms: Mapping[str, Column], start: DateLike, end: DateLike
+) -> DataFrame:
     """A row per day with ``x``, the values of the terms."""
     row = F.array(*(term.cast("bigint") for term in terms.values())).alias("x")
     return cal.select("CalendarDate", row).where(dates.in_range(F.col("CalendarDate"), start, end))
@@ -50,14 +53,13 @@ def least_squares(
     inverse = np.linalg.pinv(gram / scale, rcond=1e-10, hermitian=True) / scale
 
     rows = [{"term": term, "weights": list(row)} for term, row in zip(terms, inverse)]
-    solver = F.from_json(F.lit(json.dumps(rows)), "array<struct<term:string,weights:array<double>>>")
     parts = F.zip_with("weights", "products", lambda weight, product: weight * product)
     coefficient = F.aggregate(parts, F.lit(0.0), lambda partial, part: partial + part)
     return (
         series.join(F.broadcast(design), "CalendarDate")
         .groupBy(*by)
         .agg(products("payments"))
-        .select("*", F.inline(solver))
+        .select("*", F.inline(constant(rows, _MATRIX)))
         .select(*by, "term", coefficient.alias("coefficient"))
     )
 
@@ -90,7 +92,9 @@ def _booked_between(payments: DataFrame, start: DateLike, end: DateLike) -> Data
     return payments.where(dates.in_range(dates.day_of("booked_at"), start, end))
 
 
-def calendar_effects(payments: DataFrame, cal: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+def calendar_effects(
+    payments: DataFrame, cal: DataFrame, start: DateLike, end: DateLike
+) -> DataFrame:
     """Per channel, how weekdays, holidays and month edges change the payments per day.
 
     Weekdays are relative to Sunday, and the trend is per year.
@@ -125,7 +129,9 @@ def forecast_volume(
     return _design(cal, terms, start, end).select("CalendarDate", forecast)
 
 
-def weekday_baseline(payments: DataFrame, cal: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+def weekday_baseline(
+    payments: DataFrame, cal: DataFrame, start: DateLike, end: DateLike
+) -> DataFrame:
     """Each day's ``actual`` count, and as ``baseline`` its weekday's mean in a training period."""
     trained_on = F.when(dates.in_range(F.col("CalendarDate"), start, end), F.col("payments"))
     return fill_days(daily_counts(payments), cal).select(

@@ -20,7 +20,7 @@ from daywright.dimension.rules import (
     RuleBook,
 )
 from daywright.functions import dates
-from daywright.functions.columns import div
+from daywright.functions.columns import constant, div
 from daywright.sources.workspace import materialize, new_run_folder
 
 # A rule is sorted and counted as the number KMMDD: its place in this list, its month, and either
@@ -37,7 +37,8 @@ def _code(kind: str, month: Column | int, detail: Column | int) -> Column | int:
 def _code_of(rule: HolidayRule) -> int:
     if rule.kind not in (LAST_WEEKDAY, NTH_WEEKDAY):
         return _code(rule.kind, rule.m, rule.dom)
-    return _code(rule.kind, rule.m, rule.iso_dow * 10 + (rule.nth if rule.kind == NTH_WEEKDAY else 0))
+    week = rule.nth if rule.kind == NTH_WEEKDAY else 0
+    return _code(rule.kind, rule.m, rule.iso_dow * 10 + week)
 
 
 def _codes_matching(day: Column) -> Column:
@@ -61,7 +62,7 @@ def _decoded(code: Column, book: RuleBook) -> dict[str, Column]:
     kind, detail = F.lit(list(_KINDS))[div(code, 10_000)], code % 100
     by_weekday = kind.isin(LAST_WEEKDAY, NTH_WEEKDAY)
     bits = {_code_of(rule): rule.rule_bit for rule in reversed(book.rules) if rule.is_complete}
-    known = F.map_from_arrays(F.lit(list(bits)), F.lit(list(bits.values())).cast("array<bigint>"))
+    known = constant(bits, "map<string, bigint>").cast("map<int, bigint>")
     return {
         "kind": kind,
         "m": (div(code, 100) % 100).cast("int"),
@@ -72,7 +73,9 @@ def _decoded(code: Column, book: RuleBook) -> dict[str, Column]:
     }
 
 
-def _branch_evidence(days: DataFrame, book: RuleBook, min_years: int, min_share: float) -> DataFrame:
+def _branch_evidence(
+    days: DataFrame, book: RuleBook, min_years: int, min_share: float
+) -> DataFrame:
     """Per branch, the rules that best explain its closures, and whether it ``follows`` each."""
     kind, is_known = F.col("kind"), F.isnotnull("known_bit")
     matched, hits = F.col("matched"), F.col("hits")

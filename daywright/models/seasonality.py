@@ -26,18 +26,14 @@ def _monthly_series(payments: DataFrame, cal: DataFrame) -> DataFrame:
     previous, upcoming = F.lag(month).over(in_order), F.lead(month).over(in_order)
     longest_step = 2 * _YEAR + 1
     starts_series = previous.isNull() | (month - previous > longest_step)
+    quiet_months = F.when(upcoming - month <= longest_step, upcoming - month - 1).otherwise(0)
     booked = booked_payments(payments.where(F.isnotnull("account_id")), "account_id")
     counts = ("payments", "business_payments")
     return (
         look_up(booked, "booked_on", cal, is_open=is_business_day())
         .groupBy("account_id", dates.month_number(F.col("booked_on")).alias("month"))
         .agg(F.count("*").alias("payments"), F.count_if("is_open").alias("business_payments"))
-        .withColumns(
-            {
-                "series_start": F.when(starts_series, month),
-                "quiet": F.when(upcoming - month <= longest_step, upcoming - month - 1).otherwise(0),
-            }
-        )
+        .withColumns({"series_start": F.when(starts_series, month), "quiet": quiet_months})
         .withColumn("series_start", F.max("series_start").over(in_order))
         .withColumn("step", F.explode(F.sequence(F.lit(0), "quiet")))
         .select(

@@ -1 +1 @@
-"""Operators from DataFrame to DataFrame that work on any table. All suit ``DataFrame.transform``."""
+"""Operators that work on any table. They take it first, to suit ``DataFrame.transform``."""

@@ -63,7 +63,10 @@ CONVENTIONS: dict[str, Callable[[], Column]] = {
 
 def _with_position(df: DataFrame, key_col: ColumnOrName, cal: DataFrame, role: str) -> DataFrame:
     # Every role selects the same columns, which lets Spark build the broadcast once.
-    position = {f"{role}_before": business_days_before(), f"{role}_through": business_days_through()}
+    position = {
+        f"{role}_before": business_days_before(),
+        f"{role}_through": business_days_through(),
+    }
     return look_up(df, key_col, cal, **position)
 
 

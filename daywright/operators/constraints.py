@@ -3,23 +3,15 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daywright.errors import ConstraintViolation
-from daywright.functions.columns import total
+from daywright.functions.columns import constant, total
 
 Key = str | Sequence[str]
 
 
-def _finding(check_name: str, column_name: str, violations: Column) -> list[Column]:
-    return [
-        F.lit(check_name).alias("check_name"),
-        F.lit(column_name).alias("column_name"),
-        violations.alias("violations"),
-    ]
-
-
 def check_constraints(
     df: DataFrame,
     not_null: Sequence[str] = (),
@@ -32,21 +24,22 @@ def check_constraints(
     All of these share one scan. ``unique`` counts the rows beyond the first of each key, with nulls
     equal to each other. A key is a column or several, and is counted before its shuffle.
     """
-    per_row = [_finding("not_null", name, F.count_if(F.isnull(name))) for name in not_null]
+    broken_by = {("not_null", name): F.isnull(name) for name in not_null}
     for name, limit in (max_length or {}).items():
-        per_row.append(_finding("max_length", name, F.count_if(F.length(name) > limit)))
+        broken_by["max_length", name] = F.length(name) > limit
 
     reports = []
-    if per_row:
-        findings = F.array(*map(F.struct, per_row)).alias("findings")
-        reports.append(df.agg(findings).select(F.inline("findings")))
+    if broken_by:
+        counts = df.agg(F.array(*map(F.count_if, broken_by.values())).alias("counts"))
+        checks, names = (constant(labels, "array<string>") for labels in zip(*broken_by))
+        reports.append(counts.select(F.inline(F.arrays_zip(checks, names, "counts"))))
     for key in unique:
-        names = [key] if isinstance(key, str) else list(key)
-        repeats = df.groupBy(*names).agg((F.count("*") - 1).alias("_repeats"))
-        reports.append(repeats.agg(*_finding("unique", ",".join(names), total("_repeats"))))
+        columns = [key] if isinstance(key, str) else list(key)
+        repeats = df.groupBy(*columns).agg((F.count("*") - 1).alias("_repeats"))
+        reports.append(repeats.agg(F.lit("unique"), F.lit(",".join(columns)), total("_repeats")))
     if not reports:
         raise ValueError("there is no constraint to check")
-    return reduce(DataFrame.unionByName, reports)
+    return reduce(DataFrame.union, reports).toDF("check_name", "column_name", "violations")
 
 
 def require_no_violations(report: DataFrame, subject: str) -> None:

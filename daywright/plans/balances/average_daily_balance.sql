@@ -13,6 +13,7 @@ SELECT
     count(BD)::INT AS business_days,
     avg(balance_cents) FILTER (BD IS NOT NULL) AS business_mean_cents
 FROM covered
-ASOF JOIN current_balances ON covered.account_id = current_balances.account_id AND day >= reported_on
+ASOF JOIN current_balances
+    ON covered.account_id = current_balances.account_id AND day >= reported_on
 JOIN bank ON CalendarDate = day
 GROUP BY covered.account_id, YYYYMM

@@ -6,7 +6,7 @@ FROM (
         weekend AS IsWeekend,
         holiday AS IsHoliday,
         holiday_name AS HolidayName,
-        CASE WHEN open_day = day THEN count(open_day) OVER (monthly ORDER BY day) END::SMALLINT AS BD,
+        if(open_day = day, count(open_day) OVER (monthly ORDER BY day), NULL)::SMALLINT AS BD,
         (count(open_day) OVER monthly)::SMALLINT AS BDM,
         min(open_day) OVER monthly AS FirstBusinessDayOfMonth,
         max(open_day) OVER monthly AS LastBusinessDayOfMonth,

@@ -16,7 +16,8 @@ masks AS (
     GROUP BY branch_id
 ),
 explained AS (
-    SELECT DISTINCT branch_id, day, true AS is_explained FROM fitting JOIN rule_days USING (rule_bit)
+    SELECT DISTINCT branch_id, day, true AS is_explained
+    FROM fitting JOIN rule_days USING (rule_bit)
 )
 SELECT
     branch_id,

@@ -7,7 +7,12 @@ from daywright.dimension.branches import conform_deliveries
 from daywright.dimension.build import bank_calendar
 from daywright.loads.calendars import load_branch_calendars
 from daywright.models.rule_discovery import discover_rules
-from daywright.reports.branches import audit_branches, branch_differences, fit_branch_masks
+from daywright.reports.branches import (
+    audit_branches,
+    branch_differences,
+    fit_branch_masks,
+    repair_branches,
+)
 from daywright.sources.inputs import read_rule_book, read_table
 from daywright.sources.workspace import new_run_folder
 
@@ -17,7 +22,9 @@ def conform_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_deliveries(read_table(spark, data_dir, "branch_days"))
 
 
-def branch_calendar_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def branch_calendar_load(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Back-fill and publish the branch calendars, and list their days, held back or not."""
     delivered = read_table(spark, data_dir, "branch_days")
     load = load_branch_calendars(delivered, target or new_run_folder(spark, "branch-calendars"))
@@ -41,6 +48,12 @@ def branch_mask_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_branch_masks(delivered, read_rule_book(spark, data_dir))
 
 
+def branch_calendar_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's calendar with its missing days filled from the mask that it follows."""
+    delivered = read_table(spark, data_dir, "branch_days")
+    return repair_branches(delivered, read_rule_book(spark, data_dir))
+
+
 def holiday_rule_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules behind the branches' recurring closures, marked as known, new or uncertain."""
     delivered = read_table(spark, data_dir, "branch_days")

@@ -1,5 +1,9 @@
-WITH installed AS (SELECT * EXCLUDE (purpose, day_mask) FROM dimensions WHERE purpose = 'installed'),
-upgraded AS (SELECT * EXCLUDE (purpose, day_mask) FROM dimensions WHERE purpose = 'firm')
+WITH installed AS (
+    SELECT * EXCLUDE (purpose, day_mask) FROM dimensions WHERE purpose = 'installed'
+),
+upgraded AS (
+    SELECT * EXCLUDE (purpose, day_mask) FROM dimensions WHERE purpose = 'firm'
+)
 SELECT
     changed.CalendarDate,
     CASE WHEN installed.CalendarDate IS NULL THEN 'inserted' ELSE 'updated' END AS change_kind,

@@ -22,7 +22,7 @@ SECOND_VERSION_END = "2199-12-31"
 
 
 def calendar_install(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Install version 01.00.00 of the dimension, and count the payments booked on each stored day."""
+    """Install version 01.00.00 of the dimension, and count the payments of each stored day."""
     stored = publish.install_calendar(spark, target or new_run_folder(spark, "calendar"))
     booked = daily_counts(read_table(spark, data_dir, "payments"))
     return fill_days(booked.withColumnRenamed("payments", "booked_payments"), stored)
@@ -31,8 +31,8 @@ def calendar_install(spark: SparkSession, data_dir: str, target: str | None = No
 def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank calendar that the reports use, with the firm's own holidays named beside it."""
     schedule = US_BANK.with_custom_rules(read_rule_book(spark, data_dir))
-    firm = build.build_calendar(spark, schedule=schedule)
-    return attach_calendar(build.bank_calendar(spark), "CalendarDate", firm, ["HolidayName"], "firm_")
+    bank, firm = build.bank_calendar(spark), build.build_calendar(spark, schedule=schedule)
+    return attach_calendar(bank, "CalendarDate", firm, ["HolidayName"], "firm_")
 
 
 def write_calendar(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

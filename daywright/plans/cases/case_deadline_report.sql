@@ -19,7 +19,8 @@ judged AS (
     ASOF LEFT JOIN schedule_days AS closing
         ON scheduled.schedule_id = closing.schedule_id AND closed_on >= closing.day
     LEFT JOIN schedule_days AS due
-        ON due.schedule_id = scheduled.schedule_id AND due.number = next_day.number + allowed_days - 1
+        ON due.schedule_id = scheduled.schedule_id
+        AND due.number = next_day.number + allowed_days - 1
 )
 SELECT
     YYYYMM,

@@ -25,7 +25,7 @@ def all_jobs() -> dict[str, Job]:
 
 
 def plain_sql(job: Job) -> str | None:
-    """DuckDB SQL for what ``job`` returns, over views named after the input tables, if there is any.
+    """DuckDB SQL for what ``job`` returns, if there is any, over views named after the inputs.
 
     It is written to be obviously right instead of fast, and shares no logic with the job.
     """

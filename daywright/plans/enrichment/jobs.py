@@ -98,8 +98,8 @@ def filter_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_non_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment rows that were not booked on a business day, each with the reason."""
-    rows = _dated_payments(spark, data_dir)
-    return lookups.with_closed_reason(rows, "booked_on", bank_calendar(spark)).dropna(subset="reason")
+    rows, cal = _dated_payments(spark, data_dir), bank_calendar(spark)
+    return lookups.with_closed_reason(rows, "booked_on", cal).dropna(subset="reason")
 
 
 def with_business_day_number(spark: SparkSession, data_dir: str) -> DataFrame:

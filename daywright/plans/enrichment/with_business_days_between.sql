@@ -4,7 +4,9 @@ WITH spans AS (
         settled_on,
         (count(day) * CASE WHEN settled_on < booked_on THEN -1 ELSE 1 END)::INT AS BusinessDays
     FROM (
-        SELECT DISTINCT booked_on, settled_on FROM booked WHERE year(settled_on) BETWEEN 1900 AND 2099
+        SELECT DISTINCT booked_on, settled_on
+        FROM booked
+        WHERE year(settled_on) BETWEEN 1900 AND 2099
     )
     LEFT JOIN bank_days
         ON day BETWEEN least(booked_on, settled_on) AND greatest(booked_on, settled_on)

@@ -8,7 +8,7 @@ merged AS (
     UNION ALL
     SELECT
         payment_id,
-        CASE WHEN payment_id IN (SELECT payment_id FROM payments) THEN 'updated' ELSE 'inserted' END,
+        if(payment_id IN (SELECT payment_id FROM payments), 'updated', 'inserted'),
         account_id,
         booked_at::DATE,
         settled_on,

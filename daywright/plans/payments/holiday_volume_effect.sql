@@ -7,7 +7,8 @@ open_days AS (SELECT * FROM daily WHERE BD IS NOT NULL),
 holidays AS (
     SELECT *
     FROM daily
-    JOIN (SELECT YYYYMM, sum(payments) / count(*) AS usual FROM open_days GROUP BY ALL) USING (YYYYMM)
+    JOIN (SELECT YYYYMM, sum(payments) / count(*) AS usual FROM open_days GROUP BY ALL)
+        USING (YYYYMM)
     WHERE HolidayName IS NOT NULL AND NOT IsWeekend AND YYYYMM IN (SELECT booked_month FROM booked)
 )
 SELECT

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daywright.dimension.build import bank_calendar
+from daywright.dimension.build import bank_calendar, build_calendar
+from daywright.dimension.rules import US_BANK_WITHOUT_JULY_4
 from daywright.loads.account_sketches import active_accounts_by_period, store_daily_sketches
 from daywright.reports import accounts, volumes
 from daywright.sources.inputs import read_table
@@ -50,6 +51,12 @@ def holiday_volume_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return volumes.holiday_volume_effect(payments, bank_calendar(spark))
 
 
+def suspect_calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which payments contradict calendar version 01.00.00, such as July 4."""
+    installed = build_calendar(spark, schedule=US_BANK_WITHOUT_JULY_4)
+    return volumes.suspect_days(read_table(spark, data_dir, "payments"), installed)
+
+
 def late_postings_after_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that arrive after their month's books close on the third business day."""
     payments = read_table(spark, data_dir, "payments")

@@ -1,5 +1,9 @@
 WITH edges AS (
-    SELECT year(min(day)) AS Y, period_level, edge, if(edge = 'first', min(day), max(day)) AS edge_on
+    SELECT
+        year(min(day)) AS Y,
+        period_level,
+        edge,
+        if(edge = 'first', min(day), max(day)) AS edge_on
     FROM
         bank_days,
         (SELECT unnest(['month', 'quarter', 'year']) AS period_level),

@@ -13,7 +13,7 @@ PLANNING_HORIZON = "2025-12-31"
 
 
 def date_spine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Every date of every standing order. Unusable ranges are stored at the target with a reason."""
+    """Every date of every standing order. Unusable ranges go to the target, with a reason."""
     orders = read_table(spark, data_dir, "standing_orders")
     rejects = FolderTable(spark, target or new_run_folder(spark, "rejected-ranges"))
     rejects.replace(rejected_ranges(orders))

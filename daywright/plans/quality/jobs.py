@@ -42,6 +42,8 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each date column of the facts, the rows that the dimension covers and why others miss."""
-    return date_coverage(
-        {name: read_table(spark, data_dir, name).select(cols) for name, cols in DATE_COLUMNS.items()}
-    )
+    tables = {
+        name: read_table(spark, data_dir, name).select(columns)
+        for name, columns in DATE_COLUMNS.items()
+    }
+    return date_coverage(tables)

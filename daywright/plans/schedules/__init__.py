@@ -1 +1 @@
-"""Jobs that judge each payment by the schedule of its own account."""
+"""Jobs that place each payment in the schedule of its own account."""

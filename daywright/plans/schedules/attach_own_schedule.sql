@@ -2,8 +2,8 @@ WITH described AS (
     SELECT
         schedule_id,
         booked_on,
-        any_value([hit.name FOR hit IN matches IF hit.bit & day_mask <> 0][1]) FILTER (day = booked_on)
-            AS HolidayName,
+        any_value([hit.name FOR hit IN matches IF hit.bit & day_mask <> 0][1])
+            FILTER (day = booked_on) AS HolidayName,
         bool_or(day = booked_on AND closing_bits & day_mask = 0) AS is_open,
         count_if(day <= booked_on AND closing_bits & day_mask = 0) AS so_far,
         count_if(closing_bits & day_mask = 0)::SMALLINT AS BDM

@@ -29,5 +29,7 @@ def joint_settlement_date(spark: SparkSession, data_dir: str) -> DataFrame:
     parties, requested = ["account_id", "payee_id"], F.col("value_on")
     rows = distinct_payments(read_table(spark, data_dir, "payments"), *parties, "value_key")
     rows = rows.withColumn("value_on", day_from_key(F.col("value_key")))
-    joint = with_joint_business_day(rows, requested, parties, read_account_schedules(spark, data_dir))
-    return joint.select("payment_id", "joint_on", F.datediff("joint_on", requested).alias("wait_days"))
+    schedules = read_account_schedules(spark, data_dir)
+    return with_joint_business_day(rows, requested, parties, schedules).select(
+        "payment_id", "joint_on", F.datediff("joint_on", requested).alias("wait_days")
+    )

@@ -114,10 +114,10 @@ dimensions AS (
         year(day)::SMALLINT AS Y,
         quarter(day)::SMALLINT AS Q,
         month(day)::SMALLINT AS M,
-        (count_if(dayofweek(day) = 0 OR dayofyear(day) = 1) OVER (yearly ORDER BY day))::SMALLINT AS W,
+        count_if(isodow(day) = 7 OR dayofyear(day) = 1) OVER (yearly ORDER BY day)::SMALLINT AS W,
         dayofmonth(day)::SMALLINT AS D,
         (dayofweek(day) + 1)::SMALLINT AS DW,
-        CASE WHEN open_day = day THEN count(open_day) OVER (monthly ORDER BY day) END::SMALLINT AS BD,
+        if(open_day = day, count(open_day) OVER (monthly ORDER BY day), NULL)::SMALLINT AS BD,
         (count(open_day) OVER monthly)::SMALLINT AS BDM,
         strftime(day, '%Y%m')::INT AS YYYYMM,
         strftime(day, '%Y%m%d')::INT AS YYYYMMDD,
@@ -255,7 +255,8 @@ stepped_orders AS (
         *,
         CASE WHEN step_unit SIMILAR TO '[ A-Za-z]*' THEN lower(trim(step_unit, ' ')) END AS unit,
         step_size::BIGINT * CASE unit WHEN 'day' THEN 1 WHEN 'week' THEN 7 END AS step_days,
-        step_size::BIGINT * CASE unit WHEN 'month' THEN 1 WHEN 'quarter' THEN 3 WHEN 'year' THEN 12 END
+        step_size::BIGINT
+            * CASE unit WHEN 'month' THEN 1 WHEN 'quarter' THEN 3 WHEN 'year' THEN 12 END
             AS step_months
     FROM standing_orders
     WHERE year(start_date) BETWEEN 1900 AND 2099 AND step_size >= 1

@@ -58,7 +58,9 @@ def month_end_balances(reports: DataFrame, cal: DataFrame) -> DataFrame:
             F.when(known, F.col("balance_cents")).alias("balance_cents"),
         )
     )
-    return with_business_days_between(balances, day, month_end, cal, "stale_days", count_start=False)
+    return with_business_days_between(
+        balances, day, month_end, cal, "stale_days", count_start=False
+    )
 
 
 def average_daily_balance(reports: DataFrame, cal: DataFrame) -> DataFrame:

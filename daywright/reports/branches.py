@@ -59,7 +59,7 @@ def audit_branches(delivered: DataFrame) -> DataFrame:
 
 
 def branch_differences(delivered: DataFrame, cal: DataFrame) -> DataFrame:
-    """The days on which a branch is closed though ``cal`` is open, or the other way round."""
+    """The days on which a branch and ``cal`` disagree about being open."""
     days = branches.current_days(delivered).withColumnRenamed("HolidayName", "branch_holiday_name")
     difference = F.when(branches.is_open(), "extra_opening").otherwise("extra_closure")
     return (
@@ -105,3 +105,34 @@ def fit_branch_masks(delivered: DataFrame, book: RuleBook) -> DataFrame:
             total("days", unexplained).alias("unexplained_days"),
         )
     )
+
+
+def repair_branches(delivered: DataFrame, book: RuleBook) -> DataFrame:
+    """Each branch's calendar without gaps, and with its business-day columns.
+
+    A missing day would otherwise count as closed and shift every later ``BD`` of its month. It is
+    ``filled`` from the mask that the branch follows on its ``delivered`` days.
+    """
+    day, is_delivered = F.col("CalendarDate"), F.col("step") == 0
+    next_day = F.lead(day).over(Window.partitionBy("branch_id").orderBy(day))
+    dense = (
+        with_closing_bits(branches.current_days(delivered), book)
+        .withColumn("gap", F.zeroifnull(F.datediff(next_day, day) - 1))
+        .withColumn("mask", fitted_mask())
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "gap")))
+        .withColumn("CalendarDate", F.date_add(day, "step"))
+        .drop("closing_bits")
+    )
+    closed_by = F.col("closing_bits").bitwiseAND(F.col("mask"))
+    from_mask = {
+        "IsWeekend": has_bits(closed_by, WEEKEND_BITS),
+        "IsHoliday": has_bits(closed_by, ~WEEKEND_BITS),
+        "HolidayName": book.first_name(closed_by),
+    }
+    repaired = with_closing_bits(dense, book).select(
+        "branch_id",
+        day,
+        F.when(is_delivered, "delivered").otherwise("filled").alias("origin"),
+        *(F.when(is_delivered, F.col(n)).otherwise(fill).alias(n) for n, fill in from_mask.items()),
+    )
+    return branches.backfill_business_days(repaired)

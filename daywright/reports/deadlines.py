@@ -1,4 +1,4 @@
-"""Deadlines of service cases. A case is due ``allowed_days`` business days after its opening day."""
+"""Deadlines of service cases, which are due ``allowed_days`` business days after opening."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +65,7 @@ def deadline_report(cases: DataFrame, schedules: AccountSchedules) -> DataFrame:
 def moved_deadlines(cases: DataFrame, old_cal: DataFrame, new_cal: DataFrame) -> DataFrame:
     """The cases whose due day differs between two calendars, and whether that rescues them."""
     old, new, closed_on = F.col("old_due_on"), F.col("new_due_on"), F.col("closed_on")
+    rescued = closed_on.isNotNull() & (closed_on > old) & (closed_on <= new)
     due = with_deadline(opened_cases(cases), old_cal, "old_due_on")
     return (
         with_deadline(due, new_cal, "new_due_on")
@@ -74,7 +75,7 @@ def moved_deadlines(cases: DataFrame, old_cal: DataFrame, new_cal: DataFrame) ->
             old,
             new,
             F.datediff(new, old).alias("days_moved"),
-            F.coalesce((closed_on > old) & (closed_on <= new), F.lit(False)).alias("no_longer_late"),
+            rescued.alias("no_longer_late"),
         )
     )
 
@@ -85,11 +86,9 @@ def chain_due_dates(cases: DataFrame, cal: DataFrame) -> DataFrame:
     Every case gets at least one business day. A case in or behind a cycle gets nulls, and a due day
     that cannot be found is null for all the cases behind it too.
     """
+    duration = F.least(F.greatest("allowed_days", F.lit(1)), F.lit(_BEYOND_ANY_CALENDAR))
     tasks = look_up(cases, "opened_at", cal, ready=business_days_through()).select(
-        F.col("case_id").alias("task"),
-        "waits_for",
-        "ready",
-        F.least(F.greatest("allowed_days", F.lit(1)), F.lit(_BEYOND_ANY_CALENDAR)).alias("duration"),
+        F.col("case_id").alias("task"), "waits_for", "ready", duration.alias("duration")
     )
     return with_nth_business_day(resolve_chains(tasks), F.col("finish"), cal, "due_on").select(
         F.col("task").alias("case_id"),

@@ -67,6 +67,7 @@ def month_end_run_rate(
     )
     early = F.zeroifnull("early_cents")
     scaled_up = early.cast("decimal(19)") * F.col("BDM")
+    needed = F.col("target_cents").cast("decimal(19)") * F.col("BD")
     return (
         current_targets(targets)
         .join(F.broadcast(cutoffs), "YYYYMM")
@@ -79,7 +80,7 @@ def month_end_run_rate(
             early.alias("early_cents"),
             (scaled_up.cast("double") / F.col("BD")).alias("projected_cents"),
             F.zeroifnull("actual_cents").alias("actual_cents"),
-            (scaled_up >= F.col("target_cents").cast("decimal(19)") * F.col("BD")).alias("on_track"),
+            (scaled_up >= needed).alias("on_track"),
         )
     )
 

@@ -4,6 +4,7 @@ Payments are first reduced to a row per day. Everything after that, windows incl
 table no longer than the calendar.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -79,7 +80,7 @@ def same_business_day_comparison(payments: DataFrame, cal: DataFrame) -> DataFra
 
 
 def period_edge_activity(payments: DataFrame, cal: DataFrame) -> DataFrame:
-    """Per year, the payments on the first and last business days of its months, quarters and self.
+    """Per year, the payments on the first and last business days of each kind of period.
 
     ``lift`` compares the payments per such day with those per business day of the whole year.
     """
@@ -134,6 +135,37 @@ def holiday_volume_effect(payments: DataFrame, cal: DataFrame) -> DataFrame:
     )
 
 
+def suspect_days(payments: DataFrame, cal: DataFrame, min_odds: float = 1000) -> DataFrame:
+    """The days whose number of payments contradicts the calendar, such as a holiday that it lacks.
+
+    Each day is held against the medians of its month's business days and closed days, taken as
+    Poisson rates. It is listed if the other kind of day explains it ``min_odds`` times better.
+    """
+    month, count = Window.partitionBy("FirstDayOfMonth"), F.col("payments")
+
+    def rate(kind: Column) -> Column:
+        # Half a payment keeps the rate above 0, where a single payment would be infinite evidence.
+        return F.median(F.when(kind, count)).over(month) + 0.5
+
+    busy, quiet = F.col("business_day_rate"), F.col("closed_day_rate")
+    for_closed = count * F.log(quiet / busy) + busy - quiet
+    return (
+        fill_days(daily_counts(payments), cal)
+        .select(
+            "CalendarDate",
+            "HolidayName",
+            F.when(is_business_day(), "looks_closed").otherwise("looks_open").alias("finding"),
+            count,
+            rate(is_business_day()).alias("business_day_rate"),
+            rate(~is_business_day()).alias("closed_day_rate"),
+            F.when(is_business_day(), 1).otherwise(-1).alias("direction"),
+        )
+        .withColumn("log_odds", for_closed * F.col("direction"))
+        .where((busy > quiet) & (F.col("log_odds") >= math.log(min_odds)))
+        .drop("direction")
+    )
+
+
 def late_postings_after_close(payments: DataFrame, cal: DataFrame, close_day: int = 3) -> DataFrame:
     """Per booking month, what arrived after its books closed.
 
@@ -176,6 +208,6 @@ def settlement_day_quantiles(
     )
     lags = with_business_days_between(settled, booked_on, settled_on, cal, "lag", count_start=False)
     groups = ["YYYYMM", "channel"]
-    quantiles = (quantile("lag", percent / 100).alias(f"p{percent}_days") for percent in percentiles)
+    quantiles = (quantile("lag", p / 100).alias(f"p{p}_days") for p in percentiles)
     counted = histogram(lags, "lag", groups)
     return counted.groupBy(*groups).agg(total("rows").alias("payments"), *quantiles)

@@ -17,7 +17,9 @@ DEFAULT_SETTINGS = {
 }
 
 
-def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The running session, or a new one. Without ``master``, ``spark-submit`` decides where."""
     builder = SparkSession.builder.appName("daywright")
     if master:

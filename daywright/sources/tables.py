@@ -24,6 +24,7 @@ Properties = Mapping[str, object]
 Partition = int | None
 
 _MOST_FOLDERS = 64
+_PLAIN_FILES = "[!_.]*"
 
 
 def _partition_of(folder: str) -> Partition:
@@ -65,7 +66,7 @@ class FolderTable:
 
     def exists(self) -> bool:
         """Whether there is a table. What a stopped first write left behind does not count."""
-        return self._folder.has("_commits/*.json") or self._folder.has("[!_.]*")
+        return self._folder.has("_commits/*.json") or self._folder.has(_PLAIN_FILES)
 
     def properties(self) -> Properties:
         """What was recorded together with the current rows."""
@@ -128,18 +129,23 @@ class FolderTable:
             self.replace(changes, properties)
             return set(map(_partition_of, self._latest().folders))
         with cached(changes):
-            touched = {value for (value,) in changes.select(self._partition_by).distinct().collect()}
+            touched = {row[0] for row in changes.select(self._partition_by).distinct().collect()}
             self.replace_partitions(combine(self.read(touched), changes), touched, properties)
         return touched
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the current state does not use, for a retention job to deal with."""
-        used = set(self._latest().folders)
-        found = []
+    def unused_paths(self) -> list[str]:
+        """What the current state does not use, for a retention job to deal with.
+
+        These are earlier states, stopped writes, and the files of a plain table that was replaced.
+        """
+        commit = self._latest()
+        written = []
         for write in self._folder.names("_data/write=*"):
             parts = self._folder.names(f"_data/{write}/*=*")
-            found += [f"{write}/{part}" for part in parts] or [write]
-        return [f"{self}/_data/{folder}" for folder in found if folder not in used]
+            written += [f"{write}/{part}" for part in parts] or [write]
+        unused = [f"_data/{folder}" for folder in sorted(set(written) - set(commit.folders))]
+        replaced = self._folder.names(_PLAIN_FILES) if commit.number else []
+        return [f"{self}/{name}" for name in unused + replaced]
 
     def _latest(self) -> _Commit:
         if name := self._folder.last_name("_commits/*.json"):
@@ -147,20 +153,20 @@ class FolderTable:
         return _Commit()
 
     def _rows(self, schema: StructType, folders: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(schema)
-        if folders:
-            reader = reader.option("basePath", f"{self}/_data")
+        if not folders:
+            return self._spark.range(0).select().to(schema.toNullable())
+        reader = self._spark.read.schema(schema).option("basePath", f"{self}/_data")
         return reader.parquet(*(f"{self}/_data/{name}" for name in folders)).select(schema.names)
 
     def _stage(self, rows: DataFrame, audit: Audit | None = None) -> list[str]:
         """Write the rows where no reader looks yet, and return the data folders that hold them."""
         with self._folder.staging("_data/write=w") as staged:
-            write = staged.removeprefix("_data/")
+            path, write = f"{self}/{staged}", staged.removeprefix("_data/")
             if self._partition_by is None:
-                rows.write.parquet(f"{self}/{staged}")
+                rows.write.parquet(path)
                 folders = [write]
             else:
-                self._gathered(rows).write.partitionBy(self._partition_by).parquet(f"{self}/{staged}")
+                self._gathered(rows).write.partitionBy(self._partition_by).parquet(path)
                 folders = [f"{write}/{part}" for part in self._folder.names(f"{staged}/*=*")]
             if audit:
                 audit(self._rows(rows.schema, folders))
@@ -248,7 +254,7 @@ class CatalogTable:
         else:
             if self.exists():
                 aside = f"{self._name}_replaced_{uuid4().hex[:8]}"
-                self._sql("ALTER TABLE IDENTIFIER(:table) RENAME TO IDENTIFIER(:aside)", aside=aside)
+                self._sql("ALTER TABLE IDENTIFIER(:table) RENAME TO IDENTIFIER(:new)", new=aside)
             catalog.createTable(self._name, location, "parquet", rows.schema)
         catalog.refreshTable(self._name)
 

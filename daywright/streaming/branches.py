@@ -1,5 +1,7 @@
 """Keep stored branch calendars current from a stream of delivered days and corrections."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +32,7 @@ def apply_deliveries(batch: DataFrame, batch_id: int, target: StreamTarget) -> N
 
 def start_upsert(delivered: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Apply every batch of the stream with :func:`apply_deliveries`."""
-    return target.apply(delivered, lambda batch, batch_id: apply_deliveries(batch, batch_id, target))
+    return target.apply(delivered, partial(apply_deliveries, target=target))
 
 
 def branch_months(target: StreamTarget) -> DataFrame:

@@ -29,7 +29,7 @@ def _matches(nearby: DataFrame, batch_id: int) -> DataFrame:
     fixes = nearby.dropna(subset="fix_id")
     count, earliest = fixes.agg(F.count("*"), F.min(F.when(is_new, issued_on))).first()
 
-    # Earlier windows matter only while a new fix can fall in them, which lets Parquet skip the rest.
+    # Earlier windows matter only while a new fix can fall in them. Parquet skips the others.
     still_open = F.col("deadline_on") >= dates.date_literal(earliest or dates.LAST_DAY)
     windows = nearby.where(is_new | still_open).dropna(subset="deadline_on").select(*_WINDOW)
     named, at_most = fixes.select("payment_id").distinct(), count * _WINDOW_BYTES
@@ -58,7 +58,8 @@ def start_matching(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         arrivals, matches = target.table("arrivals"), target.table("matches")
-        months = arrivals.append(batch.distinct().withColumn("batch", F.lit(batch_id).cast("bigint")))
+        numbered = batch.distinct().withColumn("batch", F.lit(batch_id).cast("bigint"))
+        months = arrivals.append(numbered)
         found = _matches(arrivals.read(months), batch_id)
         if matches.exists():
             found = found.join(matches.read(months), "fix_id", "left_anti")

@@ -20,7 +20,9 @@ from daywright.operators.updates import upsert
 from daywright.reports.payments import booked_rows
 from daywright.streaming.sinks import StreamTarget
 
-_ROUTED = "payment_id bigint, route string, release_on date, hold_reason string, amount_cents bigint"
+_ROUTED = (
+    "payment_id bigint, route string, release_on date, hold_reason string, amount_cents bigint"
+)
 
 
 def first_deliveries(payments: DataFrame, *columns: str) -> DataFrame:

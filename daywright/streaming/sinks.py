@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from daywright.sources.tables import FolderTable
 
@@ -52,7 +53,7 @@ class StreamTarget:
     def appended(self, schema: str) -> DataFrame:
         """What :meth:`append` has committed so far."""
         rows = self.spark.read.schema(schema).parquet(f"{self.folder}/rows")
-        return rows.select(self.spark.read.schema(schema).parquet().columns)
+        return rows.select(StructType.fromDDL(schema).names)
 
     def apply(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch of new or changed rows to ``apply``, which may see a batch twice."""

@@ -70,6 +70,7 @@ UNREADABLE_DATES = [
     *(None, "", " ", "2023-02-29", "2024-1-5", "20241301", "13/1/2024", "0/1/2024", "1/1/24"),
     *("2024-01-05\n", "\t2024-01-05", "2024-01-05T00", "２０２４0105", "+2024-01-05", "001/1/2024"),
 ]
+INVALID_KEYS = [0, -20240101, 20230229, 20241301, 20240100, 2024011, INT_MAX, INT_MIN]
 FLAGS = [None, "", " ", "0", "0", "false", " FALSE ", "1", " True", "yes", "falſe", "1\n", "\t1"]
 NAMES = [None, None, None, "", "  ", "Snow", "🗓" * 100, "x" * 101, "\t"]
 
@@ -98,6 +99,7 @@ class AwkwardTables:
     def __init__(self, seed: int, rules: list[tuple] = ODD_RULES):
         self.random = random.Random(seed)
         self.pick = self.random.choice
+        self.between = self.random.randint
         self.rules = rules
 
     def all(self) -> dict[str, list[tuple]]:
@@ -107,12 +109,12 @@ class AwkwardTables:
         chance = self.random.random()
         if chance < 0.15:
             return None if chance < 0.04 else self.pick(EDGE_DAYS)
-        return self.pick(BUSY_DAYS) + timedelta(self.pick([0, 1, 3, 12]) * self.random.randint(-3, 3))
+        return self.pick(BUSY_DAYS) + timedelta(self.pick([0, 1, 3, 12]) * self.between(-3, 3))
 
     def after(self, day: date | None, most: int) -> date | None:
         if day is None or not 1900 <= day.year <= 2099 or self.random.random() < 0.15:
             return self.day()
-        return day + timedelta(self.random.randint(-2, most))
+        return day + timedelta(self.between(-2, most))
 
     def moment(self, day: date | None) -> datetime | None:
         clock = time(self.random.randrange(24), self.pick([0, 0, 30, 59]), self.pick([0, 0, 59]))
@@ -120,7 +122,7 @@ class AwkwardTables:
 
     def key(self, day: date | None) -> int | None:
         if self.random.random() < 0.1:
-            return self.pick([0, -20240101, 20230229, 20241301, 20240100, 2024011, INT_MAX, INT_MIN])
+            return self.pick(INVALID_KEYS)
         return day and day.year * 10000 + day.month * 100 + day.day
 
     def date_text(self, day: date | None) -> str | None:
@@ -131,13 +133,13 @@ class AwkwardTables:
         return self.pick([dashed, f"  {dashed} ", dashed.replace("-", ""), *slashed])
 
     def account(self) -> int | None:
-        return self.pick([1, 1, None, 999, *(self.random.randint(-2, 40) for _ in range(8))])
+        return self.pick([1, 1, None, 999, *(self.between(-2, 40) for _ in range(8))])
 
     def cents(self) -> int | None:
-        return self.pick([None, 0, -1, 7, 10**15 + 1, -(10**15), self.random.randint(-999, 99999)])
+        return self.pick([None, 0, -1, 7, 10**15 + 1, -(10**15), self.between(-999, 99999)])
 
     def mask(self) -> int:
-        custom = sum(rule[0] for rule in self.rules if rule[0] >= 2**28 and rule[0].bit_count() == 1)
+        custom = sum(bit for bit, *_ in self.rules if bit >= 2**28 and bit.bit_count() == 1)
         some = self.random.getrandbits(63) & (BANK | custom)
         return self.pick([BANK, BANK | custom, BANK | custom, some, some, some, 0, 1, 2, 4096, -1])
 
@@ -148,7 +150,8 @@ class AwkwardTables:
         hours = [(540, 1020)] * 5 + [(0, 1440), (600, 600), (900, 60), (None, 60), (0, None)]
         hours += [(-1, 600), (0, 1441), (INT_MIN, INT_MAX), (0, 0)]
         return [
-            (n, f"desk {n}", self.mask(), ZONES[n % len(ZONES)], *self.pick(hours)) for n in range(24)
+            (n, f"desk {n}", self.mask(), ZONES[n % len(ZONES)], *self.pick(hours))
+            for n in range(24)
         ]
 
     def calendar_requests(self) -> list[tuple]:
@@ -167,11 +170,12 @@ class AwkwardTables:
             for day in (first + timedelta(n) for n in range(110)):
                 closed = day.month == 2 + branch or (day.month, day.day) in [(12, 25), (1, 1)]
                 flags = str(day.weekday() >= 5), str(int(closed))
-                rows.append((branch, self.date_text(day), *flags, f"{day:%Y%m%d} ", self.pick(NAMES)))
+                key = f"{day:%Y%m%d} "
+                rows.append((branch, self.date_text(day), *flags, key, self.pick(NAMES)))
         for _ in range(400):
             day, flags = self.day(), (self.pick(FLAGS), self.pick(FLAGS))
             key = self.pick([None, "", "00000000", "2024010５", str(self.key(day))])
-            rows.append((self.random.randint(3, 7), self.date_text(day), *flags, key, self.pick(NAMES)))
+            rows.append((self.between(3, 7), self.date_text(day), *flags, key, self.pick(NAMES)))
         return [(n, *row) for n, row in zip(self.random.sample(range(-9, 9000), len(rows)), rows)]
 
     def accounts(self) -> list[tuple]:
@@ -199,7 +203,7 @@ class AwkwardTables:
     def payment_fixes(self) -> list[tuple]:
         rows = []
         for fix_id in self.random.sample(range(-5, 2000), 500):
-            payment_id = self.pick([30, self.random.randint(-90, 200), self.random.randint(-90, 200)])
+            payment_id = self.pick([30, self.between(-90, 200), self.between(-90, 200)])
             booked = self.booked_at.get(payment_id) or datetime(2024, 1, 1)
             issued = self.pick([booked, self.moment(self.after(booked.date(), 6)) or booked])
             restated = self.account(), self.moment(self.day()), self.day(), self.cents()
@@ -211,9 +215,10 @@ class AwkwardTables:
         amounts += ["1.5", ".50", "+1.00", "1,000.00", "1.00\n", "١.00", ""]
         rows = []
         for line_id in self.random.sample(range(-5, 2000), 500):
-            reference = self.pick(["A", "a", " A ", "", " ", '"', f"R{self.random.randrange(150)}"] * 2)
-            reference = self.pick([reference, f"R{self.random.randrange(150)}"])
-            line = f"{reference}|{self.date_text(self.day())}|{self.pick(amounts[:5] * 3 + amounts)}"
+            usual = f"R{self.between(0, 149)}"
+            reference = self.pick(["A", "a", " A ", "", " ", '"'] + [usual] * 8)
+            amount = self.pick(amounts[:5] * 3 + amounts)
+            line = f"{reference}|{self.date_text(self.day())}|{amount}"
             ending = self.pick(["|note", "|", "|two\nlines", '|"quoted', "|\\", "", "|a\\|b", "||"])
             rows.append((line_id, "drop.txt", self.pick([line + ending] * 15 + [None, "", "|||"])))
         return rows
@@ -237,7 +242,7 @@ class AwkwardTables:
 
     def standing_orders(self) -> list[tuple]:
         steps = [1, 1, 1, 2, 7, 400, None, 0, -1, INT_MAX]
-        units = ["day", "week", "month", "month", "quarter", "year", " WEEK ", "weeK", "", None]
+        units = ["day", "week", "month", "month", "quarter", "year", " WEEK ", "weeks", "", None]
         rows = []
         for plan_id in range(150):
             start = self.day()
@@ -248,7 +253,7 @@ class AwkwardTables:
     def balance_reports(self) -> list[tuple]:
         rows = []
         for report_id in self.random.sample(range(-5, 2000), 400):
-            account = self.random.randint(0, 30)
+            account = self.between(0, 30)
             day = self.day() if account < 8 else self.after(BUSY_DAYS[account % 10], account)
             rows.append((report_id, account, self.key(day), self.pick([self.cents(), 2**63 - 1])))
         return rows + [(5000, 31, 20240831, 5), (5001, 32, 20240330, 5), (5002, 32, 20240331, 6)]
@@ -273,7 +278,8 @@ class AwkwardTables:
     def lineitem(self) -> list[tuple]:
         rows = []
         for _ in range(700):
-            key, number = self.pick([5, *self.random.sample(range(220), 2)]), self.pick([1, 2, None])
+            key = self.pick([5, *self.random.sample(range(220), 2)])
+            number = self.pick([1, 2, None])
             rows.append((key, 1, 1, number, 1.0, 1.0, 0.0, 0.0, "N", "O", self.moment(self.day())))
         return rows + rows[:30]
 

@@ -18,6 +18,7 @@ def stopped_before_publishing(table_name: str = "") -> Iterator[None]:
             raise OSError("stopped by the test")
         create_text(folder, name, content)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "create_text", stop_or_create)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -57,8 +57,8 @@ def test_rolling_agrees_with_numpy(spark, cal):
     conventions = ["following", "preceding", "modified_following"]
     days = dw.date_spine(spark, DAYS[0], DAYS[-1])
     for day, *rolled in dw.roll_to_business_day(days, "CalendarDate", cal, conventions).collect():
-        names = (name.replace("_", "") for name in conventions)
-        assert rolled == [np.busday_offset(day, 0, name, holidays=HOLIDAYS).item() for name in names]
+        ways = (name.replace("_", "") for name in conventions)
+        assert rolled == [np.busday_offset(day, 0, way, holidays=HOLIDAYS).item() for way in ways]
     with pytest.raises(ValueError, match="nearest"):
         dw.roll_to_business_day(days, "CalendarDate", cal, ["nearest"])
 
@@ -67,7 +67,8 @@ def test_rolling_agrees_with_numpy(spark, cal):
 def test_rolling_under_a_mask_crosses_a_closure_of_five_weeks(spark, forwards):
     book = dw.RuleBook(dw.HolidayRule(*rule) for rule in CLOSING_RULES)
     masks = [0, 2, dw.US_BANK.mask, book.known_bits]
-    rows = [(day, mask) for day in days_between(date(2024, 1, 27), date(2024, 3, 10)) for mask in masks]
+    days = days_between(date(2024, 1, 27), date(2024, 3, 10))
+    rows = [(day, mask) for day in days for mask in masks]
     starts = spark.createDataFrame(rows, "day date, mask bigint")
     rolled = roll_under_mask(starts, F.col("day"), F.col("mask"), book, "rolled", forwards)
     for day, mask, result in rolled.collect():

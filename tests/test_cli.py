@@ -14,7 +14,8 @@ def command(spark, capsys):
 
 
 def test_installing_twice_is_refused(command, tmp_path):
-    assert command("install", "--path", tmp_path) == (0, "installed version 01.00.00 with 73049 days\n")
+    status, message = command("install", "--path", tmp_path)
+    assert (status, message) == (0, "installed version 01.00.00 with 73049 days\n")
     status, message = command("install", "--path", tmp_path)
     assert status == 1 and "already installed" in message
 
@@ -43,7 +44,7 @@ def test_running_a_job(spark, command, sample_dir, tmp_path):
     job = ["run", "monthly_revenue_per_business_day", "--data", sample_dir]
     assert job[1] in command("jobs")[1]
     assert command(*job, "--output", tmp_path / "report")[0] == 0
-    report = spark.read.parquet(str(tmp_path / "report"))
-    assert report.orderBy("YYYYMM").first()[:5] == (199501, 20, 182, 125, pytest.approx(48593367.15))
+    first_month = spark.read.parquet(str(tmp_path / "report")).orderBy("YYYYMM").first()
+    assert first_month[:5] == (199501, 20, 182, 125, pytest.approx(48593367.15))
     assert command(*job, "--year", 2024)[0] == 1
     assert command("run", "no_such_job", "--data", sample_dir)[0] == 1

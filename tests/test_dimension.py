@@ -132,7 +132,8 @@ def test_conforming_casts_orders_and_fills_in_defaults(spark):
     given_rows = spark.sql("SELECT 2024L y, '7/5/2024' CalendarDate, 99999 BD, 'x' other, 1 id")
     conformed = conform_calendar(given_rows, keep=["id"])
     assert conformed.drop("id").schema.simpleString() == CALENDAR_SCHEMA.simpleString()
-    filled = {name: value for name, value in conformed.first().asDict().items() if value is not None}
+    row = conformed.first().asDict()
+    filled = {name: value for name, value in row.items() if value is not None}
     assert filled == {
         "id": 1,
         "CalendarDate": date(2024, 7, 5),

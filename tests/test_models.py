@@ -24,19 +24,21 @@ from tests.plain_calendar import DAY, days_between, holiday_name, is_business_da
 
 def booked(data_dir):
     """Booking day, account and channel of each distinct payment in the standard range."""
-    rows = {row["payment_id"]: row for row in pq.read_table(f"{data_dir}/payments.parquet").to_pylist()}
-    dated = (row for row in rows.values() if row["booked_at"] and 1900 <= row["booked_at"].year < 2100)
+    delivered = pq.read_table(f"{data_dir}/payments.parquet").to_pylist()
+    rows = {row["payment_id"]: row for row in delivered if row["booked_at"]}
+    dated = (row for row in rows.values() if 1900 <= row["booked_at"].year <= 2099)
     return [(row["booked_at"].date(), row["account_id"], row["channel"]) for row in dated]
 
 
 def business_days_of_month(day):
     nearby = days_between(day.replace(day=1), day.replace(day=1) + 30 * DAY)
-    return [other for other in nearby if other.month == day.month and is_business_day(other, US_BANK)]
+    return [near for near in nearby if near.month == day.month and is_business_day(near, US_BANK)]
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_calendar_effects_equal_a_dense_least_squares_fit(spark, request, data):
-    data_dir, days = request.getfixturevalue(data), days_between(date(2020, 1, 1), date(2024, 12, 31))
+    data_dir = request.getfixturevalue(data)
+    days = days_between(date(2020, 1, 1), date(2024, 12, 31))
     weekdays = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday"]
     design = pd.DataFrame(
         {
@@ -59,11 +61,11 @@ def test_calendar_effects_equal_a_dense_least_squares_fit(spark, request, data):
         for channel, series in counts.items()
         for term, value in zip(design, np.linalg.lstsq(design.to_numpy(float), series)[0])
     }
-    fitted = {row[:2]: row.coefficient for row in jobs.calendar_effects_fit(spark, data_dir).collect()}
+    fitted = {row[:2]: row[2] for row in rows_of(jobs.calendar_effects_fit(spark, data_dir))}
     assert fitted == pytest.approx(expected, abs=1e-11)
 
 
-def test_the_forecast_beats_the_weekday_mean_without_seeing_its_year(spark, cal, sample_dir, tmp_path):
+def test_the_forecast_beats_the_weekday_mean_on_an_unseen_year(spark, cal, sample_dir, tmp_path):
     result = jobs.daily_volume_forecast(spark, sample_dir).toPandas().sort_values("CalendarDate")
     counts = pd.Series([day for day, _, _ in booked(sample_dir)]).value_counts()
     history = counts.reindex(days_between(date(2020, 1, 1), date(2023, 12, 31)), fill_value=0)
@@ -76,7 +78,8 @@ def test_the_forecast_beats_the_weekday_mean_without_seeing_its_year(spark, cal,
     errors = result[["forecast", "baseline"]].sub(result.actual, axis=0).abs().sum()
     assert result.forecast.min() >= 0 and errors.forecast <= 0.8 * errors.baseline
 
-    past = read_table(spark, sample_dir, "payments").where(F.year("booked_at") < 2024).repartition(5)
+    payments = read_table(spark, sample_dir, "payments")
+    past = payments.where(F.year("booked_at") < 2024).repartition(5)
     regression.train_volume_model(past, cal, "2020-01-01", "2023-12-31", str(tmp_path))
     blind = regression.forecast_volume(spark, str(tmp_path), cal, year[0], year[-1])
     assert rows_of(blind) == list(zip(year, result.forecast))
@@ -121,7 +124,8 @@ def test_timing_shares_equal_a_count_by_hand(spark, cal, awkward_dir):
         fits = [day not in month, day in month[:3], day in month[-3:], day.weekday() == 4, True]
         counts[account][fits.index(True)] += 1
     expected = sorted((key, *(n / n.sum())) for key, n in counts.items() if key is not None)
-    assert rows_of(timing.timing_shares(read_table(spark, awkward_dir, "payments"), cal)) == expected
+    payments = read_table(spark, awkward_dir, "payments")
+    assert rows_of(timing.timing_shares(payments, cal)) == expected
 
 
 def test_clusters_are_tight_and_reproducible(spark, sample_dir):
@@ -148,7 +152,8 @@ def test_adjustment_removes_a_planted_season_and_the_length_of_months(spark, tmp
     days = days_between(date(2020, 1, 1), date(2023, 12, 31))
     bookings = [(1, day) for day in days if is_business_day(day, US_BANK)]
     bookings += [(1, day) for day in days if (day.month, day.day) == (12, 25)] * 24
-    bookings += [(1, date(1900, 1, 1)), (2, date(2024, 1, 6)), (2, date(2024, 4, 6)), (None, days[0])]
+    bookings += [(1, date(1900, 1, 1)), (None, days[0])]
+    bookings += [(2, date(2024, 1, 6)), (2, date(2024, 4, 6))]
     payments = [
         (n, account, None, datetime.combine(day, time()), datetime(2025, 1, 1))
         for n, (account, day) in enumerate(bookings)
@@ -198,8 +203,9 @@ def test_account_estimates_are_close_to_exact_counts(spark, request, data):
             for kind in ("any", "business" if is_business_day(day, US_BANK) else "closed"):
                 if account is not None:
                     exact[level, date(day.year, month, 1), kind].add(account)
-    estimates = {row[:3]: row[3] for row in rows_of(approx_active_accounts_by_period(spark, data_dir))}
-    assert estimates == pytest.approx({key: len(ids) for key, ids in exact.items()}, rel=0.05, abs=2)
+    estimates = rows_of(approx_active_accounts_by_period(spark, data_dir))
+    counts = {key: len(accounts) for key, accounts in exact.items()}
+    assert {row[:3]: row[3] for row in estimates} == pytest.approx(counts, rel=0.05, abs=2)
 
 
 def test_sketches_stay_small_and_ignore_order_and_repeats(spark, cal, tmp_path):

@@ -15,6 +15,13 @@ REPORTS = [
     for name, job in JOBS.items()
     if name not in ENRICHMENTS and "target" not in inspect.signature(job).parameters
 ]
+ON_DAILY_TOTALS = [
+    "holiday_volume_effect",
+    "period_edge_activity",
+    "same_business_day_comparison",
+    "suspect_calendar_days",
+    "weekly_totals",
+]
 
 
 def plan_of(df) -> str:
@@ -42,10 +49,7 @@ def test_reports_use_equality_joins_and_no_python(spark, awkward_dir, name):
     assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", plan)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["weekly_totals", "same_business_day_comparison", "period_edge_activity", "holiday_volume_effect"],
-)
+@pytest.mark.parametrize("name", ON_DAILY_TOTALS)
 def test_reports_on_daily_totals_read_the_payments_once(spark, sample_dir, name):
     plan = plan_of(JOBS[name](spark, sample_dir))
     assert (plan.count("FileScan"), shuffles(plan)) == (1, 2)

@@ -124,8 +124,9 @@ def test_the_listing_of_both_calendars_comes_from_storage(spark, sample_dir):
     assert list(bank.sort_values("ordinal").index) == dw.CALENDAR_SCHEMA.names
     assert set(bank.index[~bank.is_required]) == {"BD", "HolidayName"}
     assert set(bank.index[bank.is_unique]) == {"CalendarDate", "YYYYMMDD"}
-    assert bank.max_length.dropna().to_dict() == {"MonthName": 15, "DayName": 15, "HolidayName": 100}
-    assert bank.filled_rows[bank.filled_rows != 73049].to_dict() == {"BD": 50179, "HolidayName": 2226}
+    limits, gaps = bank.max_length.dropna(), bank.filled_rows[bank.filled_rows != 73049]
+    assert limits.to_dict() == {"MonthName": 15, "DayName": 15, "HolidayName": 100}
+    assert gaps.to_dict() == {"BD": 50179, "HolidayName": 2226}
     assert firm.filled_rows["HolidayName"] > 2226
     assert (bank.description.nunique(), listing.table_description.nunique()) == (29, 2)
 

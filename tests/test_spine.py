@@ -27,7 +27,7 @@ RANGES = "id int, first date, last date, step int, unit string"
         ("2024-01-01", "2099-12-31", INT_MAX, "year", "2024-01-01"),
     ],
 )
-def test_one_range_and_a_table_of_ranges_give_the_same_dates(spark, start, end, step, unit, expected):
+def test_a_range_gives_its_dates_alone_and_in_a_table(spark, start, end, step, unit, expected):
     days = [date.fromisoformat(day) for day in expected.split()]
     assert rows_of(date_spine(spark, start, end, step, unit)) == [(day,) for day in days]
     table = spark.createDataFrame([(1, days[0], date.fromisoformat(end), step, unit)], RANGES)
@@ -65,7 +65,8 @@ def test_bad_rows_get_a_reason(spark):
         "bad_unit": (early, late, 1, "fortnight"),
     }
     table = spark.createDataFrame([(n, *row) for n, row in enumerate(faults.values())], RANGES)
-    assert rows_of(rejected_ranges(table, COLUMNS).select("id", "reason")) == list(enumerate(faults))
+    rejected = rejected_ranges(table, COLUMNS)
+    assert rows_of(rejected.select("id", "reason")) == list(enumerate(faults))
 
 
 def test_every_order_is_either_expanded_or_reported(spark, awkward_dir, awkward_rows, tmp_path):

@@ -48,7 +48,7 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, rows):
     assert touched == {None, -2}
     assert rows_of(table.read()) == [(-2, 2), (1, 1), (None, 3), (None, 4)]
     assert table.read([1]).inputFiles() == untouched
-    assert len(table.unused_folders()) == 2
+    assert len(table.unused_paths()) == 2
 
 
 def test_a_partition_can_be_emptied(table, rows):
@@ -70,7 +70,7 @@ def test_a_failed_write_changes_nothing_and_leaves_nothing(table, rows):
     with pytest.raises(Exception, match="made to fail"):
         table.replace(rows((2, 2)).withColumn("id", F.raise_error("made to fail").cast("int")))
     assert rows_of(table.read()) == [(1, 1)]
-    assert table.unused_folders() == []
+    assert table.unused_paths() == []
 
 
 def test_of_two_writers_the_slower_is_refused(table, rows):

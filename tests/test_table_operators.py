@@ -51,7 +51,8 @@ def test_an_upsert_treats_null_as_a_key(table):
 
 
 def test_the_latest_row_wins_even_with_null_values(spark):
-    rows = spark.createDataFrame([(1, 5, 1, 7), (1, 5, 2, None), (1, 4, 3, 8)], ["k", "a", "b", "v"])
+    versions = [(1, 5, 1, 7), (1, 5, 2, None), (1, 4, 3, 8)]
+    rows = spark.createDataFrame(versions, ["k", "a", "b", "v"])
     assert rows_of(latest_rows(rows, ["k"], ["a", "b"])) == [(1, 5, 2, None)]
 
 
