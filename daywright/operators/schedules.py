@@ -88,7 +88,7 @@ class AccountSchedules:
     @cached_property
     def _months(self) -> DataFrame:
         """A month row for every distinct mask and month, with running counts of business days."""
-        masks = spread(self._schedules.select("day_mask").distinct(), "day_mask")
+        masks = spread(self._schedules.select("day_mask"), "day_mask").distinct()
         first, last = dates.date_literal(FIRST_DAY), dates.date_literal(LAST_DAY)
         days = day_sets.size(F.col("open_days"))
         so_far = Window.partitionBy("day_mask").orderBy("FirstDayOfMonth")

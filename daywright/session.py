@@ -4,17 +4,27 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
-    # Split a skewed join even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows of dates compress very well, so a shuffle of few bytes can still be much work.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Recording a call site for every column takes longer than running a calendar's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share the calendar's generated code, which the default cache is too small to keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_UNLESS_SET = {
+    # Split a skewed join even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of dates compress very well, so a shuffle of few bytes can still be much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+
+
+def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those of ``defaults`` that the session leaves open, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def get_session(
@@ -24,4 +34,6 @@ def get_session(
     builder = SparkSession.builder.appName("daywright")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    fill_in_settings(spark, _UNLESS_SET)
+    return spark

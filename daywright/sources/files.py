@@ -27,6 +27,10 @@ class Folder:
         """Whether any entry matches the glob ``pattern``."""
         return len(self._matches(pattern)) > 0
 
+    def has_file(self, name: str) -> bool:
+        """Whether there is a file, and not a folder, of that name."""
+        return self._fs.isFile(self._at(name))
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match the glob ``pattern``, in order."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]

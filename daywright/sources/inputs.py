@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daywright.dimension.rules import RuleBook
 from daywright.operators.schedules import AccountSchedules
+from daywright.sources.files import Folder
 
 BATCH_BYTES_SETTING = "spark.daywright.bytesPerBatch"
 DEFAULT_BATCH_BYTES = 64 * 1024**3
@@ -73,8 +74,11 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table as a stream of its files, in micro-batches of bounded size."""
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    # The braces make the path a pattern. Without one, a file stream only accepts a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    source = f"{name}.parquet"
+    if Folder(spark, data_dir).has_file(source):
+        # A file stream accepts only a folder or a pattern, and braces turn the name into a pattern.
+        source = f"{{{source}}}"
+    return reader.parquet(f"{data_dir}/{source}")
 
 
 def read_rule_book(spark: SparkSession, data_dir: str) -> RuleBook:

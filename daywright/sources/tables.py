@@ -24,7 +24,8 @@ Properties = Mapping[str, object]
 Partition = int | None
 
 _MOST_FOLDERS = 64
-_PLAIN_FILES = "[!_.]*"
+_ANYTHING_VISIBLE = "[!_.]*"
+_PLAIN_TABLE_PARTS = "{part-*,*=*}"
 
 
 def _partition_of(folder: str) -> Partition:
@@ -66,7 +67,7 @@ class FolderTable:
 
     def exists(self) -> bool:
         """Whether there is a table. What a stopped first write left behind does not count."""
-        return self._folder.has("_commits/*.json") or self._folder.has(_PLAIN_FILES)
+        return self._folder.has("_commits/*.json") or self._folder.has(_ANYTHING_VISIBLE)
 
     def properties(self) -> Properties:
         """What was recorded together with the current rows."""
@@ -144,7 +145,7 @@ class FolderTable:
             parts = self._folder.names(f"_data/{write}/*=*")
             written += [f"{write}/{part}" for part in parts] or [write]
         unused = [f"_data/{folder}" for folder in sorted(set(written) - set(commit.folders))]
-        replaced = self._folder.names(_PLAIN_FILES) if commit.number else []
+        replaced = self._folder.names(_PLAIN_TABLE_PARTS) if commit.number else []
         return [f"{self}/{name}" for name in unused + replaced]
 
     def _latest(self) -> _Commit:

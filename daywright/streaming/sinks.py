@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from daywright.session import fill_in_settings
 from daywright.sources.tables import FolderTable
 
 # Rows may be any amount late, so state never expires and must not live on the heap.
@@ -23,13 +24,11 @@ _STATE_SETTINGS = {
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+    filled_in = fill_in_settings(spark, _STATE_SETTINGS)
     try:
         yield
     finally:
-        for key in unset:
+        for key in filled_in:
             spark.conf.unset(key)
 
 

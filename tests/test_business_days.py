@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import daywright as dw
 from daywright.operators.masks import roll_under_mask
+from daywright.sources.inputs import read_table
 from tests.awkward import CLOSING_RULES, INT_MAX, INT_MIN
 from tests.compare import rows_of
 from tests.plain_calendar import DAY, days_between, holiday_name, is_business_day
@@ -110,3 +111,15 @@ def test_spans_are_split_at_month_ends(spark):
         (202401, date(2024, 1, 1), date(2024, 1, 31), 31),
         (202402, date(2024, 2, 1), last, 29),
     ]
+
+
+def test_known_totals_of_the_sample_tables(spark, cal, sample_dir):
+    orders, lines, events = (
+        read_table(spark, sample_dir, name) for name in ("orders", "lineitem", "events")
+    )
+    assert dw.filter_business_days(orders, "o_orderdate", cal).count() == 10_281
+    assert dw.filter_business_days(events, "ts", cal).count() == 6_690
+    assert dw.with_holiday_flag(events, "ts", cal).where("IsHoliday").count() == 681
+    pairs = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+    counted = dw.with_business_days_between(pairs, "o_orderdate", "l_shipdate", cal, "days")
+    assert counted.agg(F.sum("days"), F.sum(F.abs("days"))).first() == (1_616_454, 33_806_236)

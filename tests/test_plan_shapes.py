@@ -22,6 +22,7 @@ ON_DAILY_TOTALS = [
     "suspect_calendar_days",
     "weekly_totals",
 ]
+MULTIPLYING_ROWS = ["attach_own_schedule", "business_days_by_mask", "date_spine", "holiday_dates"]
 
 
 def plan_of(df) -> str:
@@ -55,3 +56,8 @@ def test_reports_on_daily_totals_read_the_payments_once(spark, sample_dir, name)
     assert (plan.count("FileScan"), shuffles(plan)) == (1, 2)
     assert re.search(r"PushedFilters: \[IsNotNull\(booked_at\), GreaterThanOrEqual", plan)
     assert "memo" not in plan
+
+
+@pytest.mark.parametrize("name", MULTIPLYING_ROWS)
+def test_rows_are_spread_before_they_multiply(spark, awkward_dir, name):
+    assert "REPARTITION_BY_NUM" in plan_of(JOBS[name](spark, awkward_dir))

@@ -51,6 +51,15 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, rows):
     assert len(table.unused_paths()) == 2
 
 
+def test_a_replaced_plain_table_is_left_alone_and_listed_as_unused(spark, rows, tmp_path):
+    rows((1, 1)).coalesce(1).write.parquet(f"{tmp_path}/old")
+    (tmp_path / "old" / "notes.txt").write_text("not a part of the table")
+    table = FolderTable(spark, f"{tmp_path}/old")
+    table.replace(rows((2, 2)))
+    assert rows_of(table.read()) == [(2, 2)]
+    assert rows_of(spark.read.parquet(*table.unused_paths())) == [(1, 1)]
+
+
 def test_a_partition_can_be_emptied(table, rows):
     table.replace(rows((1, 1), (2, 2), (3, 3)))
     table.replace_partitions(rows((2, 1)), partitions=[1])

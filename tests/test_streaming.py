@@ -3,10 +3,12 @@
 import random
 
 import pytest
+from pyspark.errors import AnalysisException
 
+import daywright as dw
 from daywright.plans.catalog import plain_sql
 from daywright.plans.streams import jobs
-from daywright.sources.inputs import BATCH_BYTES_SETTING, read_stream
+from daywright.sources.inputs import BATCH_BYTES_SETTING, read_stream, read_table
 from daywright.streaming import events
 from daywright.streaming.sinks import StreamTarget
 from tests.awkward import write_table
@@ -92,3 +94,25 @@ def test_a_job_with_an_interval_keeps_running(spark, cal, awkward_rows, tmp_path
     finally:
         query.stop()
     assert events.enriched_events(target).count() == len(awkward_rows["events"]) // PARTS
+
+
+def test_operators_give_the_same_rows_on_a_stream(spark, cal, awkward_dir, tmp_path):
+    def enriched(rows):
+        return (
+            rows.transform(dw.with_date_keys, "ts")
+            .transform(dw.filter_business_days, "YYYYMMDD", cal, keep=False)
+            .transform(dw.roll_to_business_day, "ts", cal, ["preceding"])
+            .transform(dw.filter_business_days, "preceding_on", cal)
+            .transform(dw.add_business_days, "ts", -3, cal)
+            .transform(dw.with_business_days_between, "ts", "due_on", cal)
+        )
+
+    batch = enriched(read_table(spark, awkward_dir, "events"))
+    target = StreamTarget(spark, str(tmp_path))
+    target.append(enriched(read_stream(spark, awkward_dir, "events"))).awaitTermination()
+    assert rows_of(target.appended(batch.schema.toDDL())) == rows_of(batch) != []
+
+
+def test_a_missing_input_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_stream(spark, str(tmp_path), "events")
