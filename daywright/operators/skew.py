@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZTy
 BROADCAST_BYTES_SETTING = "spark.daywright.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Only the most frequent keys bypass the shuffle, so no other key holds over 1/10,000 of the rows.
+# Once this many of the most frequent keys are salted, no other has much over 1/10,000 of the rows.
 _HOT_KEYS = 10_000
 _SAMPLED_SHARE = 0.01
 _FIXED_WIDTH = (BooleanType, NumericType, DateType, TimestampType, TimestampNTZType)
@@ -86,7 +86,10 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str]) -> DataFram
     of the two ways a row takes, never what it is joined to.
     """
     values = [name for name in lookup.columns if name not in on]
-    unsalted, salted_key = F.xxhash64(*on), [*on, "_salt"]
+    # Equal keys hash alike only if they have the same type on both sides.
+    common = facts.select(*on).union(lookup.select(*on)).schema
+    unsalted = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
+    salted_key = [*on, "_salt"]
     packed = lookup.select(*on, unsalted.alias("_salt"), F.struct(*values).alias("_found"))
     hot = (
         facts.select(*on)

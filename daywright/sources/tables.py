@@ -55,30 +55,34 @@ class FolderTable:
 
     Rows lie in ``_data/write=<id>/``. The highest file in ``_commits/`` lists the folders that make
     up the table now. A folder of ordinary Parquet files reads as a table without properties.
+
+    An instance knows the state that it opened and its own changes. If someone else has changed the
+    table since, its next write raises ``ConcurrentWrite`` instead of undoing that change.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
+        self._state = self._latest()
 
     def __str__(self) -> str:
         return self._folder.path
 
     def exists(self) -> bool:
         """Whether there is a table. What a stopped first write left behind does not count."""
-        return self._folder.has("_commits/*.json") or self._folder.has(_ANYTHING_VISIBLE)
+        return self._state.number > 0 or self._folder.has(_ANYTHING_VISIBLE)
 
     def properties(self) -> Properties:
         """What was recorded together with the current rows."""
-        return self._latest().properties
+        return self._state.properties
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later changes do not affect the result."""
-        commit = self._latest()
-        if commit.number:
-            folders = commit.folders if partitions is None else commit.folders_of(partitions)
-            return self._rows(StructType.fromJson(commit.schema), folders)
+        state = self._state
+        if state.number:
+            folders = state.folders if partitions is None else state.folders_of(partitions)
+            return self._rows(StructType.fromJson(state.schema), folders)
         if partitions is None and self.exists():
             return self._spark.read.parquet(self._folder.path)
         raise TableNotFound(f"nothing has been published at {self}")
@@ -87,21 +91,19 @@ class FolderTable:
         self, rows: DataFrame, properties: Properties | None = None, audit: Audit | None = None
     ) -> None:
         """Make ``rows`` the whole table, unless ``audit`` raises when it is shown them."""
-        base = self._latest()
-        self._commit(base, rows, self._stage(rows, audit), properties or {})
+        self._commit(rows.schema, self._stage(rows, audit), properties or {})
 
     def append(self, rows: DataFrame) -> set[Partition]:
         """Add ``rows``, and return the partitions that were written.
 
         A partition that has gathered many folders is rewritten into one along the way.
         """
-        base = self._latest()
-        counts = Counter(map(_partition_of, base.folders))
+        counts = Counter(map(_partition_of, self._state.folders))
         crowded = [partition for partition, count in counts.items() if count >= _MOST_FOLDERS]
         if crowded:
             rows = rows.unionByName(self.read(crowded))
         written = self._stage(rows)
-        self._commit(base, rows, base.folders_outside(crowded) + written, base.properties)
+        self._commit(rows.schema, self._state.folders_outside(crowded) + written, self.properties())
         return set(map(_partition_of, written))
 
     def replace_partitions(
@@ -109,12 +111,16 @@ class FolderTable:
         rows: DataFrame,
         partitions: Collection[Partition] = (),
         properties: Properties | None = None,
-    ) -> None:
-        """Replace the partitions that ``rows`` fall in, and also empty any other ``partitions``."""
-        base = self._latest()
+    ) -> set[Partition]:
+        """Replace the partitions that ``rows`` fall in and empty any other ``partitions``.
+
+        Returns all of those.
+        """
         written = self._stage(rows)
-        kept = base.folders_outside({*partitions, *map(_partition_of, written)})
-        self._commit(base, rows, kept + written, {**base.properties, **(properties or {})})
+        replaced = {*partitions, *map(_partition_of, written)}
+        kept = self._state.folders_outside(replaced)
+        self._commit(rows.schema, kept + written, {**self.properties(), **(properties or {})})
+        return replaced
 
     def merge(
         self,
@@ -127,25 +133,24 @@ class FolderTable:
         A table that does not exist yet is created from ``changes``. Returns those partitions.
         """
         if not self.exists():
-            self.replace(changes, properties)
-            return set(map(_partition_of, self._latest().folders))
+            return self.replace_partitions(changes, properties=properties)
         with cached(changes):
             touched = {row[0] for row in changes.select(self._partition_by).distinct().collect()}
-            self.replace_partitions(combine(self.read(touched), changes), touched, properties)
-        return touched
+            merged = combine(self.read(touched), changes)
+            return self.replace_partitions(merged, touched, properties)
 
     def unused_paths(self) -> list[str]:
-        """What the current state does not use, for a retention job to deal with.
+        """What the newest state does not use, for a retention job to deal with.
 
         These are earlier states, stopped writes, and the files of a plain table that was replaced.
         """
-        commit = self._latest()
         written = []
         for write in self._folder.names("_data/write=*"):
             parts = self._folder.names(f"_data/{write}/*=*")
             written += [f"{write}/{part}" for part in parts] or [write]
-        unused = [f"_data/{folder}" for folder in sorted(set(written) - set(commit.folders))]
-        replaced = self._folder.names(_PLAIN_TABLE_PARTS) if commit.number else []
+        newest = self._latest()
+        unused = [f"_data/{folder}" for folder in sorted(set(written) - set(newest.folders))]
+        replaced = self._folder.names(_PLAIN_TABLE_PARTS) if newest.number else []
         return [f"{self}/{name}" for name in unused + replaced]
 
     def _latest(self) -> _Commit:
@@ -182,15 +187,15 @@ class FolderTable:
             return rows.hint("rebalance", self._partition_by)
         return rows.repartition(self._partition_by)
 
-    def _commit(
-        self, base: _Commit, rows: DataFrame, folders: list[str], properties: Properties
-    ) -> None:
-        commit = _Commit(base.number + 1, rows.schema.jsonValue(), folders, dict(properties))
+    def _commit(self, schema: StructType, folders: list[str], properties: Properties) -> None:
+        commit = _Commit(self._state.number + 1, schema.jsonValue(), folders, dict(properties))
         name = f"_commits/{commit.number:012d}.json"
         try:
             self._folder.create_text(name, json.dumps(asdict(commit)))
         except FileExistsError as error:
+            self._state = self._latest()
             raise ConcurrentWrite(f"{self} was changed by another writer") from error
+        self._state = commit
 
 
 class CatalogTable:

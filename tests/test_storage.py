@@ -82,10 +82,13 @@ def test_a_failed_write_changes_nothing_and_leaves_nothing(table, rows):
     assert table.unused_paths() == []
 
 
-def test_of_two_writers_the_slower_is_refused(table, rows):
+def test_a_write_based_on_an_outdated_read_is_refused(spark, table, rows):
+    table.replace(rows((1, 1)))
+    outdated = table.read()
+    FolderTable(spark, str(table), partition_by="month").append(rows((1, 2)))
     with pytest.raises(ConcurrentWrite):
-        table.replace(rows((1, 1)), audit=lambda _: table.replace(rows((2, 2))))
-    assert rows_of(table.read()) == [(2, 2)]
+        table.replace_partitions(outdated.union(rows((1, 3))))
+    assert rows_of(table.read()) == [(1, 1), (1, 2)]
 
 
 def test_run_folders_lie_in_the_checkpoint_folder_of_the_session(spark):

@@ -37,6 +37,12 @@ def test_an_update_takes_matched_nulls_and_keeps_other_rows(table):
     ]
 
 
+@pytest.mark.usefixtures("either_join")
+def test_keys_of_different_widths_match(spark, table):
+    source = spark.createDataFrame([(1, "x")], "k bigint, v string")
+    assert rows_of(update_from(table((1, "a")), source, "k", ["v"])) == [(1, "x")]
+
+
 def test_an_update_refuses_repeated_source_keys_and_unknown_columns(table):
     with pytest.raises(ConstraintViolation) as refusal:
         update_from(table((1, "a")), table((7, "x"), (7, "x"), (7, "y")), "k", ["v"])
