@@ -21,7 +21,7 @@ from daywright.session import get_session
 from daywright.sources.inputs import SCHEMAS
 from daywright.sources.tables import FolderTable
 
-_JOB_OPTIONS = ("target", "through", "year")
+_JOB_OPTIONS = ("target", "overwrite", "calendar", "calendar_version", "through", "year")
 
 
 def _schedule(spark: SparkSession, args: argparse.Namespace) -> Schedule:
@@ -76,8 +76,8 @@ def _run(args: argparse.Namespace) -> None:
     if job is None:
         raise ValueError(f"there is no job {args.job!r}; the command 'jobs' lists them")
     options = {name: value for name in _JOB_OPTIONS if (value := getattr(args, name)) is not None}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
-        raise ValueError(f"the job {args.job} takes no --{name}")
+    if foreign := options.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"the job {args.job} has no option {', '.join(sorted(foreign))}")
     result = job(get_session(), args.data, **options)
     if args.output:
         result.write.parquet(args.output)
@@ -140,6 +140,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--target", help="folder in which the job keeps its tables between runs")
+    run.add_argument("--overwrite", action="store_const", const=True, help="replace the target")
+    run.add_argument("--calendar", help="folder of the published calendar that the job reads")
+    run.add_argument("--calendar-version", help="version that this calendar must have")
     run.add_argument("--through", type=date.fromisoformat, help="report date or planning horizon")
     run.add_argument("--year", type=int, help="year that a model predicts, or is fitted up to")
     run.add_argument("--output", help="new Parquet folder for the result")

@@ -86,11 +86,11 @@ def read_calendar(
     return cal
 
 
-def ensure_bank_calendar(spark: SparkSession, path: str) -> DataFrame:
-    """The calendar published at ``path``. If there is none yet, the bank calendar is put there."""
+def ensure_bank_calendar(spark: SparkSession, path: str) -> str:
+    """Publish the bank calendar at ``path`` unless a table is there already. Returns the path."""
     if not open_table(spark, path).exists():
         write_calendar(bank_calendar(spark), path)
-    return read_calendar(spark, path, version=FIRST_VERSION)
+    return path
 
 
 def install_calendar(

@@ -13,7 +13,10 @@ _REGISTER_BITS = 14
 
 
 def store_daily_sketches(payments: DataFrame, path: str) -> DataFrame:
-    """Store a sketch of the accounts that paid on each booking day, and return them as stored."""
+    """Add the paying accounts to the stored sketch of each booking day, and return all sketches.
+
+    ``payments`` may be just the latest load. Adding a payment a second time changes nothing.
+    """
     sketches = (
         booked_rows(payments)
         .where(F.isnotnull("account_id"))
@@ -21,6 +24,9 @@ def store_daily_sketches(payments: DataFrame, path: str) -> DataFrame:
         .agg(F.hll_sketch_agg("account_id", _REGISTER_BITS).alias("accounts"))
     )
     table = FolderTable(payments.sparkSession, path)
+    if table.exists():
+        both = table.read().unionByName(sketches).groupBy("booked_on")
+        sketches = both.agg(F.hll_union_agg("accounts").alias("accounts"))
     table.replace(sketches)
     return table.read()
 

@@ -5,6 +5,7 @@ Cases that look alike are counted first and enter as one weighted row, so the pa
 do not grow with the number of cases. Features are hashed, so any topic can be scored.
 """
 
+import logging
 import math
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -17,6 +18,8 @@ from daywright.operators.lookups import is_business_day, look_up
 from daywright.reports.deadlines import opened_cases, with_deadline
 from daywright.sources.workspace import materialize, new_run_folder
 
+log = logging.getLogger(__name__)
+
 _FEATURES = ["topic", "log_allowance", "opened_when_closed", "opening_month", "days_left_in_month"]
 _HASH_BUCKETS = 4096
 _MONTH_END_DAYS = 7
@@ -63,6 +66,7 @@ def train_lateness_model(history: DataFrame, cal: DataFrame, path: str) -> None:
     rows = rows.repartition(tasks, *_FEATURES).sortWithinPartitions(*_FEATURES, "is_late")
     labelled = _hashed(rows).withColumn("label", F.col("is_late").cast("double"))
     LogisticRegression(weightCol="count", regParam=0.001, tol=1e-5).fit(labelled).save(path)
+    log.info("stored the lateness model at %s", path)
 
 
 def score_cases(cases: DataFrame, cal: DataFrame, path: str) -> DataFrame:

@@ -49,9 +49,9 @@ def _with_trend(series: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*_SERIES).orderBy("month")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     half = _YEAR // 2
-    earlier, later = in_order.rowsBetween(-half, half - 1), in_order.rowsBetween(1 - half, half)
-    has_full_year = F.count("*").over(in_order.rowsBetween(-half, half)) > _YEAR
-    centred = F.when(has_full_year, (F.avg("level").over(earlier) + F.avg("level").over(later)) / 2)
+    # Thirteen months, of which the outer two count half. Near an end one of them is null.
+    outer = F.lag("level", half).over(in_order) + F.lead("level", half).over(in_order)
+    centred = (F.sum("level").over(in_order.rowsBetween(-half, half)) - outer / 2) / _YEAR
     trend = F.coalesce(
         F.last("centred", ignorenulls=True).over(in_order),
         F.first("centred", ignorenulls=True).over(whole),

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from daywright.dimension import build, publish, requests
 from daywright.dimension.rules import US_BANK
-from daywright.errors import ConstraintViolation
+from daywright.errors import ConstraintViolation, TargetExists
 from daywright.loads.calendars import load_requested_calendars
 from daywright.operators.lookups import attach_calendar, fill_days
 from daywright.reports.payments import daily_counts
 from daywright.sources.inputs import read_rule_book, read_table
+from daywright.sources.tables import FolderTable
 from daywright.sources.workspace import new_run_folder
 
 log = logging.getLogger(__name__)
@@ -35,10 +36,13 @@ def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_calendar(bank, "CalendarDate", firm, ["HolidayName"], "firm_")
 
 
-def write_calendar(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def write_calendar(
+    spark: SparkSession, data_dir: str, target: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Publish the bank calendar and the firm's, and list the columns that a later reader finds.
 
-    A calendar that breaks a constraint is logged and stays unpublished.
+    A target that holds both is refused without ``overwrite``. One that a stopped run left with only
+    the first is completed. A calendar that breaks a constraint is logged and stays unpublished.
     """
     target = target or new_run_folder(spark, "calendars")
     firm = US_BANK.with_custom_rules(read_rule_book(spark, data_dir))
@@ -46,17 +50,26 @@ def write_calendar(spark: SparkSession, data_dir: str, target: str | None = None
         "bank": (build.bank_calendar(spark), "US bank holidays"),
         "firm": (build.build_calendar(spark, schedule=firm), "US bank holidays and the firm's own"),
     }
-    listings = []
+    present = {name for name in calendars if FolderTable(spark, f"{target}/{name}").exists()}
+    if present == calendars.keys() and not overwrite:
+        raise TargetExists(f"{target} already holds both calendars; ask for them to be overwritten")
+
     for name, (cal, holidays) in calendars.items():
-        path = f"{target}/{name}"
+        if name in present and not overwrite:
+            continue
+        about = f"{publish.DESCRIPTION}, with {holidays}"
         try:
-            publish.write_calendar(cal, path, description=f"{publish.DESCRIPTION}, with {holidays}")
+            publish.write_calendar(cal, f"{target}/{name}", mode="overwrite", description=about)
         except ConstraintViolation as error:
             log.error("the %s calendar was not published: %s", name, error)
         else:
-            listing = publish.describe_calendar(spark, path)
-            listings.append(listing.select(F.lit(name).alias("calendar_name"), "*"))
-    return reduce(DataFrame.unionByName, listings)
+            present.add(name)
+
+    def listing(name: str) -> DataFrame:
+        columns = publish.describe_calendar(spark, f"{target}/{name}")
+        return columns.select(F.lit(name).alias("calendar_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(listing, sorted(present)))
 
 
 def calendar_upgrade_merge(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daywright.dimension.build import bank_calendar
-from daywright.dimension.publish import ensure_bank_calendar
+from daywright.dimension.publish import FIRST_VERSION, ensure_bank_calendar
 from daywright.functions.dates import date_literal, day_of
 from daywright.loads.feed import load_payment_feed
 from daywright.loads.monthly_report import MonthlyReport
@@ -26,13 +26,20 @@ def payment_feed_load(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def payments_enrich_publish(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    calendar: str | None = None,
+    calendar_version: str = FIRST_VERSION,
 ) -> DataFrame:
-    """Publish payments by month with the stored calendar on booking, value and settlement day."""
+    """Publish payments by month with a stored calendar on booking, value and settlement day.
+
+    Without the path of a published ``calendar``, the bank calendar is kept beside the payments.
+    """
     target = target or new_run_folder(spark, "enriched-payments")
-    ensure_bank_calendar(spark, f"{target}/calendar")
+    calendar = calendar or ensure_bank_calendar(spark, f"{target}/calendar")
     payments = read_table(spark, data_dir, "payments")
-    return publish_enriched_payments(payments, f"{target}/calendar", f"{target}/payments")
+    return publish_enriched_payments(payments, calendar, f"{target}/payments", calendar_version)
 
 
 def payment_fixes_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ Run again on the same target, each takes up only the files that have arrived sin
 from pyspark.sql import DataFrame, SparkSession
 
 from daywright.dimension.build import bank_calendar
-from daywright.dimension.publish import ensure_bank_calendar
+from daywright.dimension.publish import FIRST_VERSION, ensure_bank_calendar, read_calendar
 from daywright.sources.inputs import read_stream
 from daywright.sources.workspace import new_run_folder
 from daywright.streaming import branches, events, fixes, payments
@@ -14,11 +14,19 @@ from daywright.streaming.sinks import StreamTarget
 
 
 def stream_attach_calendar(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    calendar: str | None = None,
+    calendar_version: str = FIRST_VERSION,
 ) -> DataFrame:
-    """Enrich the stream of events from the published bank calendar."""
+    """Enrich the stream of events from a published calendar.
+
+    Without the path of a published ``calendar``, the bank calendar is kept beside the events.
+    """
     sink = StreamTarget(spark, target or new_run_folder(spark, "enriched-events"))
-    cal = ensure_bank_calendar(spark, f"{sink.folder}/calendar")
+    calendar = calendar or ensure_bank_calendar(spark, f"{sink.folder}/calendar")
+    cal = read_calendar(spark, calendar, version=calendar_version)
     events.start_enrichment(read_stream(spark, data_dir, "events"), cal, sink).awaitTermination()
     return events.enriched_events(sink)
 

@@ -7,6 +7,7 @@ running readers are not disturbed. A table should have one writer at a time.
 """
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
@@ -19,6 +20,8 @@ from daywright.errors import ConcurrentWrite, TableNotFound
 from daywright.sources.files import Folder
 from daywright.sources.workspace import cached
 
+log = logging.getLogger(__name__)
+
 Audit = Callable[[DataFrame], None]
 Properties = Mapping[str, object]
 Partition = int | None
@@ -196,6 +199,7 @@ class FolderTable:
             self._state = self._latest()
             raise ConcurrentWrite(f"{self} was changed by another writer") from error
         self._state = commit
+        log.info("committed state %d of %s", commit.number, self)
 
 
 class CatalogTable:

@@ -7,7 +7,7 @@ import daywright as dw
 from daywright.errors import ConstraintViolation, VersionMismatch
 from daywright.loads.calendars import audit_requested_calendars, load_branch_calendars
 from daywright.loads.monthly_report import MonthlyReport
-from daywright.loads.payments import PaymentLedger, publish_enriched_payments
+from daywright.loads.payments import PaymentLedger
 from daywright.plans.calendars import jobs as calendars
 from daywright.plans.catalog import plain_sql
 from daywright.plans.maintenance import jobs
@@ -36,11 +36,13 @@ def test_a_stopped_enrichment_publishes_every_payment_once(spark, awkward_dir, t
     assert_recovers(spark, jobs.payments_enrich_publish, awkward_dir, tmp_path, "payments")
 
 
-def test_enrichment_refuses_a_calendar_of_another_version(spark, awkward_dir, tmp_path):
-    dw.write_calendar(dw.build_calendar(spark, "2099-01-01"), f"{tmp_path}/cal", version="0.9")
-    payments = read_table(spark, awkward_dir, "payments")
+def test_enrichment_uses_a_given_calendar_only_in_the_named_version(spark, awkward_dir, tmp_path):
+    paths = {"target": f"{tmp_path}/enriched", "calendar": f"{tmp_path}/last-year"}
+    dw.write_calendar(dw.build_calendar(spark, "2099-01-01"), paths["calendar"], version="0.9")
     with pytest.raises(VersionMismatch):
-        publish_enriched_payments(payments, f"{tmp_path}/cal", f"{tmp_path}/payments")
+        jobs.payments_enrich_publish(spark, awkward_dir, **paths)
+    enriched = jobs.payments_enrich_publish(spark, awkward_dir, **paths, calendar_version="0.9")
+    assert set(rows_of(enriched.select(F.year("booked_CalendarDate")))) == {(2099,), (None,)}
 
 
 def test_a_stopped_request_build_serves_or_rejects_every_request(spark, awkward_dir, tmp_path):

@@ -212,7 +212,8 @@ def test_sketches_stay_small_and_ignore_order_and_repeats(spark, cal, tmp_path):
     day = F.date_add(F.lit(date(2024, 1, 1)), (F.col("id") % 300).cast("int"))
     payments = spark.range(200_000).select(F.col("id").alias("account_id"), day.alias("booked_at"))
     once = store_daily_sketches(payments, f"{tmp_path}/once")
-    twice = store_daily_sketches(payments.union(payments).repartition(5), f"{tmp_path}/twice")
+    store_daily_sketches(payments.where("account_id > 50000"), f"{tmp_path}/twice")
+    twice = store_daily_sketches(payments.where("account_id < 150000"), f"{tmp_path}/twice")
     assert once.agg(F.max(F.length("accounts"))).first()[0] < 17_000
     estimates = rows_of(active_accounts_by_period(once, cal))
     assert estimates == rows_of(active_accounts_by_period(twice.repartition(3), cal))

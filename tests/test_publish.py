@@ -135,3 +135,11 @@ def test_a_firm_calendar_with_an_overlong_name_stays_unpublished(spark, tmp_path
     rule = (1 << 28, 19, "x" * 101, "fixed", 3, 3, None, None)
     listing = jobs.write_calendar(spark, write_tables(tmp_path, holiday_rules=[rule]))
     assert rows_of(listing.groupBy("calendar_name").count()) == [("bank", 29)]
+
+
+def test_a_run_stopped_between_the_two_calendars_is_completed_once(spark, awkward_dir, tmp_path):
+    with stopped_before_publishing("firm"):
+        jobs.write_calendar(spark, awkward_dir, str(tmp_path))
+    assert jobs.write_calendar(spark, awkward_dir, str(tmp_path)).count() == 2 * 29
+    with pytest.raises(TargetExists):
+        jobs.write_calendar(spark, awkward_dir, str(tmp_path))
