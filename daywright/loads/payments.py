@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daywright.dimension.publish import FIRST_VERSION, read_calendar
-from daywright.functions import dates
 from daywright.operators.lookups import attach_calendar
 from daywright.operators.skew import broadcast_if_small
 from daywright.operators.updates import latest_rows
-from daywright.reports.payments import distinct_payments
+from daywright.reports.payments import distinct_payments, with_booking_day
 from daywright.sources.tables import FolderTable
 from daywright.sources.workspace import cached
 
@@ -25,13 +24,12 @@ def publish_enriched_payments(
     """
     spark = payments.sparkSession
     cal = read_calendar(spark, calendar_path, version=calendar_version)
-    dated = payments.withColumn("booked_on", dates.day_of("booked_at"))
     roles = {
         "booked_on": ("booked_", ["CalendarDate", "YYYYMM", "BD", "BDM", "HolidayName"]),
         "value_key": ("value_", ["CalendarDate", "BD", "HolidayName"]),
         "settled_on": ("settled_", ["CalendarDate", "BD", "HolidayName"]),
     }
-    rows = distinct_payments(dated, "account_id", "amount_cents", *roles)
+    rows = distinct_payments(with_booking_day(payments), "account_id", "amount_cents", *roles)
     for key, (prefix, columns) in roles.items():
         rows = attach_calendar(rows, key, cal, columns, prefix)
     table = FolderTable(spark, path, partition_by="booked_YYYYMM")
@@ -57,14 +55,13 @@ class PaymentLedger:
 
     def store(self, payments: DataFrame) -> None:
         """Start the ledger afresh from ``payments``."""
-        dated = payments.withColumn("booked_on", dates.day_of("booked_at"))
         unfixed = {
             "merge_state": F.lit("kept"),
             "cancelled": F.lit(False),
             "issued_at": F.lit(None).cast("timestamp_ntz"),
             "fix_id": F.lit(None).cast("bigint"),
         }
-        rows = distinct_payments(dated, *_RESTATED).withColumns(unfixed)
+        rows = distinct_payments(with_booking_day(payments), *_RESTATED).withColumns(unfixed)
         self._table.replace(self._with_calendar(rows))
 
     def merge(self, fixes: DataFrame) -> None:
@@ -91,10 +88,8 @@ class PaymentLedger:
     def _changes(self, fixes: DataFrame) -> DataFrame:
         """The new stored row of each payment that a fix changes, with its ``old_month``."""
         order = ["issued_at", "fix_id"]
-        dated = fixes.withColumn("booked_on", dates.day_of("booked_at"))
-        latest = latest_rows(
-            dated.select("payment_id", *_RESTATED, "cancelled", *order), ["payment_id"], order
-        )
+        restated = with_booking_day(fixes).select("payment_id", *_RESTATED, "cancelled", *order)
+        latest = latest_rows(restated, ["payment_id"], order)
         named = broadcast_if_small(fixes.select("payment_id").distinct())
         concerned = self._table.read().join(named, "payment_id", "left_semi")
         stored = concerned.select(

@@ -62,14 +62,14 @@ def _decoded(code: Column, book: RuleBook) -> dict[str, Column]:
     kind, detail = F.lit(list(_KINDS))[div(code, 10_000)], code % 100
     by_weekday = kind.isin(LAST_WEEKDAY, NTH_WEEKDAY)
     bits = {_code_of(rule): rule.rule_bit for rule in reversed(book.rules) if rule.is_complete}
-    known = constant(bits, "map<string, bigint>").cast("map<int, bigint>")
+    known = constant(bits, "map<string, bigint>")
     return {
         "kind": kind,
         "m": (div(code, 100) % 100).cast("int"),
         "dom": F.when(~by_weekday, detail),
         "iso_dow": F.when(by_weekday, div(detail, 10).cast("int")),
         "nth": F.when(kind == NTH_WEEKDAY, detail % 10),
-        "known_bit": known[code],
+        "known_bit": known[code.cast("string")],
     }
 
 

@@ -5,13 +5,24 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from daywright.errors import ConstraintViolation
 from daywright.functions.columns import constant, total
+from daywright.operators.counting import id_blocks
 
 Key = str | Sequence[str]
 
 
+def _repeats(keys: DataFrame) -> DataFrame:
+    """Counts, as ``_repeats``, that add up to the rows of ``keys`` beyond the first of each."""
+    integers = [field.name for field in keys.schema if isinstance(field.dataType, IntegralType)]
+    if not integers:
+        return keys.groupBy(keys.columns).agg((F.count("*") - 1).alias("_repeats"))
+    blocks = id_blocks(keys, integers[0], [name for name in keys.columns if name != integers[0]])
+    return blocks.withColumn("_repeats", F.col("_rows") - F.coalesce("_ids", F.lit(1)))
+
+
 def check_constraints(
     df: DataFrame,
     not_null: Sequence[str] = (),
@@ -35,7 +46,7 @@ def check_constraints(
         reports.append(counts.select(F.inline(F.arrays_zip(checks, names, "counts"))))
     for key in unique:
         columns = [key] if isinstance(key, str) else list(key)
-        repeats = df.groupBy(*columns).agg((F.count("*") - 1).alias("_repeats"))
+        repeats = _repeats(df.select(columns))
         reports.append(repeats.agg(F.lit("unique"), F.lit(",".join(columns)), total("_repeats")))
     if not reports:
         raise ValueError("there is no constraint to check")

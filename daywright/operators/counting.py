@@ -5,17 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daywright.functions.columns import total
 
-def count_distinct_ids(df: DataFrame, id_col: str, by: Sequence[str], out: str) -> DataFrame:
-    """The exact number of distinct integer ids in each group.
 
-    Ids travel as bits of 64-bit words. Ids that are handed out in sequence share their words, which
-    makes the shuffle up to 64 times smaller than that of ``count_distinct``, and never larger.
+def id_blocks(df: DataFrame, id_col: str, by: Sequence[str]) -> DataFrame:
+    """Per group and block of 64 integer ids: its ``_rows`` and its distinct ``_ids``.
+
+    A block's ids travel as the bits of one word. Ids that are handed out in sequence share their
+    blocks, so the shuffle has up to 64 times fewer rows than one by id, and never more. Null ids
+    form a block whose ``_ids`` is null.
     """
     identifier = F.col(id_col).cast("bigint")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(identifier, 64).cast("int"))
-    words = df.groupBy(*by, F.shiftright(identifier, 6)).agg(F.bit_or(bit).alias("_ids"))
-    return words.groupBy(*by).agg(F.sum(F.bit_count("_ids")).alias(out))
+    return df.groupBy(*by, F.shiftright(identifier, 6)).agg(
+        F.count("*").alias("_rows"), F.bit_count(F.bit_or(bit)).alias("_ids")
+    )
+
+
+def count_distinct_ids(df: DataFrame, id_col: str, by: Sequence[str], out: str) -> DataFrame:
+    """The exact number of distinct integer ids in each group."""
+    return id_blocks(df, id_col, by).groupBy(*by).agg(total("_ids").alias(out))
 
 
 def histogram(df: DataFrame, value_col: str, by: Sequence[str]) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daywright.dimension.build import bank_calendar
-from daywright.functions.dates import day_of
 from daywright.operators import arithmetic, attributes, lookups
+from daywright.reports.payments import with_booking_day
 from daywright.sources.inputs import read_table
 
 
@@ -85,9 +85,8 @@ def with_holiday_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    booked_on = day_of("booked_at").alias("booked_on")
-    payments = read_table(spark, data_dir, "payments")
-    return payments.select("payment_id", "account_id", booked_on, "amount_cents")
+    payments = with_booking_day(read_table(spark, data_dir, "payments"))
+    return payments.select("payment_id", "account_id", "booked_on", "amount_cents")
 
 
 def filter_business_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from daywright.functions.dates import day_from_key
 from daywright.operators.schedules import with_joint_business_day, with_local_business_date
-from daywright.reports.payments import distinct_payments
+from daywright.reports.payments import distinct_payments, with_booking_day
 from daywright.sources.inputs import read_account_schedules, read_table
 
 
 def attach_own_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holiday and business-day columns of each payment's booking day, by its account's schedule."""
     schedules = read_account_schedules(spark, data_dir)
-    rows = distinct_payments(read_table(spark, data_dir, "payments"), "account_id", "booked_at")
-    enriched = schedules.with_calendar_columns(schedules.attach(rows), "booked_at")
+    payments = with_booking_day(read_table(spark, data_dir, "payments"))
+    rows = distinct_payments(payments, "account_id", "booked_on")
+    enriched = schedules.with_calendar_columns(schedules.attach(rows), "booked_on")
     return enriched.select("payment_id", "schedule_id", "IsHoliday", "HolidayName", "BD", "BDM")
 
 

@@ -21,10 +21,14 @@ def distinct_payments(payments: DataFrame, *columns: str) -> DataFrame:
     return payments.select("payment_id", *columns).distinct()
 
 
+def with_booking_day(rows: DataFrame) -> DataFrame:
+    """Add ``booked_on``, the day of ``booked_at``."""
+    return rows.withColumn("booked_on", dates.day_of("booked_at"))
+
+
 def booked_rows(payments: DataFrame) -> DataFrame:
     """The delivered rows whose booking day, added as ``booked_on``, is in the standard range."""
-    day = dates.day_of("booked_at")
-    return payments.where(dates.in_range(day)).withColumn("booked_on", day)
+    return with_booking_day(payments).where(dates.in_range(F.col("booked_on")))
 
 
 def booked_payments(payments: DataFrame, *columns: str) -> DataFrame:

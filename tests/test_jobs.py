@@ -1,6 +1,8 @@
 """Every job that has plain SQL gives what that SQL gives."""
 
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 
@@ -52,6 +54,11 @@ def test_every_job_is_described_and_needs_only_a_session_and_a_folder():
         inspect.signature(job).bind("spark", "data_dir")
 
 
+def test_the_documentation_lists_every_job():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) >= set(JOBS)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_the_sample_tables(spark, sample_dir, name):
     check(spark, name, sample_dir)

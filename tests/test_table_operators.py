@@ -64,14 +64,15 @@ def test_the_latest_row_wins_even_with_null_values(spark):
 
 def test_constraints_count_the_rows_that_break_them(table):
     rows = table((1, "🗓🗓🗓"), (1, "ab  "), (1, None), (2, ""), (None, "a"), (None, "a"))
-    declared = {"not_null": ["v"], "unique": ["k", ("k", "v")], "max_length": {"v": 3}}
+    declared = {"not_null": ["v"], "unique": ["k", "v", ("k", "v")], "max_length": {"v": 3}}
     assert rows_of(check_constraints(rows, **declared)) == [
         ("max_length", "v", 1),
         ("not_null", "v", 1),
         ("unique", "k", 3),
         ("unique", "k,v", 1),
+        ("unique", "v", 1),
     ]
-    assert [row.violations for row in check_constraints(table(), **declared).collect()] == [0] * 4
+    assert [row.violations for row in check_constraints(table(), **declared).collect()] == [0] * 5
 
 
 def test_distinct_ids_are_counted_exactly(spark):
