@@ -35,8 +35,9 @@ _LISTING = (
 
 def validate_calendar(cal: DataFrame) -> None:
     """Raise ``ConstraintViolation`` for a missing value, a repeated key or an overlong text."""
+    # One task holds a row per day with ease, and then the keys are counted without a shuffle.
     report = check_constraints(
-        cal, schema.REQUIRED_COLUMNS, schema.UNIQUE_COLUMNS, schema.MAX_LENGTHS
+        cal.coalesce(1), schema.REQUIRED_COLUMNS, schema.UNIQUE_COLUMNS, schema.MAX_LENGTHS
     )
     require_no_violations(report, "the calendar")
 

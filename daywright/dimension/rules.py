@@ -10,7 +10,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daywright.functions.columns import has_bits
+from daywright.functions.columns import constant, has_bits
 from daywright.functions.dates import MONDAY, THURSDAY
 
 SATURDAY_BIT = 1
@@ -115,8 +115,10 @@ class RuleBook:
 
     def first_name(self, bits: Column) -> Column:
         """The name of the first rule among ``bits``, or null if there is none."""
-        named = (F.when(has_bits(bits, rule.rule_bit), rule.holiday_name) for rule in self.rules)
-        return F.coalesce(*named)
+        listed = [{"bit": rule.rule_bit, "name": rule.holiday_name} for rule in self.rules]
+        rules = constant(listed, "array<struct<bit: bigint, name: string>>")
+        among = F.filter(rules, lambda rule: has_bits(bits, rule["bit"]))
+        return F.when(has_bits(bits, self.rule_bits), F.get(among, 0)["name"])
 
 
 BUILT_IN = RuleBook()

@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from daywright.functions.columns import ColumnOrName, as_column, div
-from daywright.functions.text import with_dashes
 
 DateLike = date | str
 
@@ -101,8 +100,12 @@ def day_key(day: Column) -> Column:
 
 def day_from_key(key: Column) -> Column:
     """The day that an eight-digit YYYYMMDD integer spells, or null if it spells none."""
-    spelled = with_dashes(key.cast("string")).try_cast("date")
-    return F.when(key.between(1000_01_01, 9999_12_31), spelled)
+    key = key.try_cast("int")
+    year, month, dom = div(key, 10_000), div(key, 100) % 100, key % 100
+    # make_date fails the job on an impossible day. Counting lets it spill into another month.
+    months = ((year - FIRST_DAY.year) * 12 + month - 1).cast("int")
+    day = F.date_add(F.add_months(date_literal(FIRST_DAY), months), dom - 1)
+    return F.when(year.between(1000, 9999) & (F.month(day) == month), day)
 
 
 def month_name(day: Column) -> Column:

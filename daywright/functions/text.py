@@ -22,7 +22,7 @@ def keyword(text: Column) -> Column:
     return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def with_dashes(digits: Column) -> Column:
+def _with_dashes(digits: Column) -> Column:
     """YYYYMMDD as YYYY-MM-DD."""
     return F.concat_ws("-", *(F.substring(digits, *part) for part in ((1, 4), (5, 2), (7, 2))))
 
@@ -34,7 +34,7 @@ def parse_date(text: Column) -> Column:
     dashed = (
         F.when(text.contains("-"), text)
         .when(text.contains("/"), F.concat_ws("-", F.substring(text, -4, 4), month_and_day))
-        .otherwise(with_dashes(text))
+        .otherwise(_with_dashes(text))
     )
     return F.when(text.rlike(_DATE), dashed.try_cast("date"))
 

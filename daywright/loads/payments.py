@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daywright.dimension.publish import FIRST_VERSION, read_calendar
-from daywright.operators.lookups import attach_calendar
-from daywright.operators.skew import broadcast_if_small
+from daywright.operators.lookups import attach_calendar, look_up
+from daywright.operators.skew import fits_broadcast, measure
 from daywright.operators.updates import latest_rows
 from daywright.reports.payments import distinct_payments, with_booking_day
-from daywright.sources.tables import FolderTable
+from daywright.sources.tables import FolderTable, gathered
 from daywright.sources.workspace import cached
 
 _RESTATED = ("account_id", "booked_on", "settled_on", "amount_cents")
@@ -30,13 +30,25 @@ def publish_enriched_payments(
         "settled_on": ("settled_", ["CalendarDate", "BD", "HolidayName"]),
     }
     rows = distinct_payments(with_booking_day(payments), "account_id", "amount_cents", *roles)
+    # Rows are gathered by month while they are narrow, and get their eleven columns afterwards.
+    rows = gathered(look_up(rows, "booked_on", cal, month="YYYYMM"), "month").drop("month")
     for key, (prefix, columns) in roles.items():
         rows = attach_calendar(rows, key, cal, columns, prefix)
-    table = FolderTable(spark, path, partition_by="booked_YYYYMM")
+    table = FolderTable(spark, path, partition_by="booked_YYYYMM", gather=False)
     table.replace(rows.drop(*roles), {"calendar_version": calendar_version})
     return table.read()
 
 
+def _ids(rows: DataFrame, few: bool) -> DataFrame:
+    """The payment ids of ``rows``, as a broadcast if they were measured to be ``few``."""
+    ids = rows.select("payment_id")
+    return F.broadcast(ids) if few else ids
+
+
+def _months_among(rows: DataFrame, *columns: str) -> set[int | None]:
+    return {month for (month,) in rows.select(F.explode(F.array(*columns))).distinct().collect()}
+
+
 class PaymentLedger:
     """A stored table of payments into which later fixes are merged.
 
@@ -46,7 +58,7 @@ class PaymentLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str, cal: DataFrame):
-        self._table = FolderTable(spark, path, partition_by="YYYYMM")
+        self._table = FolderTable(spark, path, partition_by="YYYYMM", gather=False)
         self._cal = cal
 
     def exists(self) -> bool:
@@ -62,20 +74,26 @@ class PaymentLedger:
             "fix_id": F.lit(None).cast("bigint"),
         }
         rows = distinct_payments(with_booking_day(payments), *_RESTATED).withColumns(unfixed)
-        self._table.replace(self._with_calendar(rows))
+        self._table.replace(gathered(self._with_calendar(rows), "YYYYMM"))
 
     def merge(self, fixes: DataFrame) -> None:
         """Apply each payment's latest fix, rewriting only the months that payments leave or enter.
 
         A fix restates the payment in full, makes a new one if there is none, or cancels it.
         """
-        with cached(self._changes(fixes)) as changes:
-            touched = changes.select(F.explode(F.array("YYYYMM", "old_month"))).distinct()
-            if months := {month for (month,) in touched.collect()}:
-                changed = broadcast_if_small(changes.select("payment_id"))
-                unchanged = self._table.read(months).join(changed, "payment_id", "left_anti")
-                rows = unchanged.unionByName(changes.drop("old_month"))
-                self._table.replace_partitions(rows, months)
+        few = fits_broadcast(fixes.sparkSession, measure(fixes.select("payment_id")).bytes)
+        with cached(self._changes(fixes, few)) as changes:
+            months = _months_among(changes, "YYYYMM", "old_month")
+            if not months:
+                return
+            unchanged = self._table.read(months).join(_ids(changes, few), "payment_id", "left_anti")
+            changed = changes.drop("old_month")
+            if few:
+                # A broadcast leaves the stored rows in their months, so only the changes move.
+                rows = unchanged.unionByName(gathered(changed, "YYYYMM"))
+            else:
+                rows = gathered(unchanged.unionByName(changed), "YYYYMM")
+            self._table.replace_partitions(rows, months)
 
     def read(self) -> DataFrame:
         """The payments as they stand. ``merge_state`` is ``kept``, ``updated`` or ``inserted``."""
@@ -85,13 +103,12 @@ class PaymentLedger:
     def _with_calendar(self, rows: DataFrame) -> DataFrame:
         return attach_calendar(rows, "booked_on", self._cal, ["YYYYMM", "BD", "IsHoliday"])
 
-    def _changes(self, fixes: DataFrame) -> DataFrame:
+    def _changes(self, fixes: DataFrame, few: bool) -> DataFrame:
         """The new stored row of each payment that a fix changes, with its ``old_month``."""
         order = ["issued_at", "fix_id"]
         restated = with_booking_day(fixes).select("payment_id", *_RESTATED, "cancelled", *order)
         latest = latest_rows(restated, ["payment_id"], order)
-        named = broadcast_if_small(fixes.select("payment_id").distinct())
-        concerned = self._table.read().join(named, "payment_id", "left_semi")
+        concerned = self._table.read().join(_ids(latest, few), "payment_id", "left_semi")
         stored = concerned.select(
             "payment_id",
             F.col("merge_state").alias("old_state"),

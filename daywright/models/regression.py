@@ -88,10 +88,6 @@ def _forecast_terms(origin: DateLike) -> dict[str, Column]:
     }
 
 
-def _booked_between(payments: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
-    return payments.where(dates.in_range(dates.day_of("booked_at"), start, end))
-
-
 def calendar_effects(
     payments: DataFrame, cal: DataFrame, start: DateLike, end: DateLike
 ) -> DataFrame:
@@ -100,21 +96,21 @@ def calendar_effects(
     Weekdays are relative to Sunday, and the trend is per year.
     """
     terms = _effect_terms(start)
-    series = daily_counts(_booked_between(payments, start, end), "channel")
+    in_period = dates.in_range(dates.day_of("booked_at"), start, end)
+    series = daily_counts(payments.where(in_period), "channel")
     fitted = least_squares(series, _design(cal, terms, start, end), list(terms), ["channel"])
     unit = F.when(F.col("term") == "trend", _DAYS_PER_YEAR).otherwise(1.0)
     return fitted.withColumn("coefficient", F.col("coefficient") * unit)
 
 
 def train_volume_model(
-    payments: DataFrame, cal: DataFrame, start: DateLike, end: DateLike, path: str
+    daily: DataFrame, cal: DataFrame, start: DateLike, end: DateLike, path: str
 ) -> None:
-    """Learn the daily number of payments from ``start`` through ``end``, and store the model."""
+    """Learn from the :func:`daily_counts` of ``start`` through ``end``, and store the model."""
     terms = _forecast_terms(start)
-    series = daily_counts(_booked_between(payments, start, end))
-    fitted = least_squares(series, _design(cal, terms, start, end), list(terms))
+    fitted = least_squares(daily, _design(cal, terms, start, end), list(terms))
     period = {"start": str(dates.as_date(start)), "end": str(dates.as_date(end))}
-    FolderTable(payments.sparkSession, path).replace(fitted, period)
+    FolderTable(daily.sparkSession, path).replace(fitted, period)
 
 
 def forecast_volume(
@@ -129,12 +125,10 @@ def forecast_volume(
     return _design(cal, terms, start, end).select("CalendarDate", forecast)
 
 
-def weekday_baseline(
-    payments: DataFrame, cal: DataFrame, start: DateLike, end: DateLike
-) -> DataFrame:
+def weekday_baseline(daily: DataFrame, cal: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """Each day's ``actual`` count, and as ``baseline`` its weekday's mean in a training period."""
     trained_on = F.when(dates.in_range(F.col("CalendarDate"), start, end), F.col("payments"))
-    return fill_days(daily_counts(payments), cal).select(
+    return fill_days(daily, cal).select(
         "CalendarDate",
         is_business_day().alias("is_business_day"),
         F.col("payments").alias("actual"),

@@ -46,11 +46,6 @@ def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     return size_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Measure ``df``, and mark it for a broadcast if it fits the budget."""
-    return F.broadcast(df) if fits_broadcast(df.sparkSession, measure(df).bytes) else df
-
-
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over the whole cluster ahead of a step that multiplies them.
 

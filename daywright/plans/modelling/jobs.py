@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from daywright.dimension.build import bank_calendar
 from daywright.models import lateness, regression, seasonality, timing
+from daywright.reports.payments import daily_counts
 from daywright.sources.inputs import read_table
 from daywright.sources.tables import FolderTable
-from daywright.sources.workspace import new_run_folder
+from daywright.sources.workspace import materialize, new_run_folder
 
 HISTORY_START = "2020-01-01"
 LATEST_YEAR = 2024
@@ -26,11 +27,12 @@ def daily_volume_forecast(
 ) -> DataFrame:
     """Forecast a year of daily payment counts from the years before it, beside what happened."""
     payments, cal = read_table(spark, data_dir, "payments"), bank_calendar(spark)
+    daily = materialize(daily_counts(payments), new_run_folder(spark, "daily-counts"))
     model = target or new_run_folder(spark, "volume-model")
     history = (HISTORY_START, f"{year - 1}-12-31")
-    regression.train_volume_model(payments, cal, *history, model)
+    regression.train_volume_model(daily, cal, *history, model)
     forecast = regression.forecast_volume(spark, model, cal, f"{year}-01-01", f"{year}-12-31")
-    observed = regression.weekday_baseline(payments, cal, *history)
+    observed = regression.weekday_baseline(daily, cal, *history)
     return observed.join(F.broadcast(forecast), "CalendarDate")
 
 

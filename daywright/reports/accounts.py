@@ -125,7 +125,8 @@ def business_day_streaks(payments: DataFrame, cal: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("account_id").orderBy(number)
     length = F.col("length")
-    longest = F.struct(length, -F.unix_date("start"))
+    # Longest first, then earliest. As a struct, this rank would force Spark to sort.
+    longest = F.shiftleft(length.cast("bigint"), 32) - F.unix_date("start")
     return (
         active.withColumns(
             {

@@ -8,12 +8,14 @@ running readers are not disturbed. A table should have one writer at a time.
 
 import json
 import logging
+import math
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from daywright.errors import ConcurrentWrite, TableNotFound
@@ -27,6 +29,7 @@ Properties = Mapping[str, object]
 Partition = int | None
 
 _MOST_FOLDERS = 64
+_SHARE_OF_TASKS = 1 / 16
 _ANYTHING_VISIBLE = "[!_.]*"
 _PLAIN_TABLE_PARTS = "{part-*,*=*}"
 
@@ -37,6 +40,19 @@ def _partition_of(folder: str) -> Partition:
     return int(value) if value.lstrip("-").isdigit() else None
 
 
+def gathered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Bring each partition's rows together for few files, but spread a very large partition.
+
+    Adaptive execution does so from the sizes that it sees. Stateful streams run without it, and
+    there every partition is salted over a fixed share of the tasks.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", partition_by)
+    slices = math.ceil(int(conf.get("spark.sql.shuffle.partitions")) * _SHARE_OF_TASKS)
+    return rows.repartition(partition_by, F.pmod(F.xxhash64(*rows.columns), slices))
+
+
 @dataclass(frozen=True)
 class _Commit:
     """One state of a folder table. ``folders`` are relative to its ``_data`` folder."""
@@ -61,12 +77,18 @@ class FolderTable:
 
     An instance knows the state that it opened and its own changes. If someone else has changed the
     table since, its next write raises ``ConcurrentWrite`` instead of undoing that change.
+
+    Rows are :func:`gathered` before they are written. A job that can do so more cheaply at an
+    earlier step passes ``gather=False``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, gather: bool = True
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
+        self._gather = gather
         self._state = self._latest()
 
     def __str__(self) -> str:
@@ -175,20 +197,18 @@ class FolderTable:
                 rows.write.parquet(path)
                 folders = [write]
             else:
-                self._gathered(rows).write.partitionBy(self._partition_by).parquet(path)
+                self._write_partitions(rows, path)
                 folders = [f"{write}/{part}" for part in self._folder.names(f"{staged}/*=*")]
             if audit:
                 audit(self._rows(rows.schema, folders))
         return folders
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that it gets few files."""
+    def _write_partitions(self, rows: DataFrame, path: str) -> None:
         if not isinstance(rows.schema[self._partition_by].dataType, IntegralType):
             raise ValueError(f"the partition column {self._partition_by} must be an integer")
-        # Rebalancing also splits a very large partition, but needs adaptive execution.
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            return rows.hint("rebalance", self._partition_by)
-        return rows.repartition(self._partition_by)
+        if self._gather:
+            rows = gathered(rows, self._partition_by)
+        rows.write.partitionBy(self._partition_by).parquet(path)
 
     def _commit(self, schema: StructType, folders: list[str], properties: Properties) -> None:
         commit = _Commit(self._state.number + 1, schema.jsonValue(), folders, dict(properties))

@@ -58,7 +58,7 @@ def start_matching(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         arrivals, matches = target.table("arrivals"), target.table("matches")
-        numbered = batch.distinct().withColumn("batch", F.lit(batch_id).cast("bigint"))
+        numbered = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
         months = arrivals.append(numbered)
         found = _matches(arrivals.read(months), batch_id)
         if matches.exists():

@@ -16,6 +16,7 @@ from daywright.models import lateness, regression, timing
 from daywright.plans.branches.jobs import holiday_rule_discovery
 from daywright.plans.modelling import jobs
 from daywright.plans.payments.jobs import approx_active_accounts_by_period
+from daywright.reports.payments import daily_counts
 from daywright.sources.inputs import read_table
 from tests.awkward import write_tables
 from tests.compare import rows_of
@@ -79,7 +80,7 @@ def test_the_forecast_beats_the_weekday_mean_on_an_unseen_year(spark, cal, sampl
     assert result.forecast.min() >= 0 and errors.forecast <= 0.8 * errors.baseline
 
     payments = read_table(spark, sample_dir, "payments")
-    past = payments.where(F.year("booked_at") < 2024).repartition(5)
+    past = daily_counts(payments.where(F.year("booked_at") < 2024).repartition(5))
     regression.train_volume_model(past, cal, "2020-01-01", "2023-12-31", str(tmp_path))
     blind = regression.forecast_volume(spark, str(tmp_path), cal, year[0], year[-1])
     assert rows_of(blind) == list(zip(year, result.forecast))
