@@ -50,6 +50,7 @@ from daywright.operators.lookups import (
 from daywright.operators.schedules import AccountSchedules
 from daywright.operators.spine import date_spine, expand_ranges
 from daywright.operators.updates import update_from
+from daywright.sql import register_sql
 
 __all__ = [
     "AccountSchedules",
@@ -73,6 +74,7 @@ __all__ = [
     "holiday_dates",
     "install_calendar",
     "read_calendar",
+    "register_sql",
     "roll_to_business_day",
     "split_by_month",
     "update_from",

@@ -16,12 +16,14 @@ from daywright.dimension.rules import BUILT_IN, US_BANK, US_BANK_WITHOUT_JULY_4,
 from daywright.dimension.schema import CALENDAR_COLUMNS
 from daywright.errors import DaywrightError
 from daywright.functions.dates import FIRST_DAY, LAST_DAY
-from daywright.plans.catalog import all_jobs
-from daywright.session import get_session
+from daywright.loads.payments import PaymentLedger
+from daywright.plans.catalog import Job, all_jobs
+from daywright.session import get_session, using_settings
+from daywright.sources.calendars import CALENDAR_SETTING, VERSION_SETTING, reporting_calendar
 from daywright.sources.inputs import SCHEMAS
 from daywright.sources.tables import FolderTable
 
-_JOB_OPTIONS = ("target", "overwrite", "calendar", "calendar_version", "through", "year")
+_JOB_OPTIONS = ("target", "overwrite", "interval", "through", "year")
 
 
 def _schedule(spark: SparkSession, args: argparse.Namespace) -> Schedule:
@@ -31,6 +33,11 @@ def _schedule(spark: SparkSession, args: argparse.Namespace) -> Schedule:
     return args.preset.with_custom_rules(book) if args.mask is None else Schedule(args.mask, book)
 
 
+def _calendar_settings(args: argparse.Namespace) -> dict[str, str]:
+    given = {CALENDAR_SETTING: args.calendar, VERSION_SETTING: args.calendar_version}
+    return {key: value for key, value in given.items() if value}
+
+
 def _install(args: argparse.Namespace) -> None:
     spark = get_session()
     stored = publish.install_calendar(spark, args.path, args.table, _schedule(spark, args))
@@ -61,24 +68,40 @@ def _describe(args: argparse.Namespace) -> None:
     listing.drop(*about).show(len(CALENDAR_COLUMNS), truncate=False)
 
 
+def _refresh_ledger(args: argparse.Namespace) -> None:
+    spark = get_session()
+    with using_settings(spark, _calendar_settings(args)):
+        changed = PaymentLedger(spark, args.path, reporting_calendar(spark)).refresh_calendar()
+    print(f"refreshed {changed.count()} payments")
+
+
 def _unused(args: argparse.Namespace) -> None:
     for path in FolderTable(get_session(), args.path).unused_paths():
         print(path)
 
 
-def _jobs(_args: argparse.Namespace) -> None:
+def _job(name: str) -> Job:
+    if job := all_jobs().get(name):
+        return job
+    raise ValueError(f"there is no job {name!r}; the command 'jobs' lists them")
+
+
+def _jobs(args: argparse.Namespace) -> None:
+    if args.job:
+        print(inspect.getdoc(_job(args.job)))
+        return
     for name, job in sorted(all_jobs().items()):
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(args: argparse.Namespace) -> None:
-    job = all_jobs().get(args.job)
-    if job is None:
-        raise ValueError(f"there is no job {args.job!r}; the command 'jobs' lists them")
+    job = _job(args.job)
     options = {name: value for name in _JOB_OPTIONS if (value := getattr(args, name)) is not None}
     if foreign := options.keys() - inspect.signature(job).parameters.keys():
         raise ValueError(f"the job {args.job} has no option {', '.join(sorted(foreign))}")
-    result = job(get_session(), args.data, **options)
+    spark = get_session()
+    with using_settings(spark, _calendar_settings(args)):
+        result = job(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -91,6 +114,11 @@ def _add_calendar_target(parser: argparse.ArgumentParser) -> None:
     target.add_argument("--table", help="name of the calendar in the catalog")
 
 
+def _add_calendar_source(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--calendar", help="folder of the published calendar to count days by")
+    parser.add_argument("--calendar-version", help="version that this calendar must have")
+
+
 def _add_schedule(parser: argparse.ArgumentParser, preset: Schedule) -> None:
     parser.add_argument("--rules", help="Parquet table of custom holiday rules")
     parser.add_argument("--mask", type=int, help=f"default: {preset.mask} plus all custom rules")
@@ -131,18 +159,23 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_calendar_target(command("describe", _describe, "list the columns of a published calendar"))
 
+    refresh = command("refresh-ledger", _refresh_ledger, "apply a changed calendar to a ledger")
+    refresh.add_argument("--path", required=True, help="folder of the ledger")
+    _add_calendar_source(refresh)
+
     unused = command("unused", _unused, "list the paths that a table no longer uses")
     unused.add_argument("--path", required=True, help="folder of the table")
 
-    command("jobs", _jobs, "list the ready-made jobs")
+    jobs = command("jobs", _jobs, "list the ready-made jobs, or explain one of them")
+    jobs.add_argument("job", nargs="?")
 
     run = command("run", _run, "run a ready-made job")
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--target", help="folder in which the job keeps its tables between runs")
     run.add_argument("--overwrite", action="store_const", const=True, help="replace the target")
-    run.add_argument("--calendar", help="folder of the published calendar that the job reads")
-    run.add_argument("--calendar-version", help="version that this calendar must have")
+    run.add_argument("--interval", help="keep a stream running with this pause, like '1 minute'")
+    _add_calendar_source(run)
     run.add_argument("--through", type=date.fromisoformat, help="report date or planning horizon")
     run.add_argument("--year", type=int, help="year that a model predicts, or is fitted up to")
     run.add_argument("--output", help="new Parquet folder for the result")

@@ -84,7 +84,7 @@ def build_calendar(
     return _days(months, [], dates.date_literal(first), dates.date_literal(last))
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=8)
 def bank_calendar(spark: SparkSession) -> DataFrame:
     """The standard dimension: the US bank schedule from 1900 to 2099.
 

@@ -63,3 +63,9 @@ def first(days: Column) -> Column:
 def last(days: Column) -> Column:
     """The latest member, or null for the empty set."""
     return F.when(days != 0, F.length(F.bin(days)))
+
+
+def nth(days: Column, n: Column) -> Column:
+    """Member number ``n`` from 1, or null if the set has no such member."""
+    short_of_it = F.filter(F.sequence(F.lit(1), F.lit(30)), lambda day: size_through(days, day) < n)
+    return F.when(n.between(1, size(days)), F.array_size(short_of_it) + 1)

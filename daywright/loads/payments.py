@@ -12,6 +12,7 @@ from daywright.sources.tables import FolderTable, gathered
 from daywright.sources.workspace import cached
 
 _RESTATED = ("account_id", "booked_on", "settled_on", "amount_cents")
+_FROM_CALENDAR = ("YYYYMM", "BD", "IsHoliday")
 
 
 def publish_enriched_payments(
@@ -95,13 +96,31 @@ class PaymentLedger:
                 rows = gathered(unchanged.unionByName(changed), "YYYYMM")
             self._table.replace_partitions(rows, months)
 
+    def refresh_calendar(self) -> DataFrame:
+        """Bring rows that were stored under an earlier calendar in line with this ledger's.
+
+        Only months with a changed payment are rewritten, and no payment is shuffled. Returns the
+        changed payments, with their earlier calendar columns under the prefix ``old_``.
+        """
+        months = _months_among(self._outdated(self._table.read()), "YYYYMM", "old_YYYYMM")
+        stored = self._table.read(months)
+        if months:
+            refreshed = self._with_calendar(stored.drop(*_FROM_CALENDAR))
+            self._table.replace_partitions(refreshed, months)
+        return self._outdated(stored).where(~F.col("cancelled"))
+
     def read(self) -> DataFrame:
         """The payments as they stand. ``merge_state`` is ``kept``, ``updated`` or ``inserted``."""
         standing = self._table.read().where(~F.col("cancelled"))
-        return standing.select("payment_id", "merge_state", *_RESTATED, "YYYYMM", "BD", "IsHoliday")
+        return standing.select("payment_id", "merge_state", *_RESTATED, *_FROM_CALENDAR)
 
     def _with_calendar(self, rows: DataFrame) -> DataFrame:
-        return attach_calendar(rows, "booked_on", self._cal, ["YYYYMM", "BD", "IsHoliday"])
+        return attach_calendar(rows, "booked_on", self._cal, _FROM_CALENDAR)
+
+    def _outdated(self, stored: DataFrame) -> DataFrame:
+        earlier = {name: f"old_{name}" for name in _FROM_CALENDAR}
+        paired = self._with_calendar(stored.withColumnsRenamed(earlier))
+        return paired.where(F.struct(*earlier.values()) != F.struct(*earlier))
 
     def _changes(self, fixes: DataFrame, few: bool) -> DataFrame:
         """The new stored row of each payment that a fix changes, with its ``old_month``."""

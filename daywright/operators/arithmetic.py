@@ -106,6 +106,12 @@ def with_nth_business_day(df: DataFrame, number: Column, cal: DataFrame, out: st
     return df.join(F.broadcast(numbered), number == F.col("_number"), "left").drop("_number")
 
 
+def moved_number(before: Column, through: Column, days: Column) -> Column:
+    """The number of the business day that is ``days`` away from a day with those running counts."""
+    days = days.cast("bigint")
+    return F.when(days > 0, through + days).when(days < 0, before + days + 1)
+
+
 def add_business_days(
     df: DataFrame,
     date_col: ColumnOrName,
@@ -118,8 +124,8 @@ def add_business_days(
     The starting day never counts, and 0 leaves it as it is even if it is closed. The result is null
     if either day lies outside the calendar.
     """
-    days = (F.lit(days) if isinstance(days, int) else as_column(days)).cast("bigint")
-    number = F.when(days > 0, F.col("_through") + days).when(days < 0, F.col("_before") + days + 1)
+    days = F.lit(days) if isinstance(days, int) else as_column(days)
+    number = moved_number(F.col("_before"), F.col("_through"), days)
     start = {
         "_day": "CalendarDate",
         "_before": business_days_before(),

@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from daywright.dimension.months import day_columns, month_rows
 from daywright.dimension.rules import BUILT_IN, RuleBook
 from daywright.functions import dates, day_sets, zones
-from daywright.functions.columns import ColumnOrName, require_new_columns
+from daywright.functions.columns import ColumnOrName, as_column, div, require_new_columns
 from daywright.functions.dates import FIRST_DAY, LAST_DAY
+from daywright.operators.arithmetic import moved_number
 from daywright.operators.masks import roll_under_mask
 from daywright.operators.skew import lookup_join, measure, spread
 
 _YEARS = LAST_DAY.year - FIRST_DAY.year + 1
 _MONTH_ROW_BYTES = 64
 _HOLIDAY_ENTRY_BYTES = 80
+_DAYS_PER_BLOCK = 32
 _MINUTES_PER_DAY = 24 * 60
 
 
@@ -45,8 +47,12 @@ class AccountSchedules:
         columns: Sequence[str] = ("schedule_id", "day_mask"),
         account_col: str = "account_id",
         prefix: str = "",
+        keys_from: DataFrame | None = None,
     ) -> DataFrame:
-        """Add ``columns`` of each account's schedule. A zone that is no IANA zone becomes null."""
+        """Add ``columns`` of each account's schedule. A zone that is no IANA zone becomes null.
+
+        ``keys_from`` is as in :func:`~daywright.operators.skew.lookup_join`.
+        """
         values = {prefix + name: F.col(name) for name in columns}
         require_new_columns(df, values)
         if "zone_name" in columns:
@@ -56,7 +62,7 @@ class AccountSchedules:
             *(value.alias(name) for name, value in values.items()),
         )
         accounts = self._accounts.toDF(account_col, "_schedule")
-        named = lookup_join(df, accounts, [account_col], self._accounts_size.bytes)
+        named = lookup_join(df, accounts, [account_col], self._accounts_size.bytes, keys_from)
         joined = lookup_join(named, schedules, ["_schedule"], self._schedules_size.bytes)
         return joined.select(*df.columns, *values)
 
@@ -85,6 +91,49 @@ class AccountSchedules:
         needed = ["open_days", "earlier_days", "all_days"]
         return self._with_month(df, day, needed).withColumn(out, position).drop(*needed)
 
+    def add_business_days(
+        self, df: DataFrame, date_col: ColumnOrName, days_col: ColumnOrName, out: str = "due_on"
+    ) -> DataFrame:
+        """Add the day that lies ``days_col`` business days away under an attached ``day_mask``.
+
+        The starting day never counts, and 0 leaves it as it is. The result is null without a mask,
+        or if either day lies outside the standard range.
+        """
+        require_new_columns(df, [out])
+        days, number, month = as_column(days_col), F.col("_number"), F.col("_month")
+
+        def holds_number(candidate: Column) -> Column:
+            place = number - candidate["earlier_days"]
+            return place.between(1, day_sets.size(candidate["open_days"]))
+
+        numbered = (
+            self.with_position(df, date_col, "_at")
+            .withColumn("_number", moved_number(F.col("_at.before"), F.col("_at.through"), days))
+            .withColumn("_block", div(number, _DAYS_PER_BLOCK))
+        )
+        # A month has fewer days than a block, so it appears in two blocks at most.
+        at_most = 2 * self._schedules_size.rows * _YEARS * 12 * _MONTH_ROW_BYTES
+        dom = day_sets.nth(month["open_days"], number - month["earlier_days"])
+        moved = F.date_add(month["FirstDayOfMonth"], dom - 1)
+        stays = (days == 0) & F.isnotnull("_at.through")
+        return (
+            lookup_join(numbered, self._months_by_block(), ["day_mask", "_block"], at_most)
+            .withColumn("_month", F.get(F.filter("_months", holds_number), 0))
+            .select(*df.columns, F.when(stays, dates.day_of(date_col)).otherwise(moved).alias(out))
+        )
+
+    def _months_by_block(self) -> DataFrame:
+        """For each mask and block of business-day numbers, the few ``_months`` that hold them."""
+        earlier, days = F.col("earlier_days"), day_sets.size(F.col("open_days"))
+        blocks = F.sequence(div(earlier + 1, _DAYS_PER_BLOCK), div(earlier + days, _DAYS_PER_BLOCK))
+        month = F.struct("FirstDayOfMonth", "open_days", earlier)
+        return (
+            self._months.where(days > 0)
+            .withColumn("_block", F.explode(blocks))
+            .groupBy("day_mask", "_block")
+            .agg(F.collect_list(month).alias("_months"))
+        )
+
     @cached_property
     def _months(self) -> DataFrame:
         """A month row for every distinct mask and month, with running counts of business days."""
@@ -152,7 +201,7 @@ def with_joint_business_day(
     """
     joined, union = df, F.lit(0)
     for name in account_cols:
-        joined = schedules.attach(joined, ["day_mask"], name, prefix=f"_{name}_")
+        joined = schedules.attach(joined, ["day_mask"], name, prefix=f"_{name}_", keys_from=df)
         union = union.bitwiseOR(F.col(f"_{name}_day_mask"))
     return roll_under_mask(joined, day, union, schedules.book, out).select(*df.columns, out)
 

@@ -58,23 +58,42 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], size_bytes: int | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    size_bytes: int | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Left join ``facts`` to a ``lookup`` that has at most one row per key, at any size and skew.
 
     The lookup is broadcast if it fits the budget. It is measured for that, unless the caller knows
     an upper bound ``size_bytes``. A larger one is joined by a shuffle in which hot keys are salted.
+    They are found in ``keys_from``, if that has the keys of ``facts`` and is cheaper to compute.
     The result has the key columns first, as with ``DataFrame.join``.
     """
     if size_bytes is None:
         size_bytes = measure(lookup).bytes
     if fits_broadcast(facts.sparkSession, size_bytes):
         return facts.join(F.broadcast(lookup), list(on), "left")
-    return _salted_join(facts, lookup, list(on))
+    keys = (facts if keys_from is None else keys_from).select(*on)
+    return _salted_join(facts, lookup, list(on), _most_frequent(keys))
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
-    """Serve hot keys from a small broadcast and all other keys from a shuffle join.
+def _most_frequent(keys: DataFrame) -> DataFrame:
+    """The keys that a sample holds most often, with their counts as ``_sampled``."""
+    return (
+        keys.sample(_SAMPLED_SHARE, seed=0)
+        .groupBy(keys.columns)
+        .agg(F.count("*").alias("_sampled"))
+        .orderBy(F.desc("_sampled"), *keys.columns)
+        .limit(_HOT_KEYS)
+    )
+
+
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, on: list[str], hot_keys: DataFrame
+) -> DataFrame:
+    """Serve ``hot_keys`` from a small broadcast and all other keys from a shuffle join.
 
     Rows that are already served, or have a null key, pass through the shuffle salted by their
     input partition, which stays the same when a task is retried. The sample only decides which
@@ -87,13 +106,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str]) -> DataFram
     salted_key = [*on, "_salt"]
     packed = lookup.select(*on, unsalted.alias("_salt"), F.struct(*values).alias("_found"))
     hot = (
-        facts.select(*on)
-        .sample(_SAMPLED_SHARE, seed=0)
-        .groupBy(*on)
-        .agg(F.count("*").alias("_sampled"))
-        .orderBy(F.desc("_sampled"))
-        .limit(_HOT_KEYS)
-        .withColumn("_salt", unsalted)
+        hot_keys.withColumn("_salt", unsalted)
         .hint("shuffle_hash")
         .join(packed, salted_key, "left")
         .select(*on, "_sampled", F.col("_found").alias("_hot"))

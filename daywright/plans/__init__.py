@@ -3,4 +3,7 @@
 Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. A job that stores
 something also takes a ``target`` folder. Without one it works in a new folder under the session's
 checkpoint directory. Where plain SQL can state a job's result, that SQL lies beside the job.
+
+Business days are those of the bank calendar, unless the session names a published calendar (see
+:mod:`daywright.sources.calendars`) or the job works by each account's own schedule.
 """

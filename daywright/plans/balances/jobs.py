@@ -2,24 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daywright.dimension.build import bank_calendar
 from daywright.reports import balances
+from daywright.sources.calendars import reporting_calendar
 from daywright.sources.inputs import read_account_schedules, read_table
 
 
 def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's balance on every month's last business day, carrying old reports forward."""
+    """Each account's balance on every month's last business day, carrying old reports forward.
+
+    One row per account and month, from its first usable report to its last. Statements need a
+    figure even where none was sent, so ``stale_days`` says how old it is. The last delivery of a
+    restated day counts.
+    """
     reports = read_table(spark, data_dir, "balance_reports")
-    return balances.month_end_balances(reports, bank_calendar(spark))
+    return balances.month_end_balances(reports, reporting_calendar(spark))
 
 
 def average_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's mean balance over the calendar days and the business days of every month."""
+    """Each account's mean balance over the calendar days and the business days of every month.
+
+    One row per account and month between its first and last report. A balance holds until the next
+    report, so that interest and fees do not depend on how often an account reports.
+    """
     reports = read_table(spark, data_dir, "balance_reports")
-    return balances.average_daily_balance(reports, bank_calendar(spark))
+    return balances.average_daily_balance(reports, reporting_calendar(spark))
 
 
 def missing_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of business days without a report, by the schedule of each account."""
+    """The runs of business days without a report, by the schedule of each account.
+
+    One row per gap, with its first and last day and its length, to chase up with the sender. A
+    report on a closed day does not end a gap. Accounts without a usable schedule are left out.
+    """
     reports = read_table(spark, data_dir, "balance_reports")
     return balances.missing_business_days(reports, read_account_schedules(spark, data_dir))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daywright.dimension.branches import conform_deliveries
-from daywright.dimension.build import bank_calendar
 from daywright.loads.calendars import load_branch_calendars
 from daywright.models.rule_discovery import discover_rules
 from daywright.reports.branches import (
@@ -13,19 +12,29 @@ from daywright.reports.branches import (
     fit_branch_masks,
     repair_branches,
 )
+from daywright.sources.calendars import reporting_calendar
 from daywright.sources.inputs import read_rule_book, read_table
 from daywright.sources.workspace import new_run_folder
 
 
 def conform_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring every delivered branch day into the dimension's columns, types and defaults."""
+    """Bring every delivered branch day into the dimension's columns, types and defaults.
+
+    One row per delivered row. Unreadable text becomes null, an omitted flag is false, and columns
+    that branches do not deliver stay null, so that an audit sees what was really sent.
+    """
     return conform_deliveries(read_table(spark, data_dir, "branch_days"))
 
 
 def branch_calendar_load(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Back-fill and publish the branch calendars, and list their days, held back or not."""
+    """Back-fill and publish the branch calendars, and list their days, held back or not.
+
+    One row per branch and day, from its last readable delivery. A branch with a month that is never
+    open is not ``publishable``. The target holds the tables ``calendars``, ``held_back_days``,
+    ``held_back_branches`` and ``quarantine``, and a rerun replaces them.
+    """
     delivered = read_table(spark, data_dir, "branch_days")
     load = load_branch_calendars(delivered, target or new_run_folder(spark, "branch-calendars"))
     published = load.calendars.withColumn("publishable", F.lit(True))
@@ -33,28 +42,49 @@ def branch_calendar_load(
 
 
 def branch_calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each branch's unreadable and replaced rows, gaps, wrong keys and closed months."""
+    """Count each branch's unreadable and replaced rows, gaps, wrong keys and closed months.
+
+    One row per branch, even if nothing of it can be read. It tells each branch what to correct
+    before its calendar can serve as a dimension.
+    """
     return audit_branches(read_table(spark, data_dir, "branch_days"))
 
 
 def branch_calendar_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a branch and the bank calendar disagree about being open."""
-    return branch_differences(read_table(spark, data_dir, "branch_days"), bank_calendar(spark))
+    """The days on which a branch and the bank calendar disagree about being open.
+
+    One row per such branch and day, as an ``extra_closure`` or ``extra_opening``, with the holiday
+    name of either side. Names alone never make a difference.
+    """
+    return branch_differences(read_table(spark, data_dir, "branch_days"), reporting_calendar(spark))
 
 
 def branch_mask_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mask that each branch follows, so that rules can replace its hand-kept calendar."""
+    """The mask that each branch follows, so that rules can replace its hand-kept calendar.
+
+    One row per branch. A bit fits if it closes some of the branch's days and the branch has flagged
+    them all. ``unexplained_days`` are the holidays that would be lost by switching to the mask.
+    """
     delivered = read_table(spark, data_dir, "branch_days")
     return fit_branch_masks(delivered, read_rule_book(spark, data_dir))
 
 
 def branch_calendar_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each branch's calendar with its missing days filled from the mask that it follows."""
+    """Each branch's calendar with its missing days filled from the mask that it follows.
+
+    One row per branch and day from its first known day to its last. Without this, a missing day
+    counts as closed and shifts the business-day numbers after it.
+    """
     delivered = read_table(spark, data_dir, "branch_days")
     return repair_branches(delivered, read_rule_book(spark, data_dir))
 
 
 def holiday_rule_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules behind the branches' recurring closures, marked as known, new or uncertain."""
+    """The rules behind the branches' recurring closures, marked as known, new or uncertain.
+
+    One row per rule that some branch follows, in the fields of a holiday rule, with the evidence
+    for it. Those marked ``new`` are unlikely to be chance, and are worth adding to the firm's
+    rules.
+    """
     delivered = read_table(spark, data_dir, "branch_days")
     return discover_rules(delivered, read_rule_book(spark, data_dir))

@@ -23,14 +23,23 @@ SECOND_VERSION_END = "2199-12-31"
 
 
 def calendar_install(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Install version 01.00.00 of the dimension, and count the payments of each stored day."""
+    """Install version 01.00.00 of the dimension, and count the payments of each stored day.
+
+    One row per day from 1900 to 2099, as read back. This version's mask leaves July 4 itself open.
+    A target that is stamped with any version is refused, and an unstamped table is replaced.
+    ``booked_payments`` shows that facts find their days; it is not stored.
+    """
     stored = publish.install_calendar(spark, target or new_run_folder(spark, "calendar"))
     booked = daily_counts(read_table(spark, data_dir, "payments"))
     return fill_days(booked.withColumnRenamed("payments", "booked_payments"), stored)
 
 
 def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bank calendar that the reports use, with the firm's own holidays named beside it."""
+    """The bank calendar that the reports use, with the firm's own holidays named beside it.
+
+    One row per day from 1900 to 2099 with the 29 columns. ``firm_HolidayName`` is the name that the
+    day would have if all of the firm's rules were selected too.
+    """
     schedule = US_BANK.with_custom_rules(read_rule_book(spark, data_dir))
     bank, firm = build.bank_calendar(spark), build.build_calendar(spark, schedule=schedule)
     return attach_calendar(bank, "CalendarDate", firm, ["HolidayName"], "firm_")
@@ -96,7 +105,11 @@ def calendar_upgrade_merge(
 
 
 def calendar_requests_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate each calendar request and take its mask apart, before anything is built."""
+    """Validate each calendar request and take its mask apart, before anything is built.
+
+    One row per request. ``status`` is ``ok`` or the first fault found, and ``unknown_bits`` shows
+    the requesting team which bits have no rule.
+    """
     asked = read_table(spark, data_dir, "calendar_requests")
     return requests.check_requests(asked, read_rule_book(spark, data_dir))
 
@@ -104,19 +117,31 @@ def calendar_requests_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_requests_build(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Build every valid request into one audited table, and set the others aside with a reason."""
+    """Build every valid request into one audited table, and set the others aside with a reason.
+
+    One row per request and day with the 29 columns, whose counts and bounds refer to whole periods
+    even where the range cuts one. The target holds the tables ``calendars`` and ``rejected``.
+    """
     asked, book = read_table(spark, data_dir, "calendar_requests"), read_rule_book(spark, data_dir)
     target = target or new_run_folder(spark, "requested-calendars")
     return load_requested_calendars(asked, book, target).calendars
 
 
 def holiday_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fixed, observed and floating holidays that each valid request's mask selects."""
+    """The fixed, observed and floating holidays that each valid request's mask selects.
+
+    One row per request, rule and day within the request's range, so that a team can review its
+    holidays. A day that two rules match appears twice.
+    """
     asked = read_table(spark, data_dir, "calendar_requests")
     return requests.request_holidays(asked, read_rule_book(spark, data_dir))
 
 
 def business_days_by_mask(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each request's holidays, closed weekend days and business days under its own mask."""
+    """Count each request's holidays, closed weekend days and business days under its own mask.
+
+    One row per request, without building its calendar. Both ends count, and the three kinds add up
+    to ``calendar_days``. Reversed ends negate the counts, and other faults give nulls.
+    """
     asked = read_table(spark, data_dir, "calendar_requests")
     return requests.count_request_days(asked, read_rule_book(spark, data_dir))

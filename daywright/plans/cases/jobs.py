@@ -2,36 +2,65 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daywright.dimension.build import bank_calendar, build_calendar
+from daywright.dimension.build import build_calendar
 from daywright.dimension.rules import US_BANK_WITHOUT_JULY_4
 from daywright.operators.schedules import with_working_seconds
 from daywright.reports import backlog, deadlines
+from daywright.sources.calendars import reporting_calendar
 from daywright.sources.inputs import read_account_schedules, read_table
 
 REPORT_DATE = "2024-12-31"
 
 
 def case_deadline_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many cases met their deadline, each judged by the schedule of its own account."""
+    """How many cases met their deadline, each judged by the schedule of its own account.
+
+    One row per opening month and schedule. Each case is ``unrated``, ``still_open``, ``met`` or
+    ``late``, and ``late_business_days`` adds up by how much the late ones overran.
+    """
     cases = read_table(spark, data_dir, "service_cases")
     return deadlines.deadline_report(cases, read_account_schedules(spark, data_dir))
 
 
+def own_schedule_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each case is due under the schedule of its own account.
+
+    One row per case, giving the date to promise the customer. ``due_on`` is null without a usable
+    schedule, opening day or allowance, and where it would fall outside 1900 to 2099.
+    """
+    schedules = read_account_schedules(spark, data_dir)
+    cases = schedules.attach(read_table(spark, data_dir, "service_cases"))
+    due = schedules.add_business_days(cases, "opened_at", "allowed_days")
+    return due.select("case_id", "schedule_id", "due_on")
+
+
 def mask_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deadlines and verdicts that move once July 4 is a holiday."""
+    """The deadlines and verdicts that move once July 4 is a holiday.
+
+    One row per case whose due day differs between calendar version 01.00.00 and the bank calendar.
+    ``no_longer_late`` marks those that were wrongly judged late.
+    """
     cases = read_table(spark, data_dir, "service_cases")
     before = build_calendar(spark, schedule=US_BANK_WITHOUT_JULY_4)
-    return deadlines.moved_deadlines(cases, before, bank_calendar(spark))
+    return deadlines.moved_deadlines(cases, before, reporting_calendar(spark))
 
 
 def case_chain_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deadlines carried down chains of dependent cases of any depth. Cycles show as nulls."""
+    """Deadlines carried down chains of dependent cases of any depth. Cycles show as nulls.
+
+    One row per case with its root and depth. A case starts when it is opened or when the case that
+    it waits for is due, whichever is later, and gets at least one business day.
+    """
     cases = read_table(spark, data_dir, "service_cases")
-    return deadlines.chain_due_dates(cases, bank_calendar(spark))
+    return deadlines.chain_due_dates(cases, reporting_calendar(spark))
 
 
 def case_working_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seconds that each case took within its account's local working hours."""
+    """The seconds that each case took within its account's local working hours.
+
+    One row per case. Nights, weekends and holidays do not count against a team. The result is null
+    for open or reversed cases, and without a usable schedule, zone or hours.
+    """
     cases = read_table(spark, data_dir, "service_cases")
     schedules = read_account_schedules(spark, data_dir)
     timed = with_working_seconds(cases, "opened_at", "closed_at", schedules)
@@ -39,22 +68,34 @@ def case_working_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_days_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each closed case split over its months by business days, for accruals and proration."""
+    """Each closed case split over its months by business days, for accruals and proration.
+
+    One row per case and month from opening through closing. A case's shares add up to 1, or are
+    null if it spans no business day.
+    """
     cases = read_table(spark, data_dir, "service_cases")
-    return backlog.case_days_by_month(cases, bank_calendar(spark))
+    return backlog.case_days_by_month(cases, reporting_calendar(spark))
 
 
 def open_cases_by_business_day(
     spark: SparkSession, data_dir: str, through: str = REPORT_DATE
 ) -> DataFrame:
-    """The open and the overdue cases at the end of every business day up to the report date."""
+    """The open and the overdue cases at the end of every business day up to the report date.
+
+    One row per business day from the first opening on, to show whether the backlog grows. A case is
+    overdue from the day after its due day.
+    """
     cases = read_table(spark, data_dir, "service_cases")
-    return backlog.open_cases_by_business_day(cases, bank_calendar(spark), through)
+    return backlog.open_cases_by_business_day(cases, reporting_calendar(spark), through)
 
 
 def case_aging_at_month_end(
     spark: SparkSession, data_dir: str, through: str = REPORT_DATE
 ) -> DataFrame:
-    """Open cases by topic and age at every month's last business day up to the report date."""
+    """Open cases by topic and age at every month's last business day up to the report date.
+
+    One row per month end and topic with an open case. Ages are business days since opening, in four
+    bands, beside the age of the oldest case.
+    """
     cases = read_table(spark, data_dir, "service_cases")
-    return backlog.case_aging_at_month_end(cases, bank_calendar(spark), through)
+    return backlog.case_aging_at_month_end(cases, reporting_calendar(spark), through)

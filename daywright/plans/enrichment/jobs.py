@@ -1,10 +1,14 @@
-"""Enrich fact tables row by row from their dates and the bank calendar. No fact is shuffled."""
+"""Enrich fact tables row by row from their dates and the calendar. No fact is shuffled.
+
+Except for the two filters, every input row gives one row, repeated ones too. A null date gives
+nulls, and so does a day outside 1900 to 2099 wherever holidays matter.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daywright.dimension.build import bank_calendar
 from daywright.operators import arithmetic, attributes, lookups
 from daywright.reports.payments import with_booking_day
+from daywright.sources.calendars import reporting_calendar
 from daywright.sources.inputs import read_table
 
 
@@ -75,13 +79,13 @@ def with_year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_holiday_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each payment row was booked on a bank holiday."""
     rows = read_table(spark, data_dir, "payments").select("payment_id", "booked_at")
-    return lookups.with_holiday_flag(rows, "booked_at", bank_calendar(spark)).drop("booked_at")
+    return lookups.with_holiday_flag(rows, "booked_at", reporting_calendar(spark)).drop("booked_at")
 
 
 def with_holiday_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank holiday, if any, on which each payment row was booked."""
     rows = read_table(spark, data_dir, "payments").select("payment_id", "booked_at")
-    return lookups.with_holiday_name(rows, "booked_at", bank_calendar(spark)).drop("booked_at")
+    return lookups.with_holiday_name(rows, "booked_at", reporting_calendar(spark)).drop("booked_at")
 
 
 def _dated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,73 +96,90 @@ def _dated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment rows that were booked on a business day."""
     rows = _dated_payments(spark, data_dir)
-    return lookups.filter_business_days(rows, "booked_on", bank_calendar(spark))
+    return lookups.filter_business_days(rows, "booked_on", reporting_calendar(spark))
 
 
 def filter_non_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment rows that were not booked on a business day, each with the reason."""
-    rows, cal = _dated_payments(spark, data_dir), bank_calendar(spark)
+    """The payment rows that were not booked on a business day, each with the reason.
+
+    These are exactly the rows that :func:`filter_business_days` drops. The reason is ``no_date``,
+    ``out_of_range``, ``holiday`` or ``weekend``.
+    """
+    rows, cal = _dated_payments(spark, data_dir), reporting_calendar(spark)
     return lookups.with_closed_reason(rows, "booked_on", cal).dropna(subset="reason")
 
 
 def with_business_day_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number, within its month, of the business day on which each payment row was booked."""
     rows = read_table(spark, data_dir, "payments").select("payment_id", "booked_at")
-    cal = bank_calendar(spark)
+    cal = reporting_calendar(spark)
     return lookups.with_business_day_number(rows, "booked_at", cal).drop("booked_at")
 
 
 def with_business_month_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last business day of the month in which each payment row was settled."""
     rows = read_table(spark, data_dir, "payments").select("payment_id", "settled_on")
-    cal = bank_calendar(spark)
+    cal = reporting_calendar(spark)
     return lookups.with_business_month_bounds(rows, "settled_on", cal).drop("settled_on")
 
 
 def with_business_quarter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last business day of the quarter in which each case was opened."""
     rows = read_table(spark, data_dir, "service_cases").select("case_id", "opened_at")
-    cal = bank_calendar(spark)
+    cal = reporting_calendar(spark)
     return lookups.with_business_quarter_bounds(rows, "opened_at", cal).drop("opened_at")
 
 
 def with_business_year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last business day of the year in which each case was closed."""
     rows = read_table(spark, data_dir, "service_cases").select("case_id", "closed_at")
-    cal = bank_calendar(spark)
+    cal = reporting_calendar(spark)
     return lookups.with_business_year_bounds(rows, "closed_at", cal).drop("closed_at")
 
 
 def with_business_days_in_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of business days in the month of each order."""
     rows = read_table(spark, data_dir, "orders").select("o_orderkey", "o_orderdate")
-    cal = bank_calendar(spark)
+    cal = reporting_calendar(spark)
     return lookups.with_business_days_in_month(rows, "o_orderdate", cal).drop("o_orderdate")
 
 
 def with_business_days_between(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Business days from booking through settlement of each payment row, negative if reversed."""
-    rows, cal = read_table(spark, data_dir, "payments"), bank_calendar(spark)
+    """Business days from booking through settlement of each payment row, negative if reversed.
+
+    Both ends count. An end that is null or outside the calendar gives null.
+    """
+    rows, cal = read_table(spark, data_dir, "payments"), reporting_calendar(spark)
     counted = arithmetic.with_business_days_between(rows, "booked_at", "settled_on", cal)
     return counted.select("payment_id", "BusinessDays")
 
 
 def attach_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every balance report with all calendar columns of its integer day key."""
+    """Every balance report with all calendar columns of its integer day key.
+
+    A report whose key spells no day of the calendar stays, with nulls.
+    """
     reports = read_table(spark, data_dir, "balance_reports")
-    return lookups.attach_calendar(reports, "date_key", bank_calendar(spark))
+    return lookups.attach_calendar(reports, "date_key", reporting_calendar(spark))
 
 
 def add_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each case's opening day moved by its allowed business days, forwards or backwards."""
-    cases, cal = read_table(spark, data_dir, "service_cases"), bank_calendar(spark)
+    """Each case's opening day moved by its allowed business days, forwards or backwards.
+
+    The opening day never counts, and an allowance of 0 leaves it as it is.
+    """
+    cases, cal = read_table(spark, data_dir, "service_cases"), reporting_calendar(spark)
     due = arithmetic.add_business_days(cases, "opened_at", "allowed_days", cal)
     return due.select("case_id", "due_on")
 
 
 def roll_to_business_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day that each payment row asks for, and where the three usual conventions move it."""
+    """The day that each payment row asks for, and where the three usual conventions move it.
+
+    A closed day goes to the following or the preceding business day. Modified following goes back
+    only where going on would leave the month.
+    """
     rows = read_table(spark, data_dir, "payments").select("payment_id", "value_key")
     conventions = ["unadjusted", "following", "preceding", "modified_following"]
-    rolled = arithmetic.roll_to_business_day(rows, "value_key", bank_calendar(spark), conventions)
+    rolled = arithmetic.roll_to_business_day(rows, "value_key", reporting_calendar(spark), conventions)
     return rolled.withColumnRenamed("unadjusted_on", "value_on").drop("value_key")

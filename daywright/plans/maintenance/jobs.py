@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daywright.dimension.build import bank_calendar
-from daywright.dimension.publish import FIRST_VERSION, ensure_bank_calendar
 from daywright.functions.dates import date_literal, day_of
 from daywright.loads.feed import load_payment_feed
 from daywright.loads.monthly_report import MonthlyReport
 from daywright.loads.payments import PaymentLedger, publish_enriched_payments
 from daywright.operators import updates
+from daywright.sources.calendars import calendar_path, expected_version, reporting_calendar
 from daywright.sources.inputs import read_table
 from daywright.sources.workspace import new_run_folder
 
@@ -17,34 +16,41 @@ SECOND_LOAD_FROM = "2024-07-01"
 
 
 def payment_feed_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load sound feed lines by month, quarantine the rest, and list what became of every line."""
+    """Load sound feed lines by month, quarantine the rest, and list what became of every line.
+
+    One row per line, whose ``status`` is ``ok``, ``bad_fields``, ``bad_date``, ``bad_amount`` or
+    ``repeat``. The target holds the tables ``loaded`` and ``quarantine``, which must add up to the
+    input. A rerun replaces them.
+    """
     lines = read_table(spark, data_dir, "payment_feed")
-    load = load_payment_feed(lines, bank_calendar(spark), target or new_run_folder(spark, "feed"))
+    load = load_payment_feed(lines, reporting_calendar(spark), target or new_run_folder(spark, "feed"))
     details = ["feed_ref", "CalendarDate", "amount_cents", "YYYYMM", "BD", "HolidayName"]
     loaded = load.loaded.select("line_id", F.lit("ok").alias("status"), *details)
     return loaded.unionByName(load.quarantine.select("line_id", "status"), allowMissingColumns=True)
 
 
 def payments_enrich_publish(
-    spark: SparkSession,
-    data_dir: str,
-    target: str | None = None,
-    calendar: str | None = None,
-    calendar_version: str = FIRST_VERSION,
+    spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Publish payments by month with a stored calendar on booking, value and settlement day.
 
-    Without the path of a published ``calendar``, the bank calendar is kept beside the payments.
+    One row per payment, as read back, so that reports need no calendar join of their own. An
+    unusable date gives nulls in its own role only. If the session names no published calendar, the
+    bank calendar is kept beside the payments.
     """
     target = target or new_run_folder(spark, "enriched-payments")
-    calendar = calendar or ensure_bank_calendar(spark, f"{target}/calendar")
+    calendar, version = calendar_path(spark, f"{target}/calendar"), expected_version(spark)
     payments = read_table(spark, data_dir, "payments")
-    return publish_enriched_payments(payments, calendar, f"{target}/payments", calendar_version)
+    return publish_enriched_payments(payments, calendar, f"{target}/payments", version)
 
 
 def payment_fixes_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge corrections, additions and cancellations into the ledger, starting it if need be."""
-    ledger = PaymentLedger(spark, target or new_run_folder(spark, "ledger"), bank_calendar(spark))
+    """Merge corrections, additions and cancellations into the ledger, starting it if need be.
+
+    One row per standing payment, as read back. The fix that was issued last wins, in whatever order
+    fixes arrive, and only the months that payments leave or enter are rewritten.
+    """
+    ledger = PaymentLedger(spark, target or new_run_folder(spark, "ledger"), reporting_calendar(spark))
     if not ledger.exists():
         ledger.store(read_table(spark, data_dir, "payments"))
     ledger.merge(read_table(spark, data_dir, "payment_fixes"))
@@ -54,8 +60,12 @@ def payment_fixes_merge(spark: SparkSession, data_dir: str, target: str | None =
 def monthly_report_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store the monthly report for payments received before July 2024, then add the later ones."""
-    report = MonthlyReport(spark, target or new_run_folder(spark, "report"), bank_calendar(spark))
+    """Store the monthly report for payments received before July 2024, then add the later ones.
+
+    One row per booking month, as read back. Late payments change months that were already reported,
+    and ``refresh_state`` tells which. A load that was applied before is skipped.
+    """
+    report = MonthlyReport(spark, target or new_run_folder(spark, "report"), reporting_calendar(spark))
     payments = read_table(spark, data_dir, "payments")
     early = day_of("received_at") < date_literal(SECOND_LOAD_FROM)
     report.apply(f"received before {SECOND_LOAD_FROM}", payments.where(early))
@@ -64,7 +74,11 @@ def monthly_report_refresh(
 
 
 def update_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back-fill settlement day and amount of payment rows from their latest uncancelled fix."""
+    """Back-fill settlement day and amount of payment rows from their latest uncancelled fix.
+
+    Every payment row stays. A matched one takes the fix's values even where they are null, and
+    fixes for unknown payments add nothing.
+    """
     restated = ["settled_on", "amount_cents"]
     fixes = read_table(spark, data_dir, "payment_fixes").where(~F.col("cancelled"))
     source = updates.latest_rows(fixes, ["payment_id"], ["issued_at", "fix_id"])

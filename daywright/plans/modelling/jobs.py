@@ -5,9 +5,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daywright.dimension.build import bank_calendar
 from daywright.models import lateness, regression, seasonality, timing
 from daywright.reports.payments import daily_counts
+from daywright.sources.calendars import reporting_calendar
 from daywright.sources.inputs import read_table
 from daywright.sources.tables import FolderTable
 from daywright.sources.workspace import materialize, new_run_folder
@@ -17,16 +17,24 @@ LATEST_YEAR = 2024
 
 
 def calendar_effects_fit(spark: SparkSession, data_dir: str, year: int = LATEST_YEAR) -> DataFrame:
-    """How weekdays, holidays and month edges change each channel's daily number of payments."""
-    payments, cal = read_table(spark, data_dir, "payments"), bank_calendar(spark)
+    """How weekdays, holidays and month edges change each channel's daily number of payments.
+
+    One row per channel and term of a least-squares fit, from 2020 through ``year``. Coefficients
+    are payments per day, and days without payments count as 0.
+    """
+    payments, cal = read_table(spark, data_dir, "payments"), reporting_calendar(spark)
     return regression.calendar_effects(payments, cal, HISTORY_START, f"{year}-12-31")
 
 
 def daily_volume_forecast(
     spark: SparkSession, data_dir: str, target: str | None = None, year: int = LATEST_YEAR
 ) -> DataFrame:
-    """Forecast a year of daily payment counts from the years before it, beside what happened."""
-    payments, cal = read_table(spark, data_dir, "payments"), bank_calendar(spark)
+    """Forecast a year of daily payment counts from the years before it, beside what happened.
+
+    One row per day of ``year``, for planning capacity. The model is a regression on calendar terms,
+    and is stored at the target. ``baseline`` is the weekday's mean, which it has to beat.
+    """
+    payments, cal = read_table(spark, data_dir, "payments"), reporting_calendar(spark)
     daily = materialize(daily_counts(payments), new_run_folder(spark, "daily-counts"))
     model = target or new_run_folder(spark, "volume-model")
     history = (HISTORY_START, f"{year - 1}-12-31")
@@ -39,8 +47,12 @@ def daily_volume_forecast(
 def late_case_prediction(
     spark: SparkSession, data_dir: str, target: str | None = None, year: int = LATEST_YEAR
 ) -> DataFrame:
-    """The chance that each case due in a year is late, learnt from the cases due before it."""
-    cal = bank_calendar(spark)
+    """The chance that each case due in a year is late, learnt from the cases due before it.
+
+    One row per case due in ``year``, so that risky cases can be taken first. Only what is known at
+    opening goes into the model, which is stored in a new folder of the target.
+    """
+    cal = reporting_calendar(spark)
     model = f"{target or new_run_folder(spark, 'lateness')}/model-{uuid4().hex}"
     cases = lateness.judged_cases(read_table(spark, data_dir, "service_cases"), cal)
     lateness.train_lateness_model(cases.where(F.year("due_on") < year), cal, model)
@@ -49,16 +61,23 @@ def late_case_prediction(
 
 
 def account_timing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five groups of accounts by when they pay, such as at month start, month end or weekends."""
-    shares = timing.timing_shares(read_table(spark, data_dir, "payments"), bank_calendar(spark))
+    """Five groups of accounts by when they pay, such as at month start, month end or weekends.
+
+    One row per account with the shares of its payments by kind of day, and its k-means cluster.
+    """
+    shares = timing.timing_shares(read_table(spark, data_dir, "payments"), reporting_calendar(spark))
     return timing.cluster_accounts(shares)
 
 
 def seasonally_adjusted_volume(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Publish each account's monthly volume as trend, season, business-day effect and remainder."""
-    payments, cal = read_table(spark, data_dir, "payments"), bank_calendar(spark)
+    """Publish each account's monthly volume as trend, season, business-day effect and remainder.
+
+    One row per account and month, in which the four parts add up to ``payments``. In
+    ``adjusted_payments``, a short February or a busy December no longer looks like a change.
+    """
+    payments, cal = read_table(spark, data_dir, "payments"), reporting_calendar(spark)
     table = FolderTable(spark, target or new_run_folder(spark, "adjusted-volume"))
     table.replace(seasonality.seasonally_adjusted_volume(payments, cal))
     return table.read()

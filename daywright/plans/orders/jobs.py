@@ -2,24 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daywright.dimension.build import bank_calendar
 from daywright.reports import orders as reports
+from daywright.sources.calendars import reporting_calendar
 from daywright.sources.inputs import read_table
 
 
 def monthly_revenue_per_business_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly order revenue, made comparable by the number of business days in each month."""
+    """Monthly order revenue, made comparable by the number of business days in each month.
+
+    One row per month with an order. Orders on closed days count towards revenue, and the divisor is
+    always the whole month's ``BDM``. Prices that are null or not finite count as 0.
+    """
     orders = read_table(spark, data_dir, "orders")
-    return reports.monthly_revenue_per_business_day(orders, bank_calendar(spark))
+    return reports.monthly_revenue_per_business_day(orders, reporting_calendar(spark))
 
 
 def daily_orders_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily series of orders and revenue in which the days without orders show too."""
+    """A daily series of orders and revenue in which the days without orders show too.
+
+    One row per day from the first order to the last, with the flags that explain an empty day.
+    Charts and moving averages need such a series.
+    """
     orders = read_table(spark, data_dir, "orders")
-    return reports.daily_orders_gap_filled(orders, bank_calendar(spark))
+    return reports.daily_orders_gap_filled(orders, reporting_calendar(spark))
 
 
 def order_to_ship_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lead times from order to shipment in business days, by order month and priority."""
+    """Lead times from order to shipment in business days, by order month and priority.
+
+    One row per month and priority with the mean, the exact median and the maximum. Both days count.
+    Lines shipped before their order are counted apart.
+    """
     orders, lines = read_table(spark, data_dir, "orders"), read_table(spark, data_dir, "lineitem")
-    return reports.lead_times(orders, lines, bank_calendar(spark))
+    return reports.lead_times(orders, lines, reporting_calendar(spark))

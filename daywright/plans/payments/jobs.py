@@ -2,83 +2,142 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daywright.dimension.build import bank_calendar, build_calendar
+from daywright.dimension.build import build_calendar
 from daywright.dimension.rules import US_BANK_WITHOUT_JULY_4
 from daywright.loads.account_sketches import active_accounts_by_period, store_daily_sketches
 from daywright.reports import accounts, volumes
-from daywright.sources.inputs import read_table
+from daywright.sources.calendars import reporting_calendar
+from daywright.sources.inputs import read_rule_book, read_table
 from daywright.sources.workspace import new_run_folder
 
 
 def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments by customer segment for every month, quarter and year, also per business day."""
+    """Payments by customer segment for every month, quarter and year, also per business day.
+
+    One row per period and segment. ``paying_accounts`` is an exact distinct count at every level,
+    and payments of unknown accounts form the null segment.
+    """
     payments, known = (read_table(spark, data_dir, name) for name in ("payments", "accounts"))
-    return accounts.period_rollup(payments, known, bank_calendar(spark))
+    return accounts.period_rollup(payments, known, reporting_calendar(spark))
 
 
 def weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments by the dimension's weeks, allowing for short weeks and holidays."""
-    return volumes.weekly_totals(read_table(spark, data_dir, "payments"), bank_calendar(spark))
+    """Payments by the dimension's weeks, allowing for short weeks and holidays.
+
+    One row per year and week with a payment. Weeks start on Sunday and never cross a year, so
+    compare them by ``payments_per_business_day``.
+    """
+    return volumes.weekly_totals(read_table(spark, data_dir, "payments"), reporting_calendar(spark))
 
 
 def period_to_date_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's month-, quarter- and year-to-date totals on every day on which it pays."""
+    """Each account's month-, quarter- and year-to-date totals on every day on which it pays.
+
+    One row per account and booking day. ``ytd_business_days`` tells how much of the year has
+    passed, for turning the totals into a pace.
+    """
     payments = read_table(spark, data_dir, "payments")
-    return accounts.period_to_date_totals(payments, bank_calendar(spark))
+    return accounts.period_to_date_totals(payments, reporting_calendar(spark))
 
 
 def same_business_day_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-to-date totals beside those at the same business day a month and a year earlier."""
+    """Month-to-date totals beside those at the same business day a month and a year earlier.
+
+    One row per business day of each month with a payment. Equal dates would compare unequal numbers
+    of working days; equal business-day numbers do not.
+    """
     payments = read_table(spark, data_dir, "payments")
-    return volumes.same_business_day_comparison(payments, bank_calendar(spark))
+    return volumes.same_business_day_comparison(payments, reporting_calendar(spark))
 
 
 def rolling_business_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's trailing totals over 20 business days."""
+    """Each account's trailing totals over 20 business days.
+
+    One row per account and business date with a payment. Closed days fold into the next business
+    day, and quiet business days use up their place among the 20.
+    """
     payments = read_table(spark, data_dir, "payments")
-    return accounts.rolling_business_day_totals(payments, bank_calendar(spark))
+    return accounts.rolling_business_day_totals(payments, reporting_calendar(spark))
 
 
 def period_edge_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much is booked on the first and last business days of months, quarters and years."""
+    """How much is booked on the first and last business days of months, quarters and years.
+
+    Six rows per year, one for each kind of period and edge. ``lift`` compares such a day with the
+    year's average business day, which shows where extra capacity is needed.
+    """
     payments = read_table(spark, data_dir, "payments")
-    return volumes.period_edge_activity(payments, bank_calendar(spark))
+    return volumes.period_edge_activity(payments, reporting_calendar(spark))
 
 
 def holiday_volume_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dip on each bank holiday, and the volume on the business days around it."""
+    """The dip on each bank holiday, and the volume on the business days around it.
+
+    One row per weekday holiday in a month with payments. ``rebound`` is the next business day as a
+    multiple of the month's average one.
+    """
     payments = read_table(spark, data_dir, "payments")
-    return volumes.holiday_volume_effect(payments, bank_calendar(spark))
+    return volumes.holiday_volume_effect(payments, reporting_calendar(spark))
 
 
 def suspect_calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which payments contradict calendar version 01.00.00, such as July 4."""
+    """The days on which payments contradict calendar version 01.00.00, such as July 4.
+
+    One row per day whose number of payments fits the other kind of day, open or closed, far better.
+    These point to holidays that the calendar lacks, and to outages.
+    """
     installed = build_calendar(spark, schedule=US_BANK_WITHOUT_JULY_4)
     return volumes.suspect_days(read_table(spark, data_dir, "payments"), installed)
 
 
+def holiday_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What adopting each of the firm's own holiday rules would close, in days and in payments.
+
+    One row per rule, counted over 1900 to 2099, for review before a calendar is upgraded. It also
+    exposes rules that never match, and those whose days are all closed anyway.
+    """
+    payments, book = read_table(spark, data_dir, "payments"), read_rule_book(spark, data_dir)
+    return volumes.rule_impact(payments, reporting_calendar(spark), book)
+
+
 def late_postings_after_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments that arrive after their month's books close on the third business day."""
+    """The payments that arrive after their month's books close on the third business day.
+
+    One row per booking month, with its total split into what was in time and what was late. That is
+    the amount by which the closed figures were off.
+    """
     payments = read_table(spark, data_dir, "payments")
-    return volumes.late_postings_after_close(payments, bank_calendar(spark))
+    return volumes.late_postings_after_close(payments, reporting_calendar(spark))
 
 
 def business_day_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's longest run of active business days, and its longest silence."""
+    """Each account's longest run of active business days, and its longest silence.
+
+    One row per account that has paid on a business day. Weekends and holidays neither count nor
+    break a run, so a silence means that the account really paused.
+    """
     payments = read_table(spark, data_dir, "payments")
-    return accounts.business_day_streaks(payments, bank_calendar(spark))
+    return accounts.business_day_streaks(payments, reporting_calendar(spark))
 
 
 def approx_active_accounts_by_period(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Estimated paying accounts per month, quarter and year, from stored daily sketches."""
+    """Estimated paying accounts per month, quarter and year, from stored daily sketches.
+
+    One row per period and kind of day: ``business``, ``closed`` or ``any``. Distinct counts do not
+    add up over days, but the sketches at the target do, with a standard error of about 1%.
+    """
     payments = read_table(spark, data_dir, "payments")
     sketches = store_daily_sketches(payments, target or new_run_folder(spark, "account-sketches"))
-    return active_accounts_by_period(sketches, bank_calendar(spark))
+    return active_accounts_by_period(sketches, reporting_calendar(spark))
 
 
 def approx_settlement_day_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and tail of the business days until settlement, by month and channel."""
+    """Median and tail of the business days until settlement, by month and channel.
+
+    One row per booking month and channel with the 50th, 90th and 99th percentile. The booking day
+    does not count, and payments that settle before it are left out.
+    """
     payments = read_table(spark, data_dir, "payments")
-    return volumes.settlement_day_quantiles(payments, bank_calendar(spark))
+    return volumes.settlement_day_quantiles(payments, reporting_calendar(spark))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daywright.dimension.build import bank_calendar
 from daywright.operators.spine import expand_ranges, rejected_ranges
 from daywright.reports import planning
+from daywright.sources.calendars import reporting_calendar
 from daywright.sources.inputs import read_account_schedules, read_table
 from daywright.sources.tables import FolderTable
 from daywright.sources.workspace import new_run_folder
@@ -13,7 +13,11 @@ PLANNING_HORIZON = "2025-12-31"
 
 
 def date_spine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Every date of every standing order. Unusable ranges go to the target, with a reason."""
+    """Every date of every standing order. Unusable ranges go to the target, with a reason.
+
+    One row per order and step. Months are always added to the start, so a monthly order from
+    January 31 returns to the 31st after February.
+    """
     orders = read_table(spark, data_dir, "standing_orders")
     rejects = FolderTable(spark, target or new_run_folder(spark, "rejected-ranges"))
     rejects.replace(rejected_ranges(orders))
@@ -23,20 +27,32 @@ def date_spine(spark: SparkSession, data_dir: str, target: str | None = None) ->
 def standing_order_cash_plan(
     spark: SparkSession, data_dir: str, through: str = PLANNING_HORIZON
 ) -> DataFrame:
-    """The cash due from standing orders per schedule and business day, up to the horizon."""
+    """The cash due from standing orders per schedule and business day, up to the horizon.
+
+    One row per schedule and payment day, for planning liquidity. An occurrence on a closed day is
+    ``rolled`` to the next business day of its account's schedule.
+    """
     orders = read_table(spark, data_dir, "standing_orders")
     schedules = read_account_schedules(spark, data_dir)
     return planning.standing_order_cash_plan(orders, schedules, through)
 
 
 def targets_by_business_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly targets spread evenly over business days, in whole cents."""
+    """Monthly targets spread evenly over business days, in whole cents.
+
+    One row per account and business day. The running total is rounded down, so the days add up to
+    the target exactly. Of several targets for a month, the last delivered counts.
+    """
     targets = read_table(spark, data_dir, "monthly_targets")
-    return planning.targets_by_business_day(targets, bank_calendar(spark))
+    return planning.targets_by_business_day(targets, reporting_calendar(spark))
 
 
 def month_end_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each targeted month projected from its first ten business days, beside target and outcome."""
+    """Each targeted month projected from its first ten business days, beside target and outcome.
+
+    One row per account and month with a target. ``on_track`` is the warning that could have been
+    given on the tenth business day, and ``actual_cents`` shows how it turned out.
+    """
     targets = read_table(spark, data_dir, "monthly_targets")
     payments = read_table(spark, data_dir, "payments")
-    return planning.month_end_run_rate(targets, payments, bank_calendar(spark))
+    return planning.month_end_run_rate(targets, payments, reporting_calendar(spark))

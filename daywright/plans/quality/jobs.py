@@ -32,7 +32,11 @@ DATE_COLUMNS = {
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows that break each declared not-null, unique-key and length constraint."""
+    """The number of rows that break each declared not-null, unique-key and length constraint.
+
+    One row per table and constraint, also where nothing is wrong. Parquet enforces no constraints,
+    so this stands in for what a database would refuse.
+    """
     reports = []
     for name, declared in DECLARED_CONSTRAINTS.items():
         report = constraints.check_constraints(read_table(spark, data_dir, name), **declared)
@@ -41,7 +45,11 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each date column of the facts, the rows that the dimension covers and why others miss."""
+    """For each date column of the facts, the rows that the dimension covers and why others miss.
+
+    One row per column, whose rows are split into null, invalid, early, late and covered. All but
+    the last get nulls from a calendar lookup.
+    """
     tables = {
         name: read_table(spark, data_dir, name).select(columns)
         for name, columns in DATE_COLUMNS.items()

@@ -10,7 +10,11 @@ from daywright.sources.inputs import read_account_schedules, read_table
 
 
 def attach_own_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holiday and business-day columns of each payment's booking day, by its account's schedule."""
+    """Holiday and business-day columns of each payment's booking day, by its account's schedule.
+
+    One row per payment. The columns are null if the account has no usable schedule, or the booking
+    day lies outside 1900 to 2099.
+    """
     schedules = read_account_schedules(spark, data_dir)
     payments = with_booking_day(read_table(spark, data_dir, "payments"))
     rows = distinct_payments(payments, "account_id", "booked_on")
@@ -19,14 +23,22 @@ def attach_own_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def local_business_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment's local date and business date, given its account's zone and closing time."""
+    """Each payment's local date and business date, given its account's zone and closing time.
+
+    One row per payment. From closing time on, and on closed days, a payment belongs to the
+    account's next business day. Daylight saving is respected.
+    """
     rows = distinct_payments(read_table(spark, data_dir, "payments"), "account_id", "booked_at")
     dated = with_local_business_date(rows, "booked_at", read_account_schedules(spark, data_dir))
     return dated.select("payment_id", "local_on", "business_on")
 
 
 def joint_settlement_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first day, from the requested one on, on which both payer and payee are open."""
+    """The first day, from the requested one on, on which both payer and payee are open.
+
+    One row per payment, with the calendar days that it has to wait. Both are null if the requested
+    day or either schedule is unusable.
+    """
     parties, requested = ["account_id", "payee_id"], F.col("value_on")
     rows = distinct_payments(read_table(spark, data_dir, "payments"), *parties, "value_key")
     rows = rows.withColumn("value_on", day_from_key(F.col("value_key")))

@@ -1,12 +1,13 @@
 """Streaming jobs that work through what has arrived, and return their result so far.
 
-Run again on the same target, each takes up only the files that have arrived since.
+Run again on the same target, each takes up only the files that have arrived since. With an
+``interval`` such as ``"1 minute"`` it keeps running until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daywright.dimension.build import bank_calendar
-from daywright.dimension.publish import FIRST_VERSION, ensure_bank_calendar, read_calendar
+from daywright.dimension.publish import read_calendar
+from daywright.sources.calendars import calendar_path, expected_version, reporting_calendar
 from daywright.sources.inputs import read_stream
 from daywright.sources.workspace import new_run_folder
 from daywright.streaming import branches, events, fixes, payments
@@ -14,67 +15,84 @@ from daywright.streaming.sinks import StreamTarget
 
 
 def stream_attach_calendar(
-    spark: SparkSession,
-    data_dir: str,
-    target: str | None = None,
-    calendar: str | None = None,
-    calendar_version: str = FIRST_VERSION,
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Enrich the stream of events from a published calendar.
 
-    Without the path of a published ``calendar``, the bank calendar is kept beside the events.
+    One row per event, as in batch, appended to ``<target>/rows``. If the session names no published
+    calendar, the bank calendar is kept beside the events.
     """
-    sink = StreamTarget(spark, target or new_run_folder(spark, "enriched-events"))
-    calendar = calendar or ensure_bank_calendar(spark, f"{sink.folder}/calendar")
-    cal = read_calendar(spark, calendar, version=calendar_version)
+    sink = StreamTarget(spark, target or new_run_folder(spark, "enriched-events"), interval)
+    calendar = calendar_path(spark, f"{sink.folder}/calendar")
+    cal = read_calendar(spark, calendar, version=expected_version(spark))
     events.start_enrichment(read_stream(spark, data_dir, "events"), cal, sink).awaitTermination()
     return events.enriched_events(sink)
 
 
 def stream_business_day_routing(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Route each payment once: process it now, hold it until a business day, or reject it."""
-    sink = StreamTarget(spark, target or new_run_folder(spark, "routed-payments"))
+    """Route each payment once: process it now, hold it until a business day, or reject it.
+
+    One row per payment, however much later it is delivered again, in a folder per route under
+    ``<target>/rows``. A held payment has its release day and the reason.
+    """
+    sink = StreamTarget(spark, target or new_run_folder(spark, "routed-payments"), interval)
     stream = read_stream(spark, data_dir, "payments")
-    payments.start_routing(stream, bank_calendar(spark), sink).awaitTermination()
+    payments.start_routing(stream, reporting_calendar(spark), sink).awaitTermination()
     return payments.routed_payments(sink)
 
 
 def stream_business_date_totals(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep totals per business date and channel current, despite late and repeated payments."""
-    sink = StreamTarget(spark, target or new_run_folder(spark, "business-date-totals"))
+    """Keep totals per business date and channel current, despite late and repeated payments.
+
+    One row per business date and channel in ``<target>/totals``. Payments of closed days are
+    carried to the next business day.
+    """
+    sink = StreamTarget(spark, target or new_run_folder(spark, "business-date-totals"), interval)
     stream = read_stream(spark, data_dir, "payments")
-    payments.start_totals(stream, bank_calendar(spark), sink).awaitTermination()
+    payments.start_totals(stream, reporting_calendar(spark), sink).awaitTermination()
     return payments.business_date_totals(sink)
 
 
 def stream_account_month_activity(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Track on how many of each month's business days every account has paid."""
-    sink = StreamTarget(spark, target or new_run_folder(spark, "account-activity"))
+    """Track on how many of each month's business days every account has paid.
+
+    One row per account and month in ``<target>/activity``, with an exact count of its active days
+    and the latest of them. No row is too late.
+    """
+    sink = StreamTarget(spark, target or new_run_folder(spark, "account-activity"), interval)
     stream = read_stream(spark, data_dir, "payments")
-    payments.start_activity(stream, bank_calendar(spark), sink).awaitTermination()
+    payments.start_activity(stream, reporting_calendar(spark), sink).awaitTermination()
     return payments.account_month_activity(sink)
 
 
 def stream_fix_window_match(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Match the stream of fixes to the stream of payments, within two business days of booking."""
-    sink = StreamTarget(spark, target or new_run_folder(spark, "matched-fixes"))
+    """Match the stream of fixes to the stream of payments, within two business days of booking.
+
+    One row per fix that was issued in time, in ``<target>/matches``. Either side may arrive first,
+    by any margin.
+    """
+    sink = StreamTarget(spark, target or new_run_folder(spark, "matched-fixes"), interval)
     booked, issued = (read_stream(spark, data_dir, name) for name in ("payments", "payment_fixes"))
-    fixes.start_matching(booked, issued, bank_calendar(spark), sink).awaitTermination()
+    fixes.start_matching(booked, issued, reporting_calendar(spark), sink).awaitTermination()
     return fixes.matched_fixes(sink)
 
 
 def stream_branch_calendar_upsert(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep the stored branch calendars and their monthly figures current as corrections arrive."""
-    sink = StreamTarget(spark, target or new_run_folder(spark, "branch-days"))
+    """Keep the stored branch calendars and their monthly figures current as corrections arrive.
+
+    One row per branch and month. The target holds the tables ``days``, ``months`` and
+    ``quarantine``. The readable row with the highest ``row_id`` wins, even if it arrives first.
+    """
+    sink = StreamTarget(spark, target or new_run_folder(spark, "branch-days"), interval)
     branches.start_upsert(read_stream(spark, data_dir, "branch_days"), sink).awaitTermination()
     return branches.branch_months(sink)

@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daywright.dimension.holidays import holiday_dates
+from daywright.dimension.rules import RuleBook, Schedule
 from daywright.functions import dates
-from daywright.functions.columns import total
+from daywright.functions.columns import constant, total
 from daywright.operators.arithmetic import (
     PERIOD_LEVELS,
     days_so_far,
@@ -166,6 +168,33 @@ def suspect_days(payments: DataFrame, cal: DataFrame, min_odds: float = 1000) ->
     )
 
 
+def rule_impact(payments: DataFrame, cal: DataFrame, book: RuleBook) -> DataFrame:
+    """For each custom rule, the business days of ``cal`` that it would close, and their payments.
+
+    ``sole_days`` are the lost days that no other custom rule closes. A rule without any is
+    redundant, and one without ``matched_days`` is broken.
+    """
+    spark, custom = cal.sparkSession, Schedule(book.custom_bits, book)
+    matches = fill_days(daily_totals(payments), holiday_dates(spark, schedule=custom))
+    days = look_up(matches, "CalendarDate", cal, lost=is_business_day())
+    days = days.withColumn("rules", F.count("*").over(Window.partitionBy("CalendarDate")))
+
+    names = [{"rule_bit": r.rule_bit, "holiday_name": r.holiday_name} for r in custom.rules]
+    listed = constant(names, "array<struct<rule_bit: bigint, holiday_name: string>>")
+    lost = F.col("lost")
+    return (
+        days.unionByName(spark.range(1).select(F.inline(listed)), allowMissingColumns=True)
+        .groupBy("rule_bit", "holiday_name")
+        .agg(
+            F.count("CalendarDate").alias("matched_days"),
+            F.count_if(lost).alias("lost_days"),
+            F.count_if(lost & (F.col("rules") == 1)).alias("sole_days"),
+            total("payments", lost).alias("payments"),
+            total("amount_cents", lost).alias("amount_cents"),
+        )
+    )
+
+
 def late_postings_after_close(payments: DataFrame, cal: DataFrame, close_day: int = 3) -> DataFrame:
     """Per booking month, what arrived after its books closed.
 

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this library. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,12 +20,25 @@ _UNLESS_SET = {
 }
 
 
-def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Apply those of ``defaults`` that the session leaves open, and return their keys."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    return unset
+def left_open(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` within a block, and leave the session as it was afterwards."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def get_session(
@@ -35,5 +49,6 @@ def get_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
-    fill_in_settings(spark, _UNLESS_SET)
+    for key, value in left_open(spark, _UNLESS_SET).items():
+        spark.conf.set(key, value)
     return spark

@@ -35,7 +35,8 @@ def _matches(nearby: DataFrame, batch_id: int) -> DataFrame:
     named, at_most = fixes.select("payment_id").distinct(), count * _WINDOW_BYTES
     if fits_broadcast(nearby.sparkSession, at_most):
         named = F.broadcast(named)
-    wanted = windows.join(named, "payment_id", "left_semi").distinct()
+    # Copies go before a shuffled join. Spark runs a broadcast one first, as that is cheaper.
+    wanted = windows.distinct().join(named, "payment_id", "left_semi")
     return (
         lookup_join(fixes.select(*_FIX, "YYYYMM").distinct(), wanted, ["payment_id"], at_most)
         .where(F.col("issued_at") >= F.col("booked_at"))

@@ -1,14 +1,13 @@
 """Where a streaming job keeps its output and its progress."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from daywright.session import fill_in_settings
+from daywright.session import left_open, using_settings
 from daywright.sources.tables import FolderTable
 
 # Rows may be any amount late, so state never expires and must not live on the heap.
@@ -21,17 +20,6 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    filled_in = fill_in_settings(spark, _STATE_SETTINGS)
-    try:
-        yield
-    finally:
-        for key in filled_in:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class StreamTarget:
     """The folder of one streaming job. Starting the job on it again resumes where it stopped.
@@ -65,5 +53,6 @@ class StreamTarget:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
-        with _state_defaults(self.spark):
+        # A query copies the session's settings as it starts.
+        with using_settings(self.spark, left_open(self.spark, _STATE_SETTINGS)):
             return writer.start()

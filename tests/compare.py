@@ -1,5 +1,6 @@
-"""Compare the result of a job with that of its plain SQL."""
+"""Compare the result of a job with that of its plain SQL, and look at its plan."""
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -7,8 +8,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from daywright.operators.skew import BROADCAST_BYTES_SETTING
 from daywright.sources.inputs import SCHEMAS
 
+# Under these settings, every table that grows with the data is too large to broadcast.
+NO_BROADCASTS = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database in which every input table is a view."""
@@ -52,3 +57,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows as plain tuples, in order of their columns with nulls last."""
     return list(zip(*(column.to_pylist() for column in _sorted(df.toArrow()).columns)))
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles(plan: str) -> int:
+    """The number of shuffles in a plan."""
+    return len(re.findall(r"(?<!Broadcast)(?<!Reused)Exchange ", plan))

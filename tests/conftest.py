@@ -1,12 +1,13 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from daywright import bank_calendar
-from daywright.operators.skew import BROADCAST_BYTES_SETTING
-from daywright.session import get_session
+from daywright.session import get_session, using_settings
 from tests.awkward import CLOSING_RULES, AwkwardTables, write_tables
+from tests.compare import NO_BROADCASTS
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            # Lets the sessions of concurrent tests share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
             # Far from UTC, and without a 2011-12-30: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Apia",
         },
@@ -63,22 +66,11 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def setting(spark):
     """A function that changes a session setting until the end of the test."""
-    earlier = {}
-
-    def change(key, value):
-        earlier.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(using_settings(spark, {key: value}))
 
 
 @pytest.fixture
-def no_broadcasts(setting):
-    """Treat every table that grows with the data as too large to broadcast."""
-    setting(BROADCAST_BYTES_SETTING, "0")
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+def no_broadcasts(spark):
+    with using_settings(spark, NO_BROADCASTS):
+        yield

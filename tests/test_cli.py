@@ -43,6 +43,7 @@ def test_a_bad_request_is_reported_in_a_line(command, tmp_path, options, complai
 def test_running_a_job(spark, command, sample_dir, tmp_path):
     job = ["run", "monthly_revenue_per_business_day", "--data", sample_dir]
     assert job[1] in command("jobs")[1]
+    assert "One row per month" in command("jobs", job[1])[1]
     assert command(*job, "--output", tmp_path / "report")[0] == 0
     first_month = spark.read.parquet(str(tmp_path / "report")).orderBy("YYYYMM").first()
     assert first_month[:5] == (199501, 20, 182, 125, pytest.approx(48593367.15))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from daywright.functions import dates, day_sets, text, zones
 from tests.awkward import INT_MAX, INT_MIN, UNREADABLE_DATES
+from tests.compare import rows_of
+from tests.plain_calendar import days_between
 
 
 def assert_gives(spark, function, expected, input_type="string"):
@@ -44,6 +46,13 @@ def test_day_keys(spark):
     assert_gives(spark, dates.day_from_key, real | dict.fromkeys(unreal), "int")
 
 
+def test_all_keys_of_two_years_give_just_their_days(spark):
+    keys = spark.range(2023_00_00, 2025_00_00).union(spark.sql(f"SELECT {2**32 + 2024_01_01}"))
+    spelled = keys.select("id", dates.day_from_key(F.col("id")).alias("day")).dropna()
+    days = days_between(date(2023, 1, 1), date(2024, 12, 31))
+    assert rows_of(spelled) == [(int(f"{day:%Y%m%d}"), day) for day in days]
+
+
 def test_day_sets(spark):
     def summary(days):
         counts = day_sets.size(days), day_sets.size_through(days, F.lit(3))
@@ -53,6 +62,12 @@ def test_day_sets(spark):
     assert_gives(spark, summary, expected, "bigint")
 
 
+def test_members_of_a_day_set_by_their_place(spark):
+    days_1_3_31 = F.lit(0b101 | 1 << 30).cast("bigint")
+    expected = {1: 1, 2: 3, 3: 31} | dict.fromkeys([None, 0, 4])
+    assert_gives(spark, lambda n: day_sets.nth(days_1_3_31, n), expected, "int")
+
+
 def test_only_iana_zones_have_a_local_time(spark):
     def clock(name):
         noon = F.expr("TIMESTAMP_NTZ '2024-07-01 12:00:00'")

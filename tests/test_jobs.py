@@ -2,12 +2,15 @@
 
 import inspect
 import re
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from daywright.plans.catalog import all_jobs, plain_sql
-from tests.compare import assert_matches_sql
+from daywright.session import using_settings
+from tests.compare import NO_BROADCASTS, assert_matches_sql
 
 JOBS = all_jobs()
 WITH_SQL = [name for name, job in JOBS.items() if plain_sql(job)]
@@ -19,6 +22,7 @@ USING_SCHEDULES = [
     "joint_settlement_date",
     "local_business_date",
     "missing_business_days",
+    "own_schedule_due_dates",
     "standing_order_cash_plan",
 ]
 USING_RULES = ["business_days_by_mask", "calendar_requests_build", "calendar_upgrade_merge"]
@@ -35,6 +39,7 @@ NEEDING_CARE_WITHOUT_ROWS = [
     "check_constraints",
     "daily_orders_gap_filled",
     "date_coverage_audit",
+    "holiday_rule_impact",
     "monthly_report_refresh",
     "open_cases_by_business_day",
     "payment_feed_load",
@@ -43,9 +48,37 @@ NEEDING_CARE_WITHOUT_ROWS = [
     "stream_fix_window_match",
 ]
 
+# For each situation: the fixture with its tables, the session's settings, and the jobs to compare.
+SITUATIONS = {
+    "sample": ("sample_dir", {}, WITH_SQL),
+    "awkward": ("awkward_dir", {}, WITH_SQL),
+    "month_closed_by_rules": ("closed_month_dir", {}, USING_SCHEDULES + USING_RULES),
+    "beyond_broadcasts": ("awkward_dir", NO_BROADCASTS, USING_SCHEDULES + JOINING_LARGE_TABLES),
+    "empty": ("empty_dir", {}, NEEDING_CARE_WITHOUT_ROWS),
+}
+CASES = [(situation, name) for situation, (*_, names) in SITUATIONS.items() for name in names]
 
-def check(spark, name, data_dir):
-    assert_matches_sql(JOBS[name](spark, data_dir), plain_sql(JOBS[name]), data_dir)
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Run the selected cases several at a time, since a small job keeps just one core busy."""
+    worker = threading.local()
+
+    def open_session():
+        worker.spark = spark.newSession()
+
+    def compare(job, data_dir, settings):
+        with using_settings(worker.spark, settings):
+            assert_matches_sql(job(worker.spark, data_dir), plain_sql(job), data_dir)
+
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    pool, started = ThreadPoolExecutor(4, initializer=open_session), {}
+    for situation, name in (test.callspec.params["case"] for test in tests):
+        tables, settings, _ = SITUATIONS[situation]
+        data_dir = request.getfixturevalue(tables)
+        started[situation, name] = pool.submit(compare, JOBS[name], data_dir, settings)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
 def test_every_job_is_described_and_needs_only_a_session_and_a_folder():
@@ -59,27 +92,6 @@ def test_the_documentation_lists_every_job():
     assert set(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) >= set(JOBS)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", USING_SCHEDULES + USING_RULES)
-def test_with_rules_that_close_a_whole_month(spark, closed_month_dir, name):
-    check(spark, name, closed_month_dir)
-
-
-@pytest.mark.usefixtures("no_broadcasts")
-@pytest.mark.parametrize("name", USING_SCHEDULES + JOINING_LARGE_TABLES)
-def test_beyond_the_broadcast_budget(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", NEEDING_CARE_WITHOUT_ROWS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_a_job_equals_its_sql(comparisons, case):
+    comparisons[case].result()

@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -11,6 +12,7 @@ from daywright.loads.payments import PaymentLedger
 from daywright.plans.calendars import jobs as calendars
 from daywright.plans.catalog import plain_sql
 from daywright.plans.maintenance import jobs
+from daywright.sources.calendars import CALENDAR_SETTING, VERSION_SETTING
 from daywright.sources.inputs import SCHEMAS, read_table
 from daywright.sources.tables import FolderTable
 from tests.compare import assert_matches_sql, rows_of
@@ -36,12 +38,15 @@ def test_a_stopped_enrichment_publishes_every_payment_once(spark, awkward_dir, t
     assert_recovers(spark, jobs.payments_enrich_publish, awkward_dir, tmp_path, "payments")
 
 
-def test_enrichment_uses_a_given_calendar_only_in_the_named_version(spark, awkward_dir, tmp_path):
-    paths = {"target": f"{tmp_path}/enriched", "calendar": f"{tmp_path}/last-year"}
-    dw.write_calendar(dw.build_calendar(spark, "2099-01-01"), paths["calendar"], version="0.9")
+def test_enrichment_uses_a_given_calendar_only_in_the_named_version(
+    spark, setting, awkward_dir, tmp_path
+):
+    dw.write_calendar(dw.build_calendar(spark, "2099-01-01"), str(tmp_path), version="0.9")
+    setting(CALENDAR_SETTING, str(tmp_path))
     with pytest.raises(VersionMismatch):
-        jobs.payments_enrich_publish(spark, awkward_dir, **paths)
-    enriched = jobs.payments_enrich_publish(spark, awkward_dir, **paths, calendar_version="0.9")
+        jobs.payments_enrich_publish(spark, awkward_dir)
+    setting(VERSION_SETTING, "0.9")
+    enriched = jobs.payments_enrich_publish(spark, awkward_dir)
     assert set(rows_of(enriched.select(F.year("booked_CalendarDate")))) == {(2099,), (None,)}
 
 
@@ -105,6 +110,25 @@ def test_fixes_may_come_in_any_order_twice_and_after_a_stop(spark, cal, awkward_
     assert_matches_sql(ledger.read(), plain_sql(jobs.payment_fixes_merge), awkward_dir)
 
 
+def test_a_refreshed_ledger_equals_one_stored_under_the_new_calendar(
+    spark, cal, awkward_dir, tmp_path
+):
+    shorter = dw.build_calendar(spark, end="2098-12-31", schedule=dw.US_BANK_WITHOUT_JULY_4)
+    outdated = PaymentLedger(spark, str(tmp_path), shorter)
+    outdated.store(read_table(spark, awkward_dir, "payments"))
+    outdated.merge(read_table(spark, awkward_dir, "payment_fixes"))
+    ledger, before = PaymentLedger(spark, str(tmp_path), cal), outdated.read()
+    with stopped_before_publishing():
+        ledger.refresh_calendar()
+
+    changed, after = ledger.refresh_calendar(), ledger.read()
+    assert_matches_sql(after, plain_sql(jobs.payment_fixes_merge), awkward_dir)
+    assert rows_of(changed.select(after.columns)) == rows_of(after.exceptAll(before)) != []
+    rewritten = {path.split("/")[-2] for path in set(after.inputFiles()) - set(before.inputFiles())}
+    assert all(re.fullmatch(r"YYYYMM=(\d+07|2099\d+|\D+)", month) for month in rewritten)
+    assert ledger.refresh_calendar().isEmpty()
+
+
 def test_a_refresh_counts_each_load_once_and_spares_other_months(spark, cal, awkward_dir, tmp_path):
     payments = read_table(spark, awkward_dir, "payments")
     early = F.col("received_at") < F.expr("TIMESTAMP_NTZ '2024-07-01'")

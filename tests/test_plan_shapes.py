@@ -7,6 +7,7 @@ import pytest
 
 from daywright.plans.catalog import all_jobs
 from daywright.plans.enrichment import jobs as enrichment
+from tests.compare import plan_of, shuffles
 
 JOBS = all_jobs()
 ENRICHMENTS = [name for name, job in JOBS.items() if job.__module__ == enrichment.__name__]
@@ -25,14 +26,6 @@ ON_DAILY_TOTALS = [
 MULTIPLYING_ROWS = ["attach_own_schedule", "business_days_by_mask", "date_spine", "holiday_dates"]
 
 
-def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def shuffles(plan: str) -> int:
-    return len(re.findall(r"(?<!Broadcast)(?<!Reused)Exchange ", plan))
-
-
 def test_the_calendar_needs_no_join_and_no_shuffle(cal):
     assert not re.search("Join|Exchange", plan_of(cal))
 

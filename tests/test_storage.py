@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daywright.errors import ConcurrentWrite, DaywrightError, TableNotFound
 from daywright.operators.updates import upsert
 from daywright.sources import tables
-from daywright.sources.tables import FolderTable
+from daywright.sources.tables import FolderTable, gathered
 from daywright.sources.workspace import new_run_folder
 from tests.compare import rows_of
 
@@ -91,6 +91,17 @@ def test_a_write_based_on_an_outdated_read_is_refused(spark, table, rows):
     assert rows_of(table.read()) == [(1, 1), (1, 2)]
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_partition_with_a_third_of_the_rows_is_written_by_several_tasks(spark, setting, adaptive):
+    setting("spark.sql.adaptive.enabled", adaptive)
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    setting("spark.sql.shuffle.partitions", "128")
+    month = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 60)
+    rows = gathered(spark.range(0, 90_000, numPartitions=16).withColumn("month", month), "month")
+    tasks = rows.withColumn("task", F.spark_partition_id()).toPandas().task
+    assert len(tasks) == 90_000 and tasks.value_counts().max() < 90_000 / 6
+
+
 def test_run_folders_lie_in_the_checkpoint_folder_of_the_session(spark):
     first, second = new_run_folder(spark, "job"), new_run_folder(spark, "job")
     assert first != second
