@@ -181,5 +181,6 @@ def roll_to_business_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = read_table(spark, data_dir, "payments").select("payment_id", "value_key")
     conventions = ["unadjusted", "following", "preceding", "modified_following"]
-    rolled = arithmetic.roll_to_business_day(rows, "value_key", reporting_calendar(spark), conventions)
+    cal = reporting_calendar(spark)
+    rolled = arithmetic.roll_to_business_day(rows, "value_key", cal, conventions)
     return rolled.withColumnRenamed("unadjusted_on", "value_on").drop("value_key")

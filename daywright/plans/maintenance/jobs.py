@@ -22,8 +22,8 @@ def payment_feed_load(spark: SparkSession, data_dir: str, target: str | None = N
     ``repeat``. The target holds the tables ``loaded`` and ``quarantine``, which must add up to the
     input. A rerun replaces them.
     """
-    lines = read_table(spark, data_dir, "payment_feed")
-    load = load_payment_feed(lines, reporting_calendar(spark), target or new_run_folder(spark, "feed"))
+    lines, cal = read_table(spark, data_dir, "payment_feed"), reporting_calendar(spark)
+    load = load_payment_feed(lines, cal, target or new_run_folder(spark, "feed"))
     details = ["feed_ref", "CalendarDate", "amount_cents", "YYYYMM", "BD", "HolidayName"]
     loaded = load.loaded.select("line_id", F.lit("ok").alias("status"), *details)
     return loaded.unionByName(load.quarantine.select("line_id", "status"), allowMissingColumns=True)
@@ -50,7 +50,8 @@ def payment_fixes_merge(spark: SparkSession, data_dir: str, target: str | None =
     One row per standing payment, as read back. The fix that was issued last wins, in whatever order
     fixes arrive, and only the months that payments leave or enter are rewritten.
     """
-    ledger = PaymentLedger(spark, target or new_run_folder(spark, "ledger"), reporting_calendar(spark))
+    target = target or new_run_folder(spark, "ledger")
+    ledger = PaymentLedger(spark, target, reporting_calendar(spark))
     if not ledger.exists():
         ledger.store(read_table(spark, data_dir, "payments"))
     ledger.merge(read_table(spark, data_dir, "payment_fixes"))
@@ -65,7 +66,8 @@ def monthly_report_refresh(
     One row per booking month, as read back. Late payments change months that were already reported,
     and ``refresh_state`` tells which. A load that was applied before is skipped.
     """
-    report = MonthlyReport(spark, target or new_run_folder(spark, "report"), reporting_calendar(spark))
+    target = target or new_run_folder(spark, "report")
+    report = MonthlyReport(spark, target, reporting_calendar(spark))
     payments = read_table(spark, data_dir, "payments")
     early = day_of("received_at") < date_literal(SECOND_LOAD_FROM)
     report.apply(f"received before {SECOND_LOAD_FROM}", payments.where(early))

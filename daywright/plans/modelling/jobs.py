@@ -65,8 +65,8 @@ def account_timing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per account with the shares of its payments by kind of day, and its k-means cluster.
     """
-    shares = timing.timing_shares(read_table(spark, data_dir, "payments"), reporting_calendar(spark))
-    return timing.cluster_accounts(shares)
+    payments, cal = read_table(spark, data_dir, "payments"), reporting_calendar(spark)
+    return timing.cluster_accounts(timing.timing_shares(payments, cal))
 
 
 def seasonally_adjusted_volume(
