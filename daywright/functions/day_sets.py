@@ -67,5 +67,6 @@ def last(days: Column) -> Column:
 
 def nth(days: Column, n: Column) -> Column:
     """Member number ``n`` from 1, or null if the set has no such member."""
-    short_of_it = F.filter(F.sequence(F.lit(1), F.lit(30)), lambda day: size_through(days, day) < n)
-    return F.when(n.between(1, size(days)), F.array_size(short_of_it) + 1)
+    digits = F.reverse(F.bin(days))
+    before = F.call_function("substring_index", digits, F.lit("1"), n.try_cast("int"))
+    return F.when(n.between(1, size(days)), F.length(before) + 1)

@@ -1,10 +1,18 @@
-"""Local clock time for time zones that come from data."""
+"""Local clock time for time zones that come from data.
+
+A clock is a number of seconds since it showed 1970-01-01 00:00, with 86,400 to every day.
+"""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from daywright.functions.columns import constant
 
+_DAY_SECONDS = 24 * 60 * 60
+
 # IANA names that Java does not list, with the zones that they link to.
 _UNLISTED_ZONES = {
     "EST": "America/Panama",
@@ -17,7 +25,7 @@ _UNLISTED_ZONES = {
 
 
 def iana_zone(spark: SparkSession, name: Column) -> Column:
-    """``name`` in a form that :func:`local_time` accepts, or null if it is no IANA zone.
+    """``name`` in a form that :func:`local_clock` accepts, or null if it is no IANA zone.
 
     Spark fails the whole job on one unknown zone, so names are first checked against the zone
     database of the JVM that will do the conversion. Bare offsets such as ``+01:00`` are no zones.
@@ -28,11 +36,30 @@ def iana_zone(spark: SparkSession, name: Column) -> Column:
     return F.try_element_at(constant(zones, "map<string, string>"), name)
 
 
-def local_time(utc: Column, zone: Column) -> Column:
-    """What the clocks in ``zone`` show at ``utc``, a ``timestamp_ntz`` that holds UTC."""
-    return F.convert_timezone(F.lit("UTC"), zone, utc)
+def instant(utc: Column) -> Column:
+    """A ``timestamp_ntz`` that holds UTC as a zoned timestamp, without fractions of a second.
+
+    A cast would read it in the zone of the session.
+    """
+    since_year_1 = (utc - F.expr("TIMESTAMP_NTZ '0001-01-01'")).cast("bigint")
+    return F.timestamp_seconds(since_year_1 - (date(1970, 1, 1) - date.min).days * _DAY_SECONDS)
+
+
+def local_clock(moment: Column, zone: Column, common_zones: Sequence[str] = ()) -> Column:
+    """What the clocks in ``zone`` show at the zoned timestamp ``moment``.
+
+    Spark parses the name of a zone again for every row unless it is a constant. Rows in one of
+    ``common_zones`` therefore get the same result several times faster.
+    """
+    known = (F.when(zone == name, F.from_utc_timestamp(moment, name)) for name in common_zones)
+    return F.unix_seconds(F.coalesce(*known, F.from_utc_timestamp(moment, zone)))
+
+
+def day_of_clock(clock: Column) -> Column:
+    """The local date."""
+    return F.date_from_unix_date(F.floor(clock / _DAY_SECONDS).cast("int"))
 
 
 def second_of_day(clock: Column) -> Column:
-    """Whole seconds since midnight."""
-    return F.hour(clock) * 3600 + F.minute(clock) * 60 + F.second(clock)
+    """Whole seconds since local midnight."""
+    return F.pmod(clock, _DAY_SECONDS)

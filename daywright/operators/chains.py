@@ -11,12 +11,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daywright.operators.skew import fits_broadcast, lookup_join, measure
+from daywright.operators.skew import fits_broadcast, lookup_join
 from daywright.sources.workspace import materialize, new_run_folder
 
 # A stretch: the task above it, its top task, its links, the sum of its durations, when it would
 # finish if nothing above held it up, and whether nothing that waits lies above it.
 _STRETCH = ("above", "top", "depth", "work", "finish", "complete")
+_STRETCH_BYTES = 8 * (len(_STRETCH) + 2)
 
 # While the summaries fit a broadcast, further hops reuse it and cost almost nothing.
 _HOPS_PER_BROADCAST = 7
@@ -56,17 +57,30 @@ def _extended() -> list[Column]:
     return [F.when(found, joined[name]).otherwise(alone[name]).alias(name) for name in _STRETCH]
 
 
-def _complete_stretches(pending: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Extend stretches. Returns the complete ones, and those that a cycle keeps incomplete."""
-    size_bytes = measure(pending).bytes
-    hops = _HOPS_PER_BROADCAST if fits_broadcast(pending.sparkSession, size_bytes) else 1
-    extended, is_complete = _extended(), F.col("complete")
+def _extend(stretches: DataFrame, rows: int, others: DataFrame, most_hops: int = 1) -> DataFrame:
+    """Extend each of the ``rows`` stretches by the one above it among ``others``.
+
+    Few stretches need just as few of the others, however many those are. They are then picked out
+    without a shuffle, and broadcast for up to ``most_hops`` hops.
+    """
+    uppers, extended, size_bytes = _as_upper(others), _extended(), rows * _STRETCH_BYTES
+    hops = 1
+    if fits_broadcast(stretches.sparkSession, size_bytes):
+        uppers = uppers.join(F.broadcast(stretches.select("above")), "above", "left_semi")
+        hops = most_hops
+    for _ in range(hops):
+        stretches = lookup_join(stretches, uppers, ["above"], size_bytes).select("task", *extended)
+    return stretches
+
+
+def _complete_stretches(pending: DataFrame, left: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Extend the ``left`` stretches. Returns the complete ones, and those that a cycle holds up."""
+    is_complete = F.col("complete")
     completed: list[DataFrame] = []
     for number in count():
-        uppers = _as_upper(reduce(DataFrame.unionByName, completed, pending))
-        for _ in range(hops):
-            pending = lookup_join(pending, uppers, ["above"], size_bytes).select("task", *extended)
-        stretches = materialize(pending, f"{folder}/pass-{number}")
+        known = reduce(DataFrame.unionByName, completed, pending)
+        extended = _extend(pending, left, known, _HOPS_PER_BROADCAST)
+        stretches = materialize(extended, f"{folder}/pass-{number}")
         completed.append(stretches.where(is_complete))
         pending = stretches.where(~is_complete)
         finished, left = stretches.agg(F.count_if(is_complete), F.count_if(~is_complete)).first()
@@ -89,8 +103,9 @@ def resolve_chains(tasks: DataFrame) -> DataFrame:
     stretches = materialize(_single_stretches(tasks), f"{folder}/tasks")
     free, waiting = stretches.where(F.isnull("above")), stretches.where(F.isnotnull("above"))
     # Most tasks wait for nothing. They stay out of the passes and are joined once, at the end.
-    complete, circular = _complete_stretches(waiting, folder)
-    rooted = lookup_join(complete, _as_upper(free), ["above"]).select("task", *_extended())
+    rows = waiting.count()
+    complete, circular = _complete_stretches(waiting, rows, folder)
+    rooted = _extend(complete, rows, free)
     return (
         free.unionByName(rooted)
         .select("task", F.col("top").alias("root"), "depth", "finish")

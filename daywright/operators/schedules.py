@@ -24,6 +24,7 @@ _YEARS = LAST_DAY.year - FIRST_DAY.year + 1
 _MONTH_ROW_BYTES = 64
 _HOLIDAY_ENTRY_BYTES = 80
 _DAYS_PER_BLOCK = 32
+_COMMON_ZONES = 16
 _MINUTES_PER_DAY = 24 * 60
 
 
@@ -56,7 +57,7 @@ class AccountSchedules:
         values = {prefix + name: F.col(name) for name in columns}
         require_new_columns(df, values)
         if "zone_name" in columns:
-            values[prefix + "zone_name"] = zones.iana_zone(df.sparkSession, F.col("zone_name"))
+            values[prefix + "zone_name"] = self._zone
         schedules = self._schedules.select(
             F.col("schedule_id").alias("_schedule"),
             *(value.alias(name) for name, value in values.items()),
@@ -122,6 +123,26 @@ class AccountSchedules:
             .select(*df.columns, F.when(stays, dates.day_of(date_col)).otherwise(moved).alias(out))
         )
 
+    def with_local_clock(self, df: DataFrame, utc_col: str, out: str) -> DataFrame:
+        """Add the clock in an attached ``zone_name``, unless the stored day is out of range.
+
+        See :mod:`daywright.functions.zones` for how to read it.
+        """
+        require_new_columns(df, [out])
+        moment = F.when(dates.in_range(dates.day_of(utc_col)), zones.instant(F.col(utc_col)))
+        clock = zones.local_clock(F.col(out), F.col("zone_name"), self._common_zones)
+        return df.withColumn(out, moment).withColumn(out, clock)
+
+    @cached_property
+    def _zone(self) -> Column:
+        return zones.iana_zone(self._schedules.sparkSession, F.col("zone_name"))
+
+    @cached_property
+    def _common_zones(self) -> list[str]:
+        """The zones that most schedules use. They affect speed only, never a result."""
+        counts = self._schedules.groupBy(self._zone.alias("zone")).count().dropna()
+        return [row.zone for row in counts.orderBy(F.desc("count"), "zone").take(_COMMON_ZONES)]
+
     def _months_by_block(self) -> DataFrame:
         """For each mask and block of business-day numbers, the few ``_months`` that hold them."""
         earlier, days = F.col("earlier_days"), day_sets.size(F.col("open_days"))
@@ -159,12 +180,6 @@ class AccountSchedules:
         return joined.select(*df.columns, *columns)
 
 
-def _local_clock(utc_col: str) -> Column:
-    """Clock time in the attached zone, if the stored day lies in the standard range."""
-    utc = F.col(utc_col)
-    return zones.local_time(F.when(dates.in_range(dates.day_of(utc)), utc), F.col("zone_name"))
-
-
 def with_local_business_date(
     df: DataFrame, utc_col: str, schedules: AccountSchedules, account_col: str = "account_id"
 ) -> DataFrame:
@@ -175,10 +190,10 @@ def with_local_business_date(
     require_new_columns(df, ["local_on"])
     needed = ["day_mask", "zone_name", "close_minute"]
     clock, closing = F.col("_clock"), F.col("close_minute").cast("bigint") * 60
-    local_day = dates.day_of(clock)
+    local_day = zones.day_of_clock(clock)
     local = (
         schedules.attach(df, needed, account_col)
-        .withColumn("_clock", _local_clock(utc_col))
+        .transform(schedules.with_local_clock, utc_col, "_clock")
         .withColumn("local_on", F.when(closing.isNotNull() & dates.in_range(local_day), local_day))
     )
     earliest = F.date_add("local_on", (zones.second_of_day(clock) >= closing).cast("int"))
@@ -223,27 +238,19 @@ def with_working_seconds(
     opens, closes = F.col("open_minute").cast("bigint"), F.col("close_minute").cast("bigint")
 
     def worked_until(role: str) -> Column:
-        position, second = F.col(f"{role}_position"), F.col(f"{role}_second")
+        position, second = F.col(f"{role}_position"), zones.second_of_day(F.col(role))
         today = F.least(F.greatest(second, opens * 60), closes * 60) - opens * 60
         is_open = position["through"] - position["before"]
         return position["before"] * (closes - opens) * 60 + is_open * today
 
-    def moment(role: str) -> Column:
-        return F.struct(F.col(f"{role}_day").alias("day"), F.col(f"{role}_second").alias("second"))
-
     rows = schedules.attach(
         df, ["day_mask", "zone_name", "open_minute", "close_minute"], account_col
     )
     for role, utc_col in (("_start", start_col), ("_end", end_col)):
-        clock = F.col(role)
-        rows = rows.withColumn(role, _local_clock(utc_col)).withColumns(
-            {f"{role}_day": dates.day_of(clock), f"{role}_second": zones.second_of_day(clock)}
-        )
-        rows = schedules.with_position(rows, f"{role}_day", f"{role}_position")
+        rows = schedules.with_local_clock(rows, utc_col, role)
+        rows = schedules.with_position(rows, zones.day_of_clock(F.col(role)), f"{role}_position")
 
     sensible = (opens >= 0) & (opens <= closes) & (closes <= _MINUTES_PER_DAY)
-    seconds = F.when(
-        sensible & (moment("_start") <= moment("_end")),
-        worked_until("_end") - worked_until("_start"),
-    )
+    in_order = F.col("_start") <= F.col("_end")
+    seconds = F.when(sensible & in_order, worked_until("_end") - worked_until("_start"))
     return rows.select(*df.columns, seconds.alias(out))

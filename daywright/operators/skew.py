@@ -71,12 +71,16 @@ def lookup_join(
     They are found in ``keys_from``, if that has the keys of ``facts`` and is cheaper to compute.
     The result has the key columns first, as with ``DataFrame.join``.
     """
+    spark = facts.sparkSession
     if size_bytes is None:
         size_bytes = measure(lookup).bytes
-    if fits_broadcast(facts.sparkSession, size_bytes):
+    if fits_broadcast(spark, size_bytes):
         return facts.join(F.broadcast(lookup), list(on), "left")
     keys = (facts if keys_from is None else keys_from).select(*on)
-    return _salted_join(facts, lookup, list(on), _most_frequent(keys))
+    # Hashing spares the facts a sort, but needs each task's part of the lookup in memory.
+    part_bytes = size_bytes // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if fits_broadcast(spark, part_bytes) else "merge"
+    return _salted_join(facts, lookup, list(on), _most_frequent(keys), strategy)
 
 
 def _most_frequent(keys: DataFrame) -> DataFrame:
@@ -91,7 +95,7 @@ def _most_frequent(keys: DataFrame) -> DataFrame:
 
 
 def _salted_join(
-    facts: DataFrame, lookup: DataFrame, on: list[str], hot_keys: DataFrame
+    facts: DataFrame, lookup: DataFrame, on: list[str], hot_keys: DataFrame, strategy: str
 ) -> DataFrame:
     """Serve ``hot_keys`` from a small broadcast and all other keys from a shuffle join.
 
@@ -116,7 +120,7 @@ def _salted_join(
     return (
         facts.join(F.broadcast(hot), on, "left")
         .withColumn("_salt", F.when(served, F.spark_partition_id()).otherwise(unsalted))
-        .join(packed.hint("merge"), salted_key, "left")
+        .join(packed.hint(strategy), salted_key, "left")
         .withColumn("_found", F.coalesce("_hot", "_found"))
         .select("*", "_found.*")
         .drop("_salt", "_sampled", "_hot", "_found")

@@ -11,6 +11,8 @@ _AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share the calendar's generated code, which the default cache is too small to keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream runs in a session of its own, which would otherwise compile all that code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _UNLESS_SET = {
     # Split a skewed join even where that costs the next step a shuffle.

@@ -1,7 +1,11 @@
 """Jobs over a stream of payments.
 
-A payment may be delivered again, or for the first time, any amount of time later. There is
-therefore no watermark, and the jobs that must count a payment once remember every id.
+A payment may be delivered again, or for the first time, any amount of time later. By default there
+is therefore no watermark, and the jobs that must count a payment once remember every id.
+
+Where files come in order of ``received_at``, that state can be bounded by setting
+``spark.daywright.maxDisorder`` to the most by which they may not, such as ``"2 days"``. A copy
+keeps the ``received_at`` of its first delivery, so any older row is then a copy and needs no state.
 """
 
 from collections.abc import Iterator
@@ -20,6 +24,8 @@ from daywright.operators.updates import upsert
 from daywright.reports.payments import booked_rows
 from daywright.streaming.sinks import StreamTarget
 
+DISORDER_SETTING = "spark.daywright.maxDisorder"
+
 _ROUTED = (
     "payment_id bigint, route string, release_on date, hold_reason string, amount_cents bigint"
 )
@@ -37,8 +43,16 @@ def first_deliveries(payments: DataFrame, *columns: str) -> DataFrame:
             _, firsts = np.unique(batch["payment_id"].to_numpy(), return_index=True)
             yield batch.take(firsts)
 
-    narrow = payments.select("payment_id", *columns)
-    return narrow.mapInArrow(without_copies, narrow.schema).dropDuplicates(["payment_id"])
+    disorder = payments.sparkSession.conf.get(DISORDER_SETTING, None)
+    arrival = [F.col("received_at").cast("timestamp").alias("_arrival")] if disorder else []
+    narrow = payments.select("payment_id", *columns, *arrival)
+    # The state store sorts keys by their bytes. As text, ids that are close stay close in it.
+    keyed = narrow.mapInArrow(without_copies, narrow.schema).withColumn("_key", F.hex("payment_id"))
+    if disorder:
+        unique = keyed.withWatermark("_arrival", disorder).dropDuplicatesWithinWatermark(["_key"])
+    else:
+        unique = keyed.dropDuplicates(["_key"])
+    return unique.select("payment_id", *columns)
 
 
 def start_routing(payments: DataFrame, cal: DataFrame, target: StreamTarget) -> StreamingQuery:

@@ -21,8 +21,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
-            # Lets the sessions of concurrent tests share their generated code.
-            "spark.sql.artifact.isolation.enabled": "false",
             # Far from UTC, and without a 2011-12-30: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Apia",
         },

@@ -1,7 +1,9 @@
 """The malformed text in these tests is made up for them."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
+import pytest
 from pyspark.sql import functions as F
 
 from daywright.functions import dates, day_sets, text, zones
@@ -68,12 +70,31 @@ def test_members_of_a_day_set_by_their_place(spark):
     assert_gives(spark, lambda n: day_sets.nth(days_1_3_31, n), expected, "int")
 
 
+def day_and_second(utc, zone, common_zones=()):
+    clock = zones.local_clock(zones.instant(utc), zone, common_zones)
+    return F.struct(zones.day_of_clock(clock), zones.second_of_day(clock))
+
+
+@pytest.mark.parametrize("common_zones", [[], ["Asia/Kathmandu", "America/New_York"]])
+def test_local_clocks_agree_with_python_around_changes_of_time(spark, common_zones):
+    def clock(utc):
+        return day_and_second(utc, F.lit("America/New_York"), common_zones)
+
+    expected = {}
+    for day in ("1900-01-01", "1969-12-31", "2011-12-30", "2024-03-10", "2024-11-03"):
+        for hours in range(30):
+            utc = datetime.fromisoformat(day) + timedelta(hours=hours, microseconds=-1)
+            local = utc.replace(tzinfo=UTC).astimezone(ZoneInfo("America/New_York"))
+            expected[utc] = (local.date(), local.hour * 3600 + local.minute * 60 + local.second)
+    assert_gives(spark, clock, expected, "timestamp_ntz")
+
+
 def test_only_iana_zones_have_a_local_time(spark):
     def clock(name):
         noon = F.expr("TIMESTAMP_NTZ '2024-07-01 12:00:00'")
-        return zones.local_time(noon, zones.iana_zone(spark, name))
+        return day_and_second(noon, zones.iana_zone(spark, name))
 
     hours = {"America/New_York": 8, "Etc/GMT+12": 0, "EST": 7, "ROC": 20, "UTC": 12}
-    known = {name: datetime(2024, 7, 1, hour) for name, hour in hours.items()}
-    unknown = dict.fromkeys([None, "", "utc", "PST", "+01:00", "Z", "SystemV/EST5", "Mars/Olympus"])
-    assert_gives(spark, clock, known | unknown)
+    known = {name: (date(2024, 7, 1), hour * 3600) for name, hour in hours.items()}
+    unknown = [None, "", "utc", "PST", "+01:00", "Z", "SystemV/EST5", "Mars/Olympus"]
+    assert_gives(spark, clock, known | dict.fromkeys(unknown, (None, None)))

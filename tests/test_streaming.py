@@ -1,6 +1,7 @@
 """Feed each stream in parts, stop it and replay a batch, and expect the result of one batch run."""
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -9,7 +10,7 @@ import daywright as dw
 from daywright.plans.catalog import plain_sql
 from daywright.plans.streams import jobs
 from daywright.sources.inputs import BATCH_BYTES_SETTING, read_stream, read_table
-from daywright.streaming import events
+from daywright.streaming import events, payments
 from daywright.streaming.sinks import StreamTarget
 from tests.awkward import write_table
 from tests.compare import assert_matches_sql, rows_of
@@ -61,6 +62,34 @@ def test_batches_stops_and_replays_do_not_matter(
     assert_matches_sql(job(spark, str(source), str(target)), plain_sql(job), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("start", "job", "keeps_undated"),
+    [
+        (payments.start_routing, jobs.stream_business_day_routing, True),
+        (payments.start_totals, jobs.stream_business_date_totals, False),
+    ],
+)
+def test_an_ordered_source_needs_no_state_to_drop_late_copies(
+    spark, cal, setting, awkward_rows, awkward_dir, tmp_path, start, job, keeps_undated
+):
+    setting(payments.DISORDER_SETTING, "2 days")
+    rows = awkward_rows["payments"]
+    target, forgotten = StreamTarget(spark, f"{tmp_path}/target"), 0
+    # Even ids arrive in January and odd ones in June. Then all of them are delivered again.
+    rows = [(*row[:4], datetime(2025, 1 + row[0] % 2 * 5, 1), *row[5:]) for row in rows]
+    for parity in (0, 1):
+        write_table(tmp_path, "payments", [r for r in rows if r[0] % 2 == parity], f"new-{parity}")
+        query = start(read_stream(spark, str(tmp_path), "payments"), cal, target)
+        query.awaitTermination()
+        states = (state for batch in query.recentProgress for state in batch.stateOperators)
+        forgotten += sum(state.numRowsRemoved for state in states)
+    seen = (r[0] for r in rows if keeps_undated or (r[3] and 1900 <= r[3].year <= 2099))
+    assert forgotten == len({payment_id for payment_id in seen if payment_id % 2 == 0})
+
+    write_table(tmp_path, "payments", rows, "copies")
+    assert_matches_sql(job(spark, str(tmp_path), target.folder), plain_sql(job), awkward_dir)
+
+
 def test_each_route_has_its_folder_and_the_session_stays_as_it_was(spark, awkward_dir, tmp_path):
     settings = spark.conf.getAll
     jobs.stream_business_day_routing(spark, awkward_dir, str(tmp_path))

@@ -8,9 +8,9 @@ from daywright import check_constraints, update_from
 from daywright.errors import ConstraintViolation
 from daywright.operators.chains import resolve_chains
 from daywright.operators.counting import count_distinct_ids, histogram, quantile
-from daywright.operators.skew import lookup_join, measure
+from daywright.operators.skew import BROADCAST_BYTES_SETTING, lookup_join, measure
 from daywright.operators.updates import latest_rows, upsert
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 
 @pytest.fixture
@@ -97,13 +97,16 @@ def test_measuring_counts_the_bytes_of_text(table):
 
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("hot_key", [7, -7, None], ids=["known", "unknown", "null"])
-def test_a_shuffled_lookup_spreads_a_key_with_a_third_of_the_rows(spark, setting, hot_key):
+@pytest.mark.parametrize("budget", [0, 200_000], ids=["sorted", "hashed"])
+def test_a_shuffled_lookup_spreads_a_key_with_a_third_of_the_rows(spark, setting, hot_key, budget):
+    setting(BROADCAST_BYTES_SETTING, str(budget))
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.shuffle.partitions", "16")
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("k")
     facts = spark.range(0, 90_000, numPartitions=64).select(key)
     lookup = spark.range(60_000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
     joined = lookup_join(facts, lookup, ["k"])
+    assert ("SortMergeJoin" in plan_of(joined)) == (budget == 0)
     assert rows_of(joined) == rows_of(facts.join(lookup, "k", "left"))
     tasks = Counter(joined.select("v", F.spark_partition_id()).toArrow().column(1).to_pylist())
     assert max(tasks.values()) < 90_000 / 8
@@ -125,8 +128,10 @@ def walked(tasks):
         yield task, path[-1], len(path) - 1, finish
 
 
-@pytest.mark.usefixtures("either_join")
-def test_chains_equal_a_walk_along_their_links(spark):
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("budget", [2**26, 12_000, 0], ids=["broadcast", "switching", "shuffle"])
+def test_chains_equal_a_walk_along_their_links(spark, setting, budget):
+    setting(BROADCAST_BYTES_SETTING, str(budget))
     chance = random.Random(0)
     links = {n: n - 1 for n in range(70)} | {n: 100 + (n + 1) % 16 for n in range(100, 116)}
     links |= {n: chance.choice([None, n, 0, chance.randrange(300)]) for n in range(116, 300)}
