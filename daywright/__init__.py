@@ -47,7 +47,12 @@ from daywright.operators.lookups import (
     with_holiday_flag,
     with_holiday_name,
 )
-from daywright.operators.schedules import AccountSchedules
+from daywright.operators.schedules import (
+    AccountSchedules,
+    with_joint_business_day,
+    with_local_business_date,
+    with_working_seconds,
+)
 from daywright.operators.spine import date_spine, expand_ranges
 from daywright.operators.updates import update_from
 from daywright.sql import register_sql
@@ -91,11 +96,14 @@ __all__ = [
     "with_date_parts",
     "with_holiday_flag",
     "with_holiday_name",
+    "with_joint_business_day",
     "with_leap_year_flag",
+    "with_local_business_date",
     "with_month_bounds",
     "with_quarter_bounds",
     "with_week_parts",
     "with_weekend_flag",
+    "with_working_seconds",
     "with_year_bounds",
     "write_calendar",
 ]

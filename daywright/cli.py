@@ -75,6 +75,11 @@ def _refresh_ledger(args: argparse.Namespace) -> None:
     print(f"refreshed {changed.count()} payments")
 
 
+def _paths(args: argparse.Namespace) -> None:
+    for path in FolderTable(get_session(), args.path).current_paths():
+        print(path)
+
+
 def _unused(args: argparse.Namespace) -> None:
     for path in FolderTable(get_session(), args.path).unused_paths():
         print(path)
@@ -163,6 +168,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--path", required=True, help="folder of the ledger")
     _add_calendar_source(refresh)
 
+    paths = command("paths", _paths, "list the Parquet folders that hold a table's current rows")
+    paths.add_argument("--path", required=True, help="folder of the table")
+
     unused = command("unused", _unused, "list the paths that a table no longer uses")
     unused.add_argument("--path", required=True, help="folder of the table")
 

@@ -1,5 +1,6 @@
 """Load correspondents' payment feeds: text lines of the form ``reference|date|amount|note``."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from daywright.functions.columns import computed_once
 from daywright.operators.lookups import attach_calendar
 from daywright.sources.tables import FolderTable
 
+log = logging.getLogger(__name__)
+
 _FIELDS_PER_LINE = 4
 
 
@@ -72,8 +75,10 @@ def load_payment_feed(lines: DataFrame, cal: DataFrame, target: str) -> FeedLoad
     good = loaded.read()
 
     def reconcile(rejected: DataFrame) -> None:
-        if lost := lines.count() - good.select().union(rejected.select()).count():
+        accepted, refused = good.count(), rejected.count()
+        if lost := lines.count() - accepted - refused:
             raise ConstraintViolation("the feed load", {"lines not accounted for": lost})
+        log.info("loaded %d lines and quarantined %d", accepted, refused)
 
     others = parse_lines(lines.join(good, "line_id", "left_anti"))
     status = F.coalesce("fault", F.lit("repeat")).alias("status")

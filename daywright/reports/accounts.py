@@ -20,7 +20,6 @@ from daywright.operators.arithmetic import (
     with_periods,
 )
 from daywright.operators.lookups import is_business_day, look_up
-from daywright.operators.skew import lookup_join
 from daywright.reports.payments import booked_payments, daily_totals
 
 
@@ -45,8 +44,9 @@ def period_rollup(payments: DataFrame, accounts: DataFrame, cal: DataFrame) -> D
         level: F.count(F.when(F.trunc("month", level) > F.col("previous"), F.col("account_id")))
         for level in PERIOD_LEVELS
     }
+    # No account has more rows here than there are months, so one plain shuffle serves both steps.
     by_segment = (
-        lookup_join(monthly, accounts.select("account_id", "segment"), ["account_id"])
+        monthly.join(accounts.select("account_id", "segment"), "account_id", "left")
         .withColumn("previous", F.coalesce(previous, dates.date_literal(date.min)))
         .groupBy("month", "segment")
         .agg(*sums, *(count.alias(f"new_in_{level}") for level, count in newcomers.items()))

@@ -164,6 +164,14 @@ class FolderTable:
             merged = combine(self.read(touched), changes)
             return self.replace_partitions(merged, touched, properties)
 
+    def current_paths(self) -> list[str]:
+        """The folders of ordinary Parquet files that hold the rows, for tools other than Spark."""
+        if not self.exists():
+            raise TableNotFound(f"nothing has been published at {self}")
+        if not self._state.number:
+            return [str(self)]
+        return [f"{self}/_data/{name}" for name in self._state.folders]
+
     def unused_paths(self) -> list[str]:
         """What the newest state does not use, for a retention job to deal with.
 

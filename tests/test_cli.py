@@ -20,7 +20,7 @@ def test_installing_twice_is_refused(command, tmp_path):
     assert status == 1 and "already installed" in message
 
 
-def test_building_upgrading_and_describing(command, awkward_dir, tmp_path):
+def test_building_upgrading_and_describing(spark, command, awkward_dir, tmp_path):
     year = ["--path", tmp_path, "--start", "2024-01-01", "--end", "2024-12-31"]
     assert command("build", *year, "--mask", 3)[0] == 0
     rules = f"{awkward_dir}/holiday_rules.parquet"
@@ -29,6 +29,8 @@ def test_building_upgrading_and_describing(command, awkward_dir, tmp_path):
     status, listing = command("describe", "--path", tmp_path)
     assert listing.startswith("version 2: ") and "HolidayName" in listing
     assert len(command("unused", "--path", tmp_path)[1].splitlines()) == 1
+    (current,) = command("paths", "--path", tmp_path)[1].splitlines()
+    assert spark.read.parquet(current).where("YYYYMMDD = 20240704").first().IsHoliday
 
 
 @pytest.mark.parametrize(
