@@ -51,36 +51,37 @@ def _extended() -> list[Column]:
         "depth": own["depth"] + 1 + upper["depth"],
         "work": own["work"] + upper["work"],
         "finish": later,
+        # Reading its own flag makes every hop need the same columns, so they share one broadcast.
+        "complete": own["complete"] | upper["complete"],
     }
     alone = own | {"complete": F.lit(True)}
     found = upper["top"].isNotNull()
     return [F.when(found, joined[name]).otherwise(alone[name]).alias(name) for name in _STRETCH]
 
 
-def _extend(stretches: DataFrame, rows: int, others: DataFrame, most_hops: int = 1) -> DataFrame:
-    """Extend each of the ``rows`` stretches by the one above it among ``others``.
-
-    Few stretches need just as few of the others, however many those are. They are then picked out
-    without a shuffle, and broadcast for up to ``most_hops`` hops.
-    """
-    uppers, extended, size_bytes = _as_upper(others), _extended(), rows * _STRETCH_BYTES
-    hops = 1
-    if fits_broadcast(stretches.sparkSession, size_bytes):
-        uppers = uppers.join(F.broadcast(stretches.select("above")), "above", "left_semi")
-        hops = most_hops
-    for _ in range(hops):
+def _hop(stretches: DataFrame, uppers: DataFrame, upper_rows: int, times: int = 1) -> DataFrame:
+    """Extend stretches so many ``times`` from ``uppers``, which has at most ``upper_rows``."""
+    extended, size_bytes = _extended(), upper_rows * _STRETCH_BYTES
+    for _ in range(times):
         stretches = lookup_join(stretches, uppers, ["above"], size_bytes).select("task", *extended)
     return stretches
 
 
-def _complete_stretches(pending: DataFrame, left: int, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Extend the ``left`` stretches. Returns the complete ones, and those that a cycle holds up."""
-    is_complete = F.col("complete")
+def _complete_stretches(pending: DataFrame, rows: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Extend ``rows`` stretches. Returns the complete ones, and those that a cycle holds up."""
+    spark, is_complete, left = pending.sparkSession, F.col("complete"), rows
     completed: list[DataFrame] = []
     for number in count():
-        known = reduce(DataFrame.unionByName, completed, pending)
-        extended = _extend(pending, left, known, _HOPS_PER_BROADCAST)
-        stretches = materialize(extended, f"{folder}/pass-{number}")
+        uppers = _as_upper(reduce(DataFrame.unionByName, completed, pending))
+        if fits_broadcast(spark, rows * _STRETCH_BYTES):
+            extended = _hop(pending, uppers, rows, _HOPS_PER_BROADCAST)
+        elif fits_broadcast(spark, left * _STRETCH_BYTES):
+            # Every hop leads to a task that some pending one points at, so those are all it takes.
+            needed = uppers.join(F.broadcast(pending.select("above")), "above", "left_semi")
+            extended = _hop(pending, needed, left, _HOPS_PER_BROADCAST)
+        else:
+            extended = _hop(pending, uppers, rows)
+        stretches = materialize(extended, f"{folder}/pass-{number}", partition_by="complete")
         completed.append(stretches.where(is_complete))
         pending = stretches.where(~is_complete)
         finished, left = stretches.agg(F.count_if(is_complete), F.count_if(~is_complete)).first()
@@ -103,9 +104,9 @@ def resolve_chains(tasks: DataFrame) -> DataFrame:
     stretches = materialize(_single_stretches(tasks), f"{folder}/tasks")
     free, waiting = stretches.where(F.isnull("above")), stretches.where(F.isnotnull("above"))
     # Most tasks wait for nothing. They stay out of the passes and are joined once, at the end.
-    rows = waiting.count()
-    complete, circular = _complete_stretches(waiting, rows, folder)
-    rooted = _extend(complete, rows, free)
+    rows, waiting_rows = stretches.agg(F.count("*"), F.count("above")).first()
+    complete, circular = _complete_stretches(waiting, waiting_rows, folder)
+    rooted = _hop(complete, _as_upper(free), rows - waiting_rows)
     return (
         free.unionByName(rooted)
         .select("task", F.col("top").alias("root"), "depth", "finish")

@@ -27,9 +27,9 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{name}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Cut the lineage of ``df`` by writing it to the unused ``path`` and reading it back."""
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
