@@ -23,7 +23,7 @@ from daywright.sources.calendars import CALENDAR_SETTING, VERSION_SETTING, repor
 from daywright.sources.inputs import SCHEMAS
 from daywright.sources.tables import FolderTable
 
-_JOB_OPTIONS = ("target", "overwrite", "interval", "through", "year")
+_JOB_OPTIONS = ("target", "overwrite", "load", "interval", "through", "year")
 
 
 def _schedule(spark: SparkSession, args: argparse.Namespace) -> Schedule:
@@ -182,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--target", help="folder in which the job keeps its tables between runs")
     run.add_argument("--overwrite", action="store_const", const=True, help="replace the target")
+    run.add_argument("--load", help="name under which the input is applied, and only once")
     run.add_argument("--interval", help="keep a stream running with this pause, like '1 minute'")
     _add_calendar_source(run)
     run.add_argument("--through", type=date.fromisoformat, help="report date or planning horizon")

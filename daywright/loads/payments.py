@@ -62,12 +62,8 @@ class PaymentLedger:
         self._table = FolderTable(spark, path, partition_by="YYYYMM", gather=False)
         self._cal = cal
 
-    def exists(self) -> bool:
-        """Whether payments have been stored."""
-        return self._table.exists()
-
     def store(self, payments: DataFrame) -> None:
-        """Start the ledger afresh from ``payments``."""
+        """Add the ``payments`` that the ledger lacks. Those that it has keep their fixes."""
         unfixed = {
             "merge_state": F.lit("kept"),
             "cancelled": F.lit(False),
@@ -75,7 +71,9 @@ class PaymentLedger:
             "fix_id": F.lit(None).cast("bigint"),
         }
         rows = distinct_payments(with_booking_day(payments), *_RESTATED).withColumns(unfixed)
-        self._table.replace(gathered(self._with_calendar(rows), "YYYYMM"))
+        if self._table.exists():
+            rows = rows.join(self._table.read(), "payment_id", "left_anti")
+        self._table.append(gathered(self._with_calendar(rows), "YYYYMM"))
 
     def merge(self, fixes: DataFrame) -> None:
         """Apply each payment's latest fix, rewriting only the months that payments leave or enter.

@@ -45,33 +45,38 @@ def payments_enrich_publish(
 
 
 def payment_fixes_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge corrections, additions and cancellations into the ledger, starting it if need be.
+    """Add new payments to the ledger, and merge corrections, additions and cancellations into it.
 
     One row per standing payment, as read back. The fix that was issued last wins, in whatever order
     fixes arrive, and only the months that payments leave or enter are rewritten.
     """
     target = target or new_run_folder(spark, "ledger")
     ledger = PaymentLedger(spark, target, reporting_calendar(spark))
-    if not ledger.exists():
-        ledger.store(read_table(spark, data_dir, "payments"))
+    ledger.store(read_table(spark, data_dir, "payments"))
     ledger.merge(read_table(spark, data_dir, "payment_fixes"))
     return ledger.read()
 
 
 def monthly_report_refresh(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, load: str | None = None
 ) -> DataFrame:
-    """Store the monthly report for payments received before July 2024, then add the later ones.
+    """Keep the stored monthly report current, one load of payments at a time.
 
     One row per booking month, as read back. Late payments change months that were already reported,
     and ``refresh_state`` tells which. A load that was applied before is skipped.
+
+    ``load`` names the payments of ``data_dir`` as one load. Without it they are the history, which
+    came in two: those received before July 2024, and the rest.
     """
     target = target or new_run_folder(spark, "report")
     report = MonthlyReport(spark, target, reporting_calendar(spark))
     payments = read_table(spark, data_dir, "payments")
-    early = day_of("received_at") < date_literal(SECOND_LOAD_FROM)
-    report.apply(f"received before {SECOND_LOAD_FROM}", payments.where(early))
-    report.apply(f"received from {SECOND_LOAD_FROM}", payments.where(~early))
+    if load:
+        report.apply(load, payments)
+    else:
+        early = day_of("received_at") < date_literal(SECOND_LOAD_FROM)
+        report.apply(f"received before {SECOND_LOAD_FROM}", payments.where(early))
+        report.apply(f"received from {SECOND_LOAD_FROM}", payments.where(~early))
     return report.read()
 
 

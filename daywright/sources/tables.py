@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from daywright.errors import ConcurrentWrite, TableNotFound
+from daywright.errors import ConcurrentWrite, TableNotFound, TargetExists
 from daywright.sources.files import Folder
 from daywright.sources.workspace import cached
 
@@ -123,6 +123,7 @@ class FolderTable:
 
         A partition that has gathered many folders is rewritten into one along the way.
         """
+        self._require_own_state()
         counts = Counter(map(_partition_of, self._state.folders))
         crowded = [partition for partition, count in counts.items() if count >= _MOST_FOLDERS]
         if crowded:
@@ -141,6 +142,7 @@ class FolderTable:
 
         Returns all of those.
         """
+        self._require_own_state()
         written = self._stage(rows)
         replaced = {*partitions, *map(_partition_of, written)}
         kept = self._state.folders_outside(replaced)
@@ -186,6 +188,11 @@ class FolderTable:
         replaced = self._folder.names(_PLAIN_TABLE_PARTS) if newest.number else []
         return [f"{self}/{name}" for name in unused + replaced]
 
+    def _require_own_state(self) -> None:
+        """Refuse to change part of a table made elsewhere, whose other rows would then vanish."""
+        if not self._state.number and self.exists():
+            raise TargetExists(f"{self} holds files from elsewhere, which can only be replaced")
+
     def _latest(self) -> _Commit:
         if name := self._folder.last_name("_commits/*.json"):
             return _Commit(**json.loads(self._folder.read_text(f"_commits/{name}")))

@@ -14,7 +14,7 @@ from tests.compare import NO_BROADCASTS
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = get_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

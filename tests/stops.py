@@ -1,9 +1,11 @@
-"""Stop a job at the worst moment: after its rows are written and before they are published."""
+"""Stop jobs and their tasks at the worst moments."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from daywright.sources.files import Folder
 
@@ -22,3 +24,14 @@ def stopped_before_publishing(table_name: str = "") -> Iterator[None]:
         patch.setattr(Folder, "create_text", stop_or_create)
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+def lost_once(df: DataFrame) -> DataFrame:
+    """The same rows, but every task that reads them dies after the last one on its first try."""
+
+    def deliver_then_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost by the test")
+
+    return df.repartition(3).mapInArrow(deliver_then_die, df.schema)

@@ -1,5 +1,5 @@
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from daywright.plans.maintenance import jobs
 from daywright.sources.calendars import CALENDAR_SETTING, VERSION_SETTING
 from daywright.sources.inputs import SCHEMAS, read_table
 from daywright.sources.tables import FolderTable
+from tests.awkward import write_tables
 from tests.compare import assert_matches_sql, rows_of
-from tests.stops import stopped_before_publishing
+from tests.stops import lost_once, stopped_before_publishing
 
 
 def assert_recovers(spark, job, data_dir, target, stopped_at):
@@ -110,6 +111,24 @@ def test_fixes_may_come_in_any_order_twice_and_after_a_stop(spark, cal, awkward_
     assert_matches_sql(ledger.read(), plain_sql(jobs.payment_fixes_merge), awkward_dir)
 
 
+def test_payments_may_follow_their_fixes_while_tasks_are_lost(spark, cal, awkward_dir, tmp_path):
+    payments = lost_once(read_table(spark, awkward_dir, "payments"))
+    ledger = PaymentLedger(spark, str(tmp_path), cal)
+    ledger.store(payments.where("payment_id % 2 = 0"))
+    ledger.merge(lost_once(read_table(spark, awkward_dir, "payment_fixes")))
+    ledger.store(payments)
+    at_once = jobs.payment_fixes_merge(spark, awkward_dir)
+    assert rows_of(ledger.read().drop("merge_state")) == rows_of(at_once.drop("merge_state"))
+
+
+def test_named_loads_add_up_and_count_once(spark, tmp_path):
+    booked = datetime(2024, 7, 5)
+    for run, number in enumerate([1, 2, 3, 2]):
+        data_dir = write_tables(tmp_path / str(run), payments=[(number, 1, None, booked, booked)])
+        report = jobs.monthly_report_refresh(spark, data_dir, f"{tmp_path}/report", f"day {number}")
+    assert rows_of(report.select("YYYYMM", "payments", "added_payments")) == [(202407, 3, 1)]
+
+
 def test_a_refreshed_ledger_equals_one_stored_under_the_new_calendar(
     spark, cal, awkward_dir, tmp_path
 ):

@@ -3,12 +3,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from daywright.errors import ConcurrentWrite, DaywrightError, TableNotFound
+from daywright.errors import ConcurrentWrite, DaywrightError, TableNotFound, TargetExists
 from daywright.operators.updates import upsert
 from daywright.sources import tables
 from daywright.sources.tables import FolderTable, gathered
 from daywright.sources.workspace import new_run_folder
 from tests.compare import rows_of
+from tests.stops import lost_once
 
 
 @pytest.fixture
@@ -60,6 +61,21 @@ def test_a_replaced_plain_table_is_left_alone_and_listed_as_unused(spark, rows,
     assert rows_of(spark.read.parquet(*table.unused_paths())) == [(1, 1)]
 
 
+def test_a_plain_table_is_not_hidden_by_a_partial_change(spark, rows, tmp_path):
+    rows((1, 1)).write.parquet(f"{tmp_path}/old")
+    table = FolderTable(spark, f"{tmp_path}/old", partition_by="month")
+    for change in (table.append, table.replace_partitions):
+        with pytest.raises(TargetExists):
+            change(rows((2, 2)))
+    assert rows_of(table.read()) == [(1, 1)]
+
+
+def test_rows_of_a_lost_task_are_written_once(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path))
+    table.replace(lost_once(spark.range(50_000)))
+    assert rows_of(table.read()) == [(n,) for n in range(50_000)]
+
+
 def test_a_partition_can_be_emptied(table, rows):
     table.replace(rows((1, 1), (2, 2), (3, 3)))
     table.replace_partitions(rows((2, 1)), partitions=[1])
