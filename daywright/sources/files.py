@@ -49,11 +49,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, content: str) -> None:
-        """Make a text file appear whole or not at all. One that exists is never replaced."""
+        """Like :meth:`create_file`, for a text."""
+        self.create_file(name, content.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Make a small file appear whole or not at all. One that exists is never replaced."""
         draft, final = self._at(f"_draft-{uuid4().hex}"), self._at(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(content.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self._fs.mkdirs(final.getParent())
