@@ -1,0 +1,33 @@
+"""Make this package importable in the executors' Python workers."""
+
+import io
+import zipfile
+from pathlib import Path
+from weakref import WeakSet
+
+from pyspark.sql import SparkSession
+
+import daywright
+from daywright.sources.files import Folder
+from daywright.sources.workspace import new_run_folder
+
+_SERVED = WeakSet()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send the package's sources to the executors, once for each Spark context.
+
+    A package that was itself loaded from an archive has come through ``--py-files`` already.
+    """
+    context, home = spark.sparkContext, Path(daywright.__file__).parent
+    if context in _SERVED or not home.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in home.rglob("*.py"):
+            archive.write(source, source.relative_to(home.parent))
+    folder = Folder(spark, new_run_folder(spark, home.name))
+    name = f"{folder.path.rpartition('/')[2]}.zip"
+    folder.create_file(name, content.getvalue())
+    context.addPyFile(f"{folder.path}/{name}")
+    _SERVED.add(context)
