@@ -1,17 +1,25 @@
 """Ready-made jobs that apply each corpus operator to a whole table in ``data_dir``."""
 
+import os
 from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daywright.llm import warc
+from daywright.llm import neighbours, toxicity, warc
+from daywright.llm.decontamination import with_contamination
 from daywright.llm.language import fit_languages, with_language
 from daywright.llm.line_dedup import remove_common_lines
 from daywright.llm.mixing import plan_mix
+from daywright.llm.near_duplicates import near_duplicate_classes
 from daywright.llm.personal_data import RECOGNISERS, with_personal_data
+from daywright.llm.support.frames import checkpoint, look_up, save
+from daywright.llm.token_files import read_token_files, write_token_files
 from daywright.sources.workspace import new_run_folder
 
+TOKENIZER_NAME = "byte_bpe_50k.json"
+END_ID = 2
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The whole table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
@@ -45,6 +53,23 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the words and benchmark items that ten-word windows match in it.
+
+    ``items_sha256`` digests the ids of those items, sorted as strings and joined by commas.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "longest_match",
+    )
+
+
 def warc_archive(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Archive every page at ``target``, read the archive back, and describe each record.
 
@@ -88,6 +113,18 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its group under a similarity of 0.75 between five-word shingles."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 nearest among all others."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % 20 == 0)
+    return neighbours.search(neighbours.build_index(vectors), queries, k=20).neighbours
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus.
 
@@ -98,8 +135,49 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labels of two thirds of them.
+
+    ``held_out`` marks the other third. ``predicted`` is 1 from a score of 0.7, while ``flagged`` goes
+    by the ``threshold`` of the document's language. A document with several labels takes the highest.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = _in_fold(1, 3)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    known = save(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
+    model = toxicity.fit_toxicity(look_up(docs, known, "doc_id"))
+    scored = checkpoint(toxicity.with_toxicity(docs, model).drop("text"), "scores")
+    thresholds = toxicity.calibrate_thresholds(look_up(scored, known, "doc_id"))
+    return toxicity.flag_toxic(scored, thresholds).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "flagged",
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share, and digest what remains of each."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     cleaned = remove_common_lines(docs, min_docs=10)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def store_as_tokens(
+    docs: DataFrame, target: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write ``docs`` as token files at ``target``, and describe each document from those files.
+
+    The tokenizer defaults to the byte-level one in the folder that ``TOKENIZER_DIR`` names.
+    """
+    target = target or new_run_folder(docs.sparkSession, "tokens")
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    write_token_files(docs, target, tokenizer_file, END_ID)
+    return read_token_files(docs.sparkSession, target, with_ids=False)
+
+
+def token_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store every document as token ids at ``target``, and read back its place and checksum."""
+    return store_as_tokens(read_corpus_table(spark, data_dir, "documents"), target)
