@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module, resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -29,7 +30,7 @@ def plain_sql(job: Job) -> str | None:
 
     It is written to be obviously right instead of fast, and shares no logic with the job.
     """
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     if not statement.is_file():
         return None
     shared = resources.files(plans) / "shared_tables.sql"
