@@ -133,7 +133,9 @@ class LineIndex:
     def _merged(self, runs: list[Run]) -> DataFrame:
         if not runs:
             return self._spark.createDataFrame([], _RUN_SCHEMA)
-        entries = reduce(DataFrame.union, map(self._read, runs))
+        # Spark unites the runs bucket by bucket. For bare columnar scans, 4.1 plans as if it did
+        # but only concatenates them, which would split a line's count. A filter makes them rows.
+        entries = reduce(DataFrame.union, (self._read(run).where("n_docs > 0") for run in runs))
         return entries.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"))
 
     def _read(self, run: Run) -> DataFrame:
