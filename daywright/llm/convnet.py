@@ -17,10 +17,10 @@ _PADDING_ROW = _HALVES << _BUCKET_BITS
 _WINDOWS_AT_ONCE = 1 << 13
 
 _BATCH_TEXTS = 32
-_WORD_DROPOUT = 0.2
-_EMBEDDING_RATE, _DENSE_RATE = 0.1, 0.01
+_WORD_DROPOUT, _COLLISION_RATE = 0.1, 0.03
+_EMBEDDING_RATE, _DENSE_RATE = 0.3, 0.01
 # An association of fewer standard deviations than this is taken for chance.
-_CHANCE = 2.0
+_CHANCE = 3.0
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -93,7 +93,7 @@ class ConvNet:
         for step in range(1, steps + 1):
             batch = np.concatenate([self._random.choice(each, _BATCH_TEXTS // 2) for each in classes])
             rows, offsets = self._padded(texts.take(batch))
-            rows[self._random.random(len(rows), np.float32) < _WORD_DROPOUT] = _PADDING_ROW
+            self._disturb(rows)
             gradients, touched, by_embedding = self._gradients(rows, offsets, labels[batch])
             np.subtract.at(self.embeddings, touched, _EMBEDDING_RATE * by_embedding)
             self.embeddings[_PADDING_ROW] = 0
@@ -104,6 +104,14 @@ class ConvNet:
                 square += 0.001 * (gradient**2 - square)
                 values -= rate * mean / (np.sqrt(square) + 1e-8)
 
+    def _disturb(self, rows: np.ndarray) -> None:
+        """Drop some words, and give others a half of another word, as a hash collision would."""
+        count = int(_COLLISION_RATE * len(rows))
+        victims, donors = self._random.integers(len(rows), size=(2, count))
+        halves = self._random.integers(_HALVES, size=count)
+        rows[victims, halves] = rows[donors, halves]
+        rows[self._random.random(len(rows), np.float32) < _WORD_DROPOUT] = _PADDING_ROW
+
     def _padded(self, texts: Ragged) -> Ragged:
         """Table rows with enough padding before each text that no window sees two texts."""
         padding = self._widest

@@ -31,7 +31,7 @@ def fit_toxicity(
     labelled: DataFrame,
     texts_per_class: int = 2500,
     longest_example: int = 16_000,
-    steps: int = 600,
+    steps: int = 800,
     seed: int = 0,
 ) -> ConvNet:
     """Fit the classifier to rows of ``text`` and ``toxic``, which is 0 or 1.
