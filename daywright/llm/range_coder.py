@@ -19,10 +19,11 @@ from zlib import crc32
 import numpy as np
 
 from daywright.errors import DaywrightError
-from daywright.llm.support.arrays import Ragged, offsets_of, ranges
+from daywright.llm.support.arrays import Ragged, offsets_of, ranges, run_starts
 
 BLOCK_IDS = 4096
-LANES = 1024
+# Not a power of two, which would put the rows of a table on the same cache lines.
+LANES = 2000
 ID = np.dtype("<u4")
 WORD = np.dtype("<u4")
 
@@ -35,6 +36,7 @@ _LONGEST_BLOCK = 1 << 14
 _PAIR_CONTEXTS = 1 << 12
 _SLOWEST_RATE = 1 / 100
 _LEAST_WEIGHT = 0.002
+_STRIP = 16
 
 
 class DamagedData(DaywrightError):
@@ -57,9 +59,10 @@ class _Mixer:
 
     def __init__(self, steps: int, lanes: int, vocabulary: int):
         self.symbols = np.zeros((steps, lanes), np.uint16)
-        self.next_symbol = np.ones(lanes, np.uint16)
+        self._next_symbol = np.ones(lanes, np.uint16)
+        self._first_uncounted = np.ones(lanes, np.uint16)
         self._step = 0
-        self._lane, self._lanes = np.arange(lanes), np.intp(lanes)
+        self._lane, self._lanes = np.arange(lanes, dtype=np.int32), lanes
         self._counts = np.ones((steps + 2, lanes), np.uint16)
         self._below = np.zeros_like(self._counts)
         self._after_one = np.zeros(self._counts.size, np.uint16)
@@ -75,15 +78,21 @@ class _Mixer:
 
     def cells(self, symbols: np.ndarray) -> np.ndarray:
         """Where the tables keep each lane's symbol."""
-        return symbols * self._lanes + self._lane
+        cells = symbols.astype(np.int32)
+        cells *= self._lanes
+        cells += self._lane
+        return cells.astype(np.intp)
 
     def _recount(self) -> None:
         """Renew order 0, each time the block has doubled. Until then, a new symbol counts once."""
-        seen = int(self.next_symbol.max())
-        counts = np.bincount(self.cells(self.symbols[: self._step]).ravel(), None, seen * self._lanes)
-        self._counts[:seen] = np.maximum(counts, 1).reshape(seen, -1)
-        self._reach = min(seen + max(self._step, 1), len(self._counts))
-        np.cumsum(self._counts[: self._reach - 1], 0, np.uint16, self._below[1 : self._reach])
+        counts = self._counts.ravel()
+        for symbols in self.symbols[self._step // 2 : self._step]:
+            counts[self.cells(symbols)] += symbols < self._first_uncounted
+            self._first_uncounted += symbols == self._first_uncounted
+        self._reach = min(int(self._next_symbol.max()) + max(self._step, 1), len(self._counts))
+        for symbol in range(1, self._reach):
+            np.add(self._below[symbol - 1], self._counts[symbol - 1], out=self._below[symbol])
+        self._occurrences = self._below.take(self.cells(self._next_symbol)).astype(np.float32)
 
     def predict(self) -> None:
         """Settle what one unit of each expert's evidence is worth at this position."""
@@ -92,19 +101,19 @@ class _Mixer:
         by_one, by_two = self._after_one.take(self._one), self._after_two.take(self._two)
         self._guesses[0] = by_two + by_one * (by_two == 0)
         self._guesses[1] = by_one
-        self._occurrences = self._below.take(self.cells(self.next_symbol)).astype(np.float32)
         units = self._weights * self._budgets
         units[2] /= self._occurrences
         self._units = np.ceil(units, out=units)
 
     def observe(self, symbols: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Learn the ids that came, and return the start and width of their intervals."""
-        cells, new = self.cells(symbols), symbols == self.next_symbol
+        cells, new = self.cells(symbols), symbols == self._next_symbol
         before, at = self._evidence[:, 0], self._evidence[:, 1]
         before[:2], at[:2] = self._guesses < symbols, self._guesses == symbols
         before[2], at[2] = self._below.take(cells), self._counts.take(cells) - new
         before[3], at[3] = ids, new
         before[3] *= at[3]
+        self._occurrences += at[3]
         self._evidence *= self._units[:, None]
         interval = np.add.reduce(self._evidence)
 
@@ -116,7 +125,7 @@ class _Mixer:
         self._one = cells
         self._two = self.cells((self._latest * 2531 + symbols) & (_PAIR_CONTEXTS - 1))
         self.symbols[self._step] = self._latest = symbols
-        self.next_symbol += new
+        self._next_symbol += new
         self._step += 1
         return interval.astype(np.int32).astype(np.uint64)
 
@@ -144,7 +153,16 @@ class _SearchableMixer(_Mixer):
         return self._by_occurrence.take(self._lane_starts + occurrence), ids
 
 
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in strips that fit the cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for first in range(0, len(matrix), _STRIP):
+        result[:, first : first + _STRIP] = matrix[first : first + _STRIP].T
+    return result
+
+
 def _number_symbols(blocks: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Number the distinct ids of each block from 1, in order of appearance."""
     symbols = np.empty(blocks.shape, np.uint16)
     places = np.arange(blocks.shape[1], dtype=np.uint16)
     first_place = np.empty(vocabulary, np.uint16)
@@ -157,6 +175,15 @@ def _number_symbols(blocks: np.ndarray, vocabulary: int) -> np.ndarray:
     return symbols
 
 
+def _name_symbols(symbols: np.ndarray, ids_if_new: np.ndarray) -> np.ndarray:
+    """Give each symbol of each block the id that came with its first appearance."""
+    blocks = np.empty(symbols.shape, ID)
+    for lane, numbered in enumerate(symbols):
+        firsts = np.flatnonzero(run_starts(np.maximum.accumulate(numbered)))
+        blocks[lane] = ids_if_new[firsts, lane].take(numbered - 1, mode="clip")
+    return blocks
+
+
 def _encode_lanes(blocks: np.ndarray, vocabulary: int) -> Ragged:
     lanes, steps = blocks.shape
     model = _Mixer(steps, lanes, vocabulary)
@@ -164,8 +191,7 @@ def _encode_lanes(blocks: np.ndarray, vocabulary: int) -> Ragged:
     # A row per word that has left the coder. Carries gather in the upper halves until the end.
     words = np.zeros((steps + 3, lanes), np.uint64)
     flat, cursor = words.ravel(), np.arange(lanes)
-    symbols = np.ascontiguousarray(_number_symbols(blocks, vocabulary).T)
-    for step in zip(symbols, np.ascontiguousarray(blocks.T)):
+    for step in zip(_transposed(_number_symbols(blocks, vocabulary)), _transposed(blocks)):
         model.predict()
         start, size = model.observe(*step) * (size >> _TOTAL_BITS)
         low += start
@@ -188,12 +214,12 @@ def _decode_lanes(words: Ragged, steps: int, vocabulary: int) -> np.ndarray:
     first, second = words.values.take(ranges(words.offsets[:-1], np.full(lanes, 2))).reshape(-1, 2).T
     code, cursor = first.astype(np.uint64) << _WORD_BITS | second, words.offsets[:-1] + 2
     size = np.full(lanes, 2**64 - 1, np.uint64)
-    id_of = np.zeros((steps + 2) * lanes, np.float32)
-    for _ in range(steps):
+    ids_if_new = np.empty((steps, lanes), np.int32)
+    for step in range(steps):
         model.predict()
         unit = size >> _TOTAL_BITS
         symbols, ids = model.locate(((code // unit).astype(np.int32) & 0xFFFFFF).astype(np.float32))
-        id_of[model.cells(model.next_symbol)] = ids
+        ids_if_new[step] = ids
         start, size = model.observe(symbols, ids) * unit
         code -= start
         spent = (size < _WORD_LIMIT).nonzero()
@@ -201,7 +227,7 @@ def _decode_lanes(words: Ragged, steps: int, vocabulary: int) -> np.ndarray:
         code[spent] = code[spent] << _WORD_BITS | words.values.take(at, mode="clip")
         size[spent] <<= _WORD_BITS
         cursor[spent] = at + 1
-    return id_of.take(model.cells(model.symbols)).astype(np.int32).T.astype(ID, order="C")
+    return _name_symbols(_transposed(model.symbols), ids_if_new)
 
 
 def encode(ids: np.ndarray, vocabulary: int, block_ids: int = BLOCK_IDS) -> Coded:

@@ -8,12 +8,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from daywright.llm.support.arrays import Ragged, offsets_of
 from daywright.llm.support.words import SPACE, binary_array, utf8
 
 _MOST_REMEMBERED_BYTES = 12 << 20
-_TEXTS_PER_CALL = 4096
+_TEXTS_PER_CALL = 256
+_WORDS_PER_TEXT = 32
+# Options of a tokenizer under which a word's ids depend on more than its own bytes.
+_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+_TOKEN_OPTIONS = ("lstrip", "rstrip", "single_word")
 # The last byte but one of every white space character beyond ASCII.
 _IN_WIDE_SPACE = (0xC2, 0x9A, 0xA0, 0x80, 0x81)
 
@@ -49,7 +54,11 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.vocabulary = max(self._tokenizer.get_vocab().values()) + 1
+        tokens = self._tokenizer.get_vocab()
+        self.vocabulary = max(tokens.values()) + 1
+        # A byte-level token is spelled with one character for each of its bytes.
+        self._token_bytes = np.zeros(self.vocabulary, np.int64)
+        self._token_bytes[list(tokens.values())] = list(map(len, tokens))
         self._by_words = self._may_cut(json.loads(definition))
         self._forget()
 
@@ -67,13 +76,17 @@ class TextEncoder:
     def _may_cut(definition: dict) -> bool:
         splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
         contents = utf8(pa.array([f"a{token['content']}" for token in added], pa.string()))
+        model = definition["model"]
         return (
             not definition.get("normalizer")
-            and not definition["model"].get("dropout")
+            and "merges" in model
+            and not any(map(model.get, _MODEL_OPTIONS))
+            and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
-            and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+            and not any(token[option] for token in added for option in _TOKEN_OPTIONS)
+            and all(token["content"].isascii() for token in added)
             and len(piece_starts(contents)) == len(contents.offsets)
         )
 
@@ -88,6 +101,14 @@ class TextEncoder:
             lengths.extend(map(len, ids))
         return Ragged(np.concatenate(values), offsets_of(np.array(lengths, np.int64)))
 
+    def _ask_together(self, words: pa.Array) -> Ragged:
+        """Join words where they could be cut again, since the tokenizer has a high cost per text."""
+        data, offsets = utf8(words)
+        joined = np.isin(offsets, piece_starts(Ragged(data, offsets[[0, -1]])), kind="table")
+        joined[::_WORDS_PER_TEXT] = joined[-1] = False
+        ids = self._ask(binary_array(Ragged(data, offsets[~joined]))).values
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids = self._ask(self._words)
@@ -103,7 +124,7 @@ class TextEncoder:
         rows[new] = len(self._words) + np.arange(len(new))
 
         unfamiliar = words.take(new)
-        (values, offsets), learnt = self._ids, self._ask(unfamiliar)
+        (values, offsets), learnt = self._ids, self._ask_together(unfamiliar)
         self._words = pa.concat_arrays([self._words, unfamiliar])
         self._ids = Ragged(
             np.append(values, learnt.values), np.append(offsets[:-1], learnt.offsets + len(values))
