@@ -1,7 +1,8 @@
 """Seasonal adjustment of every account's monthly number of payments.
 
-This is a classical additive decomposition, written as windows over an account's months:
-``payments = trend + season + business_day_effect + remainder``.
+This is a classical decomposition, written as windows over an account's months. The season is a
+factor, so taking it out can never leave fewer than no payments. Its effect is reported in payments,
+and ``payments = trend + season + business_day_effect + remainder``.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,29 +13,27 @@ from daywright.operators.lookups import is_business_day, look_up
 from daywright.reports.payments import booked_payments
 
 _YEAR = 12
-_SERIES = ("account_id", "series_start")
+_SERIES = ("account_id", "placeholder")
+# Payments without a known date are booked on the first or the last day of the range.
+_PLACEHOLDER_DAYS = (dates.FIRST_DAY, dates.LAST_DAY)
 
 
 def _monthly_series(payments: DataFrame, cal: DataFrame) -> DataFrame:
-    """Payments per account and month, with 0 in quiet months.
+    """Payments per account and month from its first to its last, with 0 in all quiet months.
 
-    After more than two years of silence a new series starts. A payment with a placeholder date then
-    stands alone, instead of stretching the account's history over a century of zeros.
+    The two months with a placeholder day are no part of that history. Each is a series of its own.
     """
     month = F.col("month")
-    in_order = Window.partitionBy("account_id").orderBy(month)
-    previous, upcoming = F.lag(month).over(in_order), F.lead(month).over(in_order)
-    longest_step = 2 * _YEAR + 1
-    starts_series = previous.isNull() | (month - previous > longest_step)
-    quiet_months = F.when(upcoming - month <= longest_step, upcoming - month - 1).otherwise(0)
+    placeholders = (dates.month_number(dates.date_literal(day)) for day in _PLACEHOLDER_DAYS)
+    upcoming = F.lead(month).over(Window.partitionBy(*_SERIES).orderBy(month))
     booked = booked_payments(payments.where(F.isnotnull("account_id")), "account_id")
     counts = ("payments", "business_payments")
     return (
         look_up(booked, "booked_on", cal, is_open=is_business_day())
         .groupBy("account_id", dates.month_number(F.col("booked_on")).alias("month"))
         .agg(F.count("*").alias("payments"), F.count_if("is_open").alias("business_payments"))
-        .withColumns({"series_start": F.when(starts_series, month), "quiet": quiet_months})
-        .withColumn("series_start", F.max("series_start").over(in_order))
+        .withColumn("placeholder", F.when(month.isin(*placeholders), month))
+        .withColumn("quiet", F.zeroifnull(upcoming - month - 1))
         .withColumn("step", F.explode(F.sequence(F.lit(0), "quiet")))
         .select(
             *_SERIES,
@@ -60,25 +59,30 @@ def _with_trend(series: DataFrame) -> DataFrame:
     return series.withColumn("centred", centred).withColumn("trend", trend)
 
 
-def _with_season(series: DataFrame) -> DataFrame:
-    """The mean distance from the trend in each month of the year, shrunk by how noisy it is.
+def _with_factor(series: DataFrame) -> DataFrame:
+    """Each month of the year as a multiple of the trend, shrunk towards 1 by how noisy it is.
 
-    The shrinkage is 1 - 1/F of a one-way analysis of variance. A pattern no stronger than chance
-    gives no season, and neither does a series of less than two years.
+    The shrinkage is 1 - 1/F of a one-way analysis of variance, so a pattern no stronger than chance
+    gives no season. Only a month seen twice can tell the two apart, so trust grows with their
+    share.
     """
     whole = Window.partitionBy(*_SERIES)
     same_month = Window.partitionBy(*_SERIES, F.col("month") % _YEAR)
-    distance, typical, pattern = F.col("level") - F.col("trend"), F.col("typical"), F.col("pattern")
-    length = F.count("*").over(whole)
-    signal = F.sum(pattern**2).over(whole) / (_YEAR - 1)
-    noise = F.try_divide(F.sum((distance - typical) ** 2).over(whole), length - _YEAR)
-    trust = F.greatest(1 - F.try_divide(noise, signal), F.lit(0.0))
+    level, trend, ratio, years = map(F.col, ("level", "trend", "ratio", "years"))
+    to_trend = F.try_divide(F.sum(level).over(same_month), F.sum(trend).over(same_month))
+    mean_ratio = F.sum(ratio / years).over(whole) / F.sum(1 / years).over(whole)
+    pattern = F.coalesce(F.try_divide(ratio, mean_ratio), F.lit(1.0)) - 1
+
+    signal = F.sum((trend * F.col("pattern")) ** 2).over(whole) / (_YEAR - 1)
+    repeats = F.sum(1 - 1 / years).over(whole)
+    noise = F.try_divide(F.sum((level - trend * ratio) ** 2).over(whole), repeats)
+    seen_twice = F.least(repeats / _YEAR, F.lit(1.0))
+    trust = seen_twice * F.greatest(1 - F.try_divide(noise, signal), F.lit(0.0))
+    by_month = {"ratio": F.coalesce(to_trend, F.lit(1.0)), "years": F.count("*").over(same_month)}
     return (
-        series.withColumns(
-            {"typical": F.avg(distance).over(same_month), "years": F.count("*").over(same_month)}
-        )
-        .withColumn("pattern", typical - F.sum(typical / F.col("years")).over(whole) / _YEAR)
-        .withColumn("season", F.when(length >= 2 * _YEAR, pattern * trust).otherwise(0.0))
+        series.withColumns(by_month)
+        .withColumn("pattern", pattern)
+        .withColumn("factor", 1 + F.col("pattern") * trust)
     )
 
 
@@ -86,25 +90,28 @@ def seasonally_adjusted_volume(payments: DataFrame, cal: DataFrame) -> DataFrame
     """One row per account and month with the four parts of its payments, and their adjusted number.
 
     ``business_day_effect`` is what the month gains or loses by having more or fewer business days
-    than the average month of its year. ``adjusted_payments`` is free of that and of the season.
+    than the average month of its year. ``adjusted_payments`` is free of that and of the season. A
+    month with ``is_placeholder`` keeps its payments, but has no say in the account's other months.
     """
     month = dates.month_start(F.col("month"))
     firsts = cal.where(F.col("D") == 1)
     surplus = 1 - F.try_divide(F.avg("BDM").over(Window.partitionBy("Y")), "BDM")
-    effect, level, season = F.col("business_day_effect"), F.col("level"), F.col("season")
+    effect, level = F.col("business_day_effect"), F.col("level")
+    adjusted = F.when(level > 0, level / F.col("factor")).otherwise(0.0)
     levels = (
         look_up(_monthly_series(payments, cal), month, firsts, BDM="BDM", surplus=surplus)
         .withColumn("business_day_effect", F.col("business_payments") * F.zeroifnull("surplus"))
         .withColumn("level", F.col("payments") - effect)
     )
-    return _with_season(_with_trend(levels)).select(
+    return _with_factor(_with_trend(levels)).select(
         "account_id",
         dates.month_key(month).alias("YYYYMM"),
         "BDM",
         "payments",
         "trend",
-        season,
+        (level - adjusted).alias("season"),
         effect,
-        (level - F.col("trend") - season).alias("remainder"),
-        (level - season).alias("adjusted_payments"),
+        (adjusted - F.col("trend")).alias("remainder"),
+        adjusted.alias("adjusted_payments"),
+        F.isnotnull("placeholder").alias("is_placeholder"),
     )

@@ -172,6 +172,51 @@ def test_adjustment_removes_a_planted_season_and_the_length_of_months(spark, tmp
     assert steady.adjusted_payments.std() < 0.2
 
 
+@pytest.fixture(scope="module")
+def adjusted(spark, tmp_path_factory):
+    """Accounts 23 and 24 have that many months with a peak in June. Account 1 pauses for years."""
+    months = [date(2020 + n // 12, n % 12 + 1, 1) for n in range(24)]
+    saturdays = [month + (5 - month.weekday()) % 7 * DAY for month in months]
+    bookings = [
+        (length, day)
+        for length in (23, 24)
+        for day in saturdays[:length]
+        for _ in range(50 if day.month == 6 else 10)
+    ]
+    bookings += [(1, date(2020, 12, 5)), (1, date(2024, 1, 6))]
+    bookings += [(1, date(1900, 1, 1)), (1, date(2099, 12, 31))]
+    payments = [
+        (n, account, None, datetime.combine(day, time()), datetime(2025, 1, 1))
+        for n, (account, day) in enumerate(bookings)
+    ]
+    data_dir = write_tables(tmp_path_factory.mktemp("seasons"), payments=payments)
+    return jobs.seasonally_adjusted_volume(spark, data_dir).toPandas().sort_values("YYYYMM")
+
+
+def test_years_of_silence_stay_in_one_series(adjusted):
+    series = adjusted[(adjusted.account_id == 1) & ~adjusted.is_placeholder]
+    assert list(series.payments) == [1] + [0] * 36 + [1]
+
+
+def test_placeholder_months_stay_and_are_flagged(adjusted):
+    flagged = adjusted[adjusted.is_placeholder]
+    found = flagged[["YYYYMM", "payments", "season"]].values.tolist()
+    assert found == [[190001, 1, 0], [209912, 1, 0]]
+
+
+def test_23_months_give_nearly_the_season_of_24(adjusted):
+    june = adjusted[adjusted.YYYYMM == 202106].set_index("account_id").season
+    assert june[24] == pytest.approx(50 - 160 / 12)
+    assert june[23] == pytest.approx(june[24], rel=0.05)
+
+
+def test_no_adjusted_volume_is_negative(spark, sample_dir):
+    result = jobs.seasonally_adjusted_volume(spark, sample_dir).toPandas()
+    parts = result.trend + result.season + result.business_day_effect + result.remainder
+    assert (result.adjusted_payments >= 0).all() and np.allclose(parts, result.payments)
+    assert result.adjusted_payments.sum() == pytest.approx(result.payments.sum(), rel=0.03)
+
+
 def test_planted_rules_are_discovered_among_scattered_closures(spark, tmp_path):
     planted = [
         HolidayRule(1 << 28, 19, "Founders' Day", "fixed", m=6, dom=19),
