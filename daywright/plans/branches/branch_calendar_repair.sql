@@ -7,9 +7,8 @@ WITH fitting AS (
 weekends AS (
     SELECT branch_id, isodow(day) AS closed_weekday
     FROM current_days
-    WHERE isodow(day) > 5
     GROUP BY ALL
-    HAVING bool_and(weekend)
+    HAVING avg(weekend::INT) > 0.5
 ),
 missing AS (
     SELECT branch_id, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day

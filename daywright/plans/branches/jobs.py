@@ -70,7 +70,7 @@ def branch_mask_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_calendar_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each branch's calendar with its missing days filled from the mask that it follows.
+    """Each branch's calendar with its missing days filled by its own weekend and holidays.
 
     One row per branch and day from its first known day to its last. Without this, a missing day
     counts as closed and shifts the business-day numbers after it.

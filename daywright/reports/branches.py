@@ -107,25 +107,33 @@ def fit_branch_masks(delivered: DataFrame, book: RuleBook) -> DataFrame:
     )
 
 
+def _own_weekend() -> Column:
+    """Over a branch's days: for Monday to Sunday, whether it flags most of them as weekend."""
+    weekday, vote = F.weekday("CalendarDate"), F.when(F.col("IsWeekend"), 1).otherwise(-1)
+    votes = (F.sum(F.when(weekday == each, vote).otherwise(0)) for each in range(7))
+    return F.array(*(each.over(Window.partitionBy("branch_id")) > 0 for each in votes))
+
+
 def repair_branches(delivered: DataFrame, book: RuleBook) -> DataFrame:
     """Each branch's calendar without gaps, and with its business-day columns.
 
     A missing day would otherwise count as closed and shift every later ``BD`` of its month. It is
-    ``filled`` from the mask that the branch follows on its ``delivered`` days.
+    ``filled`` from what the branch does on its ``delivered`` days: the holiday rules that it keeps
+    without exception, and the weekdays, any of the seven, that it mostly flags as weekend.
     """
     day, is_delivered = F.col("CalendarDate"), F.col("step") == 0
     next_day = F.lead(day).over(Window.partitionBy("branch_id").orderBy(day))
     dense = (
         with_closing_bits(branches.current_days(delivered), book)
         .withColumn("gap", F.zeroifnull(F.datediff(next_day, day) - 1))
-        .withColumn("mask", fitted_mask())
+        .withColumns({"mask": fitted_mask(), "weekend": _own_weekend()})
         .withColumn("step", F.explode(F.sequence(F.lit(0), "gap")))
         .withColumn("CalendarDate", F.date_add(day, "step"))
         .drop("closing_bits")
     )
     closed_by = F.col("closing_bits").bitwiseAND(F.col("mask"))
     from_mask = {
-        "IsWeekend": has_bits(closed_by, WEEKEND_BITS),
+        "IsWeekend": F.col("weekend")[F.weekday(day)],
         "IsHoliday": has_bits(closed_by, ~WEEKEND_BITS),
         "HolidayName": book.first_name(closed_by),
     }
