@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from daywright.dimension.months import day_columns, month_rows
 from daywright.dimension.rules import BUILT_IN, RuleBook
 from daywright.functions import dates, day_sets, zones
-from daywright.functions.columns import ColumnOrName, as_column, div, require_new_columns
+from daywright.functions.columns import ColumnOrName, as_column, div, require_new_columns, total
 from daywright.functions.dates import FIRST_DAY, LAST_DAY
 from daywright.operators.arithmetic import moved_number
 from daywright.operators.masks import roll_under_mask
-from daywright.operators.skew import lookup_join, measure, spread
+from daywright.operators.skew import lookup_join, measure, replicated_join, row_bytes, spread
 
 _YEARS = LAST_DAY.year - FIRST_DAY.year + 1
 _MONTH_ROW_BYTES = 64
@@ -40,7 +40,8 @@ class AccountSchedules:
         self._accounts = accounts.select("account_id", "schedule_id")
         self._schedules = schedules.where(book.is_valid_mask(F.col("day_mask")))
         self._accounts_size = measure(self._accounts)
-        self._schedules_size = measure(self._schedules)
+        sizes = self._schedules.agg(total(row_bytes(self._schedules)), F.count_distinct("day_mask"))
+        self._schedules_bytes, self._masks = sizes.first()
 
     def attach(
         self,
@@ -64,7 +65,7 @@ class AccountSchedules:
         )
         accounts = self._accounts.toDF(account_col, "_schedule")
         named = lookup_join(df, accounts, [account_col], self._accounts_size.bytes, keys_from)
-        joined = lookup_join(named, schedules, ["_schedule"], self._schedules_size.bytes)
+        joined = replicated_join(named, schedules, ["_schedule"], self._schedules_bytes)
         return joined.select(*df.columns, *values)
 
     def with_calendar_columns(self, df: DataFrame, date_col: ColumnOrName) -> DataFrame:
@@ -113,12 +114,12 @@ class AccountSchedules:
             .withColumn("_block", div(number, _DAYS_PER_BLOCK))
         )
         # A month has fewer days than a block, so it appears in two blocks at most.
-        at_most = 2 * self._schedules_size.rows * _YEARS * 12 * _MONTH_ROW_BYTES
+        at_most = 2 * self._masks * _YEARS * 12 * _MONTH_ROW_BYTES
         dom = day_sets.nth(month["open_days"], number - month["earlier_days"])
         moved = F.date_add(month["FirstDayOfMonth"], dom - 1)
         stays = (days == 0) & F.isnotnull("_at.through")
         return (
-            lookup_join(numbered, self._months_by_block(), ["day_mask", "_block"], at_most)
+            replicated_join(numbered, self._months_by_block(), ["day_mask", "_block"], at_most)
             .withColumn("_month", F.get(F.filter("_months", holds_number), 0))
             .select(*df.columns, F.when(stays, dates.day_of(date_col)).otherwise(moved).alias(out))
         )
@@ -173,10 +174,10 @@ class AccountSchedules:
         if "holidays" in columns:
             names = (rule.holiday_name.encode() for rule in self.book.rules)
             year_bytes += sum(_HOLIDAY_ENTRY_BYTES + len(name) for name in names)
-        at_most = self._schedules_size.rows * _YEARS * year_bytes
+        at_most = self._masks * _YEARS * year_bytes
         months = self._months.select("day_mask", F.col("FirstDayOfMonth").alias("_month"), *columns)
         keyed = df.withColumn("_month", F.trunc(day, "month"))
-        joined = lookup_join(keyed, months, ["day_mask", "_month"], at_most)
+        joined = replicated_join(keyed, months, ["day_mask", "_month"], at_most)
         return joined.select(*df.columns, *columns)
 
 

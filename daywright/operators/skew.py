@@ -1,11 +1,12 @@
 """Joins and repartitioning that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -14,7 +15,10 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Once this many of the most frequent keys are salted, no other has much over 1/10,000 of the rows.
 _HOT_KEYS = 10_000
+# The row of the nth most frequent key may take 1/n of these bytes, so all take ten times as many.
+_HOTTEST_ROW_BYTES = DEFAULT_BROADCAST_BYTES // 10
 _SAMPLED_SHARE = 0.01
+_SHARE_OF_TASKS = 1 / 16
 _FIXED_WIDTH = (BooleanType, NumericType, DateType, TimestampType, TimestampNTZType)
 
 
@@ -57,6 +61,44 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+def _salts(spark: SparkSession) -> int:
+    return math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) * _SHARE_OF_TASKS)
+
+
+def gathered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Bring each partition's rows together for few files, but spread a very large partition.
+
+    Adaptive execution does so from the sizes that it sees. Stateful streams run without it, and
+    there every partition is salted over a fixed share of the tasks.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", partition_by)
+    return rows.repartition(partition_by, F.pmod(F.xxhash64(*rows.columns), _salts(spark)))
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that match a row of ``keys``. If those are few, ``rows`` are not shuffled."""
+    few = fits_broadcast(rows.sparkSession, measure(keys).bytes)
+    return rows.join(F.broadcast(keys) if few else keys.distinct(), keys.columns, "left_semi")
+
+
+def replicated_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], size_bytes: int
+) -> DataFrame:
+    """Like :func:`lookup_join`, for a ``lookup`` that stays far smaller than the facts.
+
+    Beyond the broadcast budget, every key is salted and the lookup is repeated for each salt. That
+    needs no look at the facts, so a chain of such joins still reads them once.
+    """
+    if fits_broadcast(facts.sparkSession, size_bytes):
+        return facts.join(F.broadcast(lookup), list(on), "left")
+    salts = _salts(facts.sparkSession)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -84,13 +126,15 @@ def lookup_join(
 
 
 def _most_frequent(keys: DataFrame) -> DataFrame:
-    """The keys that a sample holds most often, with their counts as ``_sampled``."""
+    """The keys that a sample holds most often, with their ``_rank`` from 1."""
+    order = [F.desc("_sampled"), *keys.columns]
     return (
         keys.sample(_SAMPLED_SHARE, seed=0)
         .groupBy(keys.columns)
         .agg(F.count("*").alias("_sampled"))
-        .orderBy(F.desc("_sampled"), *keys.columns)
+        .orderBy(*order)
         .limit(_HOT_KEYS)
+        .select(*keys.columns, F.row_number().over(Window.orderBy(*order)).alias("_rank"))
     )
 
 
@@ -108,20 +152,22 @@ def _salted_join(
     common = facts.select(*on).union(lookup.select(*on)).schema
     unsalted = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
     salted_key = [*on, "_salt"]
-    packed = lookup.select(*on, unsalted.alias("_salt"), F.struct(*values).alias("_found"))
+    found = [F.struct(*values).alias("_found"), row_bytes(lookup).alias("_bytes")]
+    packed = lookup.select(*on, unsalted.alias("_salt"), *found)
     hot = (
         hot_keys.withColumn("_salt", unsalted)
         .hint("shuffle_hash")
         .join(packed, salted_key, "left")
-        .select(*on, "_sampled", F.col("_found").alias("_hot"))
+        .where(F.zeroifnull("_bytes") * F.col("_rank") <= _HOTTEST_ROW_BYTES)
+        .select(*on, "_rank", F.col("_found").alias("_hot"))
     )
 
-    served = reduce(or_, map(F.isnull, on), F.isnotnull("_sampled"))
+    served = reduce(or_, map(F.isnull, on), F.isnotnull("_rank"))
     return (
         facts.join(F.broadcast(hot), on, "left")
         .withColumn("_salt", F.when(served, F.spark_partition_id()).otherwise(unsalted))
         .join(packed.hint(strategy), salted_key, "left")
         .withColumn("_found", F.coalesce("_hot", "_found"))
         .select("*", "_found.*")
-        .drop("_salt", "_sampled", "_hot", "_found")
+        .drop("_salt", "_rank", "_hot", "_found", "_bytes")
     )

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from daywright import check_constraints, update_from
 from daywright.errors import ConstraintViolation
+from daywright.operators import skew
 from daywright.operators.chains import resolve_chains
 from daywright.operators.counting import count_distinct_ids, histogram, quantile
-from daywright.operators.skew import BROADCAST_BYTES_SETTING, lookup_join, measure
+from daywright.operators.skew import BROADCAST_BYTES_SETTING, lookup_join, measure, replicated_join
 from daywright.operators.updates import latest_rows, upsert
 from tests.compare import plan_of, rows_of
 
@@ -112,6 +113,28 @@ def test_a_shuffled_lookup_spreads_a_key_with_a_third_of_the_rows(spark, setting
     assert max(tasks.values()) < 90_000 / 8
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_hot_row_too_wide_to_broadcast_goes_by_shuffle(spark, setting, monkeypatch, table):
+    monkeypatch.setattr(skew, "_HOTTEST_ROW_BYTES", 200)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    facts = spark.range(0, 4000, numPartitions=8).select((F.col("id") % 2).alias("k"))
+    joined = lookup_join(facts, table((0, "narrow"), (1, "wide" * 100)), ["k"])
+    placed = set(rows_of(joined.select(F.length("v"), F.spark_partition_id())))
+    tasks = Counter(width for width, _ in placed)
+    assert tasks.keys() == {6, 400} and tasks[6] > tasks[400] == 1
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_replicated_lookup_spreads_a_single_key(spark, setting, table):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.shuffle.partitions", "64")
+    joined = replicated_join(spark.range(999).withColumn("k", F.lit(1)), table((1, "a")), ["k"], 9)
+    tasks = Counter(rows_of(joined.select("v", F.spark_partition_id())))
+    assert tasks.total() == 999 and {value for value, _ in tasks} == {"a"}
+    # Two of the four salts hash to the same task.
+    assert len(tasks) == 3
+
+
 def walked(tasks):
     """Follow every chain link by link."""
     known = {task: rest for task, *rest in tasks}
