@@ -21,7 +21,6 @@ from daywright.plans.catalog import Job, all_jobs
 from daywright.session import get_session, using_settings
 from daywright.sources.calendars import CALENDAR_SETTING, VERSION_SETTING, reporting_calendar
 from daywright.sources.inputs import SCHEMAS
-from daywright.sources.tables import FolderTable
 
 _JOB_OPTIONS = ("target", "overwrite", "load", "interval", "through", "year")
 
@@ -75,16 +74,6 @@ def _refresh_ledger(args: argparse.Namespace) -> None:
     print(f"refreshed {changed.count()} payments")
 
 
-def _paths(args: argparse.Namespace) -> None:
-    for path in FolderTable(get_session(), args.path).current_paths():
-        print(path)
-
-
-def _unused(args: argparse.Namespace) -> None:
-    for path in FolderTable(get_session(), args.path).unused_paths():
-        print(path)
-
-
 def _job(name: str) -> Job:
     if job := all_jobs().get(name):
         return job
@@ -168,12 +157,6 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--path", required=True, help="folder of the ledger")
     _add_calendar_source(refresh)
 
-    paths = command("paths", _paths, "list the Parquet folders that hold a table's current rows")
-    paths.add_argument("--path", required=True, help="folder of the table")
-
-    unused = command("unused", _unused, "list the paths that a table no longer uses")
-    unused.add_argument("--path", required=True, help="folder of the table")
-
     jobs = command("jobs", _jobs, "list the ready-made jobs, or explain one of them")
     jobs.add_argument("job", nargs="?")
 

@@ -32,6 +32,7 @@ _SAME_ALL_MONTH = (
     "LastDayOfYear",
 )
 _DAILY = ("IsWeekend", "W", "D", "DW", "YYYYMMDD", "DayName")
+_YEARS_PER_TASK = 25
 
 
 def _business_bounds(keys: Sequence[str]) -> dict[str, Column]:
@@ -71,32 +72,41 @@ def build_calendar(
     start: DateLike = FIRST_DAY,
     end: DateLike = LAST_DAY,
     schedule: Schedule = US_BANK,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The 29-column dimension with one row per day from ``start`` through ``end``.
 
     ``BD``, ``BDM`` and all bounds refer to whole periods, even where the range cuts one. A period
-    without business days has null business bounds. The plan has no join and no shuffle.
+    without business days has null business bounds.
+
+    The years are dealt to ``tasks``, by default one for every 25, with no join and no shuffle. One
+    task suits a calendar that is built only to be broadcast, as its running counts then need none.
     """
     first, last = dates.as_date_range(start, end)
-    months = holidays_by_month(spark, schedule.rules, first.year, last.year)
+    tasks = tasks or (last.year - first.year) // _YEARS_PER_TASK + 1
+    months = holidays_by_month(spark, schedule.rules, first.year, last.year, tasks)
     months = apply_mask(months, F.lit(schedule.mask))
     months = months.withColumns(date_attributes(F.col("FirstDayOfMonth"), "Y"))
-    return _days(months, [], dates.date_literal(first), dates.date_literal(last))
+    days = _days(months, ["holiday_year"], dates.date_literal(first), dates.date_literal(last))
+    return days.drop("holiday_year")
 
 
 @lru_cache(maxsize=8)
 def bank_calendar(spark: SparkSession) -> DataFrame:
-    """The standard dimension: the US bank schedule from 1900 to 2099.
+    """The standard dimension: the US bank schedule from 1900 to 2099, laid out for lookups.
 
     Callers in one session share the lazy plan. No rows are cached.
     """
-    return build_calendar(spark)
+    return build_calendar(spark, tasks=1)
 
 
 def build_calendars(
-    requests: DataFrame, book: RuleBook = BUILT_IN, key: str = "request_id"
+    requests: DataFrame,
+    book: RuleBook = BUILT_IN,
+    key: str = "request_id",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """One dimension per row of ``requests``, all in one table with ``key`` in front.
+    """One dimension per row of ``requests``, in one table that starts with ``key`` and ``carried``.
 
     Each request has a unique ``key``, ``start_date``, ``end_date`` and ``day_mask``, and must be
     valid (see :mod:`daywright.dimension.requests`). The one shuffle moves a row per request and
@@ -105,8 +115,8 @@ def build_calendars(
     year = F.col("Y")
     years = F.sequence(F.year("start_date"), F.year("end_date")).cast("array<smallint>")
     by_year = requests.select(
-        key, "start_date", "end_date", "day_mask", F.explode(years).alias("Y")
+        key, *carried, "start_date", "end_date", "day_mask", F.explode(years).alias("Y")
     )
     january, december = (F.make_date(year, F.lit(month), F.lit(1)) for month in (1, 12))
     months = month_rows(spread(by_year, key, "Y"), january, december, book)
-    return _days(months, [key], F.col("start_date"), F.col("end_date"))
+    return _days(months, [key, *carried], F.col("start_date"), F.col("end_date"))

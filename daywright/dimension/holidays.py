@@ -75,6 +75,7 @@ def holidays_by_year(
     rules: Sequence[HolidayRule],
     first_year: int = FIRST_DAY.year,
     last_year: int = LAST_DAY.year,
+    tasks: int = 1,
 ) -> DataFrame:
     """One row per year ``Y`` with its ``holidays``, an array in the order of ``rules``.
 
@@ -90,9 +91,9 @@ def holidays_by_year(
     matches = F.transform(constant(searches, _RULE_LIST), dated)
     holidays = F.filter(matches, lambda match: match["CalendarDate"].isNotNull())
     return (
-        spark.range(first_year, last_year + 1, numPartitions=1)
-        .select(F.make_date(F.col("id").cast("int"), F.lit(1), F.lit(1)).alias("new_year"))
-        .select(F.year("new_year").alias("Y"), holidays.alias("holidays"))
+        spark.range(first_year, last_year + 1, numPartitions=tasks)
+        .withColumn("new_year", F.make_date(F.col("id").cast("int"), F.lit(1), F.lit(1)))
+        .select(F.col("id").alias("Y"), holidays.alias("holidays"))
     )
 
 
@@ -101,15 +102,21 @@ def holidays_by_month(
     rules: Sequence[HolidayRule],
     first_year: int = FIRST_DAY.year,
     last_year: int = LAST_DAY.year,
+    tasks: int = 1,
 ) -> DataFrame:
-    """One row per month, keyed by ``FirstDayOfMonth``, with the ``holidays`` that fall in it."""
-    month = F.col("M")
+    """One row per month, keyed by ``FirstDayOfMonth``, with the ``holidays`` that fall in it.
+
+    Each of the ``tasks`` makes whole years, and Spark knows that of the column ``holiday_year``.
+    """
+    month, year = F.col("M"), F.col("Y")
     in_month = F.filter("holidays", lambda holiday: F.month(holiday["CalendarDate"]) == month)
     return (
-        holidays_by_year(spark, rules, first_year, last_year)
+        holidays_by_year(spark, rules, first_year, last_year, tasks)
         .withColumn("M", F.explode(F.sequence(F.lit(1), F.lit(12))))
         .select(
-            F.make_date("Y", month, F.lit(1)).alias("FirstDayOfMonth"), in_month.alias("holidays")
+            year.alias("holiday_year"),
+            F.make_date(year.cast("int"), month, F.lit(1)).alias("FirstDayOfMonth"),
+            in_month.alias("holidays"),
         )
     )
 

@@ -46,7 +46,7 @@ def month_rows(df: DataFrame, first_day: Column, last_day: Column, book: RuleBoo
     Months outside the standard range give no rows.
     """
     numbers = F.sequence(dates.month_number(first_day), dates.month_number(last_day))
-    holidays = holidays_by_month(df.sparkSession, book.rules)
+    holidays = holidays_by_month(df.sparkSession, book.rules).drop("holiday_year")
     months = (
         df.withColumn("_month", F.explode(numbers))
         .withColumn("FirstDayOfMonth", dates.month_start(F.col("_month")))

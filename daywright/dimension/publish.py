@@ -14,12 +14,18 @@ from daywright.dimension import schema
 from daywright.dimension.build import build_calendar
 from daywright.dimension.rules import US_BANK_WITHOUT_JULY_4, Schedule
 from daywright.dimension.schema import CALENDAR_COLUMNS, CALENDAR_SCHEMA
-from daywright.errors import AlreadyInstalled, InstallFailed, TargetExists, VersionMismatch
+from daywright.errors import (
+    AlreadyInstalled,
+    ConstraintViolation,
+    InstallFailed,
+    TargetExists,
+    VersionMismatch,
+)
 from daywright.functions.columns import constant
-from daywright.operators.constraints import check_constraints, require_no_violations
 from daywright.operators.lookups import attach_calendar
 from daywright.operators.updates import upsert
 from daywright.sources.tables import Table, open_table
+from daywright.sources.workspace import materialize, new_run_folder
 
 log = logging.getLogger(__name__)
 
@@ -35,16 +41,20 @@ _LISTING = (
 
 def validate_calendar(cal: DataFrame) -> None:
     """Raise ``ConstraintViolation`` for a missing value, a repeated key or an overlong text."""
-    # One task holds a row per day with ease, and then the keys are counted without a shuffle.
-    report = check_constraints(
-        cal.coalesce(1), schema.REQUIRED_COLUMNS, schema.UNIQUE_COLUMNS, schema.MAX_LENGTHS
-    )
-    require_no_violations(report, "the calendar")
+    checks = {f"not_null {name}": F.count_if(F.isnull(name)) for name in schema.REQUIRED_COLUMNS}
+    for name, limit in schema.MAX_LENGTHS.items():
+        checks[f"max_length {name}"] = F.count_if(F.length(name) > limit)
+    for name in schema.UNIQUE_COLUMNS:
+        # A key has a value per day at most, so its set is small.
+        checks[f"unique {name}"] = F.count(name) - F.size(F.collect_set(name))
+    violations = zip(checks, cal.agg(*checks.values()).first())
+    if broken := {check: rows for check, rows in violations if rows}:
+        raise ConstraintViolation("the calendar", broken)
 
 
 def _publish(target: Table, cal: DataFrame, version: str, description: str) -> None:
     # A row per day stays small whatever the facts do, so the dimension is one file in date order.
-    rows = cal.coalesce(1).sortWithinPartitions("CalendarDate").to(CALENDAR_SCHEMA)
+    rows = cal.repartition(1).sortWithinPartitions("CalendarDate").to(CALENDAR_SCHEMA)
     target.replace(rows, {"version": version, "description": description}, validate_calendar)
     log.info("published calendar version %s at %s", version, target)
 
@@ -139,8 +149,10 @@ def upgrade_calendar(
     old = target.read()
     _require_version(target, from_version, to_version)
     description = target.properties()["description"]
-    _publish(target, upsert(old, cal, ["CalendarDate"]), to_version, description)
-    return calendar_changes(old, target.read())
+    changes = materialize(calendar_changes(old, cal), new_run_folder(cal.sparkSession, "changes"))
+    upgraded = upsert(old, changes.select(*CALENDAR_COLUMNS), ["CalendarDate"])
+    _publish(target, upgraded, to_version, description)
+    return changes
 
 
 def describe_calendar(

@@ -34,7 +34,3 @@ class VersionMismatch(DaywrightError):
 
 class InstallFailed(DaywrightError):
     """Building or writing the calendar failed. The cause is chained to this error."""
-
-
-class ConcurrentWrite(DaywrightError):
-    """Another writer changed the table first. Nothing was published, so the job can run again."""

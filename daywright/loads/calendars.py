@@ -2,24 +2,27 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daywright.dimension import branches
 from daywright.dimension.build import build_calendars
+from daywright.dimension.months import month_rows
 from daywright.dimension.requests import rejected_requests, valid_requests
 from daywright.dimension.rules import RuleBook
-from daywright.dimension.schema import BUSINESS_BOUNDS, REQUIRED_COLUMNS
+from daywright.dimension.schema import BUSINESS_BOUNDS, MAX_LENGTHS, REQUIRED_COLUMNS
 from daywright.errors import ConstraintViolation
 from daywright.functions import day_sets
+from daywright.operators.skew import spread
 from daywright.sources.tables import FolderTable
-from daywright.sources.workspace import cached
+from daywright.sources.workspace import cached, materialize, new_run_folder
 
 
 class RequestLoad(NamedTuple):
     """The stored tables of :func:`load_requested_calendars`."""
 
     calendars: DataFrame
+    held_back: DataFrame
     rejected: DataFrame
 
 
@@ -35,7 +38,7 @@ class BranchLoad(NamedTuple):
 def audit_requested_calendars(calendars: DataFrame, requests: DataFrame) -> None:
     """Raise unless every request has each of its days exactly once, with all required values.
 
-    Business bounds may be null here, since a requested mask may close a whole period.
+    Business bounds and names are not read again: they are checked before a calendar is built.
     """
     required = [name for name in REQUIRED_COLUMNS if name not in BUSINESS_BOUNDS]
     months = calendars.groupBy("request_id", F.trunc("CalendarDate", "month")).agg(
@@ -62,17 +65,43 @@ def audit_requested_calendars(calendars: DataFrame, requests: DataFrame) -> None
         raise ConstraintViolation("the table of requested calendars", broken)
 
 
+def _with_reason_to_hold(requests: DataFrame, book: RuleBook) -> DataFrame:
+    """Add the ``reason`` why a valid request's calendar would break a constraint, or null.
+
+    Both follow from month rows, so no day is built for this. A quarter or year can only lack its
+    business bounds if the months of the request in it do.
+    """
+    start, end = F.col("start_date"), F.col("end_date")
+
+    def overlong(holiday: Column) -> Column:
+        too_long = F.length(holiday["holiday_name"]) > MAX_LENGTHS["HolidayName"]
+        return too_long & holiday["CalendarDate"].between(start, end)
+
+    closed, misnamed = F.bool_or(F.col("open_days") == 0), F.bool_or(F.exists("holidays", overlong))
+    reason = F.when(closed, "month_never_open").when(misnamed, "name_too_long")
+    months = month_rows(spread(requests, "request_id"), start, end, book)
+    return months.groupBy(requests.columns).agg(reason.alias("reason"))
+
+
 def load_requested_calendars(requests: DataFrame, book: RuleBook, target: str) -> RequestLoad:
-    """Build valid requests into ``<target>/calendars``, and list the others in ``rejected``."""
-    calendars, rejected = (
-        FolderTable(requests.sparkSession, f"{target}/{name}") for name in RequestLoad._fields
-    )
-    valid = valid_requests(requests, book)
+    """Build the valid requests, and list the others in ``<target>/rejected`` with a reason.
+
+    Calendars that meet the dimension's constraints go to ``calendars``. The others go whole to
+    ``held_back``, with their ``reason`` on every row.
+    """
+    spark = requests.sparkSession
+    tables = [FolderTable(spark, f"{target}/{name}") for name in RequestLoad._fields]
+    calendars, held_back, rejected = tables
+    judged = _with_reason_to_hold(valid_requests(requests, book), book)
+    judged = materialize(judged, new_run_folder(spark, "requests"))
+    sound, faulty = judged.where(F.isnull("reason")), judged.where(F.isnotnull("reason"))
+
     rejected.replace(rejected_requests(requests, book))
+    held_back.replace(build_calendars(faulty, book, carried=["reason"]))
     calendars.replace(
-        build_calendars(valid, book), audit=lambda rows: audit_requested_calendars(rows, valid)
+        build_calendars(sound, book), audit=lambda rows: audit_requested_calendars(rows, sound)
     )
-    return RequestLoad(calendars.read(), rejected.read())
+    return RequestLoad(*(table.read() for table in tables))
 
 
 def load_branch_calendars(delivered: DataFrame, target: str) -> BranchLoad:

@@ -10,6 +10,7 @@ from daywright.errors import ConstraintViolation
 from daywright.functions import text
 from daywright.functions.columns import computed_once
 from daywright.operators.lookups import attach_calendar
+from daywright.operators.skew import gathered
 from daywright.sources.tables import FolderTable
 
 log = logging.getLogger(__name__)
@@ -71,7 +72,8 @@ def load_payment_feed(lines: DataFrame, cal: DataFrame, target: str) -> FeedLoad
             F.min_by("amount_cents", "line_id").alias("amount_cents"),
         )
     )
-    loaded.replace(attach_calendar(firsts, "CalendarDate", cal, ["YYYYMM", "BD", "HolidayName"]))
+    dated = attach_calendar(firsts, "CalendarDate", cal, ["YYYYMM", "BD", "HolidayName"])
+    loaded.replace(gathered(dated, "YYYYMM"))
     good = loaded.read()
 
     def reconcile(rejected: DataFrame) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daywright.functions.columns import total
+from daywright.loads.merging import merge_months
 from daywright.operators.lookups import attach_calendar, is_business_day
 from daywright.reports.payments import daily_totals
 from daywright.sources.tables import FolderTable
@@ -35,6 +36,7 @@ class MonthlyReport:
 
         A load may repeat its own payments, but not those of another load.
         """
+        self._table.recover()
         loads = self.applied_loads()
         if load_name in loads:
             log.info("load %s is already part of %s", load_name, self._table)
@@ -54,7 +56,7 @@ class MonthlyReport:
                 number.alias("last_load"),
             )
         )
-        self._table.merge(added, _add_up, {"loads": [*loads, load_name]})
+        merge_months(self._table, added, _add_up, {"loads": [*loads, load_name]})
         return True
 
     def read(self) -> DataFrame:

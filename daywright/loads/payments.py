@@ -1,18 +1,20 @@
 """Stored tables of payments that carry calendar columns, divided by booking month."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daywright.dimension.publish import FIRST_VERSION, read_calendar
+from daywright.loads.merging import months_among
 from daywright.operators.lookups import attach_calendar, look_up
-from daywright.operators.skew import fits_broadcast, measure
+from daywright.operators.skew import fits_broadcast, gathered, measure
 from daywright.operators.updates import latest_rows
 from daywright.reports.payments import distinct_payments, with_booking_day
-from daywright.sources.tables import FolderTable, gathered
-from daywright.sources.workspace import cached
+from daywright.sources.tables import FolderTable
+from daywright.sources.workspace import cached, materialize, new_run_folder
 
 _RESTATED = ("account_id", "booked_on", "settled_on", "amount_cents")
 _FROM_CALENDAR = ("YYYYMM", "BD", "IsHoliday")
+_STORED, _REMOVED, _CHANGED = range(3)
 
 
 def publish_enriched_payments(
@@ -35,7 +37,7 @@ def publish_enriched_payments(
     rows = gathered(look_up(rows, "booked_on", cal, month="YYYYMM"), "month").drop("month")
     for key, (prefix, columns) in roles.items():
         rows = attach_calendar(rows, key, cal, columns, prefix)
-    table = FolderTable(spark, path, partition_by="booked_YYYYMM", gather=False)
+    table = FolderTable(spark, path, partition_by="booked_YYYYMM")
     table.replace(rows.drop(*roles), {"calendar_version": calendar_version})
     return table.read()
 
@@ -46,8 +48,29 @@ def _ids(rows: DataFrame, few: bool) -> DataFrame:
     return F.broadcast(ids) if few else ids
 
 
-def _months_among(rows: DataFrame, *columns: str) -> set[int | None]:
-    return {month for (month,) in rows.select(F.explode(F.array(*columns))).distinct().collect()}
+def with_changes(stored: DataFrame, changes: DataFrame, few: bool) -> DataFrame:
+    """The ``stored`` rows after ``changes``, laid out for writing by month.
+
+    Each change is the new row of a payment, which leaves its ``old_month``. If there are ``few``,
+    their ids are broadcast and the stored rows stay where they are. Otherwise stored rows, removals
+    and new rows meet in one shuffle, by ranges of month and id so that a busy month is split.
+    """
+    changed = changes.drop("old_month")
+    if few:
+        unchanged = stored.join(_ids(changes, few), "payment_id", "left_anti")
+        return unchanged.unionByName(gathered(changed, "YYYYMM"))
+    place = ["YYYYMM", "payment_id"]
+    removals = changes.select("payment_id", F.col("old_month").alias("YYYYMM"))
+    latest_first = Window.partitionBy(*place).orderBy(F.desc("step"))
+    return (
+        stored.withColumn("step", F.lit(_STORED))
+        .unionByName(removals.withColumn("step", F.lit(_REMOVED)), allowMissingColumns=True)
+        .unionByName(changed.withColumn("step", F.lit(_CHANGED)))
+        .repartitionByRange(*place)
+        .withColumn("rank", F.row_number().over(latest_first))
+        .where((F.col("rank") == 1) & (F.col("step") != _REMOVED))
+        .drop("rank", "step")
+    )
 
 
 class PaymentLedger:
@@ -59,11 +82,14 @@ class PaymentLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str, cal: DataFrame):
-        self._table = FolderTable(spark, path, partition_by="YYYYMM", gather=False)
+        self._table = FolderTable(spark, path, partition_by="YYYYMM")
         self._cal = cal
 
     def store(self, payments: DataFrame) -> None:
-        """Add the ``payments`` that the ledger lacks. Those that it has keep their fixes."""
+        """Add the ``payments`` that the ledger lacks. Those that it has keep their fixes.
+
+        One that was known only from a fix now counts as ``updated``, as if it had come first.
+        """
         unfixed = {
             "merge_state": F.lit("kept"),
             "cancelled": F.lit(False),
@@ -71,7 +97,11 @@ class PaymentLedger:
             "fix_id": F.lit(None).cast("bigint"),
         }
         rows = distinct_payments(with_booking_day(payments), *_RESTATED).withColumns(unfixed)
-        if self._table.exists():
+        if self._table.recover().exists():
+            only_fixed = self._table.read().where(F.col("merge_state") == "inserted")
+            caught_up = {"merge_state": F.lit("updated"), "old_month": F.col("YYYYMM")}
+            arrived = only_fixed.join(rows, "payment_id", "left_semi").withColumns(caught_up)
+            self._apply(arrived, self._are_few(only_fixed))
             rows = rows.join(self._table.read(), "payment_id", "left_anti")
         self._table.append(gathered(self._with_calendar(rows), "YYYYMM"))
 
@@ -80,19 +110,9 @@ class PaymentLedger:
 
         A fix restates the payment in full, makes a new one if there is none, or cancels it.
         """
-        few = fits_broadcast(fixes.sparkSession, measure(fixes.select("payment_id")).bytes)
-        with cached(self._changes(fixes, few)) as changes:
-            months = _months_among(changes, "YYYYMM", "old_month")
-            if not months:
-                return
-            unchanged = self._table.read(months).join(_ids(changes, few), "payment_id", "left_anti")
-            changed = changes.drop("old_month")
-            if few:
-                # A broadcast leaves the stored rows in their months, so only the changes move.
-                rows = unchanged.unionByName(gathered(changed, "YYYYMM"))
-            else:
-                rows = gathered(unchanged.unionByName(changed), "YYYYMM")
-            self._table.replace_partitions(rows, months)
+        self._table.recover()
+        few = self._are_few(fixes)
+        self._apply(self._changes(fixes, few), few)
 
     def refresh_calendar(self) -> DataFrame:
         """Bring rows that were stored under an earlier calendar in line with this ledger's.
@@ -100,18 +120,28 @@ class PaymentLedger:
         Only months with a changed payment are rewritten, and no payment is shuffled. Returns the
         changed payments, with their earlier calendar columns under the prefix ``old_``.
         """
-        months = _months_among(self._outdated(self._table.read()), "YYYYMM", "old_YYYYMM")
-        stored = self._table.read(months)
-        if months:
-            refreshed = self._with_calendar(stored.drop(*_FROM_CALENDAR))
+        outdated = self._outdated(self._table.recover().read())
+        outdated = materialize(outdated, new_run_folder(outdated.sparkSession, "outdated"))
+        if months := months_among(outdated, "YYYYMM", "old_YYYYMM"):
+            refreshed = self._with_calendar(self._table.read(months).drop(*_FROM_CALENDAR))
             self._table.replace_partitions(refreshed, months)
-        return self._outdated(stored).where(~F.col("cancelled"))
+        return outdated.where(~F.col("cancelled"))
 
     def read(self) -> DataFrame:
         """The payments as they stand. ``merge_state`` is ``kept``, ``updated`` or ``inserted``."""
         standing = self._table.read().where(~F.col("cancelled"))
         return standing.select("payment_id", "merge_state", *_RESTATED, *_FROM_CALENDAR)
 
+    @staticmethod
+    def _are_few(rows: DataFrame) -> bool:
+        return fits_broadcast(rows.sparkSession, measure(rows.select("payment_id")).bytes)
+
+    def _apply(self, changes: DataFrame, few: bool) -> None:
+        with cached(changes):
+            if months := months_among(changes, "YYYYMM", "old_month"):
+                rows = with_changes(self._table.read(months), changes, few)
+                self._table.replace_partitions(rows, months)
+
     def _with_calendar(self, rows: DataFrame) -> DataFrame:
         return attach_calendar(rows, "booked_on", self._cal, _FROM_CALENDAR)
 

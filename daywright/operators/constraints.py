@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from daywright.errors import ConstraintViolation
 from daywright.functions.columns import constant, total
 from daywright.operators.counting import id_blocks
 
@@ -51,14 +50,3 @@ def check_constraints(
     if not reports:
         raise ValueError("there is no constraint to check")
     return reduce(DataFrame.union, reports).toDF("check_name", "column_name", "violations")
-
-
-def require_no_violations(report: DataFrame, subject: str) -> None:
-    """Raise :class:`ConstraintViolation` if a report of :func:`check_constraints` has any."""
-    broken = {
-        f"{row.check_name} {row.column_name}": row.violations
-        for row in report.collect()
-        if row.violations
-    }
-    if broken:
-        raise ConstraintViolation(subject, broken)

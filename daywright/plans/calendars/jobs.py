@@ -41,7 +41,7 @@ def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     day would have if all of the firm's rules were selected too.
     """
     schedule = US_BANK.with_custom_rules(read_rule_book(spark, data_dir))
-    bank, firm = build.bank_calendar(spark), build.build_calendar(spark, schedule=schedule)
+    bank, firm = build.build_calendar(spark), build.build_calendar(spark, schedule=schedule)
     return attach_calendar(bank, "CalendarDate", firm, ["HolidayName"], "firm_")
 
 
@@ -56,7 +56,7 @@ def write_calendar(
     target = target or new_run_folder(spark, "calendars")
     firm = US_BANK.with_custom_rules(read_rule_book(spark, data_dir))
     calendars = {
-        "bank": (build.bank_calendar(spark), "US bank holidays"),
+        "bank": (build.build_calendar(spark), "US bank holidays"),
         "firm": (build.build_calendar(spark, schedule=firm), "US bank holidays and the firm's own"),
     }
     present = {name for name in calendars if FolderTable(spark, f"{target}/{name}").exists()}
@@ -120,11 +120,15 @@ def calendar_requests_build(
     """Build every valid request into one audited table, and set the others aside with a reason.
 
     One row per request and day with the 29 columns, whose counts and bounds refer to whole periods
-    even where the range cuts one. The target holds the tables ``calendars`` and ``rejected``.
+    even where the range cuts one. A calendar with a period that is never open, or with an overlong
+    holiday name, is not ``publishable``. The target holds the tables ``calendars``, ``held_back``
+    and ``rejected``, the last two with a reason.
     """
     asked, book = read_table(spark, data_dir, "calendar_requests"), read_rule_book(spark, data_dir)
     target = target or new_run_folder(spark, "requested-calendars")
-    return load_requested_calendars(asked, book, target).calendars
+    load = load_requested_calendars(asked, book, target)
+    held_back = load.held_back.drop("reason").withColumn("publishable", F.lit(False))
+    return load.calendars.withColumn("publishable", F.lit(True)).unionByName(held_back)
 
 
 def holiday_dates(spark: SparkSession, data_dir: str) -> DataFrame:

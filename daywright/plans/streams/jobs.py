@@ -62,7 +62,7 @@ def stream_account_month_activity(
 ) -> DataFrame:
     """Track on how many of each month's business days every account has paid.
 
-    One row per account and month in ``<target>/activity``, with an exact count of its active days
+    One row per account and month from ``<target>/activity``, with an exact count of its active days
     and the latest of them. No row is too late.
     """
     sink = StreamTarget(spark, target or new_run_folder(spark, "account-activity"), interval)

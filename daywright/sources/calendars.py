@@ -30,14 +30,14 @@ def calendar_path(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
-def reporting_calendar(spark: SparkSession) -> DataFrame:
-    """The session's calendar from 1900 to 2099, or the bank calendar if it names none.
+def reporting_calendar(spark: SparkSession, otherwise: DataFrame | None = None) -> DataFrame:
+    """The session's calendar from 1900 to 2099. If it names none, ``otherwise`` or the bank's.
 
     One that lacks a day of that range is refused, because reports would take the day for closed.
     """
     path = spark.conf.get(CALENDAR_SETTING, None)
     if not path:
-        return bank_calendar(spark)
+        return bank_calendar(spark) if otherwise is None else otherwise
     stored = read_calendar(spark, path, version=expected_version(spark))
     cal = stored.where(dates.in_range(dates.day_of("CalendarDate"))).coalesce(1)
     if missing := (dates.LAST_DAY - dates.FIRST_DAY).days + 1 - cal.count():

@@ -35,10 +35,23 @@ class Folder:
         """The names of the entries that match the glob ``pattern``, in order."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        entries = self._matches(pattern)
-        return entries[-1].getPath().getName() if entries else None
+    def paths(self, within: str, pattern: str) -> list[str]:
+        """Like :meth:`names`, but as paths from the subfolder ``within``."""
+        depth = pattern.count("/") + 1
+        found = (entry.getPath().toString() for entry in self._matches(f"{within}/{pattern}"))
+        return ["/".join(path.split("/")[-depth:]) for path in found]
+
+    def create_folder(self, name: str) -> None:
+        """Make a subfolder, unless it exists."""
+        self._fs.mkdirs(self._at(name))
+
+    def move(self, name: str, unused_name: str) -> None:
+        """Rename a file or folder, if it exists. This is one step, except on an object store."""
+        source, destination = self._at(name), self._at(unused_name)
+        if self._fs.exists(source):
+            self._fs.mkdirs(destination.getParent())
+            if self._fs.exists(destination) or not self._fs.rename(source, destination):
+                raise FileExistsError(destination.toString())
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -54,20 +67,17 @@ class Folder:
 
     def create_file(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. One that exists is never replaced."""
-        draft, final = self._at(f"_draft-{uuid4().hex}"), self._at(name)
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(bytearray(content))
-        finally:
-            stream.close()
-        self._fs.mkdirs(final.getParent())
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
-            self._fs.delete(draft, False)
-            raise FileExistsError(final.toString())
+        with self.staging(f"{name}.draft-") as draft:
+            stream = self._fs.create(self._at(draft), False)
+            try:
+                stream.write(bytearray(content))
+            finally:
+                stream.close()
+            self.move(draft, name)
 
     @contextmanager
     def staging(self, prefix: str) -> Iterator[str]:
-        """The name of a new, empty subfolder, which is removed again if the block fails."""
+        """A new name. What the block writes under it is removed again if the block fails."""
         name = prefix + uuid4().hex
         try:
             yield name

@@ -1,250 +1,145 @@
-"""Parquet tables that change all at once or not at all.
+"""Ordinary Parquet tables that are staged, audited and then published.
 
 Spark's own overwrite deletes first and writes second, so a job that stops in between loses the
-table. Here Spark always writes to a new folder. The written rows are audited, and only then is the
-table pointed at them, together with its properties. Files of earlier states are left alone, so
-running readers are not disturbed. A table should have one writer at a time.
+table. Here Spark writes to a new folder, and only audited rows are moved to where readers look.
+What they replace is moved aside and never deleted. A table has one writer at a time.
 """
 
 import json
-import logging
-import math
-from collections import Counter
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
-from daywright.errors import ConcurrentWrite, TableNotFound, TargetExists
+from daywright.errors import TableNotFound, TargetExists
 from daywright.sources.files import Folder
-from daywright.sources.workspace import cached
-
-log = logging.getLogger(__name__)
 
 Audit = Callable[[DataFrame], None]
 Properties = Mapping[str, object]
 Partition = int | None
 
-_MOST_FOLDERS = 64
-_SHARE_OF_TASKS = 1 / 16
-_ANYTHING_VISIBLE = "[!_.]*"
-_PLAIN_TABLE_PARTS = "{part-*,*=*}"
-
-
-def _partition_of(folder: str) -> Partition:
-    """The value in ``write=<id>/<column>=<value>``. Null, or no such part, gives ``None``."""
-    value = folder.partition("/")[2].rpartition("=")[2]
-    return int(value) if value.lstrip("-").isdigit() else None
-
-
-def gathered(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Bring each partition's rows together for few files, but spread a very large partition.
-
-    Adaptive execution does so from the sizes that it sees. Stateful streams run without it, and
-    there every partition is salted over a fixed share of the tasks.
-    """
-    conf = rows.sparkSession.conf
-    if conf.get("spark.sql.adaptive.enabled") == "true":
-        return rows.hint("rebalance", partition_by)
-    slices = math.ceil(int(conf.get("spark.sql.shuffle.partitions")) * _SHARE_OF_TASKS)
-    return rows.repartition(partition_by, F.pmod(F.xxhash64(*rows.columns), slices))
-
-
-@dataclass(frozen=True)
-class _Commit:
-    """One state of a folder table. ``folders`` are relative to its ``_data`` folder."""
-
-    number: int = 0
-    schema: dict = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    properties: dict = field(default_factory=dict)
-
-    def folders_of(self, partitions: Collection[Partition]) -> list[str]:
-        return [folder for folder in self.folders if _partition_of(folder) in partitions]
-
-    def folders_outside(self, partitions: Collection[Partition]) -> list[str]:
-        return [folder for folder in self.folders if _partition_of(folder) not in partitions]
+_ABOUT = "_table.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class FolderTable:
-    """A table in a folder, optionally divided by one integer column such as a month key.
-
-    Rows lie in ``_data/write=<id>/``. The highest file in ``_commits/`` lists the folders that make
-    up the table now. A folder of ordinary Parquet files reads as a table without properties.
-
-    An instance knows the state that it opened and its own changes. If someone else has changed the
-    table since, its next write raises ``ConcurrentWrite`` instead of undoing that change.
+    """A folder that any Parquet reader can open, optionally divided by one integer column.
 
-    Rows are :func:`gathered` before they are written. A job that can do so more cheaply at an
-    earlier step passes ``gather=False``.
+    Its schema and properties lie in ``_table.json``. Staged and replaced rows lie beside the
+    folder, in ``_<name>.work``. A writer that changes partitions calls :meth:`recover` before it
+    reads.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, gather: bool = True
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self._spark = spark
-        self._folder = Folder(spark, path)
+        parent, _, self._name = Folder(spark, path).path.rpartition("/")
+        self._parent, self._work = Folder(spark, f"{parent}/"), f"_{self._name}.work"
         self._partition_by = partition_by
-        self._gather = gather
-        self._state = self._latest()
 
     def __str__(self) -> str:
-        return self._folder.path
+        return f"{self._parent.path}/{self._name}"
 
     def exists(self) -> bool:
-        """Whether there is a table. What a stopped first write left behind does not count."""
-        return self._state.number > 0 or self._folder.has(_ANYTHING_VISIBLE)
+        """Whether there is a table, be it from here or from elsewhere."""
+        return self._parent.has(f"{self._home()}/{{{_ABOUT},[!_.]*}}")
 
     def properties(self) -> Properties:
         """What was recorded together with the current rows."""
-        return self._state.properties
+        return self._about().get("properties", {})
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later changes do not affect the result."""
-        state = self._state
-        if state.number:
-            folders = state.folders if partitions is None else state.folders_of(partitions)
-            return self._rows(StructType.fromJson(state.schema), folders)
+        """The rows, or those of some partitions. The result is valid until they are replaced."""
+        if about := self._about():
+            return self._rows(self._home(), StructType.fromJson(about["schema"]), partitions)
         if partitions is None and self.exists():
-            return self._spark.read.parquet(self._folder.path)
+            return self._spark.read.parquet(f"{self._parent.path}/{self._home()}")
         raise TableNotFound(f"nothing has been published at {self}")
 
     def replace(
         self, rows: DataFrame, properties: Properties | None = None, audit: Audit | None = None
     ) -> None:
         """Make ``rows`` the whole table, unless ``audit`` raises when it is shown them."""
-        self._commit(rows.schema, self._stage(rows, audit), properties or {})
-
-    def append(self, rows: DataFrame) -> set[Partition]:
-        """Add ``rows``, and return the partitions that were written.
-
-        A partition that has gathered many folders is rewritten into one along the way.
-        """
-        self._require_own_state()
-        counts = Counter(map(_partition_of, self._state.folders))
-        crowded = [partition for partition, count in counts.items() if count >= _MOST_FOLDERS]
-        if crowded:
-            rows = rows.unionByName(self.read(crowded))
-        written = self._stage(rows)
-        self._commit(rows.schema, self._state.folders_outside(crowded) + written, self.properties())
-        return set(map(_partition_of, written))
+        staged = self._stage(rows, properties or {}, audit)
+        self.recover()
+        try:
+            self._parent.move(self._name, f"{self._work}/outgoing")
+            self._parent.move(staged, self._name)
+        finally:
+            self.recover()
 
     def replace_partitions(
         self,
         rows: DataFrame,
-        partitions: Collection[Partition] = (),
-        properties: Properties | None = None,
-    ) -> set[Partition]:
-        """Replace the partitions that ``rows`` fall in and empty any other ``partitions``.
-
-        Returns all of those.
-        """
-        self._require_own_state()
-        written = self._stage(rows)
-        replaced = {*partitions, *map(_partition_of, written)}
-        kept = self._state.folders_outside(replaced)
-        self._commit(rows.schema, kept + written, {**self.properties(), **(properties or {})})
-        return replaced
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        emptied: Collection[Partition] = (),
         properties: Properties | None = None,
-    ) -> set[Partition]:
-        """Rewrite the partitions that ``changes`` fall in as ``combine(stored rows, changes)``.
-
-        A table that does not exist yet is created from ``changes``. Returns those partitions.
-        """
-        if not self.exists():
-            return self.replace_partitions(changes, properties=properties)
-        with cached(changes):
-            touched = {row[0] for row in changes.select(self._partition_by).distinct().collect()}
-            merged = combine(self.read(touched), changes)
-            return self.replace_partitions(merged, touched, properties)
-
-    def current_paths(self) -> list[str]:
-        """The folders of ordinary Parquet files that hold the rows, for tools other than Spark."""
-        if not self.exists():
-            raise TableNotFound(f"nothing has been published at {self}")
-        if not self._state.number:
-            return [str(self)]
-        return [f"{self}/_data/{name}" for name in self._state.folders]
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, and empty any others among ``emptied``."""
+        staged = self._stage_part(rows, properties)
+        for partition in emptied:
+            self._parent.create_folder(f"{staged}/{self._folder_of(partition)}")
+        self._parent.move(staged, f"{self._work}/pending/folders")
+        self.recover()
 
-    def unused_paths(self) -> list[str]:
-        """What the newest state does not use, for a retention job to deal with.
+    def append(self, rows: DataFrame) -> set[Partition]:
+        """Add ``rows`` to a divided table, and return the partitions that they fall in."""
+        staged = self._stage_part(rows)
+        values = [name.partition("=")[2] for name in self._parent.names(f"{staged}/*=*")]
+        self._parent.move(staged, f"{self._work}/pending/files")
+        self.recover()
+        return {None if value == _NULL_PARTITION else int(value) for value in values}
+
+    def recover(self) -> "FolderTable":
+        """Undo a replacement that stopped halfway, and finish a change of partitions that did."""
+        parent, pending = self._parent, f"{self._work}/pending"
+        if not parent.has(self._name):
+            parent.move(f"{self._work}/outgoing", self._name)
+        for kind, pattern in (("folders", "[!.]*"), ("files", _ABOUT), ("files", "*=*/[!.]*")):
+            for entry in parent.paths(f"{pending}/{kind}", pattern):
+                parent.move(f"{self._name}/{entry}", f"{pending}/old/{entry}")
+                parent.move(f"{pending}/{kind}/{entry}", f"{self._name}/{entry}")
+        for finished in (f"{self._work}/outgoing", pending):
+            parent.move(finished, f"{self._work}/replaced-{uuid4().hex}")
+        return self
+
+    def _home(self) -> str:
+        """Between the two moves of a replacement, the table is still the outgoing one."""
+        return self._name if self._parent.has(self._name) else f"{self._work}/outgoing"
+
+    def _about(self) -> dict:
+        file = f"{self._home()}/{_ABOUT}"
+        return json.loads(self._parent.read_text(file)) if self._parent.has_file(file) else {}
+
+    def _folder_of(self, partition: Partition) -> str:
+        return f"{self._partition_by}={_NULL_PARTITION if partition is None else partition}"
+
+    def _rows(
+        self, home: str, schema: StructType, partitions: Collection[Partition] | None = None
+    ) -> DataFrame:
+        paths = [base := f"{self._parent.path}/{home}"]
+        if partitions is not None:
+            present = set(self._parent.names(f"{home}/*=*")) & set(map(self._folder_of, partitions))
+            paths = [f"{base}/{name}" for name in present]
+        return self._spark.read.schema(schema).option("basePath", base).parquet(*paths).to(schema)
+
+    def _stage(self, rows: DataFrame, properties: Properties, audit: Audit | None = None) -> str:
+        schema = rows.schema.toNullable()
+        with self._parent.staging(f"{self._work}/staged-") as staged:
+            rows.write.parquet(f"{self._parent.path}/{staged}", partitionBy=self._partition_by)
+            if audit:
+                audit(self._rows(staged, schema))
+            about = {"schema": schema.jsonValue(), "properties": dict(properties)}
+            self._parent.create_text(f"{staged}/{_ABOUT}", json.dumps(about))
+        return staged
 
-        These are earlier states, stopped writes, and the files of a plain table that was replaced.
-        """
-        written = []
-        for write in self._folder.names("_data/write=*"):
-            parts = self._folder.names(f"_data/{write}/*=*")
-            written += [f"{write}/{part}" for part in parts] or [write]
-        newest = self._latest()
-        unused = [f"_data/{folder}" for folder in sorted(set(written) - set(newest.folders))]
-        replaced = self._folder.names(_PLAIN_TABLE_PARTS) if newest.number else []
-        return [f"{self}/{name}" for name in unused + replaced]
-
-    def _require_own_state(self) -> None:
-        """Refuse to change part of a table made elsewhere, whose other rows would then vanish."""
-        if not self._state.number and self.exists():
+    def _stage_part(self, rows: DataFrame, properties: Properties | None = None) -> str:
+        if not self.recover()._about() and self.exists():
             raise TargetExists(f"{self} holds files from elsewhere, which can only be replaced")
-
-    def _latest(self) -> _Commit:
-        if name := self._folder.last_name("_commits/*.json"):
-            return _Commit(**json.loads(self._folder.read_text(f"_commits/{name}")))
-        return _Commit()
-
-    def _rows(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self._spark.range(0).select().to(schema.toNullable())
-        reader = self._spark.read.schema(schema).option("basePath", f"{self}/_data")
-        return reader.parquet(*(f"{self}/_data/{name}" for name in folders)).select(schema.names)
-
-    def _stage(self, rows: DataFrame, audit: Audit | None = None) -> list[str]:
-        """Write the rows where no reader looks yet, and return the data folders that hold them."""
-        with self._folder.staging("_data/write=w") as staged:
-            path, write = f"{self}/{staged}", staged.removeprefix("_data/")
-            if self._partition_by is None:
-                rows.write.parquet(path)
-                folders = [write]
-            else:
-                self._write_partitions(rows, path)
-                folders = [f"{write}/{part}" for part in self._folder.names(f"{staged}/*=*")]
-            if audit:
-                audit(self._rows(rows.schema, folders))
-        return folders
-
-    def _write_partitions(self, rows: DataFrame, path: str) -> None:
-        if not isinstance(rows.schema[self._partition_by].dataType, IntegralType):
-            raise ValueError(f"the partition column {self._partition_by} must be an integer")
-        if self._gather:
-            rows = gathered(rows, self._partition_by)
-        rows.write.partitionBy(self._partition_by).parquet(path)
-
-    def _commit(self, schema: StructType, folders: list[str], properties: Properties) -> None:
-        commit = _Commit(self._state.number + 1, schema.jsonValue(), folders, dict(properties))
-        name = f"_commits/{commit.number:012d}.json"
-        try:
-            self._folder.create_text(name, json.dumps(asdict(commit)))
-        except FileExistsError as error:
-            self._state = self._latest()
-            raise ConcurrentWrite(f"{self} was changed by another writer") from error
-        self._state = commit
-        log.info("committed state %d of %s", commit.number, self)
+        return self._stage(rows, {**self.properties(), **(properties or {})})
 
 
 class CatalogTable:
-    """A named table in the session's catalog, which anyone can read with ``spark.table``.
-
-    It is an external table. Its properties lie beside its rows, so that both change with its
-    location, and are copied into the catalog for browsing.
-    """
-
-    _PROPERTIES_FILE = "_properties.json"
+    """A name in the session's catalog that points at a folder table, for ``spark.table``."""
 
     def __init__(self, spark: SparkSession, name: str):
         self._spark = spark
@@ -259,57 +154,49 @@ class CatalogTable:
 
     def properties(self) -> Properties:
         """What was recorded together with the current rows. Empty for a table made elsewhere."""
-        if not self.exists():
-            return {}
-        details = self._sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)").collect()
-        location = {row.col_name: row.data_type for row in details}.get("Location")
-        folder = location and Folder(self._spark, location)
-        if folder and folder.has(self._PROPERTIES_FILE):
-            return json.loads(folder.read_text(self._PROPERTIES_FILE))
-        return {}
+        return folder.properties() if (folder := self._folder()) else {}
 
     def read(self) -> DataFrame:
         """The current rows. The result does not change when the table does."""
         if not self.exists():
             raise TableNotFound(f"there is no table {self}")
-        return self._spark.table(self._name)
+        return self._folder().read() if self.properties() else self._spark.table(self._name)
 
-    def replace(
-        self, rows: DataFrame, properties: Properties | None = None, audit: Audit | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, properties: Properties, audit: Audit | None = None) -> None:
         """Make ``rows`` the whole table, unless ``audit`` raises when it is shown them.
 
         A table that was made elsewhere or has other columns is kept as ``<name>_replaced_<id>``.
-        The property ``description`` also becomes the table's comment.
+        The catalog gets a copy of the properties, with ``description`` as the table's comment.
         """
-        properties = dict(properties or {})
-        catalog = self._spark.catalog
+        catalog, suffix = self._spark.catalog, uuid4().hex[:12]
         database, _, table = self._name.rpartition(".")
-        home_uri = catalog.getDatabase(database or catalog.currentDatabase()).locationUri
-        home = Folder(self._spark, home_uri)
-        with home.staging(f"{table}-") as staged:
-            location = f"{home.path}/{staged}"
-            rows.write.parquet(location)
-            if audit:
-                audit(self._spark.read.schema(rows.schema).parquet(location))
-            home.create_text(f"{staged}/{self._PROPERTIES_FILE}", json.dumps(properties))
+        home = catalog.getDatabase(database or catalog.currentDatabase()).locationUri
+        folder = FolderTable(self._spark, f"{home}/{table}-{suffix}")
+        folder.replace(rows, properties, audit)
 
+        values = {"description": "", **properties, "location": folder}
+        values = {key: str(value) for key, value in values.items()}
+        listed = ", ".join(f"'daywright.{key}' = :{key}" for key in properties)
         if self.properties() and self.read().dtypes == rows.dtypes:
-            self._sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :location", location=location)
+            self._sql("ALTER TABLE", "SET LOCATION :location", values)
+            shown = f"SET TBLPROPERTIES (comment = :description, {listed})"
+            self._sql("ALTER TABLE", shown, values)
         else:
             if self.exists():
-                aside = f"{self._name}_replaced_{uuid4().hex[:8]}"
-                self._sql("ALTER TABLE IDENTIFIER(:table) RENAME TO IDENTIFIER(:new)", new=aside)
-            catalog.createTable(self._name, location, "parquet", rows.schema)
+                aside = {"aside": f"{self._name}_replaced_{suffix}"}
+                self._sql("ALTER TABLE", "RENAME TO IDENTIFIER(:aside)", aside)
+            shown = f"COMMENT :description TBLPROPERTIES ({listed})"
+            stored = f"USING parquet LOCATION :location {shown}"
+            self._sql("CREATE TABLE", f"({rows.schema.toNullable().toDDL()}) {stored}", values)
         catalog.refreshTable(self._name)
 
-        if description := properties.pop("description", None):
-            self._sql("COMMENT ON TABLE IDENTIFIER(:table) IS :text", text=description)
-        for key, value in properties.items():
-            statement = "ALTER TABLE IDENTIFIER(:table) SET TBLPROPERTIES (:key = :value)"
-            self._sql(statement, key=f"daywright.{key}", value=str(value))
+    def _folder(self) -> FolderTable | None:
+        details = self._sql("DESCRIBE TABLE EXTENDED", "", {}).collect() if self.exists() else []
+        location = {row.col_name: row.data_type for row in details}.get("Location")
+        return location and FolderTable(self._spark, location)
 
-    def _sql(self, statement: str, **arguments: object) -> DataFrame:
+    def _sql(self, command: str, rest: str, arguments: Mapping[str, str]) -> DataFrame:
+        statement = f"{command} IDENTIFIER(:table) {rest}"
         return self._spark.sql(statement, {"table": self._name, **arguments})
 
 

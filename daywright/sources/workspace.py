@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,19 @@ from daywright.errors import DaywrightError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _local_folder() -> str:
+    """Serves a session on one machine that names no folder of its own."""
+    return tempfile.mkdtemp(prefix="daywright-")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
     if not context.master.startswith("local"):
         raise DaywrightError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="daywright-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:

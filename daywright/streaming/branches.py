@@ -8,26 +8,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daywright.dimension import branches
 from daywright.functions import dates
+from daywright.operators.skew import rows_with_keys
+from daywright.operators.updates import latest_rows
 from daywright.streaming.sinks import StreamTarget
 
-
-def _take_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return branches.latest_days(stored.unionByName(new))
+_MONTH_KEY = ["branch_id", "YYYYMM"]
 
 
 def apply_deliveries(batch: DataFrame, batch_id: int, target: StreamTarget) -> None:
-    """Fold one batch into the tables ``quarantine``, ``days`` and ``months`` of ``target``.
+    """Add one batch to the tables ``quarantine``, ``days`` and ``months`` of ``target``.
 
-    The highest ``row_id`` of a day wins whenever it arrives, and the figures of the touched months
-    are worked out afresh from the stored days. Any step can therefore be repeated after a stop.
+    Only the batch's own days are written. The figures of the branch months that it touches are
+    worked out afresh from their stored days, of which the highest ``row_id`` wins whenever it
+    arrived. Any step can be repeated after a stop.
     """
-    unreadable = branches.unreadable_rows(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
-    target.table("quarantine", partition_by="batch").replace_partitions(unreadable)
-
-    days = target.table("days")
+    target.store_batch("quarantine", branches.unreadable_rows(batch), batch_id)
     month = dates.month_key(F.col("CalendarDate"))
-    touched = days.merge(branches.current_days(batch).withColumn("YYYYMM", month), _take_latest)
-    target.table("months").replace_partitions(branches.month_figures(days.read(touched)))
+    dated = branches.current_days(batch).withColumn("YYYYMM", month)
+    added = target.store_batch("days", dated.sortWithinPartitions(*_MONTH_KEY), batch_id)
+
+    # Parquet skips what lies outside the batch's ranges of branches and months.
+    nearby = target.table("days").read()
+    bounds = added.agg(*(F.array(F.min(key), F.max(key)) for key in _MONTH_KEY)).first()
+    for key, (lowest, highest) in zip(_MONTH_KEY, bounds):
+        nearby = nearby.where(F.col(key).between(lowest, highest))
+    touched = rows_with_keys(nearby, added.select(*_MONTH_KEY).distinct())
+    target.store_batch("months", branches.month_figures(branches.latest_days(touched)), batch_id)
 
 
 def start_upsert(delivered: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -35,6 +41,11 @@ def start_upsert(delivered: DataFrame, target: StreamTarget) -> StreamingQuery:
     return target.apply(delivered, partial(apply_deliveries, target=target))
 
 
+def branch_days(target: StreamTarget) -> DataFrame:
+    """The current row of every branch and day."""
+    return branches.latest_days(target.table("days").read().drop("batch"))
+
+
 def branch_months(target: StreamTarget) -> DataFrame:
-    """The current figures per branch and month."""
-    return target.table("months").read()
+    """The current figures per branch and month, which are those of the last batch to touch it."""
+    return latest_rows(target.table("months").read(), _MONTH_KEY, ["batch"]).drop("batch")

@@ -2,7 +2,8 @@
 
 A stream-stream join would keep both streams in its state for ever, with all the fixes of one
 payment in one partition. A match is close in event time, though, even if it is far apart in
-arrival. Both streams are therefore stored by month, and each batch is joined to its own months.
+arrival. Both streams are therefore stored by month. A batch looks in its own months, and there only
+at the payments that it names.
 """
 
 from pyspark.sql import DataFrame
@@ -15,32 +16,37 @@ from daywright.operators.arithmetic import (
     split_by_month,
     with_business_days_between,
 )
-from daywright.operators.skew import fits_broadcast, lookup_join
+from daywright.operators.skew import gathered, lookup_join, rows_with_keys
+from daywright.sources.workspace import cached
 from daywright.streaming.sinks import StreamTarget
 
 _WINDOW = ("payment_id", "booked_at", "deadline_on")
 _FIX = ("fix_id", "payment_id", "issued_at", "cancelled")
-_WINDOW_BYTES = 8 * (len(_WINDOW) + 1)
+_WINDOW_BYTES = 8 * (len(_WINDOW) + 2)
+_MATCH = ("fix_id", "payment_id", "cancelled", "deadline_on", "business_days_used")
 
 
-def _matches(nearby: DataFrame, batch_id: int) -> DataFrame:
-    """Fixes inside their payment's window, among them all those that this batch made possible."""
-    is_new, issued_on = F.col("batch") == batch_id, dates.day_of("issued_at")
-    fixes = nearby.dropna(subset="fix_id")
-    count, earliest = fixes.agg(F.count("*"), F.min(F.when(is_new, issued_on))).first()
+def _concerned_fixes(nearby: DataFrame, batch_id: int) -> DataFrame:
+    """The fixes of this batch, and the earlier ones whose payment is in this batch."""
+    is_new = F.col("batch") == batch_id
+    fixes = nearby.dropna(subset="fix_id").select(*_FIX, "batch")
+    new_payments = nearby.where(is_new).dropna(subset="deadline_on").select("payment_id")
+    waiting = rows_with_keys(fixes.where(~is_new), new_payments)
+    return fixes.where(is_new).unionByName(waiting).distinct()
 
-    # Earlier windows matter only while a new fix can fall in them. Parquet skips the others.
-    still_open = F.col("deadline_on") >= dates.date_literal(earliest or dates.LAST_DAY)
-    windows = nearby.where(is_new | still_open).dropna(subset="deadline_on").select(*_WINDOW)
-    named, at_most = fixes.select("payment_id").distinct(), count * _WINDOW_BYTES
-    if fits_broadcast(nearby.sparkSession, at_most):
-        named = F.broadcast(named)
-    # Copies go before a shuffled join. Spark runs a broadcast one first, as that is cheaper.
-    wanted = windows.distinct().join(named, "payment_id", "left_semi")
+
+def _matches(fixes: DataFrame, nearby: DataFrame, batch_id: int) -> DataFrame:
+    """The fixes inside their payment's window, if this batch is the first to hold both."""
+    windows = (
+        rows_with_keys(nearby.dropna(subset="deadline_on"), fixes.select("payment_id"))
+        .groupBy(*_WINDOW)
+        .agg(F.min("batch").alias("first_batch"))
+    )
     return (
-        lookup_join(fixes.select(*_FIX, "YYYYMM").distinct(), wanted, ["payment_id"], at_most)
+        lookup_join(fixes, windows, ["payment_id"], fixes.count() * _WINDOW_BYTES)
+        .where(F.greatest("batch", "first_batch") == batch_id)
         .where(F.col("issued_at") >= F.col("booked_at"))
-        .where(issued_on <= F.col("deadline_on"))
+        .where(dates.day_of("issued_at") <= F.col("deadline_on"))
     )
 
 
@@ -58,21 +64,19 @@ def start_matching(
     dated_fixes = fixes.where(dates.in_range(issued_on)).select(*_FIX, month)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrivals, matches = target.table("arrivals"), target.table("matches")
+        arrivals = target.table("arrivals")
         numbered = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        months = arrivals.append(numbered)
-        found = _matches(arrivals.read(months), batch_id)
-        if matches.exists():
-            found = found.join(matches.read(months), "fix_id", "left_anti")
-        timed = with_business_days_between(
-            found, "booked_at", "issued_at", cal, "business_days_used", count_start=False
-        )
-        matches.append(timed.drop("booked_at", "issued_at"))
+        nearby = arrivals.read(arrivals.append(gathered(numbered, "YYYYMM")))
+        with cached(_concerned_fixes(nearby, batch_id)) as concerned:
+            found = _matches(concerned, nearby, batch_id)
+            timed = with_business_days_between(
+                found, "booked_at", "issued_at", cal, "business_days_used", count_start=False
+            )
+            target.store_batch("matches", timed.select(*_MATCH), batch_id)
 
     return target.apply(windows.unionByName(dated_fixes, allowMissingColumns=True), store)
 
 
 def matched_fixes(target: StreamTarget) -> DataFrame:
     """What :func:`start_matching` has found so far."""
-    stored = target.table("matches").read()
-    return stored.select("fix_id", "payment_id", "cancelled", "deadline_on", "business_days_used")
+    return target.table("matches").read().select(*_MATCH)

@@ -1,11 +1,7 @@
 """Jobs over a stream of payments.
 
-A payment may be delivered again, or for the first time, any amount of time later. By default there
-is therefore no watermark, and the jobs that must count a payment once remember every id.
-
-Where files come in order of ``received_at``, that state can be bounded by setting
-``spark.daywright.maxDisorder`` to the most by which they may not, such as ``"2 days"``. A copy
-keeps the ``received_at`` of its first delivery, so any older row is then a copy and needs no state.
+A payment may be delivered again, or for the first time, any amount of time later. There is
+therefore no watermark, and the jobs that must count a payment once remember every id.
 """
 
 from collections.abc import Iterator
@@ -18,14 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daywright.functions import dates, day_sets
 from daywright.functions.columns import total
+from daywright.loads.merging import merge_months
 from daywright.operators.arithmetic import following
 from daywright.operators.lookups import attach_calendar, is_business_day, look_up
 from daywright.operators.updates import upsert
 from daywright.reports.payments import booked_rows
 from daywright.streaming.sinks import StreamTarget
 
-DISORDER_SETTING = "spark.daywright.maxDisorder"
-
 _ROUTED = (
     "payment_id bigint, route string, release_on date, hold_reason string, amount_cents bigint"
 )
@@ -43,16 +38,10 @@ def first_deliveries(payments: DataFrame, *columns: str) -> DataFrame:
             _, firsts = np.unique(batch["payment_id"].to_numpy(), return_index=True)
             yield batch.take(firsts)
 
-    disorder = payments.sparkSession.conf.get(DISORDER_SETTING, None)
-    arrival = [F.col("received_at").cast("timestamp").alias("_arrival")] if disorder else []
-    narrow = payments.select("payment_id", *columns, *arrival)
+    narrow = payments.select("payment_id", *columns)
     # The state store sorts keys by their bytes. As text, ids that are close stay close in it.
     keyed = narrow.mapInArrow(without_copies, narrow.schema).withColumn("_key", F.hex("payment_id"))
-    if disorder:
-        unique = keyed.withWatermark("_arrival", disorder).dropDuplicatesWithinWatermark(["_key"])
-    else:
-        unique = keyed.dropDuplicates(["_key"])
-    return unique.select("payment_id", *columns)
+    return keyed.dropDuplicates(["_key"]).drop("_key")
 
 
 def start_routing(payments: DataFrame, cal: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -92,7 +81,8 @@ def start_totals(payments: DataFrame, cal: DataFrame, target: StreamTarget) -> S
     )
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        target.table("totals").merge(changed, lambda stored, new: upsert(stored, new, keys))
+        table = target.table("totals").recover()
+        merge_months(table, changed, lambda stored, new: upsert(stored, new, keys))
 
     return target.apply(totals, store)
 
@@ -113,8 +103,8 @@ def _united_activity(rows: DataFrame) -> DataFrame:
 def start_activity(payments: DataFrame, cal: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Track on which business days of each month every account has paid.
 
-    Each account and month has a set of days. Uniting sets twice changes nothing, so the result
-    table is all the state that the job needs, even for repeated rows and repeated batches.
+    Each batch stores a set of days for its own accounts and months, and reading unites the sets.
+    Uniting twice changes nothing, so the job needs no state, and never reads an earlier batch.
     """
     booked = booked_rows(payments).where(F.isnotnull("account_id"))
     day, active = F.col("booked_on"), is_business_day()
@@ -126,10 +116,8 @@ def start_activity(payments: DataFrame, cal: DataFrame, target: StreamTarget) ->
         "BDM",
     )
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        target.table("activity").merge(
-            _united_activity(batch), lambda stored, new: _united_activity(stored.unionByName(new))
-        )
+    def store(batch: DataFrame, batch_id: int) -> None:
+        target.store_batch("activity", _united_activity(batch), batch_id)
 
     return target.apply(rows, store)
 
@@ -137,5 +125,5 @@ def start_activity(payments: DataFrame, cal: DataFrame, target: StreamTarget) ->
 def account_month_activity(target: StreamTarget) -> DataFrame:
     """The current figures of :func:`start_activity`."""
     active_days = day_sets.size(F.col("days")).alias("active_days")
-    stored = target.table("activity").read()
+    stored = _united_activity(target.table("activity").read())
     return stored.select("account_id", "YYYYMM", active_days, "latest_active_on", "BDM")

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -50,6 +51,13 @@ class StreamTarget:
         """A table of this job for :meth:`apply` to merge into."""
         return FolderTable(self.spark, f"{self.folder}/{name}", partition_by)
 
+    def store_batch(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store ``rows`` as that batch of a table, over any earlier try, and read them back."""
+        table = self.table(name, partition_by="batch")
+        numbered = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        table.replace_partitions(numbered, emptied=[batch_id])
+        return table.read([batch_id])
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)

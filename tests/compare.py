@@ -1,12 +1,15 @@
 """Compare the result of a job with that of its plain SQL, and look at its plan."""
 
 import re
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from daywright.operators.skew import BROADCAST_BYTES_SETTING
 from daywright.sources.inputs import SCHEMAS
@@ -67,3 +70,15 @@ def plan_of(df: DataFrame) -> str:
 def shuffles(plan: str) -> int:
     """The number of shuffles in a plan."""
     return len(re.findall(r"(?<!Broadcast)(?<!Reused)Exchange ", plan))
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the rows that its stages have ``written`` and ``shuffled``."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        moved.update(written=stage.outputRecords(), shuffled=stage.shuffleWriteRecords())

@@ -1,7 +1,8 @@
 """Stop jobs and their tasks at the worst moments."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from itertools import count
 
 import pytest
 from pyspark import TaskContext
@@ -12,11 +13,11 @@ from daywright.sources.files import Folder
 
 @contextmanager
 def stopped_before_publishing(table_name: str = "") -> Iterator[None]:
-    """Expect the block to fail when it publishes a table whose path ends in ``table_name``."""
+    """Expect the block to fail when it publishes a table whose name ends in ``table_name``."""
     create_text = Folder.create_text
 
     def stop_or_create(folder: Folder, name: str, content: str) -> None:
-        if folder.path.endswith(table_name):
+        if f"{table_name}.work/" in name or not table_name:
             raise OSError("stopped by the test")
         create_text(folder, name, content)
 
@@ -26,6 +27,25 @@ def stopped_before_publishing(table_name: str = "") -> Iterator[None]:
             yield
 
 
+@contextmanager
+def dead_from_call(owner: type, method: str, calls: int) -> Iterator[list]:
+    """Let ``calls`` calls of a method through and fail all later ones, as if the job had died.
+
+    Gives the list of the calls that failed, which is empty if the block needed no more.
+    """
+    real, counter, refused = getattr(owner, method), count(), []
+
+    def die_or_call(*args):
+        if next(counter) < calls:
+            return real(*args)
+        refused.append(args)
+        raise SystemExit
+
+    with pytest.MonkeyPatch.context() as patch, suppress(SystemExit):
+        patch.setattr(owner, method, die_or_call)
+        yield refused
+
+
 def lost_once(df: DataFrame) -> DataFrame:
     """The same rows, but every task that reads them dies after the last one on its first try."""
 

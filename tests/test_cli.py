@@ -28,9 +28,7 @@ def test_building_upgrading_and_describing(spark, command, awkward_dir, tmp_path
     assert (status, message) == (0, "upgraded to version 2: 0 days inserted, 366 updated\n")
     status, listing = command("describe", "--path", tmp_path)
     assert listing.startswith("version 2: ") and "HolidayName" in listing
-    assert len(command("unused", "--path", tmp_path)[1].splitlines()) == 1
-    (current,) = command("paths", "--path", tmp_path)[1].splitlines()
-    assert spark.read.parquet(current).where("YYYYMMDD = 20240704").first().IsHoliday
+    assert spark.read.parquet(str(tmp_path)).where("YYYYMMDD = 20240704").first().IsHoliday
 
 
 @pytest.mark.parametrize(

@@ -1,3 +1,4 @@
+from itertools import count
 from uuid import uuid4
 
 import pytest
@@ -13,9 +14,10 @@ from daywright.errors import (
     VersionMismatch,
 )
 from daywright.plans.calendars import jobs
+from daywright.sources.tables import CatalogTable
 from tests.awkward import CLOSING_RULES, write_tables
-from tests.compare import rows_of
-from tests.stops import stopped_before_publishing
+from tests.compare import plan_of, rows_of, shuffles
+from tests.stops import dead_from_call, stopped_before_publishing
 
 NO_FEBRUARY = dw.US_BANK.with_custom_rules(dw.RuleBook(dw.HolidayRule(*r) for r in CLOSING_RULES))
 
@@ -67,6 +69,33 @@ def test_the_catalog_shows_descriptions_and_version(spark, july):
     assert ("daywright.version", "01.00.00") in spark.sql("SHOW TBLPROPERTIES described").collect()
 
 
+@pytest.mark.parametrize("earlier", ["nothing", "own", "foreign"])
+def test_a_named_table_survives_a_death_at_any_catalog_statement(spark, earlier):
+    rows, stamp = spark.range(5), {"version": "2", "description": "It's new"}
+    for statements in count():
+        table = CatalogTable(spark, name := f"stopped_{uuid4().hex}")
+        if earlier == "own":
+            table.replace(spark.range(3), {"version": "1", "description": "Old"})
+        elif earlier == "foreign":
+            spark.range(3).write.saveAsTable(name)
+        with dead_from_call(CatalogTable, "_sql", statements) as refused:
+            table.replace(rows, stamp)
+        if earlier == "own" or table.properties() != stamp:
+            table.replace(rows, stamp)
+        assert spark.table(name).count() == 5
+        assert spark.catalog.getTable(name).description == "It's new"
+        assert ("daywright.version", "2") in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
+        if not refused:
+            break
+
+
+def test_the_build_is_spread_by_year_without_a_shuffle(spark, cal):
+    spread = dw.build_calendar(spark)
+    assert spread.select(F.spark_partition_id()).distinct().count() == 8
+    assert shuffles(plan_of(spread)) == 0
+    assert spread.toArrow().sort_by("CalendarDate") == cal.toArrow().sort_by("CalendarDate")
+
+
 def test_a_calendar_that_breaks_constraints_is_not_published(spark, july, target):
     spoiled = {"Y": F.lit(None).cast("smallint"), "DayName": F.lit("x" * 16)}
     with pytest.raises(ConstraintViolation) as refusal:
@@ -85,6 +114,8 @@ def test_an_install_replaces_an_unstamped_table_once(spark, target):
     with pytest.raises(VersionMismatch, match="no version stamp"):
         dw.read_calendar(spark, **target, version="01.00.00")
     assert dw.install_calendar(spark, **target).count() == 73049
+    plainly = (spark.read.parquet if "path" in target else spark.table)(*target.values())
+    assert (plainly.count(), plainly.columns) == (73049, dw.CALENDAR_SCHEMA.names)
     with pytest.raises(AlreadyInstalled):
         dw.install_calendar(spark, **target)
 

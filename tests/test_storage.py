@@ -1,25 +1,35 @@
+import json
+from itertools import count
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from daywright.errors import ConcurrentWrite, DaywrightError, TableNotFound, TargetExists
+from daywright.errors import DaywrightError, TableNotFound, TargetExists
+from daywright.loads.merging import merge_months
+from daywright.operators.skew import gathered
 from daywright.operators.updates import upsert
-from daywright.sources import tables
-from daywright.sources.tables import FolderTable, gathered
+from daywright.sources.files import Folder
+from daywright.sources.tables import FolderTable
 from daywright.sources.workspace import new_run_folder
 from tests.compare import rows_of
-from tests.stops import lost_once
+from tests.stops import dead_from_call, lost_once
 
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: spark.createDataFrame(values, "month int, id int")
+    def table_of(*values):
+        listed = json.dumps([{"YYYYMM": month, "id": number} for month, number in values])
+        rows = F.from_json(F.lit(listed), "array<struct<YYYYMM: int, id: int>>")
+        return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+    return table_of
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return FolderTable(spark, str(tmp_path / "a table"), partition_by="month")
+    return FolderTable(spark, str(tmp_path / "a table"), partition_by="YYYYMM")
 
 
 def test_a_table_that_was_never_written_is_not_found(table):
@@ -34,36 +44,54 @@ def test_an_empty_table_keeps_its_schema(table, rows):
     assert table.read().isEmpty()
 
 
-def test_a_reader_keeps_the_state_that_it_opened(table, rows):
+def test_any_reader_can_open_a_table(spark, table, rows, tmp_path):
     table.replace(rows((1, 1)), {"state": "old"})
-    opened = table.read()
-    table.replace(rows((2, 2)), {"state": "new"})
-    assert (rows_of(opened), rows_of(table.read())) == ([(1, 1)], [(2, 2)])
+    table.replace(rows((2, 2), (3, 3)), {"state": "new"})
+    table.append(rows((2, 4)))
+    table.replace_partitions(rows(), emptied=[3])
+    assert rows_of(spark.read.parquet(str(table))) == [(2, 2), (4, 2)]
+    assert sorted(pq.read_table(tmp_path / "a table")["id"].to_pylist()) == [2, 4]
     assert table.properties() == {"state": "new"}
 
 
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, rows):
     table.replace(rows((1, 1), (-2, 2), (None, 3)))
     untouched = table.read([1]).inputFiles()
-    touched = table.merge(rows((None, 4), (-2, 2)), lambda old, new: upsert(old, new, ["id"]))
-    assert touched == {None, -2}
+    merge_months(table, rows((None, 4), (-2, 2)), lambda old, new: upsert(old, new, ["id"]))
     assert rows_of(table.read()) == [(-2, 2), (1, 1), (None, 3), (None, 4)]
     assert table.read([1]).inputFiles() == untouched
-    assert len(table.unused_paths()) == 2
 
 
-def test_a_replaced_plain_table_is_left_alone_and_listed_as_unused(spark, rows, tmp_path):
-    rows((1, 1)).coalesce(1).write.parquet(f"{tmp_path}/old")
-    (tmp_path / "old" / "notes.txt").write_text("not a part of the table")
-    table = FolderTable(spark, f"{tmp_path}/old")
-    table.replace(rows((2, 2)))
-    assert rows_of(table.read()) == [(2, 2)]
-    assert rows_of(spark.read.parquet(*table.unused_paths())) == [(1, 1)]
+def test_a_replaced_plain_table_is_hidden_but_kept(spark, rows, tmp_path):
+    rows((1, 1)).write.parquet(f"{tmp_path}/old")
+    FolderTable(spark, f"{tmp_path}/old").replace(rows((2, 2)))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/old")) == [(2, 2)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/_old.work/replaced-*")) == [(1, 1)]
+
+
+@pytest.mark.parametrize(
+    ("change", "after"),
+    [
+        ("replace", [(1, 7), (3, 8)]),
+        ("replace_partitions", [(1, 7), (2, 2), (3, 8)]),
+        ("append", [(1, 1), (1, 7), (2, 2), (3, 8)]),
+    ],
+)
+def test_a_death_at_any_move_leaves_the_old_or_the_new_rows(table, rows, change, after):
+    before = [(1, 1), (2, 2)]
+    for moves in count():
+        table.replace(rows(*before))
+        with dead_from_call(Folder, "move", moves) as refused:
+            getattr(table, change)(rows((1, 7), (3, 8)))
+        found = rows_of((table if change == "replace" else table.recover()).read())
+        assert found == after or (refused and found == before)
+        if not refused:
+            break
 
 
 def test_a_plain_table_is_not_hidden_by_a_partial_change(spark, rows, tmp_path):
     rows((1, 1)).write.parquet(f"{tmp_path}/old")
-    table = FolderTable(spark, f"{tmp_path}/old", partition_by="month")
+    table = FolderTable(spark, f"{tmp_path}/old", partition_by="YYYYMM")
     for change in (table.append, table.replace_partitions):
         with pytest.raises(TargetExists):
             change(rows((2, 2)))
@@ -78,33 +106,22 @@ def test_rows_of_a_lost_task_are_written_once(spark, tmp_path):
 
 def test_a_partition_can_be_emptied(table, rows):
     table.replace(rows((1, 1), (2, 2), (3, 3)))
-    table.replace_partitions(rows((2, 1)), partitions=[1])
+    table.replace_partitions(rows((2, 1)), emptied=[1])
     assert rows_of(table.read()) == [(2, 1), (3, 3)]
 
 
-def test_appending_compacts_a_crowded_partition(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "_MOST_FOLDERS", 3)
-    for n in range(5):
-        assert table.append(rows((1, n))) == {1}
-    assert rows_of(table.read()) == [(1, n) for n in range(5)]
-    assert len(table.read().inputFiles()) == 2
+def test_appending_names_the_partitions(table, rows):
+    assert table.append(rows((-1, 1), (None, 2))) == {-1, None}
+    assert rows_of(table.read([None, 5])) == [(None, 2)]
+    assert table.read([5]).isEmpty()
 
 
-def test_a_failed_write_changes_nothing_and_leaves_nothing(table, rows):
+def test_a_failed_write_changes_nothing_and_leaves_nothing(table, rows, tmp_path):
     table.replace(rows((1, 1)))
     with pytest.raises(Exception, match="made to fail"):
         table.replace(rows((2, 2)).withColumn("id", F.raise_error("made to fail").cast("int")))
     assert rows_of(table.read()) == [(1, 1)]
-    assert table.unused_paths() == []
-
-
-def test_a_write_based_on_an_outdated_read_is_refused(spark, table, rows):
-    table.replace(rows((1, 1)))
-    outdated = table.read()
-    FolderTable(spark, str(table), partition_by="month").append(rows((1, 2)))
-    with pytest.raises(ConcurrentWrite):
-        table.replace_partitions(outdated.union(rows((1, 3))))
-    assert rows_of(table.read()) == [(1, 1), (1, 2)]
+    assert not list(tmp_path.glob("_*.work/*"))
 
 
 @pytest.mark.parametrize("adaptive", ["true", "false"])

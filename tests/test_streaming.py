@@ -1,7 +1,7 @@
 """Feed each stream in parts, stop it and replay a batch, and expect the result of one batch run."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,10 +10,10 @@ import daywright as dw
 from daywright.plans.catalog import plain_sql
 from daywright.plans.streams import jobs
 from daywright.sources.inputs import BATCH_BYTES_SETTING, read_stream, read_table
-from daywright.streaming import events, payments
+from daywright.streaming import branches, events
 from daywright.streaming.sinks import StreamTarget
 from tests.awkward import write_table
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, rows_moved, rows_of
 from tests.stops import stopped_before_publishing
 
 PARTS = 3
@@ -62,32 +62,38 @@ def test_batches_stops_and_replays_do_not_matter(
     assert_matches_sql(job(spark, str(source), str(target)), plain_sql(job), awkward_dir)
 
 
+def test_a_first_delivery_counts_however_late_it_is(spark, tmp_path):
+    for payment_id, year in enumerate((2025, 2020)):
+        moment = datetime(year, 6, 2)
+        write_table(tmp_path, "payments", [(payment_id, 1, None, moment, moment)], str(year))
+        routed = jobs.stream_business_day_routing(spark, str(tmp_path), f"{tmp_path}/target")
+    assert rows_of(routed.select("payment_id")) == [(0,), (1,)]
+
+
 @pytest.mark.parametrize(
-    ("start", "job", "keeps_undated"),
+    "job",
     [
-        (payments.start_routing, jobs.stream_business_day_routing, True),
-        (payments.start_totals, jobs.stream_business_date_totals, False),
+        jobs.stream_account_month_activity,
+        jobs.stream_branch_calendar_upsert,
+        jobs.stream_fix_window_match,
     ],
 )
-def test_an_ordered_source_needs_no_state_to_drop_late_copies(
-    spark, cal, setting, awkward_rows, awkward_dir, tmp_path, start, job, keeps_undated
-):
-    setting(payments.DISORDER_SETTING, "2 days")
-    rows = awkward_rows["payments"]
-    target, forgotten = StreamTarget(spark, f"{tmp_path}/target"), 0
-    # Even ids arrive in January and odd ones in June. Then all of them are delivered again.
-    rows = [(*row[:4], datetime(2025, 1 + row[0] % 2 * 5, 1), *row[5:]) for row in rows]
-    for parity in (0, 1):
-        write_table(tmp_path, "payments", [r for r in rows if r[0] % 2 == parity], f"new-{parity}")
-        query = start(read_stream(spark, str(tmp_path), "payments"), cal, target)
-        query.awaitTermination()
-        states = (state for batch in query.recentProgress for state in batch.stateOperators)
-        forgotten += sum(state.numRowsRemoved for state in states)
-    seen = (r[0] for r in rows if keeps_undated or (r[3] and 1900 <= r[3].year <= 2099))
-    assert forgotten == len({payment_id for payment_id in seen if payment_id % 2 == 0})
-
-    write_table(tmp_path, "payments", rows, "copies")
-    assert_matches_sql(job(spark, str(tmp_path), target.folder), plain_sql(job), awkward_dir)
+def test_the_tenth_batch_costs_no_more_than_the_first(spark, tmp_path, job):
+    costs = []
+    for part in range(10):
+        # Every file touches the same months, with an account and a branch of its own.
+        days = [(100 * part + n, datetime(2024, 1, 1) + timedelta(n)) for n in range(60)]
+        files = {
+            "payments": [(n, part, None, day, day) for n, day in days],
+            "payment_fixes": [(n, n, day, False) for n, day in days],
+            "branch_days": [(n, part, f"{day:%Y%m%d}", "0", "0") for n, day in days],
+        }
+        for name, rows in files.items():
+            write_table(tmp_path, name, rows, f"part-{part}")
+        with rows_moved(spark) as moved:
+            job(spark, str(tmp_path), f"{tmp_path}/target")
+        costs.append(moved)
+    assert all(0 < costs[-1][kind] <= 2 * costs[0][kind] for kind in ("written", "shuffled"))
 
 
 def test_each_route_has_its_folder_and_the_session_stays_as_it_was(spark, awkward_dir, tmp_path):
@@ -109,7 +115,9 @@ def test_unreadable_rows_are_quarantined_and_replace_nothing(spark, setting, tmp
         write_table(tmp_path, "branch_days", [row], part=f"part-{part}")
     months = jobs.stream_branch_calendar_upsert(spark, str(tmp_path), f"{tmp_path}/target")
     assert rows_of(months.select("known_days", "holidays", "BDM")) == [(1, 0, 1)]
-    quarantine = StreamTarget(spark, f"{tmp_path}/target").table("quarantine").read()
+    target = StreamTarget(spark, f"{tmp_path}/target")
+    assert rows_of(branches.branch_days(target).select("row_id")) == [(5,)]
+    quarantine = target.table("quarantine").read()
     assert rows_of(quarantine.select("row_id", "reason")) == [(6, "bad_weekend_flag")]
 
 
