@@ -1,6 +1,7 @@
 """Date dimensions and business-day analytics on Spark."""
 
 from daywright.dimension.build import bank_calendar, build_calendar, build_calendars
+from daywright.dimension.fiscal import with_fiscal_periods
 from daywright.dimension.holidays import holiday_dates
 from daywright.dimension.publish import (
     describe_calendar,
@@ -94,6 +95,7 @@ __all__ = [
     "with_date_keys",
     "with_date_names",
     "with_date_parts",
+    "with_fiscal_periods",
     "with_holiday_flag",
     "with_holiday_name",
     "with_joint_business_day",

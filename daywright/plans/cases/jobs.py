@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daywright.dimension.build import build_calendar
 from daywright.dimension.rules import US_BANK_WITHOUT_JULY_4
 from daywright.operators.schedules import with_working_seconds
-from daywright.reports import backlog, deadlines
+from daywright.reports import backlog, closure, deadlines
 from daywright.sources.calendars import reporting_calendar
 from daywright.sources.inputs import read_account_schedules, read_table
 
@@ -41,7 +41,7 @@ def mask_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     ``no_longer_late`` marks those that were wrongly judged late.
     """
     cases = read_table(spark, data_dir, "service_cases")
-    before = build_calendar(spark, schedule=US_BANK_WITHOUT_JULY_4)
+    before = build_calendar(spark, schedule=US_BANK_WITHOUT_JULY_4, tasks=1)
     return deadlines.moved_deadlines(cases, before, reporting_calendar(spark))
 
 
@@ -99,3 +99,13 @@ def case_aging_at_month_end(
     """
     cases = read_table(spark, data_dir, "service_cases")
     return backlog.case_aging_at_month_end(cases, reporting_calendar(spark), through)
+
+
+def case_closure_curve(spark: SparkSession, data_dir: str, through: str = REPORT_DATE) -> DataFrame:
+    """The share of cases still open after each number of business days, by year and topic.
+
+    One row per opening year, topic and duration that occurs. Cases that are still open on the
+    report date count for as long as they have lasted, so recent years do not look too fast.
+    """
+    cases = read_table(spark, data_dir, "service_cases")
+    return closure.closure_curve(cases, reporting_calendar(spark), through)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from daywright.functions.dates import date_literal, day_of
 from daywright.loads.feed import load_payment_feed
+from daywright.loads.journal import publish_journal
+from daywright.loads.mart import publish_mart, read_mart
 from daywright.loads.monthly_report import MonthlyReport
 from daywright.loads.payments import PaymentLedger, publish_enriched_payments
 from daywright.operators import updates
@@ -92,3 +94,29 @@ def update_from(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = read_table(spark, data_dir, "payments")
     rows = payments.select("payment_id", "account_id", "channel", *restated)
     return updates.update_from(rows, source, "payment_id", restated, matched_col="was_matched")
+
+
+def month_close_journal(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Journal every monthly close as it was known then, and how later news restated it.
+
+    One row per close, booking month and account whose figures changed, as read back. A month closes
+    on the next one's third business day, and nothing that arrives later alters that close.
+    """
+    payments, fixes = (read_table(spark, data_dir, name) for name in ("payments", "payment_fixes"))
+    target = target or new_run_folder(spark, "journal")
+    return publish_journal(payments, fixes, reporting_calendar(spark), target)
+
+
+def reporting_mart_publish(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Publish the calendar and daily facts on payments, cases and balances as plain Parquet.
+
+    One row per account and day key, as an ordinary reader finds it in the folders ``facts`` and
+    ``calendar``. Nothing is published unless the facts add up to their sources.
+    """
+    names = ("payments", "service_cases", "balance_reports")
+    sources = (read_table(spark, data_dir, name) for name in names)
+    target = target or new_run_folder(spark, "mart")
+    publish_mart(*sources, reporting_calendar(spark), target, expected_version(spark))
+    return read_mart(spark, target)

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daywright.dimension.build import build_calendar
+from daywright.dimension.fiscal import with_fiscal_periods
 from daywright.dimension.rules import US_BANK_WITHOUT_JULY_4
 from daywright.loads.account_sketches import active_accounts_by_period, store_daily_sketches
-from daywright.reports import accounts, volumes
+from daywright.reports import accounts, fiscal, value_dates, volumes
 from daywright.sources.calendars import reporting_calendar
 from daywright.sources.inputs import read_rule_book, read_table
+from daywright.sources.tables import FolderTable
 from daywright.sources.workspace import new_run_folder
 
 
@@ -81,12 +83,14 @@ def holiday_volume_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspect_calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which payments contradict calendar version 01.00.00, such as July 4.
+    """The days on which payments contradict the installed calendar.
 
     One row per day whose number of payments fits the other kind of day, open or closed, far better.
-    These point to holidays that the calendar lacks, and to outages.
+    These point to holidays that the calendar lacks, and to outages. Unless the session names a
+    published calendar, version 01.00.00 is judged, which leaves July 4 open.
     """
-    installed = build_calendar(spark, schedule=US_BANK_WITHOUT_JULY_4)
+    first_version = build_calendar(spark, schedule=US_BANK_WITHOUT_JULY_4, tasks=1)
+    installed = reporting_calendar(spark, otherwise=first_version)
     return volumes.suspect_days(read_table(spark, data_dir, "payments"), installed)
 
 
@@ -141,3 +145,26 @@ def approx_settlement_day_quantiles(spark: SparkSession, data_dir: str) -> DataF
     """
     payments = read_table(spark, data_dir, "payments")
     return volumes.settlement_day_quantiles(payments, reporting_calendar(spark))
+
+
+def fiscal_calendar_report(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Publish the calendar with 4-4-5 fiscal periods, and compare each period with a year earlier.
+
+    One row per fiscal period and channel with a payment, from the calendar as published. The
+    ``prior_`` figures cover the same weekdays 52 weeks before, also after a year of 53 weeks.
+    """
+    published = FolderTable(spark, target or new_run_folder(spark, "fiscal-calendar"))
+    published.replace(with_fiscal_periods(reporting_calendar(spark), "CalendarDate"))
+    return fiscal.fiscal_period_totals(read_table(spark, data_dir, "payments"), published.read())
+
+
+def sql_value_date_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether payments settled on the business day that was asked for, reported from plain SQL.
+
+    One row per due month and segment. Each payment is ``unsettled``, ``early``, ``on_time`` or
+    ``late``, and a late one has ``slipped`` if it settled after that month's last business day.
+    """
+    payments, known = (read_table(spark, data_dir, name) for name in ("payments", "accounts"))
+    return value_dates.value_date_report(payments, known, reporting_calendar(spark))

@@ -137,34 +137,45 @@ def holiday_volume_effect(payments: DataFrame, cal: DataFrame) -> DataFrame:
     )
 
 
-def suspect_days(payments: DataFrame, cal: DataFrame, min_odds: float = 1000) -> DataFrame:
+def suspect_days(
+    payments: DataFrame, cal: DataFrame, min_odds: float = 1000, months_around: int = 2
+) -> DataFrame:
     """The days whose number of payments contradicts the calendar, such as a holiday that it lacks.
 
-    Each day is held against the medians of its month's business days and closed days, taken as
-    Poisson rates. It is listed if the other kind of day explains it ``min_odds`` times better.
+    Each day is held against the medians of business days and of closed days, taken as Poisson
+    rates. It is listed if the other kind of day explains it ``min_odds`` times better. The medians
+    span the day's month and ``months_around`` on either side, so an outage of weeks does not become
+    the norm.
     """
-    month, count = Window.partitionBy("FirstDayOfMonth"), F.col("payments")
+    count, month = F.col("payments"), F.col("month")
+    around = Window.orderBy(month).rangeBetween(-months_around, months_around)
 
-    def rate(kind: Column) -> Column:
+    def rate(is_open: bool) -> Column:
+        counts = F.sort_array(F.filter("nearby", lambda day: day.is_open == is_open).payments)
+        lower, upper = (F.get(counts, F.shiftright(F.size(counts) - less, 1)) for less in (1, 0))
         # Half a payment keeps the rate above 0, where a single payment would be infinite evidence.
-        return F.median(F.when(kind, count)).over(month) + 0.5
+        return (lower + upper) / 2 + 0.5
 
+    day = F.struct("CalendarDate", "HolidayName", count, is_business_day().alias("is_open"))
     busy, quiet = F.col("business_day_rate"), F.col("closed_day_rate")
     for_closed = count * F.log(quiet / busy) + busy - quiet
     return (
         fill_days(daily_counts(payments), cal)
+        .groupBy(dates.month_number(F.col("CalendarDate")).alias("month"))
+        .agg(F.collect_list(day).alias("days"))
+        .withColumn("nearby", F.flatten(F.collect_list("days").over(around)))
+        .withColumns({"business_day_rate": rate(True), "closed_day_rate": rate(False)})
+        .select(F.inline("days"), busy, quiet)
         .select(
             "CalendarDate",
             "HolidayName",
-            F.when(is_business_day(), "looks_closed").otherwise("looks_open").alias("finding"),
+            F.when(F.col("is_open"), "looks_closed").otherwise("looks_open").alias("finding"),
             count,
-            rate(is_business_day()).alias("business_day_rate"),
-            rate(~is_business_day()).alias("closed_day_rate"),
-            F.when(is_business_day(), 1).otherwise(-1).alias("direction"),
+            busy,
+            quiet,
+            F.when(F.col("is_open"), for_closed).otherwise(-for_closed).alias("log_odds"),
         )
-        .withColumn("log_odds", for_closed * F.col("direction"))
         .where((busy > quiet) & (F.col("log_odds") >= math.log(min_odds)))
-        .drop("direction")
     )
 
 

@@ -30,20 +30,25 @@ JOINING_LARGE_TABLES = [
     "order_to_ship_business_days",
     "payment_fixes_merge",
     "period_rollup",
+    "stream_branch_calendar_upsert",
     "stream_fix_window_match",
     "update_from",
 ]
 NEEDING_CARE_WITHOUT_ROWS = [
     "calendar_upgrade_merge",
     "case_chain_due_dates",
+    "case_closure_curve",
     "check_constraints",
     "daily_orders_gap_filled",
     "date_coverage_audit",
     "holiday_rule_impact",
+    "month_close_journal",
     "monthly_report_refresh",
     "open_cases_by_business_day",
     "payment_feed_load",
     "payment_fixes_merge",
+    "reporting_mart_publish",
+    "stream_branch_calendar_upsert",
     "stream_business_date_totals",
     "stream_fix_window_match",
 ]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 import daywright as dw
 from daywright.errors import ConstraintViolation, VersionMismatch
 from daywright.loads.calendars import audit_requested_calendars, load_branch_calendars
+from daywright.loads.mart import audit_facts
 from daywright.loads.monthly_report import MonthlyReport
 from daywright.loads.payments import PaymentLedger
 from daywright.plans.calendars import jobs as calendars
@@ -15,8 +16,8 @@ from daywright.plans.maintenance import jobs
 from daywright.sources.calendars import CALENDAR_SETTING, VERSION_SETTING
 from daywright.sources.inputs import SCHEMAS, read_table
 from daywright.sources.tables import FolderTable
-from tests.awkward import write_tables
-from tests.compare import assert_matches_sql, rows_of
+from tests.awkward import CLOSING_RULES, write_tables
+from tests.compare import assert_matches_sql, plan_of, rows_of, shuffles
 from tests.stops import lost_once, stopped_before_publishing
 
 
@@ -58,6 +59,38 @@ def test_a_stopped_request_build_serves_or_rejects_every_request(spark, awkward_
     assert rows_of(rejected) == rows_of(faulty.select("request_id", "status"))
 
 
+def test_a_calendar_that_breaks_a_constraint_is_held_back_with_its_reason(spark, tmp_path):
+    rules = [*CLOSING_RULES[:29], (1 << 60, 19, "x" * 101, "fixed", 6, 2, None, None)]
+    spans = [((2, 28), (3, 1)), ((3, 1), (6, 1)), ((6, 2), (6, 3))]
+    mask = sum(rule[0] for rule in rules)
+    requests = [(n, date(2024, *a), date(2024, *b), mask) for n, (a, b) in enumerate(spans)]
+    data_dir = write_tables(tmp_path / "in", holiday_rules=rules, calendar_requests=requests)
+    built = calendars.calendar_requests_build(spark, data_dir, str(tmp_path))
+    days = built.groupBy("request_id", "publishable").count()
+    assert rows_of(days) == [(0, False, 3), (1, True, 93), (2, False, 2)]
+    held_back = spark.read.parquet(f"{tmp_path}/held_back").select("request_id", "reason")
+    assert rows_of(held_back.distinct()) == [(0, "month_never_open"), (2, "name_too_long")]
+    assert spark.read.parquet(f"{tmp_path}/calendars").count() == 93
+
+
+def test_a_stopped_journal_is_written_once(spark, awkward_dir, tmp_path):
+    assert_recovers(spark, jobs.month_close_journal, awkward_dir, tmp_path, "")
+
+
+def test_a_stopped_mart_replaces_older_plain_tables(spark, awkward_dir, tmp_path):
+    for name in ("facts", "calendar"):
+        spark.range(3).write.parquet(f"{tmp_path}/{name}")
+    assert_recovers(spark, jobs.reporting_mart_publish, awkward_dir, tmp_path, "calendar")
+
+
+def test_facts_that_do_not_reconcile_are_refused(spark, cal):
+    rows = [(20240102, 5), (20240230, 1), (None, 1)]
+    facts = spark.createDataFrame(rows, ["date_key", "reports"])
+    with pytest.raises(ConstraintViolation) as refusal:
+        audit_facts(facts, cal, {"reports": 9})
+    assert list(refusal.value.violations.values()) == [-2, 1]
+
+
 def test_the_audit_of_requested_calendars_finds_each_fault(spark):
     rows = [(n, date(2024, 1, 30), date(2024, 2, 2), 3) for n in range(5)]
     requests = spark.createDataFrame(rows, SCHEMAS["calendar_requests"])
@@ -118,7 +151,25 @@ def test_payments_may_follow_their_fixes_while_tasks_are_lost(spark, cal, awkwar
     ledger.merge(lost_once(read_table(spark, awkward_dir, "payment_fixes")))
     ledger.store(payments)
     at_once = jobs.payment_fixes_merge(spark, awkward_dir)
-    assert rows_of(ledger.read().drop("merge_state")) == rows_of(at_once.drop("merge_state"))
+    assert rows_of(ledger.read()) == rows_of(at_once)
+
+
+def test_a_merge_beyond_broadcasts_shuffles_the_stored_rows_once(
+    spark, cal, no_broadcasts, awkward_dir, monkeypatch, tmp_path
+):
+    ledger, written = PaymentLedger(spark, str(tmp_path), cal), []
+    ledger.store(read_table(spark, awkward_dir, "payments"))
+
+    def note_plan(_table, rows, _months):
+        written.append(plan_of(rows))
+
+    monkeypatch.setattr(FolderTable, "replace_partitions", note_plan)
+    ledger.merge(read_table(spark, awkward_dir, "payment_fixes"))
+    # The changes are cached, and the plan lists the stored rows before them.
+    of_stored_rows, _, of_changes = written[0].partition("InMemoryTableScan")
+    assert (shuffles(of_stored_rows), of_stored_rows.count("FileScan")) == (1, 1)
+    assert "Join" not in of_stored_rows
+    assert not re.search(r"FileScan.*amount_cents.*merge_state", of_changes)
 
 
 def test_named_loads_add_up_and_count_once(spark, tmp_path):

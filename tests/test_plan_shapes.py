@@ -7,6 +7,7 @@ import pytest
 
 from daywright.plans.catalog import all_jobs
 from daywright.plans.enrichment import jobs as enrichment
+from tests.awkward import write_tables
 from tests.compare import plan_of, shuffles
 
 JOBS = all_jobs()
@@ -54,3 +55,24 @@ def test_reports_on_daily_totals_read_the_payments_once(spark, sample_dir, name)
 @pytest.mark.parametrize("name", MULTIPLYING_ROWS)
 def test_rows_are_spread_before_they_multiply(spark, awkward_dir, name):
     assert "REPARTITION_BY_NUM" in plan_of(JOBS[name](spark, awkward_dir))
+
+
+def test_many_schedules_over_few_masks_are_still_broadcast(spark, tmp_path):
+    def plan(schedules):
+        rows = [(n, None, n % 40, "UTC", 0, 60) for n in range(schedules)]
+        data_dir = write_tables(tmp_path / str(schedules), schedules=rows)
+        return plan_of(JOBS["attach_own_schedule"](spark, data_dir))
+
+    many = plan(1000)
+    assert shuffles(many) == shuffles(plan(40)) and "_salt" not in many
+
+
+def test_chained_lookups_beyond_broadcasts_scan_the_facts_twice(spark, no_broadcasts, awkward_dir):
+    plan = plan_of(JOBS["case_working_time"](spark, awkward_dir))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    assert sum(not re.search("schedule_id|day_mask", columns) for columns in scans) == 2
+
+
+def test_the_sql_report_meets_the_calendar_by_broadcast(spark, no_broadcasts, sample_dir):
+    plan = plan_of(JOBS["sql_value_date_report"](spark, sample_dir))
+    assert re.findall(r"(?:SortMerge|ShuffledHash)Join \[(\w+)", plan) == ["account_id"]
