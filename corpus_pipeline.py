@@ -1,10 +1,12 @@
 """From raw documents to training tokens, in five stages.
 
-Each stage is a function of ``(spark, docs, data_dir)`` and works on all that the one before kept.
+Each stage is a function of ``(spark, docs, sf_dir)`` and works on all that the one before kept.
 All but the last return the columns of their input. What a stage makes of nulls, ties, repeated rows
 and empty tables is stated by the operator that it calls.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daywright.llm.decontamination import remove_contaminated
@@ -15,7 +17,7 @@ from daywright.llm.near_duplicates import drop_near_duplicates
 from daywright.sources.workspace import materialize, new_run_folder
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that read as one of the languages which the corpus labels.
 
     Null, empty and letterless texts go. A null ``lang`` only keeps a row from teaching the model;
@@ -24,7 +26,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return keep_identified(docs, fit_languages(docs))
 
 
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest ``doc_id`` of each group of exact and near copies, in one row.
 
     Rows with a null id, and texts without words, are copies of nothing and stay.
@@ -32,15 +34,15 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     return drop_near_duplicates(docs)
 
 
-def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter.
 
     Null and empty texts stay, and so does everything if the benchmark is empty.
     """
-    return remove_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return remove_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat whole documents until the sources have the weights 1, 2, 3, 1 and so on.
 
     A document appears up to three times, under its own id. Texts without words go, and null is a
@@ -49,12 +51,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return apply_mix(docs, plan_mix(docs, rotating_weights))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None
+) -> DataFrame:
     """Store every row as range-coded token ids, and return its place and checksum in the files.
 
     Each copy of a repeated document is stored. A null or empty text leaves just the end id.
     """
-    return store_as_tokens(docs)
+    return store_as_tokens(docs, target)
 
 
 STAGES = [
@@ -66,10 +70,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next.
+
+    The token files go to ``target``, or else to a new folder under ``spark.checkpoint.dir``.
+    """
     home = new_run_folder(spark, "corpus")
-    docs = read_corpus_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), f"{home}/{name}")
+    stages = dict(STAGES, token_files=partial(write_tokens, target=target))
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in stages.items():
+        docs = materialize(stage(spark, docs, sf_dir), f"{home}/{name}")
     return docs
