@@ -22,6 +22,8 @@ _DEEPEST = 24
 _SURVIVING_CHILDREN = 1.125
 # A member resembles the pivot of its node from this share of the threshold on.
 _RESEMBLING = 0.8
+# What a row carries about its document. ``n_shared`` bounds its intersection with any other.
+MEMBER = ["doc_id", "n_shingles", "n_shared", *SKETCH]
 
 
 def trees_for(similarity: float, recall: float) -> int:
@@ -41,48 +43,62 @@ def _children(frontier: DataFrame, similarity: float) -> DataFrame:
     selection = F.xxhash64("node", "branch")
     token = F.col("tokens")[F.pmod(selection, F.lit(TOKENS)).cast("int")]
     return (
-        frontier.select("doc_id", "tokens", *SKETCH, F.inline("nodes"))
+        frontier.select(*MEMBER, "tokens", F.inline("nodes"))
         .withColumn("branch", F.explode(F.sequence(F.lit(0), last_branch)))
-        .select(F.xxhash64(selection, token).alias("node"), "tree", "alike", "doc_id", *SKETCH)
+        .select(F.xxhash64(selection, token).alias("node"), "tree", "alike", *MEMBER)
     )
 
 
+def _nodes(members: DataFrame, leaf_size: int) -> DataFrame:
+    """The nodes with several members. The one with the fewest unshared shingles is the pivot."""
+    own = F.col("n_shingles") - F.col("n_shared")
+    rank = F.shiftleft(own, 32) + F.hash("doc_id")
+    nodes = members.groupBy("node").agg(
+        F.count("*").alias("size"),
+        (F.count_if(~F.col("alike")) > leaf_size).alias("open"),
+        F.min("n_shingles").alias("smallest"),
+        F.min_by("doc_id", rank).alias("pivot"),
+        *(F.min_by(word, rank).alias(f"pivot_{word}") for word in SKETCH),
+    )
+    return nodes.where("size > 1")
+
+
 def _differences_from_pivot() -> Column:
     differing = [F.col(word).bitwiseXOR(F.col(f"pivot_{word}")) for word in SKETCH]
-    return sum(F.bit_count(first.bitwiseOR(second)) for first, second in zip(differing, differing[2:]))
+    return sum(F.bit_count(one.bitwiseOR(other)) for one, other in zip(differing, differing[2:]))
 
 
 def grow_leaves(
-    signed: DataFrame, similarity: float, recall: float, leaf_size: int, seed: int
+    signed: DataFrame, percent: int, recall: float, leaf_size: int, seed: int
 ) -> DataFrame:
-    """A row of ``node``, ``tree``, ``size``, ``doc_id`` and sketch for each member of each leaf.
+    """For each member of a leaf: ``node``, ``tree``, ``size``, ``pivot`` and ``MEMBER`` columns.
 
-    ``signed`` has ``doc_id``, ``tokens`` and the sketch. Nodes of one document are dropped. A node
-    is a leaf once at most ``leaf_size`` of its members are unlike the pivot of its parent: a crowd of
-    near copies would only be multiplied by further branching. Leaves can therefore be of any size.
+    ``signed`` has those columns and ``tokens``. A document leaves a node in which it is alone, or
+    shares too few shingles for a link even with the smallest set there. A node is a leaf once at
+    most ``leaf_size`` of its members are unlike the pivot of its parent: a crowd of near copies
+    would only be multiplied by further branching. Leaves can therefore be of any size.
     """
 
     def root(tree: Column) -> Column:
         node = F.xxhash64(F.lit(seed), tree)
         return F.struct(node.alias("node"), tree.alias("tree"), F.lit(False).alias("alike"))
 
+    similarity, shared = percent / 100, F.col("n_shared")
     roots = F.array(*(root(F.lit(tree)) for tree in range(trees_for(similarity, recall))))
-    frontier, levels = signed.select("doc_id", "tokens", *SKETCH, roots.alias("nodes")), []
+    frontier, levels = signed.select(*MEMBER, "tokens", roots.alias("nodes")), []
     alike = _differences_from_pivot() <= most_differences(_RESEMBLING * similarity, 0.5)
+    may_link = 100 * shared >= percent * (F.col("n_shingles") + F.col("smallest") - shared)
+    described = ["node", "tree", "size", "pivot", *MEMBER]
     for depth in range(1, _DEEPEST + 1):
         members = _children(frontier, similarity)
-        nodes = members.groupBy("node").agg(
-            F.count("*").alias("size"),
-            ((F.count_if(~F.col("alike")) > leaf_size) & F.lit(depth < _DEEPEST)).alias("open"),
-            *(F.min_by(word, "doc_id").alias(f"pivot_{word}") for word in SKETCH),
-        )
-        shared = save(nodes.where("size > 1"), "tree-nodes")
-        placed = look_up(members, shared, "node").where("size > 1").withColumn("alike", alike)
-        level = checkpoint(placed.drop(*(f"pivot_{word}" for word in SKETCH)), "tree-level")
-        levels.append(level.where("NOT open").drop("open", "alike"))
-        if shared.df.where("open").isEmpty():
+        nodes = save(_nodes(members, leaf_size), "tree-nodes")
+        placed = look_up(members, nodes, "node").where(may_link)
+        level = checkpoint(placed.select(*described, "open", alike.alias("alike")), "tree-level")
+        if depth == _DEEPEST or nodes.df.where("open").isEmpty():
+            levels.append(level)
             break
+        levels.append(level.where("NOT open"))
         open_nodes = F.collect_set(F.struct("node", "tree", "alike")).alias("nodes")
         descending = level.where("open").groupBy("doc_id").agg(open_nodes)
         frontier = checkpoint(frontier.drop("nodes").join(descending, "doc_id"), "tree-frontier")
-    return reduce(DataFrame.union, levels)
+    return reduce(DataFrame.union, levels).select(described)

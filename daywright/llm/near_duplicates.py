@@ -2,8 +2,10 @@
 
 1. Every text becomes a set of shingles and 128 minwise tokens. Equal sets are linked at once, and
    only the first of them goes on.
-2. Independent trees branch the documents by selected tokens (:mod:`daywright.llm.chosen_path`).
-3. Leaves are cut into tiles of bounded size, in which all pairs are compared: first by sketch, and
+2. A document drops out if too few of its tokens, and then of its shingles, occur in any other. This
+   takes counting only, and spares a crowd of copies the comparison with all its distant relatives.
+3. Independent trees branch the documents by selected tokens (:mod:`daywright.llm.chosen_path`).
+4. Leaves are cut into tiles of bounded size, in which all pairs are compared: first by sketch, and
    where that allows a link, on the full sets.
 
 Pairs exist only inside a task, which returns just enough links to connect what it found. A pair
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daywright.llm import shingles
-from daywright.llm.chosen_path import grow_leaves
+from daywright.llm.chosen_path import MEMBER, grow_leaves
 from daywright.llm.shingles import SKETCH
 from daywright.llm.support.arrays import Ragged, run_offsets, scramble, whole_groups
 from daywright.llm.support.components import (
@@ -31,12 +33,17 @@ from daywright.llm.support.components import (
     smallest_linked,
 )
 from daywright.llm.support.frames import Saved, checkpoint, look_up, save, slices_for
+from daywright.llm.support.words import text_portions
 from daywright.llm.support.shipping import ship_package
-from daywright.llm.support.words import binary_array, text_portions, utf8
 
+_SIGNATURE = ", ".join(
+    ["n_shingles long", "digest binary", "tokens array<int>", *(f"{word} long" for word in SKETCH)]
+)
 _PORTION_BYTES = 1 << 19
 _FIRST_TREES = 2
-_SKETCH_MISS_RATE = 1e-6
+_COUNTED_TOKENS = 24
+# How often each test on tokens may fail a pair that is exactly at the threshold.
+_MISS_RATE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -62,7 +69,7 @@ class Similarity:
 
 
 def _signed(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """For each row ``doc_id``, a unique ``row``, ``n_shingles``, ``digest``, ``tokens`` and sketch."""
+    """Each ``doc_id`` with a unique ``row``, ``n_shingles``, ``digest``, ``tokens`` and sketch."""
 
     def sign(texts: pa.Array) -> pa.StructArray:
         sets = shingles.shingle_sets(texts, rule.shingle_words)
@@ -75,7 +82,7 @@ def _signed(docs: DataFrame, rule: Similarity) -> DataFrame:
         }
         return pa.record_batch(columns).to_struct_array()
 
-    @F.arrow_udf(f"n_shingles long, digest binary, tokens array<int>, {' long, '.join(SKETCH)} long")
+    @F.arrow_udf(_SIGNATURE)
     def sign_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([sign(part) for part in text_portions(texts, _PORTION_BYTES)])
 
@@ -83,19 +90,29 @@ def _signed(docs: DataFrame, rule: Similarity) -> DataFrame:
     return signed.select("doc_id", F.monotonically_increasing_id().alias("row"), "set.*")
 
 
-def _full_sets(docs: DataFrame, doc_ids: DataFrame, rule: Similarity) -> DataFrame:
-    """The packed ``shingles`` of some documents."""
+def _shared_counts(docs: DataFrame, values: Column) -> DataFrame:
+    """For each ``doc_id``, ``n_shared``: how many of its distinct ``values`` another row holds."""
+    holders = docs.select("doc_id", F.explode(values).alias("value")).groupBy("value")
+    sole = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
+    changes = docs.select("doc_id", F.size(values).alias("n")).union(sole.select("doc_id", -sole.n))
+    return changes.groupBy("doc_id").agg(F.sum("n").alias("n_shared"))
+
 
-    @F.arrow_udf("binary")
-    def pack_shingles(texts: pa.Array) -> pa.Array:
+def _suspects(docs: DataFrame, distinct: DataFrame, rule: Similarity) -> DataFrame:
+    """The full ``shingles`` of the documents that share enough of their tokens to have a link."""
+
+    @F.arrow_udf("array<long>")
+    def list_shingles(texts: pa.Array) -> pa.Array:
         parts = text_portions(texts, _PORTION_BYTES)
         sets = (shingles.shingle_sets(part, rule.shingle_words) for part in parts)
-        packed = [binary_array(Ragged(each.values.view(np.uint8), 8 * each.offsets)) for each in sets]
-        return pa.concat_arrays(packed).cast(pa.binary())
+        return pa.concat_arrays([each.to_arrow() for each in sets])
 
-    wanted = save(doc_ids.distinct().withColumn("wanted", F.lit(True)), "suspects")
-    texts = look_up(docs.select(F.col("doc_id").cast("long"), "text"), wanted, "doc_id")
-    return texts.where("wanted").distinct().select("doc_id", pack_shingles("text").alias("shingles"))
+    tokens = F.array(*(F.xxhash64(F.lit(n), F.col("tokens")[n]) for n in range(_COUNTED_TOKENS)))
+    most_own = shingles.binomial_bound(_COUNTED_TOKENS, 1 - rule.percent / 100, _MISS_RATE)
+    wanted = _shared_counts(distinct, tokens).where(F.col("n_shared") >= _COUNTED_TOKENS - most_own)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    chosen = look_up(texts, save(wanted, "suspects"), "doc_id").dropna().distinct()
+    return checkpoint(chosen.select("doc_id", list_shingles("text").alias("shingles")), "shingles")
 
 
 def _block(blocks: Column) -> Column:
@@ -109,11 +126,20 @@ def _tiles_within_blocks(leaves: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _tiles_across_blocks(leaves: DataFrame, classes: Saved, rule: Similarity) -> DataFrame:
-    """A tile for every two blocks of a leaf, except where both belong to its largest component."""
-    labelled = relabel(leaves, "doc_id", classes, out="label")
+    """A tile for every two blocks of a crowd, except where both belong to its largest component.
+
+    A crowd unites the leaves that the trees have formed around the same pivot.
+    """
+    crowds = leaves.groupBy(F.col("pivot").alias("node"), *MEMBER).agg(F.min("tree").alias("tree"))
+    labelled = checkpoint(relabel(crowds, "doc_id", classes, out="label"), "crowds")
     largest = F.max(F.struct("count", "label"))
-    majorities = labelled.groupBy("node", "label").count().groupBy("node")
-    majorities = majorities.agg(largest.label.alias("main"), largest["count"].alias("n_main"))
+    majorities = (
+        labelled.groupBy("node", "label")
+        .count()
+        .groupBy("node")
+        .agg(F.sum("count"), largest["label"], largest["count"])
+        .toDF("node", "size", "main", "n_main")
+    )
 
     outside, block, other = F.col("label") != F.col("main"), F.col("block"), F.col("other")
     outer = slices_for(F.col("size") - F.col("n_main"), rule.leaf_size)
@@ -129,23 +155,25 @@ def _tiles_across_blocks(leaves: DataFrame, classes: Saved, rule: Similarity) ->
 
 
 def _screen(tiles: DataFrame, rule: Similarity) -> DataFrame:
-    """The groups that close sketches form within tiles, as ``group``, ``doc_id`` and first ``tree``.
+    """The groups that close sketches form in tiles, as ``group``, ``doc_id`` and first ``tree``.
 
     A group is named by its members, so one that many trees find is confirmed only once.
     """
-    most = shingles.most_differences(rule.percent / 100, _SKETCH_MISS_RATE)
+    most = shingles.most_differences(rule.percent / 100, _MISS_RATE)
 
     def screen_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
-            tile, label, doc_id, tree, *sketch = (column.to_numpy() for column in batch.columns)
+            tile, label, tree, doc_id, size, shared, *sketch = map(np.asarray, batch.columns)
             pairs = shingles.close_sketches(tile, label, np.stack(sketch), most)
-            rows, firsts = smallest_linked(*pairs)
+            at_most = shared[pairs].min(axis=0)
+            may_link = 100 * at_most >= rule.percent * (size[pairs].sum(axis=0) - at_most)
+            rows, firsts = smallest_linked(*pairs[:, may_link])
             names = np.zeros(len(batch), np.uint64)
             np.add.at(names, firsts, scramble(~doc_id[rows].view(np.uint64)))
             columns = [names[firsts].view(np.int64), doc_id[rows], tree[rows]]
             yield pa.record_batch(columns, ["group", "doc_id", "tree"])
 
-    dealt = tiles.select("tile", "label", "doc_id", "tree", *SKETCH).repartition("tile")
+    dealt = tiles.select("tile", "label", "tree", *MEMBER).repartition("tile")
     found = dealt.sortWithinPartitions("tile").mapInArrow(
         screen_tiles, "group long, doc_id long, tree int"
     )
@@ -157,10 +185,12 @@ def _confirm(groups: DataFrame, sets: DataFrame, classes: Saved, rule: Similarit
 
     def confirm_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "group"):
-            packed, labels, links = utf8(batch["shingles"]), batch["label"].to_numpy(), []
-            members = Ragged(packed.values.view(np.uint64), packed.offsets // 8)
-            for rows in Ragged(np.arange(len(batch)), run_offsets(batch["group"].to_numpy())).rows():
-                links.append(labels[rows][shingles.similar_sets(members.take(rows), rule.percent)])
+            members, labels = Ragged.from_arrow(batch["shingles"]), batch["label"].to_numpy()
+            by_group = Ragged(np.arange(len(batch)), run_offsets(batch["group"].to_numpy()))
+            links = [
+                labels[rows][shingles.similar_sets(members.take(rows), rule.percent)]
+                for rows in by_group.rows()
+            ]
             spanning = smallest_linked(*np.concatenate(links, axis=1))
             yield pa.record_batch(list(spanning), ["label", "linked"])
 
@@ -184,11 +214,16 @@ def _classify(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, Saved]:
     classes = connected_components(marked.select("doc_id", F.col("first.doc_id").alias("original")))
     distinct = marked.where("first IS NULL OR first.row = row")
 
-    leaves = grow_leaves(distinct, rule.percent / 100, rule.recall, rule.leaf_size, rule.seed)
+    sets = _suspects(docs, distinct, rule)
+    hopeful = (
+        look_up(distinct, save(_shared_counts(sets, F.col("shingles")), "shared"), "doc_id")
+        .where(100 * F.col("n_shared") >= rule.percent * F.col("n_shingles"))
+        .withColumn("n_shared", F.least("n_shared", "n_shingles"))
+    )
+    hopeful = checkpoint(hopeful.select(*MEMBER, "tokens"), "hopeful")
+    leaves = grow_leaves(hopeful, rule.percent, rule.recall, rule.leaf_size, rule.seed)
     large_leaves = leaves.where(F.col("size") > rule.leaf_size)
     groups = _screen(_tiles_within_blocks(leaves, rule), rule)
-    suspects = groups.select("doc_id").union(large_leaves.select("doc_id"))
-    sets = checkpoint(_full_sets(docs, suspects, rule), "shingles")
     classes = _confirm(groups.where(F.col("tree") < _FIRST_TREES), sets, classes, rule)
     classes = _confirm(groups.where(F.col("tree") >= _FIRST_TREES), sets, classes, rule)
     if not large_leaves.isEmpty():
@@ -198,17 +233,17 @@ def _classify(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, Saved]:
 
 
 def near_duplicate_classes(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """For each row of the integer ``doc_id`` and ``text``: ``n_shingles``, ``component_id``, ``kept``.
+    """For each integer ``doc_id`` and its ``text``: ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are separated by ASCII white space, with A to Z lower-cased, over the whole text. A text
     with too few words for a shingle has their sequence as one. ``component_id`` is the smallest id
-    that links lead to, and ``kept`` says that it is the row's own. A pair exactly at the threshold is
-    linked. Shingles are compared by 64-bit hashes.
+    that links lead to, and ``kept`` says that it is the row's own. A pair exactly at the threshold
+    is linked. Shingles are compared by 64-bit hashes.
 
     A null or wordless text has no shingles and no links. A row with a null id is linked to nothing,
-    has a null component and is kept. Rows that share an id, repeated rows included, each get a result
-    and count as one document, which any of its texts can link. Other columns are ignored, and an
-    empty table gives an empty result.
+    has a null component and is kept. Rows that share an id, repeated rows included, each get a
+    result and count as one document, which any of its texts can link. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     signed, classes = _classify(docs, rule)
     labelled = relabel(signed.select("doc_id", "n_shingles"), "doc_id", classes, out="component_id")
@@ -216,7 +251,7 @@ def near_duplicate_classes(docs: DataFrame, rule: Similarity = Similarity()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """The unchanged rows that :func:`near_duplicate_classes` keeps, but only one row for each id."""
+    """The unchanged rows that :func:`near_duplicate_classes` keeps, but only one for each id."""
     signed, classes = _classify(docs, rule)
     repeated = signed.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
     fates = (

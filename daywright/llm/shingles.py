@@ -31,7 +31,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Ragged:
 
     counts = np.maximum(words.lengths + missing - size + 1, 0)
     inside = ranges(offsets_of(words.lengths + missing)[:-1], counts)
-    shingles = Ragged(scramble(windows[inside]), offsets_of(counts))
+    shingles = Ragged(scramble(windows[inside]).view(np.int64), offsets_of(counts))
     for row in shingles.rows():
         row.sort()
     firsts = run_starts(shingles.values)
@@ -55,17 +55,21 @@ def sketches(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(np.hstack([mixed & 1, mixed & 2]), axis=1).view(np.int64).T
 
 
-def most_differences(similarity: float, miss_rate: float) -> int:
-    """In how many tokens two sketches may differ, if so similar a pair is to be missed that rarely."""
-    chance = 0.75 * (1 - similarity)
-    odds = (math.comb(TOKENS, n) * chance**n * (1 - chance) ** (TOKENS - n) for n in range(TOKENS))
+def binomial_bound(trials: int, chance: float, miss_rate: float) -> int:
+    """The smallest number of successes that is exceeded with at most that probability."""
+    odds = (math.comb(trials, n) * chance**n * (1 - chance) ** (trials - n) for n in range(trials))
     return sum(passing < 1 - miss_rate for passing in accumulate(odds))
 
 
+def most_differences(similarity: float, miss_rate: float) -> int:
+    """In how many tokens two sketches may differ, if such a pair is to be missed that rarely."""
+    return binomial_bound(TOKENS, 0.75 * (1 - similarity), miss_rate)
+
+
 def close_sketches(
     tiles: np.ndarray, labels: np.ndarray, sketch: np.ndarray, most: int
 ) -> np.ndarray:
-    """The pairs of rows in one tile that have different labels and ``most`` differences or fewer."""
+    """The pairs of rows in one tile with different labels and ``most`` differences or fewer."""
     pairs, sketch = [np.empty((2, 0), np.int64)], sketch.view(np.uint64)
     tile_ends = np.searchsorted(tiles, tiles, "right")
     left, distance = np.arange(len(tiles)), 1
@@ -79,7 +83,7 @@ def close_sketches(
 
 
 def similar_sets(sets: Ragged, percent: int) -> np.ndarray:
-    """The pairs of rows whose intersection is at least that share of their union, counted in full."""
+    """The pairs of rows whose exact intersection is at least that share of their union."""
     order = np.argsort(sets.values)
     firsts = run_starts(sets.values[order])
     shared = ~(firsts & np.roll(firsts, -1))
