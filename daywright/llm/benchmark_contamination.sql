@@ -2,7 +2,7 @@ WITH texts AS (
     SELECT
         *,
         regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(concat(text), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
         ) AS words
     FROM (
@@ -15,8 +15,9 @@ item_windows AS (
     SELECT DISTINCT
         item_id::VARCHAR AS item_id,
         least(len(words), 10) AS width,
-        unnest([array_to_string(words[n:n + 9], ' ') FOR n IN range(1, greatest(len(words) - 8, 2))])
-            AS phrase
+        unnest([
+            array_to_string(words[n:n + 9], ' ') FOR n IN range(1, greatest(len(words) - 8, 2))
+        ]) AS phrase
     FROM texts
     WHERE is_item AND len(words) > 0
 ),

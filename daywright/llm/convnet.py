@@ -6,6 +6,7 @@ response in the text, and a logistic unit weighs those responses.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -47,9 +48,11 @@ def _associations(texts: Ragged, labels: np.ndarray) -> np.ndarray:
 
 
 class ConvNet:
-    """Scores texts that are given as the hashes of their words. Untrained, it gives them all 0.5."""
+    """Scores texts that are given as the hashes of their words. Untrained, it gives all 0.5."""
 
-    def __init__(self, widths: Sequence[int] = (1, 2, 3), filters_per_width: int = 8, seed: int = 0):
+    def __init__(
+        self, widths: Sequence[int] = (1, 2, 3), filters_per_width: int = 8, seed: int = 0
+    ):
         self._random = np.random.default_rng(seed)
         self._widest = max(widths)
         reach = np.repeat(widths, filters_per_width) * _EMBEDDING_SIZE
@@ -91,7 +94,7 @@ class ConvNet:
         dense = [self.filters, self.biases, self.weights, self.intercept]
         means, squares = ([np.zeros_like(each) for each in dense] for _ in range(2))
         for step in range(1, steps + 1):
-            batch = np.concatenate([self._random.choice(each, _BATCH_TEXTS // 2) for each in classes])
+            batch = np.hstack([self._random.choice(each, _BATCH_TEXTS // 2) for each in classes])
             rows, offsets = self._padded(texts.take(batch))
             self._disturb(rows)
             gradients, touched, by_embedding = self._gradients(rows, offsets, labels[batch])
@@ -131,7 +134,7 @@ class ConvNet:
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Those of the dense parameters, then the table rows that count and theirs."""
         responses = self._responses(rows)
-        best = [start + responses[:, start:end].argmax(1) for start, end in zip(offsets, offsets[1:])]
+        best = [start + responses[:, start:end].argmax(axis=1) for start, end in pairwise(offsets)]
         touched = rows[np.array(best)[:, :, None] + np.arange(self._widest)]
         windows = self.embeddings[touched].reshape(len(labels), *self.filters.shape)
         hidden = np.maximum((windows * self.filters).sum(axis=2) + self.biases, 0)

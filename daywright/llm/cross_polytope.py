@@ -32,8 +32,8 @@ def _best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
 class CrossPolytopeHash:
     """Independent tables, each of which joins the hashes of one or more polytopes.
 
-    A polytope rotates a unit vector and gives the nearest of its signed axes. ``axes`` says how many
-    axes each one looks at; only the last may use fewer than ``dimension``.
+    A polytope rotates a unit vector and gives the nearest of its signed axes. ``axes`` says how
+    many axes each one looks at; only the last may use fewer than ``dimension``.
     """
 
     dimension: int
@@ -43,7 +43,7 @@ class CrossPolytopeHash:
 
     @classmethod
     def sized_for(cls, length: int, buckets: int, tables: int, seed: int) -> "CrossPolytopeHash":
-        """For vectors of that length, with one whole polytope or more for about that many buckets."""
+        """For vectors of that length: about that many buckets, but at least a whole polytope."""
         dimension = 1 << max(length - 1, 1).bit_length()
         axes, left = [dimension], buckets // (2 * dimension)
         while left > 1:

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from daywright.llm.suffix_array import SuffixArray
 from daywright.llm.support.arrays import Ragged, portions, ranges, run_offsets, run_starts
 from daywright.llm.support.frames import checkpoint, look_up, save, text_key
-from daywright.llm.support.shipping import ship_package
 from daywright.llm.support.words import AT_PUNCTUATION, Words, text_portions
+from daywright.llm.support.workers import ship_package
 
 _FOUND = (
     "n_words long, longest_match long,"
@@ -109,7 +109,8 @@ class _Shard:
             place = place[np.lexsort((place, item))]
             end = place + items.window_words[item]
             opens = run_starts(item) | (place > np.roll(end, 1))
-            spans.append(np.stack([item[opens], place[opens], end[np.roll(opens, -1)] - place[opens]]))
+            lengths = end[np.roll(opens, -1)] - place[opens]
+            spans.append(np.stack([item[opens], place[opens], lengths]))
         merged = np.concatenate(spans, axis=1)
         return merged[:, np.argsort(merged[1], kind="stable")]
 
@@ -127,7 +128,7 @@ def _search(items: Broadcast, text: Column, shard_bytes: int) -> Column:
 def _searched(
     docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int, block_bytes: int
 ) -> DataFrame:
-    """Each row as the struct ``doc``, with ``n_words``, ``longest_match`` and unsorted ``spans``."""
+    """Each row as the struct ``doc``, with ``n_words``, ``longest_match`` and ``spans``."""
     if window < 1:
         raise ValueError("a window needs at least one word")
     ship_package(docs.sparkSession)
@@ -145,7 +146,8 @@ def _searched(
         items.destroy()
         return hits
 
-    searched = docs.select(F.struct("*").alias("doc"), _search(block(0), F.col("text"), shard_bytes))
+    first_found = _search(block(0), F.col("text"), shard_bytes)
+    searched = docs.select(F.struct("*").alias("doc"), first_found)
     if blocks == 1:
         return searched.select("doc", "found.*")
     hits = reduce(DataFrame.union, map(further_hits, range(1, blocks)))
@@ -179,20 +181,21 @@ def with_contamination(
     shard_bytes: int = 2 << 20,
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
-    """Add what the whole ``text`` of each row shares with the ``benchmark`` (``item_id``, ``text``).
+    """Add what each whole ``text`` shares with a ``benchmark`` of ``item_id`` and ``text``.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z lower-cased. A
     window is ``window`` consecutive words of an item, or all words of a shorter one. Added are:
 
     * ``n_words``, and ``n_hit``: the words inside any occurrence of a window;
-    * ``spans``: the stretches that each item covers, as ``first_word``, ``n_words`` and ``item_id``;
+    * ``spans``: the stretches that each item covers, as ``first_word``, ``n_words`` and
+      ``item_id``;
     * ``item_ids``: the distinct ids of those items, sorted as strings;
     * ``longest_match``: the most consecutive words of one item that hold a window, otherwise 0.
 
     Null and empty texts have no words on either side. An item with a null id hits like any other,
     but is not in ``item_ids``. Repeated items count once; repeated documents stay and agree. An
-    empty benchmark hits nothing, and an empty table stays empty. Other columns pass through, null or
-    not, unless an added one of their name replaces them.
+    empty benchmark hits nothing, and an empty table stays empty. Other columns pass through, null
+    or not, unless an added one of their name replaces them.
     """
     spans = F.sort_array("spans")
     described = (

@@ -137,8 +137,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learnt from the labels of two thirds of them.
 
-    ``held_out`` marks the other third. ``predicted`` is 1 from a score of 0.7, while ``flagged`` goes
-    by the ``threshold`` of the document's language. A document with several labels takes the highest.
+    ``held_out`` marks the other third. ``predicted`` is 1 from a score of 0.7, while ``flagged``
+    goes by the ``threshold`` of the document's language. A document with several labels takes the
+    highest.
     """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = _in_fold(1, 3)
@@ -161,7 +162,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share, and digest what remains of each."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     cleaned = remove_common_lines(docs, min_docs=10)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def store_as_tokens(

@@ -18,8 +18,8 @@ from daywright.llm.suffix_automaton import PADDING, PhraseCounter
 from daywright.llm.support.arrays import Ragged, offsets_of
 from daywright.llm.support.frames import with_fields
 from daywright.llm.support.sampling import sample_texts
-from daywright.llm.support.shipping import ship_package
 from daywright.llm.support.words import AT_NON_LETTERS, SPACE, folded, text_portions
+from daywright.llm.support.workers import ship_package
 
 UNDETERMINED = "und"
 
@@ -28,7 +28,7 @@ _LETTER = r"\p{L}"
 # Texts are parsed side by side in lanes of this many bytes. Each lane starts a new phrase.
 LANE_BYTES = 512
 _PORTION_BYTES = 4 << 20
-# Phrases are not independent evidence, so the estimated bits are discounted before they become odds.
+# Phrases are not independent evidence, so their bits are discounted before they become odds.
 _EVIDENCE_PER_BIT = 0.1
 
 
@@ -64,8 +64,8 @@ def fit_languages(
         start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - length, F.lit(0)) + 1)
         return F.make_valid_utf8(F.substr(text, start + 1, length))
 
-    usable = labelled.where(F.col("text").rlike(_LETTER)).select(F.col("lang").alias("label"), "text")
-    excerpts = sample_texts(usable, texts_per_language, seed, excerpt)
+    usable = labelled.select("lang", "text").where(F.col("text").rlike(_LETTER))
+    excerpts = sample_texts(usable.toDF("label", "text"), texts_per_language, seed, excerpt)
     samples = (normalise(texts).values[:sample_bytes].tobytes() for texts in excerpts.values())
     return LanguageModel(tuple(excerpts), tuple(samples))
 
@@ -124,8 +124,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is what a script unknown to the model gives. Ties go to the first language by name.
 
     A null text, one without a letter, and any text under a model without languages get ``und`` and
-    0. Repeated rows stay and agree, and an empty table stays empty. Other columns pass through, null
-    or not, unless an added one of their name replaces them.
+    0. Repeated rows stay and agree, and an empty table stays empty. Other columns pass through,
+       null or not, unless an added one of their name replaces them.
     """
     return with_fields(docs, _prediction(docs, model), _PREDICTION)
 

@@ -52,7 +52,8 @@ def _lower_ascii(line: Column) -> Column:
 
 def hash_lines(docs: DataFrame) -> DataFrame:
     """For each row its ``text_key`` and ``line_hashes``, in which a blank line is null."""
-    trimmed = F.transform(_lines(F.col("text")), lambda line: F.btrim(line, F.lit(string.whitespace)))
+    white_space = F.lit(string.whitespace)
+    trimmed = F.transform(_lines(F.col("text")), lambda line: F.btrim(line, white_space))
     hashes = F.transform(trimmed, lambda line: F.when(line != "", text_key(_lower_ascii(line))))
     return docs.select(text_key(F.col("text")).alias("text_key"), hashes.alias("line_hashes"))
 
@@ -113,7 +114,7 @@ class LineIndex:
 
     @staticmethod
     def _count_documents(hashed: DataFrame) -> DataFrame:
-        # Spark finds the distinct values of a binary array pair by pair, but those of strings by hash.
+        # Spark finds an array's distinct strings by hash, but its distinct binaries pair by pair.
         as_text = F.transform(F.array_compact("line_hashes"), lambda each: F.hex(each))
         lines = hashed.select(F.explode(F.array_distinct(as_text)).alias("line"))
         return lines.groupBy(F.unhex("line").alias("line_hash")).agg(F.count("*").alias("n_docs"))

@@ -13,7 +13,8 @@ keyed AS (
     FROM lines
 ),
 judged AS (
-    SELECT *, line_key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY line_key) >= 10 AS dropped
+    SELECT
+        *, line_key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY line_key) >= 10 AS dropped
     FROM keyed
 )
 SELECT

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from daywright.functions.columns import div, inclusive_range, total
 from daywright.llm.apportionment import capped_shares, sainte_lague
 from daywright.llm.support.frames import checkpoint, look_up, save, task_count
-from daywright.llm.support.shipping import ship_package
+from daywright.llm.support.workers import ship_package
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
@@ -37,8 +37,9 @@ class Mix:
 
     * ``sources``: ``source_no``, ``source``, ``source_size``, ``target`` and its ``blocks``.
     * ``quotas``: for each ``shard`` and ``source_no``, its ``first_block`` and ``n_blocks``.
-    * ``documents``: for each input row ``doc_id``, ``source``, ``size``, ``source_size``, ``target``,
-      ``taken`` and the ``pieces`` that make it up, each a ``shard``, ``first_word`` and ``n_words``.
+    * ``documents``: for each input row ``doc_id``, ``source``, ``size``, ``source_size``,
+      ``target``, ``taken`` and the ``pieces`` that make it up, each a ``shard``, ``first_word`` and
+      ``n_words``.
     """
 
     sources: DataFrame
@@ -90,7 +91,7 @@ def _shard_quotas(
 
 
 def _on_rings(sized: DataFrame, stretches: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add each row's ``position`` on its ring. No window holds more than one stretch of a source."""
+    """Add each row's ``position`` on its ring. A window holds only one stretch of a source."""
 
     def numbered(rows: DataFrame) -> DataFrame:
         names = F.broadcast(sources.select("source_no", F.col("source").alias("name")))
@@ -165,7 +166,7 @@ def plan_mix(
     shard_blocks: int = 4096,
     seed: int = 0,
 ) -> Mix:
-    """Plan a mix of ``share`` times all words of ``docs``, from ``doc_id``, ``source`` and ``text``.
+    """Plan a mix of ``share`` times all words, from ``doc_id``, ``source`` and ``text``.
 
     ``weights`` maps sources to weights, and those that it lacks weigh 0. It may also be a function
     from the sources, sorted by code point with null last, to their weights. No target exceeds
@@ -174,14 +175,14 @@ def plan_mix(
 
     Words are separated by ASCII white space and counted over the whole text. A null or empty text
     has size 0 and is never taken. Null is a source, and an id, like any other. Repeated rows count
-    separately. Tied quotients go to the first source. Other columns are ignored, an empty table gives
-    an empty plan, and the same rows and seed give the same plan however they are partitioned.
+    separately. Tied quotients go to the first source. Other columns are ignored, an empty table
+    gives an empty plan, and the same rows and seed give the same plan however they are partitioned.
     """
     if share < 0 or min(max_repeats, block_words, shard_blocks) < 1:
         raise ValueError("share must not be negative, and the other sizes must be at least 1")
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size")
-    sized = checkpoint(docs.select("doc_id", "source", size, _draw(seed).alias("draw")), "mix-sizes")
+    sized = checkpoint(docs.select("doc_id", "source", size, _draw(seed).alias("draw")), "sizes")
     stretch_bits = (_STRETCHES_PER_TASK * task_count(spark)).bit_length()
     sized = sized.withColumn("stretch", F.shiftright("draw", 64 - stretch_bits))
     stretches = sized.groupBy("source", "stretch").agg(F.sum("size").alias("words"))
@@ -208,7 +209,8 @@ def plan_mix(
 
     placed = _on_rings(sized.where("size > 0"), stretches, sources)
     known = F.broadcast(sources.withColumnRenamed("source", "name"))
-    worded = _with_pieces(placed, sources, quotas, block_words, max_repeats).join(known, "source_no")
+    pieces = _with_pieces(placed, sources, quotas, block_words, max_repeats)
+    worded = pieces.join(known, "source_no")
     wordless = sized.where("size = 0").join(known, F.col("source").eqNullSafe(F.col("name")))
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda words, each: words + each.n_words)
     shared = ["doc_id", "draw", F.col("name").alias("source"), "size", "source_size", "target"]

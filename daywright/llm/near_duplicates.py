@@ -34,7 +34,7 @@ from daywright.llm.support.components import (
 )
 from daywright.llm.support.frames import Saved, checkpoint, look_up, save, slices_for
 from daywright.llm.support.words import text_portions
-from daywright.llm.support.shipping import ship_package
+from daywright.llm.support.workers import ship_package
 
 _SIGNATURE = ", ".join(
     ["n_shingles long", "digest binary", "tokens array<int>", *(f"{word} long" for word in SKETCH)]

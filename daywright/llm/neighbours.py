@@ -2,8 +2,8 @@
 
 Every vector is hashed into one bucket of each table, and the tables get more buckets as the corpus
 grows. A query visits its nearest buckets, where it is scored exactly against the original vectors.
-How many it visits is not guessed: a sample of the queries is answered by brute force, and the search
-takes the fewest probes that recover the wanted share of those answers.
+How many it visits is not guessed: a sample of the queries is answered by brute force, and the
+search takes the fewest probes that recover the wanted share of those answers.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from daywright.llm.cross_polytope import CrossPolytopeHash
 from daywright.llm.support.arrays import Ragged, run_offsets, whole_groups
 from daywright.llm.support.frames import checkpoint, look_up, save, slices_for
-from daywright.llm.support.shipping import ship_package
+from daywright.llm.support.workers import ship_package
 
 _PAIRS = "query_id long, vec_id long, score double"
 _ROUNDING = 1e-12
@@ -26,7 +26,7 @@ _ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A stored row of ``vec_id``, ``embedding`` and ``buckets`` for every vector, and their hash."""
+    """A stored row of ``vec_id``, ``embedding`` and ``buckets`` per vector, and their hash."""
 
     rows: DataFrame
     hashing: CrossPolytopeHash
@@ -112,14 +112,15 @@ def build_index(
     """Hash every row of the integer ``vec_id`` and ``embedding`` into ``tables`` tables.
 
     A row takes no part if its id or vector is null, or if the vector is zero or holds a null or
-    non-finite value. Rows that share an id count once, by their greatest vector. Shorter vectors are
-    filled up with zeros. Other columns are ignored, and an empty table gives an empty index.
+    non-finite value. Rows that share an id count once, by their greatest vector. Shorter vectors
+    are filled up with zeros. Other columns are ignored, and an empty table gives an empty index.
     """
     ship_package(vectors.sparkSession)
     usable = _usable(vectors)
     count, length = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     hashing = CrossPolytopeHash.sized_for(length or 1, count // bucket_size, tables, seed)
-    return VectorIndex(checkpoint(usable.withColumn("buckets", _buckets(hashing, 1)), "index"), hashing)
+    rows = checkpoint(usable.withColumn("buckets", _buckets(hashing, 1)), "index")
+    return VectorIndex(rows, hashing)
 
 
 def _calibrate(index: VectorIndex, sample: _Vectors, k: int, recall: float) -> tuple[int, float]:
@@ -147,7 +148,9 @@ def _calibrate(index: VectorIndex, sample: _Vectors, k: int, recall: float) -> t
         probes = min(probes + 1 + probes // 4, hashing.buckets_per_table)
 
 
-def _probe(index: VectorIndex, queries: DataFrame, probes: int, k: int, tile_rows: int) -> DataFrame:
+def _probe(
+    index: VectorIndex, queries: DataFrame, probes: int, k: int, tile_rows: int
+) -> DataFrame:
     """Meet queries and vectors bucket by bucket. A crowded bucket is a grid of bounded tiles."""
     dimension, is_query = index.hashing.dimension, F.col("is_query")
 
@@ -190,11 +193,11 @@ def search(
 ) -> Search:
     """For each query, the ``k`` indexed vectors with the largest inner product that were found.
 
-    ``queries`` are read as in :func:`build_index`, and a query never finds its own id. The rows have
-    ``query_id``, ``rank`` from 1, ``vec_id`` and the ``score`` in double precision. Ties go to the
-    smaller id. Probes are set on at most ``sampled_queries`` queries, against all vectors. A query
-    that finds fewer than ``k`` looks further, in the end everywhere. Without queries or without
-    vectors the result is empty.
+    ``queries`` are read as in :func:`build_index`, and a query never finds its own id. The rows
+    have ``query_id``, ``rank`` from 1, ``vec_id`` and the ``score`` in double precision. Ties go to
+    the smaller id. Probes are set on at most ``sampled_queries`` queries, against all vectors. A
+    query that finds fewer than ``k`` looks further, in the end everywhere. Without queries or
+    without vectors the result is empty.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall must lie in (0, 1]")

@@ -5,6 +5,7 @@ patterns use possessive repeats and start only where a run of their characters s
 what their plain forms would, but in linear time and without recursion, whatever the text holds.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -186,7 +187,7 @@ def _running_sums(values: Column) -> Column:
         return F.aggregate(stretch, F.array(start), extend)
 
     def joined(stretches: Column) -> Column:
-        totals = F.transform(stretches, lambda each: F.aggregate(each, F.lit(0), lambda a, b: a + b))
+        totals = F.transform(stretches, lambda each: F.aggregate(each, F.lit(0), operator.add))
         starts = F.slice(sums_from(F.lit(0), totals), 1, F.size(stretches))
         sums = F.zip_with(starts, stretches, sums_from)
         return F.flatten(F.transform(sums, lambda each: F.slice(each, 2, _SUMS_AT_ONCE)))
@@ -262,7 +263,8 @@ def with_personal_data(
     """Add ``personal_data``, the :func:`personal_data_spans` of the whole ``text``.
 
     Every row is judged alone, so repeated rows stay and agree, and an empty table stays empty.
-    Other columns pass through, null or not. One that is already named ``personal_data`` is replaced.
+    Other columns pass through, null or not. One that is already named ``personal_data`` is
+    replaced.
     """
     spans = personal_data_spans(F.col("text"), min_score, recognisers)
     return docs.withColumn("personal_data", spans)

@@ -19,7 +19,7 @@ from zlib import crc32
 import numpy as np
 
 from daywright.errors import DaywrightError
-from daywright.llm.support.arrays import Ragged, offsets_of, ranges, run_starts
+from daywright.llm.support.arrays import Ragged, offsets_of, run_starts
 
 BLOCK_IDS = 4096
 # Not a power of two, which would put the rows of a table on the same cache lines.
@@ -198,7 +198,8 @@ def _encode_lanes(blocks: np.ndarray, vocabulary: int) -> Ragged:
         flat[cursor[(low < start).nonzero()] - lanes] += 1
         spent = (size < _WORD_LIMIT).nonzero()
         settled, at = low[spent], cursor[spent]
-        flat[at], low[spent], cursor[spent] = settled >> _WORD_BITS, settled << _WORD_BITS, at + lanes
+        flat[at], low[spent] = settled >> _WORD_BITS, settled << _WORD_BITS
+        cursor[spent] = at + lanes
         size[spent] <<= _WORD_BITS
     flat[cursor], flat[cursor + lanes] = low >> _WORD_BITS, low % _WORD_LIMIT
     lengths = cursor // lanes + 2
@@ -211,7 +212,7 @@ def _encode_lanes(blocks: np.ndarray, vocabulary: int) -> Ragged:
 def _decode_lanes(words: Ragged, steps: int, vocabulary: int) -> np.ndarray:
     lanes = len(words.offsets) - 1
     model = _SearchableMixer(steps, lanes, vocabulary)
-    first, second = words.values.take(ranges(words.offsets[:-1], np.full(lanes, 2))).reshape(-1, 2).T
+    first, second = (words.values.take(words.offsets[:-1] + word) for word in (0, 1))
     code, cursor = first.astype(np.uint64) << _WORD_BITS | second, words.offsets[:-1] + 2
     size = np.full(lanes, 2**64 - 1, np.uint64)
     ids_if_new = np.empty((steps, lanes), np.int32)

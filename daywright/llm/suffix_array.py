@@ -1,4 +1,4 @@
-"""A suffix array over integer ids, built by prefix doubling and searched for many patterns at once."""
+"""A suffix array over ids, built by prefix doubling and searched for many patterns at once."""
 
 import numpy as np
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daywright.llm.support.frames import Saved, look_up, save
-from daywright.llm.support.shipping import ship_package
+from daywright.llm.support.workers import ship_package
 
 LINKS_PER_TASK = 500_000
 
@@ -55,8 +55,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     Every node hooks on to its smallest neighbour, pointer jumping flattens those trees, and the
     links between trees make a smaller graph. Two such contractions at least halve the nodes. Hubs
-    cost nothing extra, since minima are aggregated before the shuffle and lookups are salted. A graph
-    that is measured to have at most ``links_per_task`` links is finished in one task.
+    cost nothing extra, since minima are aggregated before the shuffle and lookups are salted. A
+    graph that is measured to have at most ``links_per_task`` links is finished in one task.
     """
     ends = [F.col(name) for name in links.columns]
     downward = links.select(F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("component"))

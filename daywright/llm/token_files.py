@@ -20,17 +20,17 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daywright.errors import TableNotFound, TargetExists
 from daywright.llm import range_coder
 from daywright.llm.range_coder import Coded, DamagedData
 from daywright.llm.support.arrays import Ragged, offsets_of
-from daywright.llm.support.shipping import ship_package
 from daywright.llm.support.words import text_portions
+from daywright.llm.support.workers import file_system, ship_package
 from daywright.llm.tokenizing import TextEncoder
 from daywright.operators.skew import spread
 from daywright.sources.files import Folder
@@ -40,7 +40,15 @@ _HEADER = struct.Struct("<4sIIII")
 _CHECKSUM = struct.Struct("<I")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("length", "<i8")])
 _BLOCK = np.dtype([("words", "<u4"), ("checksum", "<u4")])
-_INDEX = "shard long, file string, offset long, n_bytes long, first_id long, n_ids long"
+_INDEX = (
+    StructType()
+    .add("shard", "long")
+    .add("file", "string")
+    .add("offset", "long")
+    .add("n_bytes", "long")
+    .add("first_id", "long")
+    .add("n_ids", "long")
+)
 
 _PORTION_BYTES = 4 << 20
 _SEGMENT_IDS = range_coder.LANES * range_coder.BLOCK_IDS
@@ -84,7 +92,8 @@ def _tokenised(
             own, doc_ids = doc_ids[: len(texts)], doc_ids[len(texts) :]
             ids = encoder.encode(texts)
             columns = [own.fill_null(0), own.is_valid(), ids.lengths + 1]
-            yield np.rec.fromarrays(columns, _DOCUMENT), np.insert(ids.values, ids.offsets[1:], end_id)
+            ended = np.insert(ids.values, ids.offsets[1:], end_id)
+            yield np.rec.fromarrays(columns, _DOCUMENT), ended
 
 
 def _segments(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -99,11 +108,6 @@ def _segments(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[
         yield tuple(map(np.concatenate, zip(*waiting)))
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's view of a folder that Hadoop has qualified, which leaves local paths unescaped."""
-    return FileSystem.from_uri(uri.removeprefix("file:"))
-
-
 def write_token_files(
     docs: DataFrame,
     path: str,
@@ -115,9 +119,10 @@ def write_token_files(
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library on the calling machine.
     Documents are stored in ascending order of the integer ``doc_id``. Null ids come first, and rows
-    that share an id, repeated rows included, are all stored, in order of their texts' hashes. A null
-    text counts as empty and leaves just the end id. Other columns are ignored. An empty table gives
-    an empty dataset. A write that stopped can be repeated; a finished dataset is never replaced.
+    that share an id, repeated rows included, are all stored, in order of their texts' hashes. A
+    null text counts as empty and leaves just the end id. Other columns are ignored. An empty table
+    gives an empty dataset. A write that stopped can be repeated; a finished dataset is never
+    replaced.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
@@ -130,19 +135,18 @@ def write_token_files(
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard = _encoder(definition.value), TaskContext.get().partitionId()
         vocabulary = max(encoder.vocabulary, end_id + 1)
-        files, home = _open_folder(shards)
+        files, home = file_system(shards)
         files.create_dir(home)
         name = f"part-{shard:06d}-{uuid4().hex}.tokens"
         entries, first_id = [], 0
         with files.open_output_stream(f"{home}/{name}") as out:
             for documents, ids in _segments(_tokenised(batches, encoder, end_id)):
                 segment = pack_segment(documents, ids, vocabulary, block_ids)
-                place = {"shard": shard, "file": name, "offset": out.tell(), "n_bytes": len(segment)}
-                entries.append(place | {"first_id": first_id, "n_ids": len(ids)})
+                entries.append((shard, name, out.tell(), len(segment), first_id, len(ids)))
                 out.write(segment)
                 first_id += len(ids)
         if entries:
-            yield pa.RecordBatch.from_pylist(entries)
+            yield pa.record_batch(list(zip(*entries)), _INDEX.names)
 
     rows = docs.select(
         F.col("doc_id").cast("long"),
@@ -169,7 +173,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     shards = f"{folder.path}/shards"
 
     def read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, home = _open_folder(shards)
+        files, home = file_system(shards)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with files.open_input_file(f"{home}/{entry['file']}") as shard:
                 segment = shard.read_at(entry["n_bytes"], entry["offset"])

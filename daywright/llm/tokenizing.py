@@ -102,7 +102,7 @@ class TextEncoder:
         return Ragged(np.concatenate(values), offsets_of(np.array(lengths, np.int64)))
 
     def _ask_together(self, words: pa.Array) -> Ragged:
-        """Join words where they could be cut again, since the tokenizer has a high cost per text."""
+        """Join words where they could be cut again, since every text costs the tokenizer extra."""
         data, offsets = utf8(words)
         joined = np.isin(offsets, piece_starts(Ragged(data, offsets[[0, -1]])), kind="table")
         joined[::_WORDS_PER_TEXT] = joined[-1] = False

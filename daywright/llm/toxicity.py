@@ -14,8 +14,8 @@ from daywright.llm.convnet import ConvNet
 from daywright.llm.support.arrays import Ragged, offsets_of
 from daywright.llm.support.frames import look_up, save
 from daywright.llm.support.sampling import sample_texts
-from daywright.llm.support.shipping import ship_package
 from daywright.llm.support.words import AT_PUNCTUATION, Words, text_portions
+from daywright.llm.support.workers import ship_package
 
 DEFAULT_THRESHOLD = 0.7
 _THRESHOLD_STEPS = 100
@@ -70,7 +70,8 @@ def with_toxicity(docs: DataFrame, model: ConvNet) -> DataFrame:
         return pa.array(np.concatenate([shared.value.score(part) for part in parts]))
 
     # Marked so that a later filter does not make Spark score every text twice.
-    return docs.withColumn("toxicity", score_toxicity.asNondeterministic()(F.make_valid_utf8("text")))
+    score = score_toxicity.asNondeterministic()(F.make_valid_utf8("text"))
+    return docs.withColumn("toxicity", score)
 
 
 def calibrate_thresholds(scored: DataFrame, min_examples: int = 10) -> DataFrame:
@@ -95,7 +96,8 @@ def calibrate_thresholds(scored: DataFrame, min_examples: int = 10) -> DataFrame
         .where(F.col("examples") >= min_examples)
     )
     from_default = F.abs(step - round(DEFAULT_THRESHOLD * _THRESHOLD_STEPS))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("f1"), from_default, -step))
+    best_first = Window.partitionBy("lang").orderBy(F.desc("f1"), from_default, step.desc())
+    rank = F.row_number().over(best_first)
     best = candidates.withColumn("rank", rank).where("rank = 1")
     return best.select("lang", (step / _THRESHOLD_STEPS).alias("threshold"), "f1")
 

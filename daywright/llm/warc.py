@@ -85,7 +85,9 @@ def page_records(pages: DataFrame, captured_at: datetime | None = None) -> DataF
         F.struct("page_id", _target_uri(F.col("url")).alias("uri")).alias("page"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumn("address", address_of(payload))
-    groups = addressed.groupBy("address").agg(F.max(page).alias("original"), F.count("*").alias("n"))
+    groups = addressed.groupBy("address").agg(
+        F.max(page).alias("original"), F.count("*").alias("n")
+    )
     repeated = save(groups.where("n > 1").drop("n"), "repeated-payloads")
 
     original = F.col("original")
@@ -118,9 +120,10 @@ def page_records(pages: DataFrame, captured_at: datetime | None = None) -> DataF
 def write_archive(records: DataFrame, path: str, records_per_slice: int = 200) -> None:
     """Store ``records`` as a new archive at ``path``, which appears whole or not at all.
 
-    Payloads that share an address are compared byte by byte, and the write fails if they differ.
-    A null payload is stored as an empty one. The records of a payload that more than
-    ``records_per_slice`` of them share are dealt into slices, so that no reading task gets them all.
+    Payloads that share an address are compared byte by byte, and the write fails if they differ. A
+    null payload is stored as an empty one. The records of a payload that more than
+    ``records_per_slice`` of them share are dealt into slices, so that no reading task gets them
+    all.
     """
     spark, buckets = records.sparkSession, task_count(records.sparkSession)
     folder = Folder(spark, path)
@@ -148,7 +151,7 @@ def write_archive(records: DataFrame, path: str, records_per_slice: int = 200) -
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored record: its ``header``, its ``payload`` and the ``record`` as WARC files hold it.
+    """Every stored ``header`` and ``payload``, and the ``record`` as a WARC file holds it.
 
     A revisit has the full payload too, although its ``record`` leaves it out. Reading fails on a
     payload that is missing or no longer has the digest that it is stored under.

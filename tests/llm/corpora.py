@@ -42,7 +42,7 @@ def documents(spark: SparkSession, rows) -> DataFrame:
 
 
 def table(spark: SparkSession, rows, schema: str) -> DataFrame:
-    """The rows in three partitions, held by the JVM so that reading them starts no Python worker."""
+    """The rows in three partitions, held by the JVM so that reading them needs no Python."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row)) for row in rows]
     arrow = pa.Table.from_pylist(records, to_arrow_schema(fields))

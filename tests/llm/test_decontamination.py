@@ -35,7 +35,8 @@ def plain_search(text, items, window):
 @given(st.lists(st.integers(0, 2), max_size=80), st.sampled_from([3, 2**40]))
 def test_the_suffix_array_is_sorted(ids, end):
     ids = [*ids, *ids, end]
-    assert SuffixArray(np.array(ids)).order.tolist() == sorted(range(len(ids)), key=lambda n: ids[n:])
+    expected = sorted(range(len(ids)), key=lambda start: ids[start:])
+    assert SuffixArray(np.array(ids)).order.tolist() == expected
 
 
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "block_bytes": 400}])
@@ -59,8 +60,8 @@ def test_random_texts_against_brute_force(spark, sizes):
 
 
 def test_a_passage_at_the_end_of_a_very_long_text_is_located(spark):
-    item = prose("item", 30, "bb").split()
-    text = f"{prose(1, 500_000)} {' '.join(item[5:22]).upper()}."
+    item = prose("item", 30).split()
+    text = f"{prose(1, 500_000, 'bb')} {' '.join(item[5:22]).upper()}."
     benchmark = table(spark, [(7, " ".join(item))], ITEMS)
     row = with_contamination(documents(spark, [(1, text)]), benchmark).drop("text").first()
     assert (row.spans, row.longest_match) == ([(500_000, 17, "7")], 17)

@@ -25,7 +25,8 @@ def random_texts(count):
 
     def line():
         name = draw.choice(["line", "LINE", "é", "É", "Aé", "aé", "\xa0line"])
-        return draw.choice(["", " ", "\t\x0b"]) + f"{name} {draw.randrange(12)}" + draw.choice("\r ")
+        before, after = draw.choice(["", " ", "\t\x0b"]), draw.choice("\r ")
+        return f"{before}{name} {draw.randrange(12)}{after}"
 
     return ["\n".join(draw.choice([line(), line(), " "]) for _ in range(5)) for _ in range(count)]
 

@@ -29,7 +29,7 @@ def test_every_seat_goes_to_a_highest_quotient(parties):
     votes, caps = np.array(parties).T
     held = np.zeros(len(votes), int)
     for seats in range(1, caps[votes > 0].sum() + 1):
-        quotients = [Fraction(int(v * (h < c)), int(2 * h + 1)) for v, h, c in zip(votes, held, caps)]
+        quotients = list(map(Fraction, (votes * (held < caps)).tolist(), (2 * held + 1).tolist()))
         gained = sainte_lague(votes.astype(float), seats, caps) - held
         assert np.abs(gained).sum() == 1 and quotients[gained.argmax()] == max(quotients)
         held += gained
@@ -87,7 +87,7 @@ def test_only_the_seed_changes_the_plan(docs, setting, no_broadcasts):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None, "a"), (2, " \n", None, "empty"), (None, "w " * 400_000, None, "unwanted")]
+    rows = [(1, None, None, "a"), (2, " \n", None, "empty"), (None, "w " * 400_000, None, "other")]
     rows += [(3, "one\ttwo", None, "a")] * 2 + [(None, "three", None, None)]
     docs = documents(spark, rows).withColumnsRenamed({"lang": "draw", "n_chars": "size"})
     mix = plan_mix(docs, {"a": 1, "empty": 1, None: 1})

@@ -27,7 +27,8 @@ def plain_classes(texts):
         if a and 100 * len(a & b) >= 75 * len(a | b)
     ]
     smallest = plain_components(links)
-    return [(n, len(each), smallest.get(n, n), smallest.get(n, n) == n) for n, each in enumerate(sets)]
+    roots = [smallest.get(n, n) for n in range(len(sets))]
+    return [(n, len(sets[n]), root, root == n) for n, root in enumerate(roots)]
 
 
 def numbered(name, first, end):

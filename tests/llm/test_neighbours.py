@@ -77,5 +77,6 @@ def test_empty_tables(spark):
 
 def test_recall_on_the_sample(spark, sample_dir):
     rows = sorted(jobs.read_corpus_table(spark, sample_dir, "embeddings").collect())
-    matrix, found = np.array([row.embedding for row in rows]), jobs.nearest_neighbours(spark, sample_dir)
+    matrix = np.array([row.embedding for row in rows])
+    found = jobs.nearest_neighbours(spark, sample_dir)
     assert recall_of(found, matrix, range(0, len(rows), 20), 20) >= 0.95

@@ -31,7 +31,8 @@ def spans_of(spark, texts):
 
 def test_random_texts_against_the_plain_patterns(spark):
     draw = random.Random(4)
-    parts = [*"a_@.. -+(0179é😀\n", "b@c.d", "1.2", "255", "256", "0025", "4111 1111 1111 1111", "+49 30"]
+    parts = [*"a_@.. -+(0179é😀\n", "b@c.d", "1.2", "255", "256", "0025"]
+    parts += ["4111 1111 1111 1111", "+49 30"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(3000)]
     texts.append("😀 a@b.c_d@e.f 1.2.3.4.5.6.7.8 1.2.3.999.1.1.1 " * 200)
     kinds = set()

@@ -21,7 +21,8 @@ def data_dir(spark, tmp_path_factory):
     home = tmp_path_factory.mktemp("corpus")
     rows = CLEAN + ODD + UNREADABLE + COPIES + LEAKED
     documents(spark, rows).write.parquet(f"{home}/documents.parquet")
-    table(spark, [(1, QUESTION)], "item_id long, text string").write.parquet(f"{home}/benchmark.parquet")
+    benchmark = table(spark, [(1, QUESTION)], "item_id long, text string")
+    benchmark.write.parquet(f"{home}/benchmark.parquet")
     return str(home)
 
 

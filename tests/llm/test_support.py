@@ -1,11 +1,14 @@
 import random
+import zipfile
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkFiles
 
+from daywright.llm.support import workers
 from daywright.llm.support.arrays import Ragged, portions, whole_groups
 from daywright.llm.support.components import connected_components, smallest_linked
 from daywright.llm.support.frames import save
@@ -69,7 +72,8 @@ def test_components_within_a_task(links):
 
 def test_components_of_a_graph_that_fits_no_task(spark, no_broadcasts):
     chain = random.Random(0).sample(range(100, 124), 24)
-    links = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(40)), (7, 7), (-1, 99), (99, -1)]
+    star = [(50, leaf) for leaf in range(40)]
+    links = [*zip(chain, chain[1:]), *star, (7, 7), (-1, 99), (99, -1)]
     found = connected_components(table(spark, [*links, (5, None)], "a long, b long"), 4)
     assert rows_of(found.df) == sorted(p for p in plain_components(links).items() if p[0] != p[1])
 
@@ -80,7 +84,8 @@ def test_a_saved_table_is_measured_once_although_tasks_are_lost(spark):
 
 
 def test_a_sample_is_bounded_and_ignores_copies_and_order(spark):
-    rows = [("many", f"text {n}") for n in range(2000)] + [("few", "one"), (None, "x"), ("few", None)]
+    rows = [("many", f"text {n}") for n in range(2000)]
+    rows += [("few", "one"), (None, "x"), ("few", None)]
     schema = "label string, text string"
     sample = sample_texts(table(spark, rows, schema), 50, seed=1)
     assert {label: len(texts) for label, texts in sample.items()} == {"few": 1, "many": 50}
@@ -90,3 +95,15 @@ def test_a_sample_is_bounded_and_ignores_copies_and_order(spark):
 def test_a_label_per_row_is_refused(spark):
     with pytest.raises(ValueError, match="600 different labels"):
         sample_texts(spark.range(600).selectExpr("id AS label", "'a' AS text"), 5, seed=0)
+
+
+def test_executors_that_lack_the_package_are_sent_it_once(spark, monkeypatch):
+    assert not workers._executors_have(spark, "no_such_package")
+    monkeypatch.setattr(workers, "_SERVED", set())
+    monkeypatch.setattr(workers, "_executors_have", lambda *_: False)
+    before = set(spark.sparkContext.listFiles)
+    workers.ship_package(spark)
+    workers.ship_package(spark)
+    (sent,) = set(spark.sparkContext.listFiles) - before
+    with zipfile.ZipFile(SparkFiles.get(sent.rpartition("/")[2])) as archive:
+        assert "daywright/llm/support/workers.py" in archive.namelist()

@@ -38,7 +38,7 @@ def encoder(tokenizer_file):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.none() | st.lists(st.sampled_from(TRICKY), max_size=30).map("".join), min_size=1))
+@given(st.lists(st.none() | st.lists(st.sampled_from(TRICKY)).map("".join), min_size=1))
 def test_tokenising_by_words_equals_the_library(encoder, plain_ids, texts):
     encoded = encoder.encode(pa.array(texts, pa.string()))
     assert [row.tolist() for row in encoded.rows()] == list(map(plain_ids, texts))
@@ -51,7 +51,8 @@ def test_a_full_memory_is_emptied(encoder, plain_ids, monkeypatch):
 
 
 def test_another_kind_of_tokenizer_gets_whole_texts(tokenizer_file):
-    definition, text = Path(tokenizer_file).with_name("word_bpe_49k.json").read_text(), "It's  A,\nb."
+    definition = Path(tokenizer_file).with_name("word_bpe_49k.json").read_text("utf-8")
+    text = "It's  A,\nb."
     expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
     assert TextEncoder(definition).encode(pa.array([text])).values.tolist() == expected
 
@@ -93,7 +94,7 @@ def test_a_block_is_decoded_and_verified_alone(monkeypatch):
 
 def test_odd_rows_come_back_in_order(spark, setting, tokenizer_file, plain_ids, tmp_path):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = [(None, "no id"), (-5, None), (0, ""), (3, "twice"), (3, "twice"), (4, prose(0, 400_000))]
+    rows = [(None, "no id"), (-5, None), (0, ""), *[(3, "twice")] * 2, (4, prose(0, 400_000))]
     rows += [(2**40 + n, prose(n, n, "cc")) for n in range(30)]
     path = str(tmp_path / "a folder")
     docs = documents(spark, rows[::-1]).withColumnRenamed("lang", "text_hash")
@@ -101,7 +102,8 @@ def test_odd_rows_come_back_in_order(spark, setting, tokenizer_file, plain_ids,
     start, stored = 0, read_token_files(spark, path).toArrow().sort_by("start").to_pylist()
     for (doc_id, text), found in zip(rows, stored, strict=True):
         ids = [*plain_ids(text), 2]
-        assert list(found.values()) == [doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")), ids]
+        checksum = zlib.crc32(np.array(ids, "<u4"))
+        assert list(found.values()) == [doc_id, start, len(ids), checksum, ids]
         start += len(ids)
 
 

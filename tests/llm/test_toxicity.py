@@ -40,7 +40,8 @@ def model(spark):
 
 
 def test_gradients_agree_with_finite_differences():
-    net, texts, labels = ConvNet(), word_hashes(pa.array(["a b c d", "b e", ""])), np.array([1, 0, 0])
+    net, labels = ConvNet(), np.array([1, 0, 0])
+    texts = word_hashes(pa.array(["a b c d", "b e", ""]))
     draw = np.random.default_rng(0)
     net.embeddings[:-1], net.weights[:] = draw.normal(size=net.embeddings[1:].shape), 0.1
     dense, rows, by_row = net._gradients(*net._padded(texts), labels)
@@ -103,5 +104,6 @@ def test_each_language_gets_its_own_threshold(spark):
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     labels = jobs.read_corpus_table(spark, sample_dir, "labels")
-    scored = jobs.toxicity_scores(spark, sample_dir).join(labels, "doc_id").where("held_out").toPandas()
+    held_out = jobs.toxicity_scores(spark, sample_dir).where("held_out")
+    scored = held_out.join(labels, "doc_id").toPandas()
     assert (scored.predicted == scored.toxic).mean() > 0.93

@@ -1,5 +1,7 @@
 import base64
+import gzip
 import hashlib
+import io
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from daywright.errors import TableNotFound, TargetExists
 from daywright.llm import warc
+from daywright.llm.warc_files import read_warc_files, split_records, write_warc_files
 from tests.compare import plan_of, rows_of
 from tests.llm.corpora import table
 from tests.stops import lost_once, stopped_before_publishing
@@ -59,6 +62,29 @@ def test_records_come_back_exactly_although_tasks_are_lost(spark, records, tmp_p
     assert refers == [("", "9"), ("1", "9"), ("2", ""), ("3", "4"), ("4", ""), ("9", ""), ("9", "")]
 
 
+def test_foreign_files_pass_through_an_archive_byte_for_byte(spark, tmp_path):
+    def record(fields, block):
+        head = b"WARC/1.0\r\n%b\r\ncontent-length:  %d" % (fields, len(block))
+        return b"\r\n\r\n".join([head, block, b""])
+
+    image, http = bytes(range(256)) + b"\r\n\r\n", b"Content-Type: application/http"
+    originals = [
+        record(b"WARC-Type: resource\r\nX-Odd: \xff", image),
+        record(b"WARC-Type: response\r\n" + http, b"HTTP/1.0 200 OK\r\n\r\n" + image),
+        record(b"WARC-Type: revisit\r\n" + http, b"HTTP/1.0 304 Same\r\n\r\nnote"),
+    ]
+    (tmp_path / "one.warc").write_bytes(originals[0])
+    (tmp_path / "two.warc.gz").write_bytes(b"".join(map(gzip.compress, originals[1:])))
+    warc.write_archive(read_warc_files(spark, f"{tmp_path}/*.warc*"), f"{tmp_path}/archive")
+    assert spark.read.parquet(f"{tmp_path}/archive/*/payloads").count() == 2
+    write_warc_files(warc.read_archive(spark, f"{tmp_path}/archive"), f"{tmp_path}/out")
+    written = b"".join(file.read_bytes() for file in tmp_path.glob("out/part-*"))
+    assert written == b"".join(sorted(originals, key=written.index))
+    for spoiled in (originals[0][:-9], b"not a record"):
+        with pytest.raises(ValueError, match="WARC"):
+            list(split_records(io.BytesIO(spoiled)))
+
+
 def test_a_popular_payload_is_read_by_many_tasks(spark, no_broadcasts, setting, tmp_path):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     pages = spark.range(3000).selectExpr("id page_id", "'u' url", "string(greatest(id, 1500)) html")
@@ -73,7 +99,8 @@ def test_a_damaged_payload_is_noticed(spark, records, tmp_path):
     warc.write_archive(records, str(tmp_path))
     for file in tmp_path.glob("*/payloads/*.parquet"):
         rows = pq.read_table(file)
-        pq.write_table(rows.set_column(1, "payload", pa.array([b"x"] * len(rows), pa.binary())), file)
+        spoiled = pa.array([b"x"] * len(rows), pa.binary())
+        pq.write_table(rows.set_column(1, "payload", spoiled), file)
         file.with_name(f".{file.name}.crc").unlink()
     with pytest.raises(Exception, match="damaged payload"):
         warc.read_archive(spark, str(tmp_path)).collect()
