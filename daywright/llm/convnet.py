@@ -1,8 +1,9 @@
 """A convolutional text classifier in numpy (Kim, 2014), over hashed words.
 
-A word's embedding is two halves that different bits of its hash select, so words that collide in
-one half still differ. Filters of several widths slide over the embeddings, each keeps its strongest
-response in the text, and a logistic unit weighs those responses.
+A word's embedding has three parts. Two are selected by different bits of its hash, so words that
+collide in one still differ. The third is selected by its first bytes, which forms of a word share.
+Filters of several widths slide over the embeddings, each keeps its strongest response in the text,
+and a logistic unit weighs those responses.
 """
 
 from collections.abc import Sequence
@@ -11,35 +12,44 @@ from itertools import pairwise
 import numpy as np
 
 from daywright.llm.support.arrays import Ragged, offsets_of, ranges
+from daywright.llm.support.words import Words
 
-_HALVES, _HALF_SIZE, _BUCKET_BITS = 2, 6, 18
-_EMBEDDING_SIZE = _HALVES * _HALF_SIZE
-_PADDING_ROW = _HALVES << _BUCKET_BITS
+_PARTS, _PART_SIZE, _BUCKET_BITS = 3, 4, 18
+_STEM_BYTES = 4
+_EMBEDDING_SIZE = _PARTS * _PART_SIZE
+_PADDING_ROW = _PARTS << _BUCKET_BITS
 _WINDOWS_AT_ONCE = 1 << 13
 
 _BATCH_TEXTS = 32
-_WORD_DROPOUT, _COLLISION_RATE = 0.1, 0.03
+_WORD_DROPOUT, _COLLISION_RATE = 0.2, 0.05
 _EMBEDDING_RATE, _DENSE_RATE = 0.3, 0.01
 # An association of fewer standard deviations than this is taken for chance.
 _CHANCE = 3.0
 
 
+def word_codes(words: Words) -> Ragged:
+    """What the network reads: for each word, the buckets of its three parts in one integer."""
+    whole, offsets = words.hashes()
+    stems = words._replace(lengths=np.minimum(words.lengths, _STEM_BYTES)).hashes().values
+    return Ragged(whole << _BUCKET_BITS | stems >> (64 - _BUCKET_BITS), offsets)
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits.astype(float))
 
 
-def _table_rows(hashes: np.ndarray) -> np.ndarray:
-    """For each word, the rows of the embedding table that hold its halves."""
-    halves = np.arange(_HALVES, dtype=np.uint64)
-    buckets = (hashes[:, None] >> halves * _BUCKET_BITS) & ((1 << _BUCKET_BITS) - 1)
-    return (buckets + (halves << _BUCKET_BITS)).astype(np.int32)
+def _table_rows(codes: np.ndarray) -> np.ndarray:
+    """For each word, the rows of the embedding table that hold its parts."""
+    parts = np.arange(_PARTS, dtype=np.uint64)
+    buckets = (codes[:, None] >> parts * _BUCKET_BITS) & ((1 << _BUCKET_BITS) - 1)
+    return (buckets + (parts << _BUCKET_BITS)).astype(np.int32)
 
 
 def _associations(texts: Ragged, labels: np.ndarray) -> np.ndarray:
     """For each table row, how far beyond chance its words favour the positive texts."""
     holding = np.zeros((2, _PADDING_ROW + 1))
-    for hashes, label in zip(texts.rows(), labels):
-        holding[label, np.unique(_table_rows(hashes))] += 1
+    for codes, label in zip(texts.rows(), labels):
+        holding[label, np.unique(_table_rows(codes))] += 1
     expected = holding.sum(axis=0) * (holding.sum(axis=1) / max(holding.sum(), 1))[:, None]
     ratios = np.divide(holding, expected, out=np.ones_like(holding), where=holding > 0)
     deviations = np.sqrt(2 * np.abs((holding * np.log(ratios)).sum(axis=0)))
@@ -48,7 +58,7 @@ def _associations(texts: Ragged, labels: np.ndarray) -> np.ndarray:
 
 
 class ConvNet:
-    """Scores texts that are given as the hashes of their words. Untrained, it gives all 0.5."""
+    """Scores texts that are given as their :func:`word_codes`. Untrained, it gives all 0.5."""
 
     def __init__(
         self, widths: Sequence[int] = (1, 2, 3), filters_per_width: int = 8, seed: int = 0
@@ -58,7 +68,7 @@ class ConvNet:
         reach = np.repeat(widths, filters_per_width) * _EMBEDDING_SIZE
         self._in_reach = np.arange(self._widest * _EMBEDDING_SIZE) < reach[:, None]
         filters = self._random.normal(0, 0.2, self._in_reach.shape) * self._in_reach
-        self.embeddings = np.zeros((_PADDING_ROW + 1, _HALF_SIZE), np.float32)
+        self.embeddings = np.zeros((_PADDING_ROW + 1, _PART_SIZE), np.float32)
         self.filters = filters.astype(np.float32)
         self.biases = np.full(len(reach), 0.1, np.float32)
         self.weights = np.zeros(len(reach), np.float32)
@@ -79,7 +89,7 @@ class ConvNet:
     def fit(self, texts: Ragged, labels: np.ndarray, steps: int) -> None:
         """Descend the log loss on batches with equally many texts of both classes.
 
-        One coordinate of each half starts from the word's association with the labels. Max pooling
+        One coordinate of each part starts from the word's association with the labels. Max pooling
         sends gradients to the strongest window only, and would take long to meet the rare words
         that matter by luck.
         """
@@ -88,15 +98,15 @@ class ConvNet:
             self.intercept[0] = np.log((len(classes[1]) + 1) / (len(classes[0]) + 1))
             return
         seen = np.unique(_table_rows(np.unique(texts.values)))
-        self.embeddings[seen] = self._random.normal(0, 0.02, (len(seen), _HALF_SIZE))
-        self.embeddings[:, 0] = _associations(texts, labels)
+        self.embeddings[seen] = self._random.normal(0, 0.02, (len(seen), _PART_SIZE))
+        self.embeddings[:, 0] = associations = _associations(texts, labels)
 
         dense = [self.filters, self.biases, self.weights, self.intercept]
         means, squares = ([np.zeros_like(each) for each in dense] for _ in range(2))
         for step in range(1, steps + 1):
             batch = np.hstack([self._random.choice(each, _BATCH_TEXTS // 2) for each in classes])
             rows, offsets = self._padded(texts.take(batch))
-            self._disturb(rows)
+            self._disturb(Ragged(rows, offsets), associations)
             gradients, touched, by_embedding = self._gradients(rows, offsets, labels[batch])
             np.subtract.at(self.embeddings, touched, _EMBEDDING_RATE * by_embedding)
             self.embeddings[_PADDING_ROW] = 0
@@ -107,19 +117,27 @@ class ConvNet:
                 square += 0.001 * (gradient**2 - square)
                 values -= rate * mean / (np.sqrt(square) + 1e-8)
 
-    def _disturb(self, rows: np.ndarray) -> None:
-        """Drop some words, and give others a half of another word, as a hash collision would."""
-        count = int(_COLLISION_RATE * len(rows))
-        victims, donors = self._random.integers(len(rows), size=(2, count))
-        halves = self._random.integers(_HALVES, size=count)
-        rows[victims, halves] = rows[donors, halves]
-        rows[self._random.random(len(rows), np.float32) < _WORD_DROPOUT] = _PADDING_ROW
+    def _disturb(self, batch: Ragged, associations: np.ndarray) -> None:
+        """Drop words, and imitate hash collisions, without making a label wrong.
+
+        One telling word of each text is spared, and only negative texts get parts of other words.
+        """
+        rows, negative_rows = batch.values, batch.offsets[_BATCH_TEXTS // 2]
+        bounds, count = (negative_rows, len(rows), _PARTS), int(_COLLISION_RATE * negative_rows)
+        victims, donors, parts = self._random.integers((0, 0, 1), bounds, (count, 3)).T
+        rows[victims, parts] = rows[donors, parts]
+
+        telling = associations[rows[:, 1]] * self._random.random(len(rows))
+        dropped = self._random.random(len(rows)) < _WORD_DROPOUT
+        for start, end in pairwise(batch.offsets):
+            dropped[start + telling[start:end].argmax()] = False
+        rows[dropped] = _PADDING_ROW
 
     def _padded(self, texts: Ragged) -> Ragged:
         """Table rows with enough padding before each text that no window sees two texts."""
         padding = self._widest
         offsets = offsets_of(texts.lengths + padding)
-        rows = np.full((offsets[-1] + padding, _HALVES), _PADDING_ROW, np.int32)
+        rows = np.full((offsets[-1] + padding, _PARTS), _PADDING_ROW, np.int32)
         rows[ranges(offsets[:-1] + padding, texts.lengths)] = _table_rows(texts.values)
         return Ragged(rows, offsets)
 
@@ -142,6 +160,6 @@ class ConvNet:
         by_logit = (_sigmoid(hidden @ self.weights + self.intercept) - labels) / len(labels)
         by_hidden = (by_logit[:, None] * self.weights * (hidden > 0)).astype(np.float32)
         by_filter = (by_hidden[:, :, None] * windows).sum(axis=0) * self._in_reach
-        by_embedding = (by_hidden[:, :, None] * self.filters).reshape(-1, _HALF_SIZE)
+        by_embedding = (by_hidden[:, :, None] * self.filters).reshape(-1, _PART_SIZE)
         dense = [by_filter, by_hidden.sum(axis=0), by_logit @ hidden, by_logit.sum()]
         return dense, touched.ravel(), by_embedding

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daywright.llm.convnet import ConvNet
+from daywright.llm.convnet import ConvNet, word_codes
 from daywright.llm.support.arrays import Ragged, offsets_of
 from daywright.llm.support.frames import look_up, save
 from daywright.llm.support.sampling import sample_texts
@@ -22,9 +22,9 @@ _THRESHOLD_STEPS = 100
 _PORTION_BYTES = 1 << 20
 
 
-def word_hashes(texts: pa.Array) -> Ragged:
-    """The hashes of each text's lower-cased words, which ASCII punctuation and spaces separate."""
-    return Words.split(pc.utf8_lower(texts), AT_PUNCTUATION).hashes()
+def coded_words(texts: pa.Array) -> Ragged:
+    """The codes of each text's lower-cased words, which ASCII punctuation and spaces separate."""
+    return word_codes(Words.split(pc.utf8_lower(texts), AT_PUNCTUATION))
 
 
 def fit_toxicity(
@@ -47,7 +47,7 @@ def fit_toxicity(
     model = ConvNet(seed=seed)
     if sample := sample_texts(examples, texts_per_class, seed):
         texts = pa.concat_arrays(sample.values())
-        parts = [word_hashes(part) for part in text_portions(texts, _PORTION_BYTES)]
+        parts = [coded_words(part) for part in text_portions(texts, _PORTION_BYTES)]
         lengths = np.concatenate([part.lengths for part in parts])
         words = Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
         model.fit(words, np.repeat(list(sample), [len(each) for each in sample.values()]), steps)
@@ -66,7 +66,7 @@ def with_toxicity(docs: DataFrame, model: ConvNet) -> DataFrame:
 
     @F.arrow_udf("double")
     def score_toxicity(texts: pa.Array) -> pa.Array:
-        parts = map(word_hashes, text_portions(texts, _PORTION_BYTES))
+        parts = map(coded_words, text_portions(texts, _PORTION_BYTES))
         return pa.array(np.concatenate([shared.value.score(part) for part in parts]))
 
     # Marked so that a later filter does not make Spark score every text twice.

@@ -10,10 +10,10 @@ from daywright.llm import jobs
 from daywright.llm.convnet import ConvNet
 from daywright.llm.toxicity import (
     calibrate_thresholds,
+    coded_words,
     fit_toxicity,
     flag_toxic,
     with_toxicity,
-    word_hashes,
 )
 from tests.compare import plan_of, rows_of, shuffles
 from tests.llm.corpora import documents, prose, table
@@ -41,7 +41,7 @@ def model(spark):
 
 def test_gradients_agree_with_finite_differences():
     net, labels = ConvNet(), np.array([1, 0, 0])
-    texts = word_hashes(pa.array(["a b c d", "b e", ""]))
+    texts = coded_words(pa.array(["a b c d", "b e", ""]))
     draw = np.random.default_rng(0)
     net.embeddings[:-1], net.weights[:] = draw.normal(size=net.embeddings[1:].shape), 0.1
     dense, rows, by_row = net._gradients(*net._padded(texts), labels)
@@ -65,8 +65,8 @@ def test_wide_filters_learn_what_only_word_order_shows():
     texts = [with_phrases(n, "rot you" if n % 2 else "you rot") for n in range(3000)]
     net, labels = ConvNet(), np.arange(3000) % 2
     short = [" ".join(word for word in text.split() if len(word) < 4) for text in texts]
-    net.fit(word_hashes(pa.array(short[:2800])), labels[:2800], steps=600)
-    assert np.mean((net.score(word_hashes(pa.array(short[2800:]))) > 0.5) == labels[2800:]) > 0.95
+    net.fit(coded_words(pa.array(short[:2800])), labels[:2800], steps=600)
+    assert np.mean((net.score(coded_words(pa.array(short[2800:]))) > 0.5) == labels[2800:]) > 0.95
 
 
 def test_unseen_texts_are_told_apart(spark, model):
@@ -88,7 +88,7 @@ def test_empty_tables_and_a_single_class(spark, model):
     assert with_toxicity(documents(spark, []), model).isEmpty()
     for rows, score in (([], 0.5), ([("one", 0), ("two", 0)], 0.25)):
         fitted = fit_toxicity(table(spark, rows, LABELLED))
-        assert fitted.score(word_hashes(pa.array(["one", None]))) == pytest.approx(score)
+        assert fitted.score(coded_words(pa.array(["one", None]))) == pytest.approx(score)
 
 
 def test_each_language_gets_its_own_threshold(spark):
