@@ -9,8 +9,8 @@
    where that allows a link, on the full sets.
 
 Pairs exist only inside a task, which returns just enough links to connect what it found. A pair
-that is already connected is not compared again. The first trees connect most copies, so the later
-ones, and the tiles across a very large leaf, are left with little to do.
+that is already connected is not compared again. The first trees connect most copies, and the later
+ones are tried cheaply on the stragglers of a crowd, so the exhaustive last pass has little to do.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daywright.llm import shingles
@@ -41,6 +41,9 @@ _SIGNATURE = ", ".join(
 )
 _PORTION_BYTES = 1 << 19
 _FIRST_TREES = 2
+# Why a group is compared, from the strongest reason to the weakest.
+_EARLY, _REQUIRED, _OPTIONAL = range(3)
+_DELEGATES = 3
 _COUNTED_TOKENS = 24
 # How often each test on tokens may fail a pair that is exactly at the threshold.
 _MISS_RATE = 1e-6
@@ -121,16 +124,23 @@ def _block(blocks: Column) -> Column:
 
 
 def _tiles_within_blocks(leaves: DataFrame, rule: Similarity) -> DataFrame:
+    """A tile for each small leaf, and for each block of a large one."""
     tile = F.xxhash64("node", _block(slices_for(F.col("size"), rule.leaf_size)))
-    return leaves.withColumns({"tile": tile, "label": F.col("doc_id")})
+    reason = (
+        F.when(F.col("tree") < _FIRST_TREES, _EARLY)
+        .when(F.col("size") <= rule.leaf_size, _REQUIRED)
+        .otherwise(_OPTIONAL)
+    )
+    return leaves.withColumns({"tile": tile, "label": F.col("doc_id"), "reason": reason})
 
 
 def _tiles_across_blocks(leaves: DataFrame, classes: Saved, rule: Similarity) -> DataFrame:
     """A tile for every two blocks of a crowd, except where both belong to its largest component.
 
-    A crowd unites the leaves that the trees have formed around the same pivot.
+    A crowd unites the leaves that the trees have formed around the same pivot. A block also meets
+    itself, so these tiles hold every pair of the crowd that is not yet connected.
     """
-    crowds = leaves.groupBy(F.col("pivot").alias("node"), *MEMBER).agg(F.min("tree").alias("tree"))
+    crowds = leaves.select(F.col("pivot").alias("node"), *MEMBER).distinct()
     labelled = checkpoint(relabel(crowds, "doc_id", classes, out="label"), "crowds")
     largest = F.max(F.struct("count", "label"))
     majorities = (
@@ -151,11 +161,12 @@ def _tiles_across_blocks(leaves: DataFrame, classes: Saved, rule: Similarity) ->
         .withColumn("block", F.when(outside, _block(outer)).otherwise(outer + _block(inner)))
         .withColumn("other", F.explode(partners))
         .withColumn("tile", F.xxhash64("node", F.least(block, other), F.greatest(block, other)))
+        .withColumn("reason", F.lit(_REQUIRED))
     )
 
 
 def _screen(tiles: DataFrame, rule: Similarity) -> DataFrame:
-    """The groups that close sketches form in tiles, as ``group``, ``doc_id`` and first ``tree``.
+    """The groups that close sketches form in tiles, as ``group``, ``doc_id`` and ``reason``.
 
     A group is named by its members, so one that many trees find is confirmed only once.
     """
@@ -163,25 +174,31 @@ def _screen(tiles: DataFrame, rule: Similarity) -> DataFrame:
 
     def screen_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
-            tile, label, tree, doc_id, size, shared, *sketch = map(np.asarray, batch.columns)
+            tile, label, reason, doc_id, size, shared, *sketch = map(np.asarray, batch.columns)
             pairs = shingles.close_sketches(tile, label, np.stack(sketch), most)
             at_most = shared[pairs].min(axis=0)
             may_link = 100 * at_most >= rule.percent * (size[pairs].sum(axis=0) - at_most)
             rows, firsts = smallest_linked(*pairs[:, may_link])
             names = np.zeros(len(batch), np.uint64)
             np.add.at(names, firsts, scramble(~doc_id[rows].view(np.uint64)))
-            columns = [names[firsts].view(np.int64), doc_id[rows], tree[rows]]
-            yield pa.record_batch(columns, ["group", "doc_id", "tree"])
+            columns = [names[firsts].view(np.int64), doc_id[rows], reason[rows]]
+            yield pa.record_batch(columns, ["group", "doc_id", "reason"])
 
-    dealt = tiles.select("tile", "label", "tree", *MEMBER).repartition("tile")
+    dealt = tiles.select("tile", "label", "reason", *MEMBER).repartition("tile")
     found = dealt.sortWithinPartitions("tile").mapInArrow(
-        screen_tiles, "group long, doc_id long, tree int"
+        screen_tiles, "group long, doc_id long, reason int"
     )
-    return checkpoint(found.groupBy("group", "doc_id").agg(F.min("tree").alias("tree")), "groups")
+    once = found.groupBy("group", "doc_id").agg(F.min("reason").alias("reason"))
+    return checkpoint(once, "groups")
+
 
+def _confirm(
+    groups: DataFrame, sets: DataFrame, classes: Saved, rule: Similarity, whole: bool = True
+) -> Saved:
+    """Compare the full sets in each group that spans components, and merge those that link.
 
-def _confirm(groups: DataFrame, sets: DataFrame, classes: Saved, rule: Similarity) -> Saved:
-    """Compare the full sets in each group that spans components, and merge those that link."""
+    Unless groups are taken ``whole``, a few delegates stand for each component in them.
+    """
 
     def confirm_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "group"):
@@ -194,14 +211,32 @@ def _confirm(groups: DataFrame, sets: DataFrame, classes: Saved, rule: Similarit
             spanning = smallest_linked(*np.concatenate(links, axis=1))
             yield pa.record_batch(list(spanning), ["label", "linked"])
 
-    labelled = relabel(groups.drop("tree"), "doc_id", classes, out="label")
-    mixed = labelled.groupBy("group").agg((F.min("label") < F.max("label")).alias("mixed"))
-    members = labelled.join(mixed.where("mixed"), "group", "left_semi").join(sets, "doc_id")
-    dealt = members.repartition("group").sortWithinPartitions("group")
+    group = Window.partitionBy("group")
+    members = relabel(groups.drop("reason"), "doc_id", classes, out="label")
+    needed = F.min("label").over(group) < F.max("label").over(group)
+    if not whole:
+        place = F.row_number().over(group.orderBy("label", F.xxhash64("group", "doc_id")))
+        needed &= place - F.rank().over(group.orderBy("label")) < _DELEGATES
+    chosen = members.withColumn("needed", needed).where("needed").join(sets, "doc_id")
+    dealt = chosen.repartition("group").sortWithinPartitions("group")
     links = dealt.mapInArrow(confirm_groups, "label long, linked long")
     return merge_classes(classes, connected_components(links))
 
 
+def _connect(leaves: DataFrame, sets: DataFrame, classes: Saved, rule: Similarity) -> Saved:
+    """Merge the classes of every linked pair that shares a leaf."""
+    groups = _screen(_tiles_within_blocks(leaves, rule), rule)
+    early, required, optional = (
+        groups.where(F.col("reason") == reason) for reason in (_EARLY, _REQUIRED, _OPTIONAL)
+    )
+    classes = _confirm(early, sets, classes, rule)
+    large_leaves = leaves.where(F.col("size") > rule.leaf_size)
+    if not large_leaves.isEmpty():
+        classes = _confirm(optional, sets, classes, rule, whole=False)
+        required = required.union(_screen(_tiles_across_blocks(large_leaves, classes, rule), rule))
+    return _confirm(required, sets, classes, rule)
+
+
 def _classify(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, Saved]:
     """The signed rows, and the classes of their ids."""
     ship_package(docs.sparkSession)
@@ -222,14 +257,7 @@ def _classify(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, Saved]:
     )
     hopeful = checkpoint(hopeful.select(*MEMBER, "tokens"), "hopeful")
     leaves = grow_leaves(hopeful, rule.percent, rule.recall, rule.leaf_size, rule.seed)
-    large_leaves = leaves.where(F.col("size") > rule.leaf_size)
-    groups = _screen(_tiles_within_blocks(leaves, rule), rule)
-    classes = _confirm(groups.where(F.col("tree") < _FIRST_TREES), sets, classes, rule)
-    classes = _confirm(groups.where(F.col("tree") >= _FIRST_TREES), sets, classes, rule)
-    if not large_leaves.isEmpty():
-        remaining = _screen(_tiles_across_blocks(large_leaves, classes, rule), rule)
-        classes = _confirm(remaining, sets, classes, rule)
-    return signed, classes
+    return signed, _connect(leaves, sets, classes, rule)
 
 
 def near_duplicate_classes(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
