@@ -187,14 +187,16 @@ def test_a_refreshed_ledger_equals_one_stored_under_the_new_calendar(
     outdated = PaymentLedger(spark, str(tmp_path), shorter)
     outdated.store(read_table(spark, awkward_dir, "payments"))
     outdated.merge(read_table(spark, awkward_dir, "payment_fixes"))
-    ledger, before = PaymentLedger(spark, str(tmp_path), cal), outdated.read()
+    ledger = PaymentLedger(spark, str(tmp_path), cal)
+    rows_before, files_before = set(rows_of(outdated.read())), set(outdated.read().inputFiles())
     with stopped_before_publishing():
         ledger.refresh_calendar()
 
     changed, after = ledger.refresh_calendar(), ledger.read()
     assert_matches_sql(after, plain_sql(jobs.payment_fixes_merge), awkward_dir)
-    assert rows_of(changed.select(after.columns)) == rows_of(after.exceptAll(before)) != []
-    rewritten = {path.split("/")[-2] for path in set(after.inputFiles()) - set(before.inputFiles())}
+    new_rows = [row for row in rows_of(after) if row not in rows_before]
+    assert rows_of(changed.select(after.columns)) == new_rows != []
+    rewritten = {path.split("/")[-2] for path in set(after.inputFiles()) - files_before}
     assert all(re.fullmatch(r"YYYYMM=(\d+07|2099\d+|\D+)", month) for month in rewritten)
     assert ledger.refresh_calendar().isEmpty()
 
