@@ -23,7 +23,7 @@ from daywright.llm.suffix_array import SuffixArray
 from daywright.llm.support.arrays import Ragged, portions, ranges, run_offsets, run_starts
 from daywright.llm.support.frames import checkpoint, look_up, save, text_key
 from daywright.llm.support.words import AT_PUNCTUATION, Words, text_portions
-from daywright.llm.support.workers import ship_package
+from daywright.llm.support.workers import prepare_workers
 
 _FOUND = (
     "n_words long, longest_match long,"
@@ -131,7 +131,7 @@ def _searched(
     """Each row as the struct ``doc``, with ``n_words``, ``longest_match`` and ``spans``."""
     if window < 1:
         raise ValueError("a window needs at least one word")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     tests = save(benchmark.select(F.col("item_id").cast("string"), "text").distinct(), "benchmark")
     blocks = tests.bytes // block_bytes + 1
 

@@ -6,7 +6,6 @@ the language, and the lowest estimate wins. Predicting is one pass without a shu
 """
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from daywright.llm.support.arrays import Ragged, offsets_of
 from daywright.llm.support.frames import with_fields
 from daywright.llm.support.sampling import sample_texts
 from daywright.llm.support.words import AT_NON_LETTERS, SPACE, folded, text_portions
-from daywright.llm.support.workers import ship_package
+from daywright.llm.support.workers import prepare_workers, resident
 
 UNDETERMINED = "und"
 
@@ -70,7 +69,6 @@ def fit_languages(
     return LanguageModel(tuple(excerpts), tuple(samples))
 
 
-@lru_cache(maxsize=1)
 def _counters(model: LanguageModel) -> list[PhraseCounter]:
     return [PhraseCounter(sample) for sample in model.samples]
 
@@ -82,8 +80,8 @@ def count_phrases(texts: Ragged, model: LanguageModel) -> np.ndarray:
     for start, text in zip((lanes_of * LANE_BYTES).tolist(), texts.rows()):
         padded[start : start + len(text)] = text
     lanes = np.ascontiguousarray(padded.reshape(-1, LANE_BYTES).T)
-    counts = [np.add.reduceat(counter.count(lanes), lanes_of[:-1]) for counter in _counters(model)]
-    return np.column_stack(counts)
+    by_lane = np.column_stack([counter.count(lanes) for counter in resident(_counters, model)])
+    return np.add.reduceat(by_lane, lanes_of[:-1])
 
 
 def _predict(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
@@ -105,7 +103,7 @@ def _predict(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf(", ".join(map(" ".join, _PREDICTION.items())))
     def predict_language(texts: pa.Array) -> pa.Array:

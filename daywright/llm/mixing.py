@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from daywright.functions.columns import div, inclusive_range, total
 from daywright.llm.apportionment import capped_shares, sainte_lague
 from daywright.llm.support.frames import checkpoint, look_up, save, task_count
-from daywright.llm.support.workers import ship_package
+from daywright.llm.support.workers import prepare_workers
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
@@ -85,7 +85,7 @@ def _shard_quotas(
                 columns = [np.full(len(winners), shard), winners, before[winners], won[winners]]
                 yield pa.record_batch(columns, ["shard", "source_no", "first_block", "n_blocks"])
 
-    ship_package(spark)
+    prepare_workers(spark)
     numbers = spark.range(shards, numPartitions=min(shards, task_count(spark)))
     return numbers.mapInArrow(quotas, "shard long, source_no long, first_block long, n_blocks long")
 

@@ -34,7 +34,7 @@ from daywright.llm.support.components import (
 )
 from daywright.llm.support.frames import Saved, checkpoint, look_up, save, slices_for
 from daywright.llm.support.words import text_portions
-from daywright.llm.support.workers import ship_package
+from daywright.llm.support.workers import prepare_workers
 
 _SIGNATURE = ", ".join(
     ["n_shingles long", "digest binary", "tokens array<int>", *(f"{word} long" for word in SKETCH)]
@@ -239,7 +239,7 @@ def _connect(leaves: DataFrame, sets: DataFrame, classes: Saved, rule: Similarit
 
 def _classify(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, Saved]:
     """The signed rows, and the classes of their ids."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     signed = checkpoint(_signed(docs, rule), "signatures")
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     equal = linkable.groupBy("digest").agg(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from daywright.llm.cross_polytope import CrossPolytopeHash
 from daywright.llm.support.arrays import Ragged, run_offsets, whole_groups
 from daywright.llm.support.frames import checkpoint, look_up, save, slices_for
-from daywright.llm.support.workers import ship_package
+from daywright.llm.support.workers import prepare_workers
 
 _PAIRS = "query_id long, vec_id long, score double"
 _ROUNDING = 1e-12
@@ -115,7 +115,7 @@ def build_index(
     non-finite value. Rows that share an id count once, by their greatest vector. Shorter vectors
     are filled up with zeros. Other columns are ignored, and an empty table gives an empty index.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     usable = _usable(vectors)
     count, length = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     hashing = CrossPolytopeHash.sized_for(length or 1, count // bucket_size, tables, seed)

@@ -136,8 +136,8 @@ class _SearchableMixer(_Mixer):
     def _recount(self) -> None:
         super()._recount()
         counts = self._counts[: self._reach].T
-        symbols = np.tile(np.arange(self._reach, dtype=np.uint16), len(counts))
-        self._by_occurrence = np.repeat(symbols, counts.ravel())
+        symbols = np.arange(self._reach, dtype=np.uint16)
+        self._by_occurrence = np.concatenate([symbols.repeat(of_lane) for of_lane in counts])
         self._lane_starts = offsets_of(counts.sum(axis=1, dtype=np.int64))[:-1]
 
     def locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +177,7 @@ def _number_symbols(blocks: np.ndarray, vocabulary: int) -> np.ndarray:
 
 def _name_symbols(symbols: np.ndarray, ids_if_new: np.ndarray) -> np.ndarray:
     """Give each symbol of each block the id that came with its first appearance."""
-    blocks = np.empty(symbols.shape, ID)
+    blocks = np.empty(symbols.shape, ids_if_new.dtype)
     for lane, numbered in enumerate(symbols):
         firsts = np.flatnonzero(run_starts(np.maximum.accumulate(numbered)))
         blocks[lane] = ids_if_new[firsts, lane].take(numbered - 1, mode="clip")
@@ -215,12 +215,12 @@ def _decode_lanes(words: Ragged, steps: int, vocabulary: int) -> np.ndarray:
     first, second = (words.values.take(words.offsets[:-1] + word) for word in (0, 1))
     code, cursor = first.astype(np.uint64) << _WORD_BITS | second, words.offsets[:-1] + 2
     size = np.full(lanes, 2**64 - 1, np.uint64)
-    ids_if_new = np.empty((steps, lanes), np.int32)
+    ids_if_new = np.empty((steps, lanes), np.min_scalar_type(vocabulary - 1))
     for step in range(steps):
         model.predict()
         unit = size >> _TOTAL_BITS
         symbols, ids = model.locate(((code // unit).astype(np.int32) & 0xFFFFFF).astype(np.float32))
-        ids_if_new[step] = ids
+        ids_if_new[step] = ids.astype(np.int32)
         start, size = model.observe(symbols, ids) * unit
         code -= start
         spent = (size < _WORD_LIMIT).nonzero()
@@ -235,7 +235,6 @@ def encode(ids: np.ndarray, vocabulary: int, block_ids: int = BLOCK_IDS) -> Code
     """Code at least one id below ``vocabulary``, in blocks of ``block_ids``."""
     if not (0 < vocabulary <= _LARGEST_VOCABULARY and 0 < block_ids <= _LONGEST_BLOCK):
         raise ValueError("the vocabulary or the blocks are too large for this coder")
-    ids = np.ascontiguousarray(ids, ID)
     if ids.max() >= vocabulary:
         raise ValueError(f"the id {ids.max()} lies outside the vocabulary")
     parts = []
@@ -263,4 +262,5 @@ def decode(coded: Coded, count: int, vocabulary: int, block_ids: int = BLOCK_IDS
 
 
 def _checksums(ids: np.ndarray, block_ids: int) -> np.ndarray:
-    return np.array([crc32(ids[at : at + block_ids]) for at in range(0, len(ids), block_ids)], WORD)
+    blocks = (ids[first : first + block_ids] for first in range(0, len(ids), block_ids))
+    return np.array([crc32(block.astype(ID)) for block in blocks], WORD)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daywright.llm.support.frames import Saved, look_up, save
-from daywright.llm.support.workers import ship_package
+from daywright.llm.support.workers import prepare_workers
 
 LINKS_PER_TASK = 500_000
 
@@ -64,7 +64,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     if not graph.rows:
         return graph
     if graph.rows <= links_per_task:
-        ship_package(links.sparkSession)
+        prepare_workers(links.sparkSession)
         return save(graph.df.coalesce(1).mapInArrow(_finish, graph.df.schema), "classes")
 
     trees = save(graph.df.groupBy("doc_id").agg(F.min("component").alias("component")), "trees")

@@ -1,10 +1,13 @@
-"""Give the executors' Python workers what they need: this package, and access to files."""
+"""Set up the executors' Python workers, and keep their memory small from one job to the next."""
 
+import ctypes
 import io
+import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from importlib.util import find_spec
 from pathlib import Path
+from typing import TypeVar
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -12,10 +15,32 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 import daywright
+from daywright.session import left_open
 from daywright.sources.files import Folder
 from daywright.sources.workspace import new_run_folder
 
+Model = TypeVar("Model")
+
+# Spark's own limit lets 64 MB of text into a batch, of which both sides then hold several copies.
+_BATCH_LIMIT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 _SERVED = WeakSet()
+_RESIDENT: dict[tuple, object] = {}
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Allocators would keep it for the worker's lifetime."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def resident(build: Callable[..., Model], source: Hashable) -> Model:
+    """``build(source)``, kept for this worker's next tasks until another model takes its place."""
+    if (build, source) not in _RESIDENT:
+        _RESIDENT.clear()
+        _RESIDENT[build, source] = build(source)
+        release_memory()
+    return _RESIDENT[build, source]
 
 
 def file_system(uri: str) -> tuple[FileSystem, str]:
@@ -30,16 +55,21 @@ def _executors_have(spark: SparkSession, package: str) -> bool:
     return spark.range(1, numPartitions=1).mapInArrow(look, "found boolean").collect()[0].found
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send the package's sources through the shared folder, unless the executors have them."""
-    context, home = spark.sparkContext, Path(daywright.__file__).parent
-    if context not in _SERVED and not _executors_have(spark, home.name):
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for source in home.rglob("*.py"):
-                archive.write(source, source.relative_to(home.parent))
-        folder = Folder(spark, new_run_folder(spark, home.name))
-        name = f"{folder.path.rpartition('/')[2]}.zip"
-        folder.create_file(name, content.getvalue())
-        context.addPyFile(f"{folder.path}/{name}")
-    _SERVED.add(context)
+def _send_package(spark: SparkSession, home: Path) -> None:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in home.rglob("*.py"):
+            archive.write(source, source.relative_to(home.parent))
+    folder = Folder(spark, new_run_folder(spark, home.name))
+    name = f"{folder.path.rpartition('/')[2]}.zip"
+    folder.create_file(name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Limit Arrow batches unless the session does, and send this package where it is missing."""
+    for key, value in left_open(spark, _BATCH_LIMIT).items():
+        spark.conf.set(key, value)
+    if spark.sparkContext not in _SERVED and not _executors_have(spark, daywright.__name__):
+        _send_package(spark, Path(daywright.__file__).parent)
+    _SERVED.add(spark.sparkContext)

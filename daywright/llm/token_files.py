@@ -13,7 +13,6 @@ succeeded, and a dataset exists once the index does. A segment holds whole docum
 
 import struct
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from pathlib import Path
 from uuid import uuid4
 from zlib import crc32
@@ -30,7 +29,7 @@ from daywright.llm import range_coder
 from daywright.llm.range_coder import Coded, DamagedData
 from daywright.llm.support.arrays import Ragged, offsets_of
 from daywright.llm.support.words import text_portions
-from daywright.llm.support.workers import file_system, ship_package
+from daywright.llm.support.workers import file_system, prepare_workers, release_memory, resident
 from daywright.llm.tokenizing import TextEncoder
 from daywright.operators.skew import spread
 from daywright.sources.files import Folder
@@ -78,34 +77,36 @@ def unpack_segment(segment: bytes) -> tuple[np.ndarray, np.ndarray]:
     return documents, range_coder.decode(coded, count, vocabulary, block_ids)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> TextEncoder:
-    return TextEncoder(definition)
-
-
 def _tokenised(
     batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    id_type = np.min_scalar_type(max(encoder.vocabulary - 1, end_id))
     for batch in batches:
         doc_ids = batch["doc_id"]
         for texts in text_portions(batch["text"], _PORTION_BYTES):
             own, doc_ids = doc_ids[: len(texts)], doc_ids[len(texts) :]
             ids = encoder.encode(texts)
             columns = [own.fill_null(0), own.is_valid(), ids.lengths + 1]
-            ended = np.insert(ids.values, ids.offsets[1:], end_id)
+            ended = np.insert(ids.values.astype(id_type), ids.offsets[1:], end_id)
             yield np.rec.fromarrays(columns, _DOCUMENT), ended
 
 
 def _segments(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
     """Join tokenised parts until they fill the coder's lanes."""
     waiting = []
+
+    def joined() -> tuple[np.ndarray, ...]:
+        segment = tuple(map(np.concatenate, zip(*waiting)))
+        waiting.clear()
+        release_memory()
+        return segment
+
     for documents, ids in parts:
         if waiting and sum(len(each) for _, each in waiting) + len(ids) > _SEGMENT_IDS:
-            segment, waiting = tuple(map(np.concatenate, zip(*waiting))), []
-            yield segment
+            yield joined()
         waiting.append((documents, ids))
     if waiting:
-        yield tuple(map(np.concatenate, zip(*waiting)))
+        yield joined()
 
 
 def write_token_files(
@@ -128,12 +129,12 @@ def write_token_files(
     folder = Folder(spark, path)
     if folder.has("index/_SUCCESS"):
         raise TargetExists(f"there are already token files at {path}")
-    ship_package(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     shards = f"{folder.path}/shards"
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = _encoder(definition.value), TaskContext.get().partitionId()
+        encoder, shard = resident(TextEncoder, definition.value), TaskContext.get().partitionId()
         vocabulary = max(encoder.vocabulary, end_id + 1)
         files, home = file_system(shards)
         files.create_dir(home)
@@ -145,6 +146,7 @@ def write_token_files(
                 entries.append((shard, name, out.tell(), len(segment), first_id, len(ids)))
                 out.write(segment)
                 first_id += len(ids)
+        release_memory()
         if entries:
             yield pa.record_batch(list(zip(*entries)), _INDEX.names)
 
@@ -169,7 +171,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     folder = Folder(spark, path)
     if not folder.has("index/_SUCCESS"):
         raise TableNotFound(f"there are no token files at {path}")
-    ship_package(spark)
+    prepare_workers(spark)
     shards = f"{folder.path}/shards"
 
     def read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,6 +182,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
             if len(segment) != entry["n_bytes"]:
                 raise DamagedData(f"{entry['file']} is cut short")
             documents, values = unpack_segment(segment)
+            release_memory()
             ids = Ragged(values.view("<i4"), offsets_of(documents["length"]))
             columns = {
                 "doc_id": pa.array(documents["doc_id"].copy(), mask=~documents["has_id"]),

@@ -15,7 +15,7 @@ from daywright.llm.support.arrays import Ragged, offsets_of
 from daywright.llm.support.frames import look_up, save
 from daywright.llm.support.sampling import sample_texts
 from daywright.llm.support.words import AT_PUNCTUATION, Words, text_portions
-from daywright.llm.support.workers import ship_package
+from daywright.llm.support.workers import prepare_workers
 
 DEFAULT_THRESHOLD = 0.7
 _THRESHOLD_STEPS = 100
@@ -61,7 +61,7 @@ def with_toxicity(docs: DataFrame, model: ConvNet) -> DataFrame:
     single precision, and an empty table stays empty. Other columns pass through, null or not. One
     that is already named ``toxicity`` is replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

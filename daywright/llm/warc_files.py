@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daywright.llm.support.workers import file_system, ship_package
+from daywright.llm.support.workers import file_system, prepare_workers
 
 _BLANK_LINE = b"\r\n\r\n"
 _LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
@@ -59,7 +59,7 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
         if records:
             yield pa.RecordBatch.from_pylist(records)
 
-    ship_package(spark)
+    prepare_workers(spark)
     listing = spark.read.format("binaryFile").load(path).select("path")
     return listing.mapInArrow(read_files, "header binary, payload binary")
 

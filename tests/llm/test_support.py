@@ -102,8 +102,8 @@ def test_executors_that_lack_the_package_are_sent_it_once(spark, monkeypatch):
     monkeypatch.setattr(workers, "_SERVED", set())
     monkeypatch.setattr(workers, "_executors_have", lambda *_: False)
     before = set(spark.sparkContext.listFiles)
-    workers.ship_package(spark)
-    workers.ship_package(spark)
+    workers.prepare_workers(spark)
+    workers.prepare_workers(spark)
     (sent,) = set(spark.sparkContext.listFiles) - before
     with zipfile.ZipFile(SparkFiles.get(sent.rpartition("/")[2])) as archive:
         assert "daywright/llm/support/workers.py" in archive.namelist()
