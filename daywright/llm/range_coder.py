@@ -36,7 +36,7 @@ _LONGEST_BLOCK = 1 << 14
 _PAIR_CONTEXTS = 1 << 12
 _SLOWEST_RATE = 1 / 100
 _LEAST_WEIGHT = 0.002
-_STRIP = 16
+_STRIP = 32
 
 
 class DamagedData(DaywrightError):
@@ -135,9 +135,10 @@ class _SearchableMixer(_Mixer):
 
     def _recount(self) -> None:
         super()._recount()
-        counts = self._counts[: self._reach].T
-        symbols = np.arange(self._reach, dtype=np.uint16)
-        self._by_occurrence = np.concatenate([symbols.repeat(of_lane) for of_lane in counts])
+        counts = _transposed(self._counts[: self._reach])
+        symbols = np.tile(np.arange(self._reach, dtype=np.uint16), _STRIP)
+        strips = (counts[first : first + _STRIP].ravel() for first in range(0, len(counts), _STRIP))
+        self._by_occurrence = np.concatenate([symbols[: len(each)].repeat(each) for each in strips])
         self._lane_starts = offsets_of(counts.sum(axis=1, dtype=np.int64))[:-1]
 
     def locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -27,7 +27,7 @@ _SERVED = WeakSet()
 _RESIDENT: dict[tuple, object] = {}
 
 
-def release_memory() -> None:
+def _release_memory() -> None:
     """Hand freed memory back to the system. Allocators would keep it for the worker's lifetime."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
@@ -39,7 +39,7 @@ def resident(build: Callable[..., Model], source: Hashable) -> Model:
     if (build, source) not in _RESIDENT:
         _RESIDENT.clear()
         _RESIDENT[build, source] = build(source)
-        release_memory()
+        _release_memory()
     return _RESIDENT[build, source]
 
 

@@ -29,7 +29,7 @@ from daywright.llm import range_coder
 from daywright.llm.range_coder import Coded, DamagedData
 from daywright.llm.support.arrays import Ragged, offsets_of
 from daywright.llm.support.words import text_portions
-from daywright.llm.support.workers import file_system, prepare_workers, release_memory, resident
+from daywright.llm.support.workers import file_system, prepare_workers, resident
 from daywright.llm.tokenizing import TextEncoder
 from daywright.operators.skew import spread
 from daywright.sources.files import Folder
@@ -49,7 +49,7 @@ _INDEX = (
     .add("n_ids", "long")
 )
 
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 5 << 20
 _SEGMENT_IDS = range_coder.LANES * range_coder.BLOCK_IDS
 
 
@@ -98,7 +98,6 @@ def _segments(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[
     def joined() -> tuple[np.ndarray, ...]:
         segment = tuple(map(np.concatenate, zip(*waiting)))
         waiting.clear()
-        release_memory()
         return segment
 
     for documents, ids in parts:
@@ -146,19 +145,19 @@ def write_token_files(
                 entries.append((shard, name, out.tell(), len(segment), first_id, len(ids)))
                 out.write(segment)
                 first_id += len(ids)
-        release_memory()
         if entries:
             yield pa.record_batch(list(zip(*entries)), _INDEX.names)
 
     rows = docs.select(
         F.col("doc_id").cast("long"),
-        F.make_valid_utf8("text").alias("text"),
+        "text",
         F.xxhash64("text").alias("text_hash"),
         F.spark_partition_id().alias("origin"),
     )
     order = ["doc_id", "text_hash", "origin"]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    index = ordered.mapInArrow(write_shard, _INDEX)
+    valid = ordered.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    index = valid.mapInArrow(write_shard, _INDEX)
     index.repartition(1).write.mode("append").parquet(f"{folder.path}/index")
 
 
@@ -182,7 +181,6 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
             if len(segment) != entry["n_bytes"]:
                 raise DamagedData(f"{entry['file']} is cut short")
             documents, values = unpack_segment(segment)
-            release_memory()
             ids = Ragged(values.view("<i4"), offsets_of(documents["length"]))
             columns = {
                 "doc_id": pa.array(documents["doc_id"].copy(), mask=~documents["has_id"]),

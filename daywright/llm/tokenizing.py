@@ -13,7 +13,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from daywright.llm.support.arrays import Ragged, offsets_of
 from daywright.llm.support.words import SPACE, binary_array, utf8
 
-_MOST_REMEMBERED_BYTES = 12 << 20
+_MOST_REMEMBERED_BYTES = 24 << 20
 _TEXTS_PER_CALL = 256
 _WORDS_PER_TEXT = 32
 # Options of a tokenizer under which a word's ids depend on more than its own bytes.
