@@ -35,6 +35,10 @@ class Folder:
         """The names of the entries that match the glob ``pattern``, in order."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
+    def subfolders(self, pattern: str) -> list[str]:
+        """Those of :meth:`names` that are folders."""
+        return [each.getPath().getName() for each in self._matches(pattern) if each.isDirectory()]
+
     def paths(self, within: str, pattern: str) -> list[str]:
         """Like :meth:`names`, but as paths from the subfolder ``within``."""
         depth = pattern.count("/") + 1

@@ -60,13 +60,9 @@ class FolderTable:
         self, rows: DataFrame, properties: Properties | None = None, audit: Audit | None = None
     ) -> None:
         """Make ``rows`` the whole table, unless ``audit`` raises when it is shown them."""
-        staged = self._stage(rows, properties or {}, audit)
-        self.recover()
-        try:
-            self._parent.move(self._name, f"{self._work}/outgoing")
-            self._parent.move(staged, self._name)
-        finally:
-            self.recover()
+        if any("=" not in name for name in self._parent.subfolders(f"{self._name}/[!_.]*")):
+            raise TargetExists(f"{self} holds other folders, so it is no table to replace")
+        self._publish(self._stage(rows, properties or {}, audit))
 
     def replace_partitions(
         self,
@@ -78,15 +74,13 @@ class FolderTable:
         staged = self._stage_part(rows, properties)
         for partition in emptied:
             self._parent.create_folder(f"{staged}/{self._folder_of(partition)}")
-        self._parent.move(staged, f"{self._work}/pending/folders")
-        self.recover()
+        self._publish(staged, piecewise="folders")
 
     def append(self, rows: DataFrame) -> set[Partition]:
         """Add ``rows`` to a divided table, and return the partitions that they fall in."""
         staged = self._stage_part(rows)
         values = [name.partition("=")[2] for name in self._parent.names(f"{staged}/*=*")]
-        self._parent.move(staged, f"{self._work}/pending/files")
-        self.recover()
+        self._publish(staged, piecewise="files")
         return {None if value == _NULL_PARTITION else int(value) for value in values}
 
     def recover(self) -> "FolderTable":
@@ -132,6 +126,17 @@ class FolderTable:
             self._parent.create_text(f"{staged}/{_ABOUT}", json.dumps(about))
         return staged
 
+    def _publish(self, staged: str, piecewise: str | None = None) -> None:
+        """Put the staged folder in the table's place, or hand its pieces to :meth:`recover`."""
+        try:
+            if self.recover().exists() and piecewise:
+                self._parent.move(staged, f"{self._work}/pending/{piecewise}")
+            else:
+                self._parent.move(self._name, f"{self._work}/outgoing")
+                self._parent.move(staged, self._name)
+        finally:
+            self.recover()
+
     def _stage_part(self, rows: DataFrame, properties: Properties | None = None) -> str:
         if not self.recover()._about() and self.exists():
             raise TargetExists(f"{self} holds files from elsewhere, which can only be replaced")

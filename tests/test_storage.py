@@ -89,6 +89,13 @@ def test_a_death_at_any_move_leaves_the_old_or_the_new_rows(table, rows, change,
             break
 
 
+def test_a_folder_of_other_things_is_not_taken_for_a_table(spark, rows, tmp_path):
+    (tmp_path / "reports").mkdir()
+    with pytest.raises(TargetExists, match="other folders"):
+        FolderTable(spark, str(tmp_path)).replace(rows((1, 1)))
+    assert (tmp_path / "reports").exists()
+
+
 def test_a_plain_table_is_not_hidden_by_a_partial_change(spark, rows, tmp_path):
     rows((1, 1)).write.parquet(f"{tmp_path}/old")
     table = FolderTable(spark, f"{tmp_path}/old", partition_by="YYYYMM")
