@@ -228,7 +228,8 @@ def _spans_of(recogniser: Recogniser, text: Column, min_score: float) -> Column:
 
         steps = F.transform(matches, lambda match, number: F.length(gaps[number]) + F.length(match))
         least = 0.0 if recogniser.always else min_score
-        return F.filter(F.transform(_running_sums(steps), span), lambda each: each.score >= least)
+        ends = _let(steps, _running_sums)
+        return F.filter(F.transform(ends, span), lambda each: each.score >= least)
 
     def located(matches: Column) -> Column:
         spans = _let(F.split(text, recogniser.pattern), lambda gaps: confirmed(matches, gaps))
