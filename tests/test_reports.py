@@ -4,8 +4,6 @@ Most rows lie around Thursday, July 4, 2024. June has 20 business days, the last
 and July has 22.
 """
 
-from datetime import date, datetime, time
-
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -14,25 +12,12 @@ import daywright as dw
 from daywright.plans.catalog import all_jobs
 from daywright.sources.calendars import CALENDAR_SETTING
 from tests.awkward import write_tables
+from tests.by_hand import at, on, payment
 from tests.compare import rows_of
 from tests.plain_calendar import days_between, is_business_day
 
 JOBS = all_jobs()
 
-
-def on(month: int, day: int, year: int = 2024) -> date:
-    return date(year, month, day)
-
-
-def at(day: date | None) -> datetime | None:
-    return day and datetime.combine(day, time(12))
-
-
-def payment(number, account, booked, cents, received=None, asked=None, settled=None, payee=None):
-    key = asked and int(f"{asked:%Y%m%d}")
-    return number, account, payee, at(booked), at(received or booked), key, settled, cents, "web"
-
-
 PAYMENTS = [
     payment(1, 1, on(6, 28), 100, asked=on(6, 28), settled=on(7, 1)),
     payment(2, 1, on(6, 29), 20, received=on(7, 5), asked=on(6, 29), settled=on(7, 1)),
