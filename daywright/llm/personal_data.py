@@ -269,3 +269,46 @@ def with_personal_data(
     """
     spans = personal_data_spans(F.col("text"), min_score, recognisers)
     return docs.withColumn("personal_data", spans)
+
+
+def masked(text: Column, spans: Column) -> Column:
+    """The text with a placeholder such as ``[EMAIL]`` in place of each of its ``spans``.
+
+    Spans that overlap share the placeholder of the first, which on a tie is the longest. With
+    starts and ends sorted apart, a span opens a new stretch exactly if it starts at or after the
+    previous end. A text without spans, null included, stays as it is.
+    """
+
+    def ranked(span: Column) -> Column:
+        return F.struct(span.start.alias("start"), -span.end, span.kind.alias("kind"))
+
+    def rebuilt(characters: Column, ends: Column) -> Column:
+        # A substring would count code points from the start of the text for every span.
+        def between(start: Column, end: Column) -> Column:
+            stretch = F.transform(F.sequence(start, end - 1), lambda place: characters[place])
+            return F.when(start < end, F.array_join(stretch, "")).otherwise("")
+
+        def up_to(span: Column, number: Column) -> Column:
+            placeholder = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
+            piece = F.concat(between(ends[number], span.start), placeholder)
+            return F.when(span.start >= ends[number], piece)
+
+        pieces = F.transform(F.sort_array(F.transform(spans, ranked)), up_to)
+        return F.concat(F.array_join(pieces, ""), F.substr(text, F.element_at(ends, -1) + 1))
+
+    def from_characters(characters: Column) -> Column:
+        ends = F.array_prepend(F.sort_array(spans["end"]), 0)
+        return _let(ends, lambda bound: rebuilt(characters, bound))
+
+    return F.when(F.size(spans) > 0, _let(F.split(text, ""), from_characters)).otherwise(text)
+
+
+def mask_personal_data(
+    docs: DataFrame, min_score: float = 0.5, recognisers: Sequence[Recogniser] = RECOGNISERS
+) -> DataFrame:
+    """Like :func:`with_personal_data`, and ``text`` is :func:`masked` by the spans that it adds.
+
+    The positions in ``personal_data`` are those of the original text.
+    """
+    found = with_personal_data(docs, min_score, recognisers)
+    return found.withColumn("text", masked(F.col("text"), F.col("personal_data")))

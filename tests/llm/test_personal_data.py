@@ -5,8 +5,8 @@ import re
 
 import pytest
 
-from daywright.llm.personal_data import with_personal_data
-from tests.compare import plan_of, shuffles
+from daywright.llm.personal_data import mask_personal_data, with_personal_data
+from tests.compare import plan_of, rows_of, shuffles
 from tests.llm.corpora import documents
 
 
@@ -83,3 +83,37 @@ def test_odd_rows(spark):
     assert [len(row.personal_data) for row in found.collect()] == [0, 0, 1, 1, 0]
     assert shuffles(plan_of(found)) == 0 and "Python" not in plan_of(found)
     assert with_personal_data(documents(spark, [])).isEmpty()
+
+
+def plain_mask(text, spans):
+    pieces, done = [], 0
+    for span in sorted(spans, key=lambda span: (span.start, -span.end, span.kind)):
+        if span.start >= done:
+            pieces += [text[done : span.start], f"[{span.kind.upper()}]"]
+        done = max(done, span.end)
+    return "".join(pieces) + text[done:]
+
+
+def test_masking_random_texts_against_a_plain_version(spark):
+    draw = random.Random(5)
+    parts = [*"a. +1é😀\n", "b@c.d", "1.2", "4111 1111 1111 1111", "+49 30"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(2000)]
+    rows = sorted(mask_personal_data(documents(spark, enumerate(texts))).collect())
+    spans = [row.personal_data for row in rows]
+    assert [row.text for row in rows] == list(map(plain_mask, texts, spans))
+    assert any(row.text.count("[") < len(row.personal_data) for row in rows)
+
+
+def test_masking_odd_rows_and_a_very_long_text(spark):
+    cases = {
+        None: None,
+        "": "",
+        "nothing": "nothing",
+        "a@b.c_d@e.f": "[EMAIL][EMAIL]",
+        "to root@10.0.0.1 from 10.0.0.2!": "to [EMAIL] from [IP]!",
+        "😀 a@b.example " * 30_000: "😀 [EMAIL] " * 30_000,
+    }
+    cleaned = mask_personal_data(documents(spark, enumerate(cases)))
+    assert rows_of(cleaned.select("doc_id", "text")) == list(enumerate(cases.values()))
+    assert shuffles(plan_of(cleaned)) == 0 and "Python" not in plan_of(cleaned)
+    assert mask_personal_data(documents(spark, [])).isEmpty()
