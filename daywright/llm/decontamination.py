@@ -2,7 +2,7 @@
 
 Each task cuts its documents into shards and builds a suffix array over the words of each. Every
 suffix of every benchmark item is then followed through that array by binary search, a word at a
-time, for as long as it matches. Words are compared as bytes, so no match rests on a hash.
+time, while it can give a longest match. Words are compared as bytes, so no match rests on a hash.
 
 The benchmark travels to the documents in blocks of bounded size, and the documents are not shuffled
 for the search. Each further block costs another pass over them.
@@ -87,16 +87,25 @@ class _Shard:
         return np.searchsorted(self._offsets, places, "right") - 1
 
     def _matches(self, items: _Items) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length from 1: the items of the suffixes that match so far, and their slots."""
+        """For each length from 1: the items of the suffixes that match so far, and their slots.
+
+        Beyond its window, a suffix is given up if each of its occurrences lies inside one of the
+        suffix before it, which will always match a word more. A long leaked passage is thus
+        followed once, and not again from each of its words.
+        """
         own_ids = pc.fill_null(pc.index_in(items.vocabulary, self._vocabulary), -1).to_numpy()
         wanted, item = own_ids[items.words.values], items.words.owners
         word, length = np.arange(len(wanted)), 0
         low, high = np.zeros_like(word), np.full_like(word, len(self._suffixes.ids))
         while len(word):
+            occurrences = high - low
             low, high = self._suffixes.narrow(low, high, length, wanted[word])
             word, length, matching = word + 1, length + 1, low < high
             yield length, item[matching], low[matching], high[matching]
             going_on = matching & (word < items.words.offsets[item + 1])
+            adjacent = (np.diff(word) == 1) & (np.diff(item) == 0)
+            enclosed = adjacent & (occurrences[1:] == (high - low)[:-1])
+            going_on[1:] &= ~enclosed | (length < items.window_words[item[1:]])
             word, item, low, high = word[going_on], item[going_on], low[going_on], high[going_on]
 
     def _spans(self, windows: np.ndarray, items: _Items) -> np.ndarray:

@@ -2,11 +2,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from daywright.llm.decontamination import remove_contaminated, with_contamination
+from daywright.llm.decontamination import _Items, _Shard, remove_contaminated, with_contamination
 from daywright.llm.suffix_array import SuffixArray
 from tests.compare import plan_of, rows_of, shuffles
 from tests.llm.corpora import documents, lower_ascii, prose, table
@@ -67,6 +68,21 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_located(spark):
     assert (row.spans, row.longest_match) == ([(500_000, 17, "7")], 17)
 
 
+def test_a_long_leaked_item_is_followed_once_and_not_from_each_word(monkeypatch):
+    searches, narrow = [], SuffixArray.narrow
+
+    def counted(self, low, *others):
+        searches.append(len(low))
+        return narrow(self, low, *others)
+
+    monkeypatch.setattr(SuffixArray, "narrow", counted)
+    words = prose("book", 2000).split()
+    items = _Items.of(pa.table({"item_id": ["1"], "text": [" ".join(words)]}), window=10)
+    found = _Shard(pa.array([" ".join(words), " ".join(words[500:900])])).search(items)
+    assert found.field("longest_match").to_pylist() == [2000, 400]
+    assert sum(searches) < 12 * len(words)
+
+
 def test_removal_keeps_clean_and_odd_rows_as_they_are(spark):
     item = prose("item", 18, "bb").split()
     halves = [(1, " ".join(item[:9])), (2, " ".join(item[9:]))]
