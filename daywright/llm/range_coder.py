@@ -13,6 +13,7 @@ and verified alone. Blocks are coded side by side, a lane each, which leaves num
 position in a block. Only exactly rounded operations are used, so all machines agree.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
 
@@ -55,15 +56,16 @@ class _Mixer:
 
     A block numbers its ids as symbols from 1, in order of appearance. Tables have a row per symbol
     or context and a column per lane. The rows of ``_weights`` and ``_units`` are the four experts.
+    Symbols are noted in ``symbols``, which has a row per position, and none exceeds ``highest``.
     """
 
-    def __init__(self, steps: int, lanes: int, vocabulary: int):
-        self.symbols = np.zeros((steps, lanes), np.uint16)
+    def __init__(self, symbols: np.ndarray, highest: int, vocabulary: int):
+        self.symbols, lanes = symbols, symbols.shape[1]
         self._next_symbol = np.ones(lanes, np.uint16)
         self._first_uncounted = np.ones(lanes, np.uint16)
         self._step = 0
         self._lane, self._lanes = np.arange(lanes, dtype=np.int32), lanes
-        self._counts = np.ones((steps + 2, lanes), np.uint16)
+        self._counts = np.ones((highest + 2, lanes), np.uint16)
         self._below = np.zeros_like(self._counts)
         self._after_one = np.zeros(self._counts.size, np.uint16)
         self._after_two = np.zeros(_PAIR_CONTEXTS * lanes, np.uint16)
@@ -135,11 +137,14 @@ class _SearchableMixer(_Mixer):
 
     def _recount(self) -> None:
         super()._recount()
-        counts = _transposed(self._counts[: self._reach])
+        counts = self._counts[: self._reach]
         symbols = np.tile(np.arange(self._reach, dtype=np.uint16), _STRIP)
-        strips = (counts[first : first + _STRIP].ravel() for first in range(0, len(counts), _STRIP))
-        self._by_occurrence = np.concatenate([symbols[: len(each)].repeat(each) for each in strips])
-        self._lane_starts = offsets_of(counts.sum(axis=1, dtype=np.int64))[:-1]
+        offsets = offsets_of(counts.sum(axis=0, dtype=np.int64))
+        self._by_occurrence, self._lane_starts = np.empty(offsets[-1], np.uint16), offsets[:-1]
+        for first in range(0, self._lanes, _STRIP):
+            strip = counts[:, first : first + _STRIP].T.ravel()
+            repeated = symbols[: len(strip)].repeat(strip)
+            self._by_occurrence[offsets[first] : offsets[first] + len(repeated)] = repeated
 
     def locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols at these points, and the ids that they stand for if they are new."""
@@ -162,16 +167,26 @@ def _transposed(matrix: np.ndarray) -> np.ndarray:
     return result
 
 
-def _number_symbols(blocks: np.ndarray, vocabulary: int) -> np.ndarray:
+def _by_position(ids: np.ndarray, steps: int) -> Iterator[np.ndarray]:
+    """For each position, the id that every block has there. The last id fills up the last block."""
+    starts = np.arange(0, len(ids), steps)[:, None]
+    for first in range(0, steps, _STRIP):
+        yield from ids.take(starts + np.arange(first, min(first + _STRIP, steps)), mode="clip").T
+
+
+def _number_symbols(ids: np.ndarray, steps: int, vocabulary: int) -> np.ndarray:
     """Number the distinct ids of each block from 1, in order of appearance."""
-    symbols = np.empty(blocks.shape, np.uint16)
-    places = np.arange(blocks.shape[1], dtype=np.uint16)
+    starts = range(0, len(ids), steps)
+    symbols = np.empty((len(starts), steps), np.uint16)
+    places = np.arange(steps, dtype=np.uint16)
     first_place = np.empty(vocabulary, np.uint16)
-    for ids, numbered in zip(blocks, symbols):
-        ids = ids.astype(np.intp)
-        first_place[ids] = len(places)
-        np.minimum.at(first_place, ids, places)
-        firsts = first_place.take(ids)
+    for start, numbered in zip(starts, symbols):
+        block = ids[start : start + steps].astype(np.intp)
+        if len(block) < steps:
+            block = np.pad(block, (0, steps - len(block)), "edge")
+        first_place[block] = steps
+        np.minimum.at(first_place, block, places)
+        firsts = first_place.take(block)
         numbered[:] = np.cumsum(firsts == places, dtype=np.uint16).take(firsts)
     return symbols
 
@@ -185,16 +200,23 @@ def _name_symbols(symbols: np.ndarray, ids_if_new: np.ndarray) -> np.ndarray:
     return blocks
 
 
-def _encode_lanes(blocks: np.ndarray, vocabulary: int) -> Ragged:
-    lanes, steps = blocks.shape
-    model = _Mixer(steps, lanes, vocabulary)
+def _intervals(ids: np.ndarray, steps: int, vocabulary: int) -> Iterator[np.ndarray]:
+    """For each position, the start and width of the interval of every block's id."""
+    symbols = _transposed(_number_symbols(ids, steps, vocabulary))
+    model = _Mixer(symbols, int(symbols.max()), vocabulary)
+    for step in zip(symbols, _by_position(ids, steps)):
+        model.predict()
+        yield model.observe(*step)
+
+
+def _encode_lanes(ids: np.ndarray, steps: int, vocabulary: int) -> Ragged:
+    lanes = -(-len(ids) // steps)
     low, size = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     # A row per word that has left the coder. Carries gather in the upper halves until the end.
     words = np.zeros((steps + 3, lanes), np.uint64)
     flat, cursor = words.ravel(), np.arange(lanes)
-    for step in zip(_transposed(_number_symbols(blocks, vocabulary)), _transposed(blocks)):
-        model.predict()
-        start, size = model.observe(*step) * (size >> _TOTAL_BITS)
+    for interval in _intervals(ids, steps, vocabulary):
+        start, size = interval * (size >> _TOTAL_BITS)
         low += start
         flat[cursor[(low < start).nonzero()] - lanes] += 1
         spent = (size < _WORD_LIMIT).nonzero()
@@ -212,7 +234,7 @@ def _encode_lanes(blocks: np.ndarray, vocabulary: int) -> Ragged:
 
 def _decode_lanes(words: Ragged, steps: int, vocabulary: int) -> np.ndarray:
     lanes = len(words.offsets) - 1
-    model = _SearchableMixer(steps, lanes, vocabulary)
+    model = _SearchableMixer(np.zeros((steps, lanes), np.uint16), steps, vocabulary)
     first, second = (words.values.take(words.offsets[:-1] + word) for word in (0, 1))
     code, cursor = first.astype(np.uint64) << _WORD_BITS | second, words.offsets[:-1] + 2
     size = np.full(lanes, 2**64 - 1, np.uint64)
@@ -229,7 +251,9 @@ def _decode_lanes(words: Ragged, steps: int, vocabulary: int) -> np.ndarray:
         code[spent] = code[spent] << _WORD_BITS | words.values.take(at, mode="clip")
         size[spent] <<= _WORD_BITS
         cursor[spent] = at + 1
-    return _name_symbols(_transposed(model.symbols), ids_if_new)
+    symbols = model.symbols
+    del model
+    return _name_symbols(_transposed(symbols), ids_if_new)
 
 
 def encode(ids: np.ndarray, vocabulary: int, block_ids: int = BLOCK_IDS) -> Coded:
@@ -241,9 +265,7 @@ def encode(ids: np.ndarray, vocabulary: int, block_ids: int = BLOCK_IDS) -> Code
     parts = []
     for first in range(0, len(ids), LANES * block_ids):
         part = ids[first : first + LANES * block_ids]
-        steps = min(block_ids, len(part))
-        blocks = np.pad(part, (0, -len(part) % steps), "edge").reshape(-1, steps)
-        parts.append(_encode_lanes(blocks, vocabulary))
+        parts.append(_encode_lanes(part, min(block_ids, len(part)), vocabulary))
     lengths = np.concatenate([part.lengths for part in parts])
     words = Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
     return Coded(words, _checksums(ids, block_ids))

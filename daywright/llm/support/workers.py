@@ -27,19 +27,26 @@ _SERVED = WeakSet()
 _RESIDENT: dict[tuple, object] = {}
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Hand freed memory back to the system. Allocators would keep it for the worker's lifetime."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
 
 
+def drop_resident() -> None:
+    """Free the model that earlier tasks left in this worker, for a task that needs the room."""
+    if _RESIDENT:
+        _RESIDENT.clear()
+        release_memory()
+
+
 def resident(build: Callable[..., Model], source: Hashable) -> Model:
     """``build(source)``, kept for this worker's next tasks until another model takes its place."""
     if (build, source) not in _RESIDENT:
-        _RESIDENT.clear()
+        drop_resident()
         _RESIDENT[build, source] = build(source)
-        _release_memory()
+        release_memory()
     return _RESIDENT[build, source]
 
 

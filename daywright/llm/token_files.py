@@ -29,7 +29,13 @@ from daywright.llm import range_coder
 from daywright.llm.range_coder import Coded, DamagedData
 from daywright.llm.support.arrays import Ragged, offsets_of
 from daywright.llm.support.words import text_portions
-from daywright.llm.support.workers import file_system, prepare_workers, resident
+from daywright.llm.support.workers import (
+    drop_resident,
+    file_system,
+    prepare_workers,
+    release_memory,
+    resident,
+)
 from daywright.llm.tokenizing import TextEncoder
 from daywright.operators.skew import spread
 from daywright.sources.files import Folder
@@ -141,10 +147,14 @@ def write_token_files(
         entries, first_id = [], 0
         with files.open_output_stream(f"{home}/{name}") as out:
             for documents, ids in _segments(_tokenised(batches, encoder, end_id)):
+                # Otherwise what tokenising and coding have each freed would add up.
+                release_memory()
                 segment = pack_segment(documents, ids, vocabulary, block_ids)
                 entries.append((shard, name, out.tell(), len(segment), first_id, len(ids)))
                 out.write(segment)
                 first_id += len(ids)
+                del ids, segment
+                release_memory()
         if entries:
             yield pa.record_batch(list(zip(*entries)), _INDEX.names)
 
@@ -174,6 +184,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     shards = f"{folder.path}/shards"
 
     def read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_resident()
         files, home = file_system(shards)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with files.open_input_file(f"{home}/{entry['file']}") as shard:
@@ -189,6 +200,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
                 "ids_crc32": [crc32(row) for row in ids.rows()],
             }
             yield pa.record_batch(columns | ({"ids": ids.to_arrow()} if with_ids else {}))
+            del values, ids
 
     index = spark.read.schema(_INDEX).parquet(f"{folder.path}/index")
     # This window has one row per file.

@@ -10,12 +10,15 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from daywright.llm.support.arrays import Ragged, offsets_of
+from daywright.llm.support.arrays import Ragged, offsets_of, ranges
 from daywright.llm.support.words import SPACE, binary_array, utf8
 
 _MOST_REMEMBERED_BYTES = 24 << 20
 _TEXTS_PER_CALL = 256
 _WORDS_PER_TEXT = 32
+_WORDS_AT_ONCE = 1 << 15
+# Numpy's allocator. Arrow's own would keep freed hash tables where numpy cannot reuse them.
+_POOL = pa.system_memory_pool()
 # Options of a tokenizer under which a word's ids depend on more than its own bytes.
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 _TOKEN_OPTIONS = ("lstrip", "rstrip", "single_word")
@@ -42,11 +45,22 @@ def piece_starts(texts: Ragged) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def _ids_of(known: Ragged, words: np.ndarray) -> Ragged:
+    """``known.take(words)`` in strips, since taking needs many times the room of its result."""
+    offsets = offsets_of(known.lengths[words])
+    values = np.empty(offsets[-1], known.values.dtype)
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        bounds = offsets[first : first + _WORDS_AT_ONCE + 1]
+        starts = known.offsets.take(words[first : first + _WORDS_AT_ONCE])
+        values[bounds[0] : bounds[-1]] = known.values.take(ranges(starts, np.diff(bounds)))
+    return Ragged(values, offsets)
+
+
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
-    With a plain byte-level tokenizer, texts are cut into words, and the ids of a bounded number of
-    words are remembered. Any other tokenizer is given the whole texts.
+    With a plain byte-level tokenizer, texts are cut into words, which are remembered with their ids
+    in a bounded number of bytes. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -56,6 +70,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         tokens = self._tokenizer.get_vocab()
         self.vocabulary = max(tokens.values()) + 1
+        self._id_type = np.min_scalar_type(self.vocabulary - 1)
         # A byte-level token is spelled with one character for each of its bytes.
         self._token_bytes = np.zeros(self.vocabulary, np.int64)
         self._token_bytes[list(tokens.values())] = list(map(len, tokens))
@@ -68,8 +83,8 @@ class TextEncoder:
         if not self._by_words:
             return self._ask(binary_array(data))
         starts = piece_starts(data)
-        pieces = pc.dictionary_encode(binary_array(Ragged(data.values, starts)))
-        ids = self._recall(pieces.dictionary).take(pieces.indices.to_numpy().astype(np.intp))
+        pieces = pc.dictionary_encode(binary_array(Ragged(data.values, starts)), memory_pool=_POOL)
+        ids = _ids_of(self._recall(pieces.dictionary), pieces.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(starts, data.offsets)])
 
     @staticmethod
@@ -91,13 +106,13 @@ class TextEncoder:
         )
 
     def _ask(self, texts: pa.Array) -> Ragged:
-        values, lengths = [np.empty(0, np.uint32)], []
+        values, lengths = [np.empty(0, self._id_type)], []
         for first in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts[first : first + _TEXTS_PER_CALL].cast(pa.large_string())
             strings = some.to_numpy(zero_copy_only=False).tolist()
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             ids = [encoding.ids for encoding in encodings]
-            values.append(np.fromiter(chain.from_iterable(ids), np.uint32))
+            values.append(np.fromiter(chain.from_iterable(ids), self._id_type))
             lengths.extend(map(len, ids))
         return Ragged(np.concatenate(values), offsets_of(np.array(lengths, np.int64)))
 
@@ -112,12 +127,25 @@ class TextEncoder:
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids = self._ask(self._words)
+        self._reused = np.zeros(0, bool)
+
+    def _remembered_bytes(self) -> int:
+        return sum(part.nbytes for part in (self._words, *self._ids, self._reused))
+
+    def _make_room(self) -> None:
+        """Keep the words that came again since the last time, unless they leave little room."""
+        kept = np.flatnonzero(self._reused)
+        self._words, self._ids = self._words.take(kept), _ids_of(self._ids, kept)
+        self._reused = np.zeros(len(kept), bool)
+        if self._remembered_bytes() > 0.75 * _MOST_REMEMBERED_BYTES:
+            self._forget()
 
     def _recall(self, words: pa.Array) -> Ragged:
         """The ids of distinct words, of which only the unfamiliar ones go to the tokenizer."""
-        if self._words.nbytes > _MOST_REMEMBERED_BYTES + 8 * len(self._words):
-            self._forget()
-        wanted_as = pc.fill_null(pc.index_in(self._words, words), len(words)).to_numpy()
+        if self._remembered_bytes() > _MOST_REMEMBERED_BYTES:
+            self._make_room()
+        found = pc.index_in(self._words, words, memory_pool=_POOL)
+        wanted_as = pc.fill_null(found, len(words)).to_numpy()
         rows = np.full(len(words) + 1, -1)
         rows[wanted_as] = np.arange(len(wanted_as))
         new = np.flatnonzero(rows[:-1] < 0)
@@ -125,8 +153,9 @@ class TextEncoder:
 
         unfamiliar = words.take(new)
         (values, offsets), learnt = self._ids, self._ask_together(unfamiliar)
-        self._words = pa.concat_arrays([self._words, unfamiliar])
+        self._words = pa.concat_arrays([self._words, unfamiliar], memory_pool=_POOL)
         self._ids = Ragged(
             np.append(values, learnt.values), np.append(offsets[:-1], learnt.offsets + len(values))
         )
-        return self._ids.take(rows[:-1])
+        self._reused = np.append(self._reused | (wanted_as < len(words)), np.zeros(len(new), bool))
+        return _ids_of(self._ids, rows[:-1])

@@ -1,4 +1,5 @@
 import random
+import weakref
 import zipfile
 
 import numpy as np
@@ -97,6 +98,13 @@ def test_a_label_per_row_is_refused(spark):
         sample_texts(spark.range(600).selectExpr("id AS label", "'a' AS text"), 5, seed=0)
 
 
+def test_a_model_stays_in_its_worker_until_it_is_dropped():
+    model = weakref.ref(workers.resident(np.zeros, 3))
+    assert workers.resident(np.zeros, 3) is model()
+    workers.drop_resident()
+    assert model() is None
+
+
 def test_executors_that_lack_the_package_are_sent_it_once(spark, monkeypatch):
     assert not workers._executors_have(spark, "no_such_package")
     monkeypatch.setattr(workers, "_SERVED", set())

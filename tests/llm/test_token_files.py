@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -37,6 +38,15 @@ def encoder(tokenizer_file):
     return TextEncoder(Path(tokenizer_file).read_text("utf-8"))
 
 
+def traced(work):
+    """What ``work()`` returns, the bytes that Python and numpy then hold, and their peak."""
+    tracemalloc.start()
+    try:
+        return work(), *tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.none() | st.lists(st.sampled_from(TRICKY)).map("".join), min_size=1))
 def test_tokenising_by_words_equals_the_library(encoder, plain_ids, texts):
@@ -50,6 +60,34 @@ def test_a_full_memory_is_emptied(encoder, plain_ids, monkeypatch):
         assert encoder.encode(pa.array([text])).values.tolist() == plain_ids(text)
 
 
+def test_the_bound_on_remembered_words_covers_their_ids(tokenizer_file, monkeypatch):
+    most = 1 << 19
+    monkeypatch.setattr(tokenizing, "_MOST_REMEMBERED_BYTES", most)
+    encoder = TextEncoder(Path(tokenizer_file).read_text("utf-8"))
+    texts = [pa.array(["".join(f" {part}x{n}" for n in range(1000))]) for part in range(50)]
+    _, held, _ = traced(lambda: [len(encoder.encode(text).values) for text in texts])
+    assert held < most
+
+
+def test_a_full_memory_keeps_the_words_that_came_again(tokenizer_file, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MOST_REMEMBERED_BYTES", 10_000)
+    encoder, asked = TextEncoder(Path(tokenizer_file).read_text("utf-8")), []
+    ask = encoder._ask_together
+    encoder._ask_together = lambda words: asked.extend(words.to_pylist()) or ask(words)
+    for part in [*range(20), 0]:
+        text = " often" + "".join(f" {part}x{n}" for n in range(100))
+        assert encoder.encode(pa.array([text])).values.tolist() == plain_ids(text)
+    assert (asked.count(b" often"), asked.count(b" 0x0")) == (1, 2)
+
+
+def test_tokenising_needs_few_bytes_for_each_id(encoder, plain_ids):
+    text = "".join(f" q{n}z{n}j" for n in range(500))
+    texts = pa.array([text] * 1000)
+    ids, _, peak = traced(lambda: encoder.encode(texts))
+    assert np.array_equal(ids.values, np.tile(plain_ids(text), 1000))
+    assert peak < 12 * len(ids.values)
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts(tokenizer_file):
     definition = Path(tokenizer_file).with_name("word_bpe_49k.json").read_text("utf-8")
     text = "It's  A,\nb."
@@ -80,6 +118,13 @@ def test_each_order_of_prediction_saves_bits():
     assert bits_per_id(np.resize([0, 0, 1, 1], 4096)) < 0.2
 
 
+def test_coding_needs_few_bytes_for_each_id():
+    ids = np.random.default_rng(0).integers(500, size=300 * 4096 - 7, dtype=np.uint16)
+    coded, _, peak = traced(lambda: encode(ids, 50_000))
+    assert np.array_equal(decode(coded, len(ids), 50_000), ids)
+    assert peak < 18 * len(ids)
+
+
 def test_a_block_is_decoded_and_verified_alone(monkeypatch):
     monkeypatch.setattr(range_coder, "LANES", 4)
     ids = np.random.default_rng(0).zipf(1.3, 950) % 1000
