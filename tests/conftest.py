@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            # Tests read the figures of every stage. At this limit Spark forgets even recent ones.
+            "spark.ui.retainedStages": "100000",
             # Far from UTC, and without a 2011-12-30: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Apia",
         },
