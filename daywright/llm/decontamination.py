@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from daywright.llm.suffix_array import SuffixArray
 from daywright.llm.support.arrays import Ragged, portions, ranges, run_offsets, run_starts
 from daywright.llm.support.frames import checkpoint, look_up, save, text_key
-from daywright.llm.support.words import AT_PUNCTUATION, Words, text_portions
-from daywright.llm.support.workers import prepare_workers
+from daywright.llm.support.words import AT_PUNCTUATION, Words, full_portions
+from daywright.llm.support.workers import lean, prepare_workers
 
 _FOUND = (
     "n_words long, longest_match long,"
@@ -126,9 +126,11 @@ class _Shard:
 
 def _search(items: Broadcast, text: Column, shard_bytes: int) -> Column:
     @F.arrow_udf(_FOUND)
-    def search_shards(texts: pa.Array) -> pa.Array:
-        shards = map(_Shard, text_portions(texts, shard_bytes))
-        return pa.concat_arrays([shard.search(items.value) for shard in shards])
+    @lean
+    def search_shards(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        rows = (pa.record_batch({"text": texts}) for texts in batches)
+        for shard in full_portions(rows, shard_bytes):
+            yield _Shard(shard["text"]).search(items.value)
 
     # Marked so that a later filter does not make Spark build every suffix array twice.
     return search_shards.asNondeterministic()(text).alias("found")

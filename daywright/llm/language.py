@@ -18,7 +18,7 @@ from daywright.llm.support.arrays import Ragged, offsets_of
 from daywright.llm.support.frames import with_fields
 from daywright.llm.support.sampling import sample_texts
 from daywright.llm.support.words import AT_NON_LETTERS, SPACE, folded, text_portions
-from daywright.llm.support.workers import prepare_workers, resident
+from daywright.llm.support.workers import limit_buffers, prepare_workers, resident
 
 UNDETERMINED = "und"
 
@@ -63,6 +63,7 @@ def fit_languages(
         start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - length, F.lit(0)) + 1)
         return F.make_valid_utf8(F.substr(text, start + 1, length))
 
+    limit_buffers(labelled.sparkSession)
     usable = labelled.select("lang", "text").where(F.col("text").rlike(_LETTER))
     excerpts = sample_texts(usable.toDF("label", "text"), texts_per_language, seed, excerpt)
     samples = (normalise(texts).values[:sample_bytes].tobytes() for texts in excerpts.values())

@@ -34,7 +34,7 @@ from daywright.llm.support.components import (
 )
 from daywright.llm.support.frames import Saved, checkpoint, look_up, save, slices_for
 from daywright.llm.support.words import text_portions
-from daywright.llm.support.workers import prepare_workers
+from daywright.llm.support.workers import lean, prepare_workers
 
 _SIGNATURE = ", ".join(
     ["n_shingles long", "digest binary", "tokens array<int>", *(f"{word} long" for word in SKETCH)]
@@ -86,8 +86,10 @@ def _signed(docs: DataFrame, rule: Similarity) -> DataFrame:
         return pa.record_batch(columns).to_struct_array()
 
     @F.arrow_udf(_SIGNATURE)
-    def sign_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([sign(part) for part in text_portions(texts, _PORTION_BYTES)])
+    @lean
+    def sign_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([sign(part) for part in text_portions(texts, _PORTION_BYTES)])
 
     signed = docs.select(F.col("doc_id").cast("long"), sign_texts("text").alias("set"))
     return signed.select("doc_id", F.monotonically_increasing_id().alias("row"), "set.*")
@@ -105,10 +107,12 @@ def _suspects(docs: DataFrame, distinct: DataFrame, rule: Similarity) -> DataFra
     """The full ``shingles`` of the documents that share enough of their tokens to have a link."""
 
     @F.arrow_udf("array<long>")
-    def list_shingles(texts: pa.Array) -> pa.Array:
-        parts = text_portions(texts, _PORTION_BYTES)
-        sets = (shingles.shingle_sets(part, rule.shingle_words) for part in parts)
-        return pa.concat_arrays([each.to_arrow() for each in sets])
+    @lean
+    def list_shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = text_portions(texts, _PORTION_BYTES)
+            sets = (shingles.shingle_sets(part, rule.shingle_words) for part in parts)
+            yield pa.concat_arrays([each.to_arrow() for each in sets])
 
     tokens = F.array(*(F.xxhash64(F.lit(n), F.col("tokens")[n]) for n in range(_COUNTED_TOKENS)))
     most_own = shingles.binomial_bound(_COUNTED_TOKENS, 1 - rule.percent / 100, _MISS_RATE)
@@ -172,6 +176,7 @@ def _screen(tiles: DataFrame, rule: Similarity) -> DataFrame:
     """
     most = shingles.most_differences(rule.percent / 100, _MISS_RATE)
 
+    @lean
     def screen_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
             tile, label, reason, doc_id, size, shared, *sketch = map(np.asarray, batch.columns)
@@ -200,6 +205,7 @@ def _confirm(
     Unless groups are taken ``whole``, a few delegates stand for each component in them.
     """
 
+    @lean
     def confirm_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "group"):
             members, labels = Ragged.from_arrow(batch["shingles"]), batch["label"].to_numpy()

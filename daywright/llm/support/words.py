@@ -1,7 +1,7 @@
 """Split a batch of texts into words and hash them, without a Python step per word."""
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -42,10 +42,32 @@ def binary_array(rows: Ragged) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(rows.offsets) - 1, buffers)
 
 
+def _text_sizes(texts: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.binary_length(texts), 0).to_numpy() + 1
+
+
 def text_portions(texts: pa.Array, most_bytes: int) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts, so that working memory does not follow the batch size."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy() + 1
-    return (texts[part] for part in portions(sizes, most_bytes))
+    return (texts[part] for part in portions(_text_sizes(texts), most_bytes))
+
+
+def full_portions(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches anew by ``text``, as :func:`text_portions` would cut them if they were one.
+
+    Work that has a fixed cost per portion thus gets no dearer when the batches are small.
+    """
+    waiting, size = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        size += _text_sizes(batch["text"]).sum()
+        if size > most_bytes:
+            rows = pa.concat_batches(waiting)
+            sizes = _text_sizes(rows["text"])
+            *full, rest = portions(sizes, most_bytes)
+            waiting, size = [rows[rest]], sizes[rest].sum()
+            yield from (rows[part] for part in full)
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def folded(texts: pa.Array, table: bytes) -> Ragged:

@@ -5,6 +5,7 @@ import io
 import sys
 import zipfile
 from collections.abc import Callable, Hashable, Iterator
+from functools import wraps
 from importlib.util import find_spec
 from pathlib import Path
 from typing import TypeVar
@@ -20,9 +21,15 @@ from daywright.sources.files import Folder
 from daywright.sources.workspace import new_run_folder
 
 Model = TypeVar("Model")
-
-# Spark's own limit lets 64 MB of text into a batch, of which both sides then hold several copies.
-_BATCH_LIMIT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+Task = Callable[[Iterator], Iterator]
+
+# These buffers lie outside the JVM's heap, where neither its size nor its collector bounds them.
+_BUFFER_LIMITS = {
+    # Spark's own limit lets 64 MB of text into a batch, of which both sides hold several copies.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20),
+    # Vectored reads leave each of their threads with a buffer as large as a row group's texts.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 _SERVED = WeakSet()
 _RESIDENT: dict[tuple, object] = {}
 
@@ -50,6 +57,18 @@ def resident(build: Callable[..., Model], source: Hashable) -> Model:
     return _RESIDENT[build, source]
 
 
+def lean(task: Task) -> Task:
+    """Run a task that needs no model without one, and hand back its memory once it is done."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        drop_resident()
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def file_system(uri: str) -> tuple[FileSystem, str]:
     """Arrow's view of a path that Hadoop has qualified, which leaves local paths unescaped."""
     return FileSystem.from_uri(uri.removeprefix("file:").replace("s3a://", "s3://"))
@@ -73,10 +92,15 @@ def _send_package(spark: SparkSession, home: Path) -> None:
     spark.sparkContext.addPyFile(f"{folder.path}/{name}")
 
 
+def limit_buffers(spark: SparkSession) -> None:
+    """Have texts read and sent to Python in small pieces, unless the session says otherwise."""
+    for key, value in left_open(spark, _BUFFER_LIMITS).items():
+        spark.conf.set(key, spark.conf.get(f"spark.hadoop.{key}", value))
+
+
 def prepare_workers(spark: SparkSession) -> None:
-    """Limit Arrow batches unless the session does, and send this package where it is missing."""
-    for key, value in left_open(spark, _BATCH_LIMIT).items():
-        spark.conf.set(key, value)
+    """Apply :func:`limit_buffers`, and send this package where it is missing."""
+    limit_buffers(spark)
     if spark.sparkContext not in _SERVED and not _executors_have(spark, daywright.__name__):
         _send_package(spark, Path(daywright.__file__).parent)
     _SERVED.add(spark.sparkContext)

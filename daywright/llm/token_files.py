@@ -28,10 +28,10 @@ from daywright.errors import TableNotFound, TargetExists
 from daywright.llm import range_coder
 from daywright.llm.range_coder import Coded, DamagedData
 from daywright.llm.support.arrays import Ragged, offsets_of
-from daywright.llm.support.words import text_portions
+from daywright.llm.support.words import full_portions
 from daywright.llm.support.workers import (
-    drop_resident,
     file_system,
+    lean,
     prepare_workers,
     release_memory,
     resident,
@@ -87,14 +87,11 @@ def _tokenised(
     batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     id_type = np.min_scalar_type(max(encoder.vocabulary - 1, end_id))
-    for batch in batches:
-        doc_ids = batch["doc_id"]
-        for texts in text_portions(batch["text"], _PORTION_BYTES):
-            own, doc_ids = doc_ids[: len(texts)], doc_ids[len(texts) :]
-            ids = encoder.encode(texts)
-            columns = [own.fill_null(0), own.is_valid(), ids.lengths + 1]
-            ended = np.insert(ids.values.astype(id_type), ids.offsets[1:], end_id)
-            yield np.rec.fromarrays(columns, _DOCUMENT), ended
+    for rows in full_portions(batches, _PORTION_BYTES):
+        doc_ids, ids = rows["doc_id"], encoder.encode(rows["text"])
+        columns = [doc_ids.fill_null(0), doc_ids.is_valid(), ids.lengths + 1]
+        ended = np.insert(ids.values.astype(id_type), ids.offsets[1:], end_id)
+        yield np.rec.fromarrays(columns, _DOCUMENT), ended
 
 
 def _segments(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -183,8 +180,8 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     prepare_workers(spark)
     shards = f"{folder.path}/shards"
 
+    @lean
     def read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        drop_resident()
         files, home = file_system(shards)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with files.open_input_file(f"{home}/{entry['file']}") as shard:

@@ -4,6 +4,8 @@ The classifier is fitted on a bounded sample and sees nothing but text. Scoring
 a shuffle. The thresholds come from a histogram of the scores of all labelled rows.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +16,7 @@ from daywright.llm.convnet import ConvNet, word_codes
 from daywright.llm.support.arrays import Ragged, offsets_of
 from daywright.llm.support.frames import look_up, save
 from daywright.llm.support.sampling import sample_texts
-from daywright.llm.support.words import AT_PUNCTUATION, Words, text_portions
+from daywright.llm.support.words import AT_PUNCTUATION, Words, full_portions, text_portions
 from daywright.llm.support.workers import prepare_workers
 
 DEFAULT_THRESHOLD = 0.7
@@ -65,9 +67,10 @@ def with_toxicity(docs: DataFrame, model: ConvNet) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def score_toxicity(texts: pa.Array) -> pa.Array:
-        parts = map(coded_words, text_portions(texts, _PORTION_BYTES))
-        return pa.array(np.concatenate([shared.value.score(part) for part in parts]))
+    def score_toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        rows = (pa.record_batch({"text": texts}) for texts in batches)
+        for part in full_portions(rows, _PORTION_BYTES):
+            yield pa.array(shared.value.score(coded_words(part["text"])))
 
     # Marked so that a later filter does not make Spark score every text twice.
     score = score_toxicity.asNondeterministic()(F.make_valid_utf8("text"))

@@ -14,7 +14,7 @@ from daywright.llm.support.arrays import Ragged, portions, whole_groups
 from daywright.llm.support.components import connected_components, smallest_linked
 from daywright.llm.support.frames import save
 from daywright.llm.support.sampling import sample_texts
-from daywright.llm.support.words import AT_WHITE_SPACE, Words
+from daywright.llm.support.words import AT_WHITE_SPACE, Words, full_portions, text_portions
 from tests.compare import rows_of
 from tests.llm.corpora import spaced_words, table
 from tests.stops import lost_once
@@ -49,6 +49,16 @@ def test_portions_are_bounded_but_never_cut_an_item():
     assert [sizes[part].tolist() for part in portions(sizes, 4)] == [[2, 2], [9], [1, 3], [1]]
 
 
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text("aé", max_size=12)), st.integers(1, 6), st.integers(1, 30))
+def test_full_portions_do_not_depend_on_the_batches(texts, size, most):
+    whole = pa.record_batch({"row": np.arange(len(texts)), "text": pa.array(texts, pa.string())})
+    batches = (whole[start : start + size] for start in range(0, len(texts) + 1, size))
+    parts = list(full_portions(batches, most))
+    assert [part["text"] for part in parts] == list(text_portions(whole["text"], most))
+    assert [row for part in parts for row in part.to_pylist()] == whole.to_pylist()
+
+
 def test_ragged_rows_can_be_taken_in_any_order():
     rows = Ragged.from_arrow(pa.array([[9], [1, 2], [], [3]])[1:])
     assert rows.take(np.array([2, 1, 0, 0])).to_arrow().to_pylist() == [[3], [], [1, 2], [1, 2]]
