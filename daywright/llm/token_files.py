@@ -30,8 +30,8 @@ from daywright.llm.range_coder import Coded, DamagedData
 from daywright.llm.support.arrays import Ragged, offsets_of
 from daywright.llm.support.words import full_portions
 from daywright.llm.support.workers import (
+    drop_resident,
     file_system,
-    lean,
     prepare_workers,
     release_memory,
     resident,
@@ -180,8 +180,8 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     prepare_workers(spark)
     shards = f"{folder.path}/shards"
 
-    @lean
     def read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_resident()
         files, home = file_system(shards)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with files.open_input_file(f"{home}/{entry['file']}") as shard:
