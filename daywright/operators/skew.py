period_to_date_totals: shuffle most payments only once

Symptom: period_to_date_totals wrote and read 101 MB of shuffle for 0.07 GB of payments.
Evidence: Dropping copies, summing days and the windows each had a shuffle (38, 30 and 33 MB), and few rows merged between them, since most accounts pay once on a day.
Fix: One shuffle by account now serves all three steps. Accounts that would burden a task are picked out first and still summed per day across all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 374 -> 389 s, shuffle 1.13 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.79 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 369 -> 134 MB; at 6 GB of input CPU 1267 -> 1152 s, shuffle 6.90 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 4.76 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 705 -> 201 MB; with hot keys, at 1 GB of input CPU 309 -> 379 s, shuffle 1.01 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.78 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 369 -> 134 MB.

@@ -19,6 +19,9 @@ _HOT_KEYS = 10_000
 _HOTTEST_ROW_BYTES = DEFAULT_BROADCAST_BYTES // 10
 _SAMPLED_SHARE = 0.01
 _SHARE_OF_TASKS = 1 / 16
+_HEAVY_SHARE_OF_TASK = 1 / 4
+# A rare key can turn up a few times in a sample by chance.
+_FEWEST_SAMPLED = 10
 _FIXED_WIDTH = (BooleanType, NumericType, DateType, TimestampType, TimestampNTZType)
 
 
@@ -77,6 +80,20 @@ def gathered(rows: DataFrame, partition_by: str) -> DataFrame:
     return rows.repartition(partition_by, F.pmod(F.xxhash64(*rows.columns), _salts(spark)))
 
 
+def split_heavy_keys(rows: DataFrame, key: str, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer ``key`` is null or would burden one of ``tasks``, and all others.
+
+    Only the others are safe to shuffle by that key. This runs a job that reads just the keys and
+    returns a bounded number of them. Its sample only decides in which of the two parts a row is.
+    """
+    sampled = rows.select(key).dropna().sample(_SAMPLED_SHARE, seed=1)
+    counts = dict(sampled.rollup(key).count().orderBy(F.desc("count"), key).take(_HOT_KEYS))
+    whole_sample = counts.pop(None, 0)
+    least = max(whole_sample / tasks * _HEAVY_SHARE_OF_TASK, _FEWEST_SAMPLED)
+    heavy = F.isnull(key) | F.col(key).isin([value for value, n in counts.items() if n >= least])
+    return rows.where(heavy), rows.where(~heavy)
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` that match a row of ``keys``. If those are few, ``rows`` are not shuffled."""
     few = fits_broadcast(rows.sparkSession, measure(keys).bytes)

@@ -1,13 +1,13 @@
 """Payment activity per account.
 
-One account may pay a large share of everything. Payments are therefore always summed per account
-and day, or month, before a window or join sees them. No account then has more rows than the
-calendar has days.
+One account may pay a large share of everything. The payments of such an account are therefore
+always summed per day, or month, before a window or join sees them. It then has no more rows than
+the calendar has days.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daywright.functions import dates
@@ -20,6 +20,7 @@ from daywright.operators.arithmetic import (
     with_periods,
 )
 from daywright.operators.lookups import is_business_day, look_up
+from daywright.operators.skew import split_heavy_keys
 from daywright.reports.payments import booked_payments, daily_totals
 
 
@@ -27,6 +28,38 @@ def _with_account(payments: DataFrame) -> DataFrame:
     return payments.where(F.isnotnull("account_id"))
 
 
+def _entries_by_account(payments: DataFrame) -> DataFrame:
+    """Rows that add up to each account's :func:`daily_totals`, partitioned by ``account_id``.
+
+    Most payments are shuffled just once, by account, which also brings their copies together. Those
+    of a busy account would fill a task, so they are summed per day across all tasks first.
+    """
+    # A task holds its rows twice, to drop copies and to sort, so it gets half the usual number.
+    tasks = 2 * int(payments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busy, others = split_heavy_keys(_with_account(payments), "account_id", tasks)
+    # The time of day would only widen the shuffle.
+    dated = others.withColumn("booked_at", dates.day_of("booked_at"))
+    booked = booked_payments(dated.repartition(tasks, "account_id"), "account_id", "amount_cents")
+    single = booked.select(
+        "account_id",
+        F.col("booked_on").alias("CalendarDate"),
+        F.lit(1).cast("bigint").alias("payments"),
+        F.zeroifnull("amount_cents").alias("amount_cents"),
+    )
+    return single.unionByName(daily_totals(busy, "account_id").repartition(tasks, "account_id"))
+
+
+def _sum_ties(rows: DataFrame, in_order: WindowSpec, *columns: str) -> DataFrame:
+    """One of the rows that tie ``in_order``, with their sums in ``columns``.
+
+    Unlike a grouping, this needs no hash table, and later windows reuse its sort.
+    """
+    ties = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    sums = {name: F.sum(name).over(ties) for name in columns}
+    first = F.row_number().over(in_order) == F.rank().over(in_order)
+    return rows.withColumns({**sums, "_first": first}).where("_first").drop("_first")
+
+
 def period_rollup(payments: DataFrame, accounts: DataFrame, cal: DataFrame) -> DataFrame:
     """Payments and exact paying accounts by segment, for every month, quarter and year.
 
@@ -72,7 +105,7 @@ def period_rollup(payments: DataFrame, accounts: DataFrame, cal: DataFrame) -> D
 def period_to_date_totals(payments: DataFrame, cal: DataFrame) -> DataFrame:
     """Each account's month-, quarter- and year-to-date totals on every day on which it pays."""
     day = F.col("CalendarDate")
-    days = daily_totals(_with_account(payments), "account_id").select(
+    entries = _entries_by_account(payments).select(
         "account_id",
         day,
         F.col("amount_cents").alias("day_cents"),
@@ -80,8 +113,9 @@ def period_to_date_totals(payments: DataFrame, cal: DataFrame) -> DataFrame:
         F.quarter(day).alias("quarter"),
         F.month(day).alias("month"),
     )
-    # Each window splits the same sort order at another point, so one sort serves all three.
+    # Each window splits the same sort order at another point, so one sort serves them all.
     order = ["account_id", "year", "quarter", "month", "CalendarDate"]
+    days = _sum_ties(entries, Window.partitionBy(*order[:2]).orderBy(*order[2:]), "day_cents")
     for name, split in (("ytd_cents", 2), ("qtd_cents", 3), ("mtd_cents", 4)):
         to_date = Window.partitionBy(*order[:split]).orderBy(*order[split:])
         days = days.withColumn(name, F.sum("day_cents").over(to_date))

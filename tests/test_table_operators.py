@@ -164,3 +164,11 @@ def test_chains_equal_a_walk_along_their_links(spark, setting, budget):
     ]
     table = spark.createDataFrame(tasks, "task bigint, waits_for bigint, ready int, duration int")
     assert rows_of(resolve_chains(table)) == list(walked(tasks))
+
+
+def test_heavy_and_null_keys_are_split_from_the_others(spark):
+    number = F.col("id")
+    key = F.when(number < 30_000, -1).when(number < 39_990, number % 1000)
+    heavy, others = skew.split_heavy_keys(spark.range(40_000).select(key.alias("k")), "k", 8)
+    assert rows_of(heavy.groupBy("k").count()) == [(-1, 30_000), (None, 10)]
+    assert rows_of(others.agg(F.count("*"), F.min("k"))) == [(9990, 0)]
