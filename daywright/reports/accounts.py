rolling_business_day_totals: shuffle most payments only once

Symptom: rolling_business_day_totals wrote and read 105 MB of shuffle for 0.07 GB of payments.
Evidence: Dropping copies, summing business dates and the trailing window each had a shuffle (38, 33 and 35 MB), and few rows merged between them.
Fix: Start from payments that are already partitioned by account, and sum each business date in the sort that the trailing window needs anyway. Busy accounts are still summed per day across all tasks first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 336 -> 334 s, shuffle 1.16 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.79 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 406 -> 134 MB; at 6 GB of input CPU 1184 -> 931 s, shuffle 7.12 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 4.76 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 742 -> 201 MB; with hot keys, at 1 GB of input CPU 313 -> 343 s, shuffle 1.03 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.78 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 373 -> 134 MB.

@@ -129,19 +129,16 @@ def rolling_business_day_totals(payments: DataFrame, cal: DataFrame, span: int =
 
     A payment booked on a closed day belongs to the next business day.
     """
-    booked = booked_payments(_with_account(payments), "account_id", "amount_cents")
-    trailing = Window.partitionBy("account_id").orderBy("number").rangeBetween(1 - span, 0)
-    return (
-        look_up(booked, "booked_on", cal, business_on=following(), number=business_days_before())
-        .groupBy("account_id", "business_on", "number")
-        .agg(F.count("*").alias("payments"), total("amount_cents").alias("day_cents"))
-        .select(
-            "account_id",
-            "business_on",
-            "day_cents",
-            F.sum("payments").over(trailing).alias("trailing_payments"),
-            F.sum("day_cents").over(trailing).alias("trailing_cents"),
-        )
+    position = {"business_on": following(), "number": business_days_before()}
+    entries = look_up(_entries_by_account(payments), "CalendarDate", cal, **position)
+    in_order = Window.partitionBy("account_id").orderBy("number")
+    trailing = in_order.rangeBetween(1 - span, 0)
+    return _sum_ties(entries, in_order, "payments", "amount_cents").select(
+        "account_id",
+        "business_on",
+        F.col("amount_cents").alias("day_cents"),
+        F.sum("payments").over(trailing).alias("trailing_payments"),
+        F.sum("amount_cents").over(trailing).alias("trailing_cents"),
     )
 
 

@@ -6,11 +6,16 @@ import pytest
 
 from daywright.plans.catalog import plain_sql
 from daywright.plans.payments import jobs
+from daywright.reports.accounts import rolling_business_day_totals
+from daywright.sources.inputs import read_table
 from tests.awkward import write_tables
 from tests.by_hand import on, payment
-from tests.compare import assert_matches_sql, rows_moved
+from tests.compare import assert_matches_sql, rows_moved, rows_of
 
-pytestmark = pytest.mark.parametrize("job", [jobs.period_to_date_totals])
+
+@pytest.fixture(params=[jobs.period_to_date_totals, jobs.rolling_business_day_totals])
+def job(request):
+    return request.param
 
 
 def day(number):
@@ -53,3 +58,17 @@ def test_odd_rows_of_busy_ordinary_and_null_accounts(spark, tmp_path, job):
 
 def test_no_payments(spark, empty_dir, job):
     assert shuffled_rows(spark, job, empty_dir) == 0
+
+
+def test_trailing_totals_of_days_without_a_business_date(spark, tmp_path, cal):
+    booked = [on(6, 1), on(6, 2), on(7, 1), on(7, 3), on(7, 4), on(7, 5), on(7, 6), on(7, 7)]
+    rows = [payment(n, 1, booked_on, 10**n) for n, booked_on in enumerate(booked)]
+    payments = read_table(spark, write_tables(tmp_path, payments=rows), "payments")
+    one_week = cal.where("YYYYMMDD BETWEEN 20240701 AND 20240707")
+    assert rows_of(rolling_business_day_totals(payments, one_week, span=2)) == [
+        (1, on(7, 1), 100, 1, 100),
+        (1, on(7, 3), 1000, 1, 1000),
+        (1, on(7, 5), 110_000, 3, 111_000),
+        (1, None, 11, 2, 11),
+        (1, None, 11_000_000, 4, 11_110_000),
+    ]
